@@ -1,0 +1,76 @@
+"""Counting page views on a stream while keeping the views that come too late.
+
+Spark drops what is behind its watermark without showing it to anyone. This job therefore takes
+each micro-batch as it is and keeps the counts of the open windows in a small table of its own.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storepulse.analyses.traffic import views
+from storepulse.functions.durations import Duration
+from storepulse.operators.tumbling import per_window, with_window
+from storepulse.storage.scratch import materialize
+from storepulse.streaming.job import (
+    DEFAULT_LATENESS,
+    END_OF_TIME,
+    FINAL_BATCH,
+    StreamJob,
+    no_rows_like,
+)
+
+LATE_OUTPUT = "late_views"
+_OPEN_WINDOWS = "open_windows"
+
+
+def late_views_job(
+    events: DataFrame, output: str, size: Duration = "1 hour", lateness: Duration = DEFAULT_LATENESS
+) -> StreamJob:
+    """Publish each window's views once it has closed, and send later views to a side output.
+
+    A window closes after the batch that brings an event timed ``lateness`` or more past its end.
+    The job's results set the counted views of each window beside the late ones.
+    """
+    job = StreamJob(events.sparkSession, output, lateness)
+    no_views = with_window(no_rows_like(events), size)
+
+    def is_closed(clock: int | None) -> Column:
+        if clock is None:
+            return F.lit(False)
+        return F.unix_micros("window_end") + job.lateness <= clock
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        clock = job.tables.progress.get("clock")
+        timed = with_window(views(batch), size)
+        job.publish(timed.where(is_closed(clock)), batch_id, LATE_OUTPUT)
+        in_time = _count(timed.where(~is_closed(clock)), "views")
+        counts = per_window(job.tables.extended(_OPEN_WINDOWS, in_time))
+        counts = materialize(counts.agg(F.sum("views").alias("views")), "counts")
+
+        clock = batch.agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(clock))).first()[0]
+        job.publish(counts.where(is_closed(clock)), batch_id)
+        job.tables.replace(_OPEN_WINDOWS, counts.where(~is_closed(clock)))
+        job.tables.record(clock=clock)
+
+    def close_the_rest() -> None:
+        if (counts := job.tables.read(_OPEN_WINDOWS)) is not None:
+            job.publish(counts, FINAL_BATCH)
+            job.tables.replace(_OPEN_WINDOWS, counts.limit(0))
+        job.tables.record(clock=END_OF_TIME)
+
+    def side_by_side() -> DataFrame:
+        counted = job.published(lambda: _count(no_views, "views"))
+        late = _count(job.published(lambda: no_views, LATE_OUTPUT), "late")
+        both = counted.unionByName(late, allowMissingColumns=True).fillna(0)
+        return per_window(both).agg(
+            F.sum(F.col("views") + F.col("late")).alias("total_views"),
+            F.sum("views").alias("counted_views"),
+            F.sum("late").alias("late_views"),
+        )
+
+    job.for_each_batch(events, count_batch, at_end=close_the_rest)
+    return job.with_results(side_by_side)
+
+
+def _count(timed: DataFrame, name: str) -> DataFrame:
+    return per_window(timed).agg(F.count("*").alias(name))
