@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.analyses import monitoring
 from storepulse.queries.traffic import VIEWS_SQL
 from storepulse.sources.feeds import BEHAVIOR, FEEDS, Feed
+from storepulse.streaming.replay import replay
+from storepulse.streaming.traffic import deduplicate_job
 
 _FEEDS_WITH_SEQ = [feed for feed in FEEDS if "seq" in feed.columns]
 
@@ -29,6 +31,17 @@ def _quality_sql(feed: Feed) -> str:
 EVENT_QUALITY_REPORT_SQL = "UNION ALL".join(map(_quality_sql, FEEDS))
 
 
+def behavior_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the behaviour events into a clean table without those delivered twice."""
+    return replay(spark, data_dir, deduplicate_job, BEHAVIOR)
+
+
+DISTINCT_BEHAVIOR_SQL = """
+SELECT user_id, item_id, category_id, behavior, epoch_ms(epoch_s * 1000) AS ts, min(seq) AS seq
+FROM behavior_events WHERE epoch_s IS NOT NULL GROUP BY ALL
+"""
+
+
 def disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each feed arrives, to choose how long its streaming jobs wait."""
     feeds = {feed: feed.load(spark, data_dir) for feed in _FEEDS_WITH_SEQ}
