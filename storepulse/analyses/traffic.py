@@ -87,7 +87,7 @@ def visitor_bitmaps(
 
     A window never has more than ``bits / 64`` rows. Works on tables and on watermarked streams.
     """
-    offset = bit_offset(F.col("user_id"), bits, multiplier)
+    offset = bit_offset("user_id", bits, multiplier)
     marked = with_bit(with_window(views(events, "user_id"), size), offset)
     words = per_window(marked, "word").agg(F.bit_or("bits").alias("bits"))
     return words.select(*BOUNDS, "word", "bits")
@@ -119,7 +119,7 @@ def bitmap_size_sweep(
     visitors = with_window(views(events, "user_id"), size).select("window_start", "user_id")
     tried = (
         visitors.distinct()
-        .withColumn("offset", bit_offset(F.col("user_id"), max(sizes), multiplier))
+        .withColumn("offset", bit_offset("user_id", max(sizes), multiplier))
         .withColumn("bitmap_bits", F.explode(F.lit(sizes).cast("array<bigint>")))
     )
     return (

@@ -3,22 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGEST_BIGINT = 2**63 - 1
-_LARGEST_CODE_POINT = 0x10FFFF
+LARGEST_BITMAP = 2**48
+_MOST_DIGITS = 19
 
 
-def bit_offset(value: Column, bits: int, multiplier: int) -> Column:
-    """The bit of ``value`` in a bitmap of ``bits`` bits, a power of two.
+def bit_offset(column: str, bits: int, multiplier: int) -> Column:
+    """The bit of the integer in ``column`` within a bitmap of ``bits`` bits, a power of two.
 
-    The offset is the polynomial hash of the value's text, modulo the bitmap size. It is cheap
-    to reproduce outside Spark, and its low bits are the offset in every smaller bitmap.
+    Starting from 0, each character of the number's decimal text turns the offset into
+    ``(offset * multiplier + its ASCII code) % bits``. That is easy to reproduce outside Spark,
+    and the offset's low bits are the offset in every smaller bitmap.
+
+    The digits are taken by division, which is some ten times faster than going through the text.
     """
-    if bits < 1 or bits & (bits - 1):
-        raise ValueError(f"the bitmap size must be a power of two: {bits}")
-    if multiplier < 1 or bits * multiplier + _LARGEST_CODE_POINT > _LARGEST_BIGINT:
-        raise ValueError(f"the multiplier {multiplier} is out of range for {bits} bits")
-    return F.aggregate(
-        F.split(value.cast("string"), ""),
-        F.lit(0).cast("bigint"),
-        lambda offset, character: (offset * multiplier + F.ascii(character)) % bits,
-    )
+    if not 1 <= bits <= LARGEST_BITMAP or bits & (bits - 1):
+        raise ValueError(f"the bitmap size must be a power of two up to {LARGEST_BITMAP}: {bits}")
+    weights = [pow(multiplier, place, bits) for place in range(_MOST_DIGITS + 1)]
+
+    def digit(place: int) -> Column:
+        rest = f"(`{column}` div {10**place})"
+        term = f"({ord('0')} + abs({rest} % 10)) * {weights[place]}"
+        return F.expr(f"if({rest} = 0, 0, {term})" if place else term)
+
+    sign_weight = F.lit(weights)[F.length(F.col(column).cast("string")) - 1].cast("bigint")
+    sign = F.when(F.col(column) < 0, ord("-") * sign_weight).otherwise(0)
+    return sum(map(digit, range(_MOST_DIGITS)), sign) % bits

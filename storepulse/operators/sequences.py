@@ -22,7 +22,8 @@ SAMPLES_PER_CHUNK = 16
 # Bounds the cuts and the carried rows, the only things broadcast here, at any data size.
 MAX_CHUNKS = 65_536
 
-_CHUNK = "_chunk"
+# The number of a row's heavy key, null for other keys, and of its chunk within that key.
+_HEAVY, _CHUNK = "_heavy", "_chunk"
 _CUTS = "_cuts"
 
 
@@ -44,19 +45,17 @@ class Scan:
 
 def previous(*columns: str) -> Scan:
     """A struct of the preceding row's ``columns``; null for a key's first row."""
-    row = F.struct(*columns)
     return Scan(
-        local=lambda forward, _: F.lag(row).over(forward),
-        summary=lambda position: F.max_by(row, position),
+        local=lambda forward, _: _neighbour(F.lag, columns, forward),
+        summary=lambda position: F.max_by(F.struct(*columns), position),
     )
 
 
 def following(*columns: str) -> Scan:
     """A struct of the next row's ``columns``; null for a key's last row."""
-    row = F.struct(*columns)
     return Scan(
-        local=lambda forward, _: F.lead(row).over(forward),
-        summary=lambda position: F.min_by(row, position),
+        local=lambda forward, _: _neighbour(F.lead, columns, forward),
+        summary=lambda position: F.min_by(F.struct(*columns), position),
         looks_ahead=True,
     )
 
@@ -124,7 +123,7 @@ class Sequences:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_CHUNK)
+        return self._rows.drop(_HEAVY, _CHUNK)
 
     def derive(self, **columns: Column) -> "Sequences":
         """Add or replace columns that depend on one row only."""
@@ -133,13 +132,13 @@ class Sequences:
     def scan(self, **scans: Scan) -> "Sequences":
         """Add or replace one column per window function."""
         chunked = _CHUNK in self._rows.columns
-        group = Window.partitionBy(*self.keys, *([_CHUNK] if chunked else []))
+        group = Window.partitionBy(*self.keys, *([_HEAVY, _CHUNK] if chunked else []))
         forward, backward = group.orderBy(*self.order), group.orderBy(*map(F.desc, self.order))
         local = self.derive(**{name: s.local(forward, backward) for name, s in scans.items()})
         if not chunked:
             return local
         corrected = (
-            local._rows.join(F.broadcast(self._carried(scans)), _CHUNK, "left")
+            local._rows.join(F.broadcast(self._carried(scans)), [_HEAVY, _CHUNK], "left")
             .withColumns(
                 {name: s.combine(F.col(name), F.col("_carried")[name]) for name, s in scans.items()}
             )
@@ -151,17 +150,23 @@ class Sequences:
         """For each chunk, what the other chunks of its key add to each window function."""
         position = F.struct(*self.order)
         summaries = (
-            self._rows.where(F.col(_CHUNK).isNotNull())
-            .groupBy(*self.keys, _CHUNK)
+            self._rows.where(F.col(_HEAVY).isNotNull())
+            .groupBy(_HEAVY, _CHUNK)
             .agg(*(s.summary(position).alias(name) for name, s in scans.items()))
         )
-        others = Window.partitionBy(*self.keys).rowsBetween(Window.unboundedPreceding, -1)
+        others = Window.partitionBy(_HEAVY).rowsBetween(Window.unboundedPreceding, -1)
         earlier, later = others.orderBy(_CHUNK), others.orderBy(F.desc(_CHUNK))
         carried = [
             s.across(name).over(later if s.looks_ahead else earlier).alias(name)
             for name, s in scans.items()
         ]
-        return summaries.select(_CHUNK, F.struct(*carried).alias("_carried"))
+        return summaries.select(_HEAVY, _CHUNK, F.struct(*carried).alias("_carried"))
+
+
+def _neighbour(offset: Callable[..., Column], columns: Sequence[str], window: WindowSpec) -> Column:
+    """Fetched column by column, because a struct would be built before the shuffle and widen it."""
+    exists = offset(F.lit(True)).over(window)
+    return F.when(exists, F.struct(*(offset(name).over(window).alias(name) for name in columns)))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -194,20 +199,19 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _with_chunks(
     rows: DataFrame, cuts: pa.Table, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Number the chunk of each row of a heavy key; other rows get null.
+    """Give each row its heavy key's number, and as its chunk the number of cuts before it.
 
     The cuts are a literal table, so every pass and every retried task cuts at the same rows.
     """
     most_cuts = max(map(len, cuts[_CUTS]))
-    first_chunks = [number * (most_cuts + 1) for number in range(cuts.num_rows)]
-    heavy = rows.sparkSession.createDataFrame(cuts.append_column("_first_chunk", [first_chunks]))
+    heavy = rows.sparkSession.createDataFrame(cuts.append_column(_HEAVY, [range(cuts.num_rows)]))
 
-    position, passed = F.struct(*order), F.col("_cuts_passed")
+    position, passed = F.struct(*order), F.col(_CHUNK)
     located = rows.join(F.broadcast(heavy), F.struct(*keys) == F.col("_key"), "left")
-    located = located.withColumn("_cuts_passed", F.lit(0))
+    located = located.withColumn(_CHUNK, F.lit(0))
     # A binary search, unrolled so that it stays in generated code.
     for bit in reversed(range(most_cuts.bit_length())):
         further = passed + (1 << bit)
         reached = F.get(_CUTS, further - 1) < position
-        located = located.withColumn("_cuts_passed", F.when(reached, further).otherwise(passed))
-    return located.select(*rows.columns, (F.col("_first_chunk") + passed).alias(_CHUNK))
+        located = located.withColumn(_CHUNK, F.when(reached, further).otherwise(passed))
+    return located.select(*rows.columns, _HEAVY, _CHUNK)

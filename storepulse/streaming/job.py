@@ -11,8 +11,8 @@ A job keeps everything under its output folder::
 Building the same job on the same folder resumes it.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,21 +26,12 @@ from storepulse.storage.appends import BATCH_COLUMN, publish_batch
 from storepulse.storage.files import Files
 from storepulse.storage.scratch import materialize, scratch_scope
 from storepulse.storage.tables import TableStore
+from storepulse.streaming.settings import query_defaults
 
 DEFAULT_LATENESS = "1 minute"
 RESULTS = "results"
 FINAL_BATCH = "final"
 
-# Applied when a query starts, unless the session sets them itself. State then lives on disk
-# rather than on the heap, and the sessions of a busy user are merged before the shuffle.
-QUERY_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
 # Far beyond the year 9999, and so beyond every event, window and wait.
 END_OF_TIME = 50_000 * 365 * DAY
 _POLL_SECONDS = 1
@@ -196,20 +187,10 @@ class StreamJob:
     def _run(self, **trigger) -> None:
         with ExitStack() as cleanup:
             running: list[StreamingQuery] = []
-            with _session_defaults(self.spark, QUERY_DEFAULTS):
+            with query_defaults(self.spark):
                 for name, writer in self._writers.items():
                     writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
                     running.append(writer.trigger(**trigger).start())
                     cleanup.callback(running[-1].stop)
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    with ExitStack() as restore:
-        for key, value in settings.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
-                restore.callback(spark.conf.unset, key)
-        yield
