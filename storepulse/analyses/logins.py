@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.conditions import all_present, has_text
 from storepulse.functions.durations import Duration, positive_micros
+from storepulse.functions.parameters import positive_count
 from storepulse.functions.times import micros_between, shifted
 from storepulse.operators.graphs import connected_components, nearest_sources
 from storepulse.operators.lookup import lookup
@@ -28,7 +29,7 @@ def login_failure_bursts(
     """The first failure of each burst of at least ``min_failures``. Successes break nothing."""
     failures = logins.where(is_failure()).select("seq", "user_id", "ip", "ts")
     found = bursts(failures, ["user_id"], within).withColumnRenamed("burst_size", "failures")
-    return found.where(F.col("failures") >= min_failures)
+    return found.where(F.col("failures") >= positive_count(min_failures, "min_failures"))
 
 
 def consecutive_login_failures(logins: DataFrame, within: Duration = "2 seconds") -> DataFrame:
@@ -43,8 +44,7 @@ def takeover_alerts(
     logins: DataFrame, within: Duration = "60 seconds", failures: int = 3
 ) -> DataFrame:
     """Successes right after ``failures`` failures in a row: the password may have been guessed."""
-    if failures < 1:
-        raise ValueError(f"at least one failure must come first: failures={failures}")
+    positive_count(failures, "failures")
     steps = {f"failure_{number}": is_failure() for number in range(failures)}
     matches = match_sequence(logins, ["user_id"], {**steps, "success": is_success()}, within)
     first_fail_ts = F.col("failure_0.ts").alias("first_fail_ts")

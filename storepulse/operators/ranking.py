@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.functions.parameters import positive_count
+
 
 def top_n(
     rows: DataFrame, groups: Sequence[str], score: str, tiebreak: str, n: int, rank: str = "rank"
@@ -14,7 +16,6 @@ def top_n(
     Ties go to the smaller ``tiebreak``. Spark applies the limit in every task before the shuffle,
     so a large group is never gathered in one place.
     """
-    if n < 1:
-        raise ValueError(f"at least one row must be ranked: n={n}")
+    positive_count(n, "n")
     order = Window.partitionBy(*groups).orderBy(F.desc(score), tiebreak)
     return rows.withColumn(rank, F.row_number().over(order)).where(F.col(rank) <= n)

@@ -181,8 +181,9 @@ class StreamJob:
         return self._read_results()
 
     def _append(self, rows: DataFrame, name: str) -> None:
-        writer = rows.writeStream.format("parquet").option("path", f"{self.output}/{name}")
-        self._writers[name] = writer
+        folder = f"{self.output}/{name}"
+        self._files.make_folder(folder)
+        self._writers[name] = rows.writeStream.format("parquet").option("path", folder)
 
     def _run(self, **trigger) -> None:
         with ExitStack() as cleanup:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse.analyses import logins as analyses
 from storepulse.functions.durations import Duration, non_negative_micros, positive_micros
+from storepulse.functions.parameters import positive_count
 from storepulse.models.anomalies import add_up_habits, score_logins
 from storepulse.streaming.job import DEFAULT_LATENESS, StreamJob, no_rows_like
 from storepulse.streaming.settled import Stretch, for_each_stretch, publish_settled
@@ -22,6 +23,7 @@ def login_bursts_job(
     lateness: Duration = DEFAULT_LATENESS,
 ) -> StreamJob:
     """Raise one alert for each burst of at least ``min_failures`` failures by a user."""
+    positive_count(min_failures, "min_failures")
     job = StreamJob(logins.sparkSession, output, lateness)
     reach = non_negative_micros(within)
     return publish_settled(
@@ -55,6 +57,7 @@ def takeover_alerts_job(
     lateness: Duration = DEFAULT_LATENESS,
 ) -> StreamJob:
     """Alert when a sign-in succeeds right after ``failures`` failures in a row."""
+    positive_count(failures, "failures")
     job = StreamJob(logins.sparkSession, output, lateness)
     analysis = partial(analyses.takeover_alerts, within=within, failures=failures)
     return publish_settled(job, job.clocked(logins), analysis, "ts", before=positive_micros(within))

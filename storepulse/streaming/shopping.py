@@ -9,6 +9,7 @@ from storepulse.analyses import items, journeys, marketing
 from storepulse.analyses.traffic import views
 from storepulse.functions.conditions import all_present
 from storepulse.functions.durations import DAY, Duration, as_text, positive_micros
+from storepulse.functions.parameters import positive_count
 from storepulse.functions.times import shifted
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.operators.tumbling import CLOCK
@@ -32,6 +33,7 @@ def hot_items_job(
     lateness: Duration = DEFAULT_LATENESS,
 ) -> StreamJob:
     """Publish the ``n`` most viewed items of each closed window, as rows and as a text report."""
+    positive_count(n, "n")
     windows = SlidingWindows.of(size, slide)
     job = StreamJob(lines.sparkSession, output, lateness)
     viewed = views(job.clocked(job.parsed(BEHAVIOR_LOG, lines)), "item_id")

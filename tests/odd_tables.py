@@ -35,7 +35,7 @@ def odd_tables(seed=0):
 
     def second():
         centres = _RARE_TIMES if random.random() < 0.1 else _USUAL_TIMES
-        return random.choice(centres) + random.randint(-9, 9)
+        return random.choice(centres) + random.randint(-8, 16)
 
     def rows(count, *choices, time=second):
         made = []
