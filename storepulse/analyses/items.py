@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.analyses.traffic import views
-from storepulse.functions.durations import Duration, positive_micros
+from storepulse.functions.durations import HOUR, Duration, positive_micros
 from storepulse.functions.leaderboard import leaderboard_text
 from storepulse.functions.times import period_number, utc_date
 from storepulse.operators.lookup import lookup
 from storepulse.operators.ranking import top_n
-from storepulse.operators.sequences import Sequences, running_sum
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.operators.sliding_top import sliding_top_n
 from storepulse.operators.tumbling import BOUNDS, per_window, with_window
+from storepulse.storage.scratch import materialize
 
 
 def hot_items(
@@ -82,8 +82,12 @@ def leaderboard_reports(ranking: DataFrame) -> DataFrame:
 
 
 def report_file_rows(reports: DataFrame) -> DataFrame:
-    """The reports in time order, ready for Spark's text writer, which adds the last line feed."""
-    return reports.orderBy("window_end").select(F.rtrim("report", F.lit("\n")))
+    """The reports for Spark's text writer, which adds the last line feed.
+
+    The reports of an hour go to the same file, in order.
+    """
+    by_hour = reports.repartition(period_number("window_end", HOUR))
+    return by_hour.sortWithinPartitions("window_end").select(F.rtrim("report", F.lit("\n")))
 
 
 def leaderboard_stints(
@@ -111,20 +115,27 @@ def leaderboard_stints(
 def view_flood_users(events: DataFrame, limit: int = 100) -> DataFrame:
     """Users who view one item more than ``limit`` times in a day.
 
-    ``crossed_ts`` is when they passed the limit, and ``item_share`` their share of the item's views.
+    ``crossed_ts`` is when they passed the limit, and ``item_share`` their part of its views.
     """
-    keys = ["event_date", "user_id", "item_id"]
+    item_day, keys = ["event_date", "item_id"], ["event_date", "user_id", "item_id"]
     dated = views(events, "user_id", "item_id").withColumn("event_date", utc_date("ts"))
-    numbered = Sequences.of(dated, keys, ["ts", "seq"]).scan(number=running_sum(F.lit(1))).rows
-    floods = (
-        numbered.where(F.col("number") > limit)
-        .groupBy(*keys)
-        .agg(F.max("number").alias("views"), F.min("ts").alias("crossed_ts"))
+    counts = dated.groupBy(*keys).agg(F.count("*").alias("views"))
+    floods = materialize(counts.where(F.col("views") > limit), "floods")
+
+    # A flood is put in order by its distinct times, of which a day has few, not by its views.
+    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("ts"))
+    crossings = (
+        dated.join(floods, keys)
+        .groupBy(*keys, "views", "ts")
+        .count()
+        .withColumn("so_far", so_far)
+        .where((F.col("so_far") > limit) & (F.col("so_far") - F.col("count") <= limit))
     )
-    totals = dated.groupBy("event_date", "item_id").agg(F.count("*").alias("item_views"))
+    flooded = dated.join(floods, item_day, "left_semi")
+    totals = flooded.groupBy(*item_day).agg(F.count("*").alias("item_views"))
     share = (F.col("views") / F.col("item_views")).alias("item_share")
-    compared = lookup(floods, totals, ["event_date", "item_id"])
-    return compared.select(*keys, "views", "crossed_ts", share)
+    compared = lookup(crossings, totals, item_day)
+    return compared.select(*keys, "views", F.col("ts").alias("crossed_ts"), share)
 
 
 def approx_hot_items(events: DataFrame, share: float = 0.005, error: float = 0.001) -> DataFrame:

@@ -1,5 +1,8 @@
 """Signs of password guessing and account takeover in the sign-in attempts."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from storepulse.functions.conditions import all_present, has_text
 from storepulse.functions.durations import Duration, positive_micros
 from storepulse.functions.parameters import positive_count
 from storepulse.functions.times import micros_between, shifted
-from storepulse.operators.graphs import connected_components, nearest_sources
+from storepulse.operators.graphs import components_by_group, nearest_sources
 from storepulse.operators.lookup import lookup
 from storepulse.operators.patterns import bursts, match_sequence
 from storepulse.operators.sequences import Sequences, latest, previous, running_max, running_sum
@@ -99,7 +102,8 @@ def purchases_after_alert(
     one fewer when it lapses. Alerts and purchases are therefore never paired up.
     """
     lifetime = positive_micros(within)
-    raised = materialize(alerts.groupBy("user_id", "ts").agg(F.count("*").alias("change")), "alerts")
+    raised = alerts.groupBy("user_id", "ts").agg(F.count("*").alias("change"))
+    raised = materialize(raised, "alerts")
     lapsed = raised.withColumns({"ts": shifted("ts", lifetime), "change": -F.col("change")})
     buys = behavior.where((F.col("behavior") == "buy") & all_present("user_id", "ts")).select(
         "user_id", "ts", F.lit(0).alias("change"), "seq", "item_id"
@@ -120,14 +124,13 @@ def purchases_after_alert(
 def login_attack_rings(logins: DataFrame) -> DataFrame:
     """Group accounts that are linked, over any number of steps, by failures from shared addresses.
 
-    A ring is named after its smallest user. Each user of an address is linked only to that
-    address's smallest user, which connects the same accounts as linking all of them in pairs.
+    A ring is named after its smallest user.
     """
     attempts = materialize(_failed_from(logins).distinct(), "failed-from")
-    addresses = materialize(attempts.groupBy("ip").agg(F.min("user_id").alias("node")), "addresses")
-    links = attempts.join(addresses, "ip").select("user_id", "node").toDF("a", "b")
-    owned = addresses.groupBy("node").agg(F.count("*").alias("addresses"))
-    members = materialize(connected_components(links).join(owned, "node", "left"), "members")
+    # Each address is counted once, with its smallest user.
+    owners = attempts.groupBy("group").agg(F.min("node").alias("node"))
+    owned = owners.groupBy("node").agg(F.count("*").alias("addresses"))
+    members = materialize(components_by_group(attempts).join(owned, "node", "left"), "members")
     rings = members.groupBy("component").agg(
         F.min("node").alias("ring_id"),
         F.count("*").alias("ring_users"),
@@ -141,10 +144,37 @@ def login_attack_rings(logins: DataFrame) -> DataFrame:
 def takeover_distance(logins: DataFrame, reviews: DataFrame) -> DataFrame:
     """How few shared failing addresses separate each account from a confirmed takeover."""
     sources = reviews.where("taken_over").select(F.col("user_id").alias("node"))
-    reached = nearest_sources(_failed_from(logins).toDF("node", "group"), sources)
-    return reached.select("node", "hops", "source").toDF("user_id", "hops", "nearest_source_id")
+    reached = nearest_sources(_failed_from(logins), sources)
+    return reached.withColumnsRenamed({"node": "user_id", "source": "nearest_source_id"})
+
+
+def alert_rule_scorecard(logins: DataFrame, reviews: DataFrame) -> DataFrame:
+    """How much work each alert rule makes, and how well it agrees with the manual verdicts.
+
+    ``precision`` is the share of its decided accounts that were taken over, and ``recall`` the
+    share of all confirmed takeovers that it flagged.
+    """
+    verdicts = reviews.select("user_id", "taken_over")
+    takeovers = verdicts.where("taken_over").count()
+
+    def card(rule: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        flagged = rule(logins).groupBy("user_id").count().join(verdicts, "user_id", "left")
+        decided, confirmed = F.count("taken_over"), F.count_if("taken_over")
+        return flagged.agg(
+            F.lit(rule.__name__).alias("rule"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("alerts"),
+            F.count("*").alias("accounts"),
+            decided.alias("decided_accounts"),
+            confirmed.alias("confirmed_accounts"),
+            F.try_divide(confirmed, decided).alias("precision"),
+            F.try_divide(confirmed, F.lit(takeovers)).alias("recall"),
+        )
+
+    rules = login_failure_bursts, consecutive_login_failures, takeover_alerts
+    return reduce(DataFrame.union, map(card, rules))
 
 
 def _failed_from(logins: DataFrame) -> DataFrame:
+    """Each failure's account as a ``node`` in the ``group`` of its address."""
     failures = logins.where(is_failure() & all_present("user_id") & has_text("ip"))
-    return failures.select("user_id", "ip")
+    return failures.select("user_id", "ip").toDF("node", "group")

@@ -10,8 +10,8 @@ from storepulse.analyses.logins import is_failure
 from storepulse.analyses.orders import is_create
 from storepulse.analyses.traffic import views
 from storepulse.functions.conditions import all_present, has_text
-from storepulse.functions.durations import Duration
-from storepulse.functions.times import seconds_between
+from storepulse.functions.durations import Duration, positive_micros
+from storepulse.functions.times import micros_between, period_number, seconds_between
 from storepulse.operators.sequences import Sequences, running_max
 from storepulse.operators.tumbling import per_window, with_window
 from storepulse.sources.feeds import Feed
@@ -47,33 +47,55 @@ def disorder_profile(
 
     That is how many rows a streaming job with this allowed lateness could lose.
     """
-    tagged = [
-        events.where(all_present("ts")).select(F.lit(feed.table).alias("table_name"), "seq", "ts")
-        for feed, events in feeds.items()
-    ]
-    arrivals = Sequences.of(reduce(DataFrame.union, tagged), ["table_name"], ["seq"])
+    arrivals = Sequences.of(_stacked(feeds, "seq", "ts"), ["table_name"], ["seq"])
     behind = arrivals.scan(latest=running_max(F.col("ts"))).rows.select(
         "table_name", seconds_between("ts", "latest").alias("behind")
     )
     # One row without a value per feed, so that an empty feed is reported too.
     names = F.explode(F.lit([feed.table for feed in feeds])).alias("table_name")
-    behind = behind.unionByName(behind.sparkSession.range(1).select(names), allowMissingColumns=True)
-    late = [
-        F.struct(F.lit(delay).alias("delay_s"), F.count_if(behind.behind > delay).alias("late_rows"))
-        for delay in delays_s
-    ]
+    placeholders = behind.sparkSession.range(1).select(names)
+    late = [F.count_if(F.col("behind") > delay) for delay in delays_s]
     return (
-        behind.groupBy("table_name")
+        behind.unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("table_name")
         .agg(
             F.count("behind").alias("timed_rows"),
             F.coalesce(F.max("behind"), F.lit(0)).alias("max_behind_s"),
-            F.array(*late).alias("late"),
+            F.map_from_arrays(F.lit(list(delays_s)), F.array(*late)).alias("late"),
         )
-        .select("*", F.inline("late"))
+        .select("*", F.explode("late").alias("delay_s", "late_rows"))
         .select("table_name", "delay_s", "timed_rows", "late_rows", "max_behind_s")
     )
 
 
+def feed_silences(
+    feeds: Mapping[Feed, DataFrame], longer_than: Duration = "5 minutes"
+) -> DataFrame:
+    """Every long pause in a feed's event time. It is an outage, or at least stalls its watermark.
+
+    No such pause fits inside a period of length ``longer_than``, so only each period's first and
+    last time are put in order.
+    """
+    limit = positive_micros(longer_than)
+    periods = _stacked(feeds, "ts").groupBy("table_name", period_number("ts", limit))
+    edges = periods.agg(F.min("ts").alias("next_ts"), F.max("ts").alias("latest"))
+    last_ts = F.lag("latest").over(Window.partitionBy("table_name").orderBy("next_ts"))
+    return (
+        edges.select("table_name", last_ts.alias("last_ts"), "next_ts")
+        .where(micros_between("last_ts", "next_ts") > limit)
+        .withColumn("silent_s", seconds_between("last_ts", "next_ts"))
+    )
+
+
+def _stacked(feeds: Mapping[Feed, DataFrame], *columns: str) -> DataFrame:
+    """Some columns of the timed events of several feeds, told apart by ``table_name``."""
+    tagged = (
+        events.where(all_present("ts")).select(F.lit(feed.table).alias("table_name"), *columns)
+        for feed, events in feeds.items()
+    )
+    return reduce(DataFrame.union, tagged)
+
+
 def late_page_views(events: DataFrame, size: Duration = "1 hour") -> DataFrame:
     """Per window, the views that a stream with no allowed lateness would count and would drop.
 

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.conditions import has_text
+from storepulse.functions.conditions import all_present, has_text
 from storepulse.functions.durations import Duration, positive_micros
 from storepulse.functions.times import micros_between, period_start, seconds_between, shifted
 from storepulse.operators.asof import asof_join
 from storepulse.operators.matching import interval_bounds
 from storepulse.operators.patterns import INTERRUPTED, SUCCESS, TIMEOUT, funnel, match_or_timeout
+from storepulse.operators.sequences import Sequences, running_max
 from storepulse.operators.tumbling import with_window
+from storepulse.sources.feeds import ORDERS
 from storepulse.storage.scratch import materialize
 
 ORDER_BUCKETS = 256
@@ -130,5 +132,26 @@ def order_settlement(
     )
 
 
+def order_lifecycle_violations(orders: DataFrame) -> DataFrame:
+    """Order events that make no sense after what came before them, each with its ``violation``.
+
+    That is the first that applies of ``before_create``, ``refund_without_pay`` and
+    ``after_cancel``, which is a payment or change of a cancelled order.
+    """
+    kind, columns = F.col("event_type"), ["seq", "order_id", "event_type", "ts"]
+    steps = orders.where(all_present("order_id", "ts") & kind.isin(*ORDERS.known_kinds))
+    known = Sequences.of(steps, ["order_id"], ["ts", "seq"]).scan(
+        created=running_max(is_create()),
+        paid=running_max(is_pay()),
+        cancelled=running_max(kind == "cancel"),
+    )
+    violation = (
+        F.when(~F.col("created"), "before_create")
+        .when((kind == "refund") & ~F.col("paid"), "refund_without_pay")
+        .when(kind.isin("pay", "modify") & F.col("cancelled"), "after_cancel")
+    )
+    return known.rows.where(violation.isNotNull()).select(*columns, violation.alias("violation"))
+
+
 def _judge_creations(orders: DataFrame, within: Duration) -> DataFrame:
     return match_or_timeout(orders, ["order_id"], is_create(), is_pay(), within)

@@ -10,6 +10,7 @@ from storepulse.functions.durations import DAY, HOUR, Duration
 from storepulse.functions.hashing import bit_offset
 from storepulse.functions.times import period_start, utc_date
 from storepulse.operators.bitmaps import with_bit
+from storepulse.operators.lookup import lookup
 from storepulse.operators.sequences import Sequences, previous, running_sum
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.operators.tumbling import BOUNDS, per_window, with_window
@@ -161,7 +162,8 @@ def traffic_rollup(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("views"))
         .withColumn("day", period_start("hour", DAY))
     )
-    levels = [[*time, *scope] for time in (["hour"], ["day"], []) for scope in (["category_id"], [])]
+    periods = ["hour"], ["day"], []
+    levels = [*periods, *([*period, "category_id"] for period in periods)]
     grain = F.when(F.grouping("hour") == 0, "hour").when(F.grouping("day") == 0, "day")
     totals = visits.groupingSets(levels, "hour", "day", "category_id").agg(
         grain.otherwise("all").alias("grain"),
@@ -191,3 +193,18 @@ def visitor_retention(events: DataFrame) -> DataFrame:
         .select("cohort_date", "day_offset", cohort_size.alias("cohort_size"), "visitors")
         .withColumn("retention", F.col("visitors") / F.col("cohort_size"))
     )
+
+
+def crawler_accounts(events: DataFrame, min_hours: int = 20) -> DataFrame:
+    """Accounts that view pages in at least ``min_hours`` clock hours of a day, as no person does.
+
+    ``day_share`` is how much of that day's page views would go away without the account.
+    """
+    hourly = views(events).groupBy(period_start("ts", HOUR).alias("hour"), "user_id").count()
+    daily = hourly.groupBy(utc_date("hour").alias("event_date"), "user_id").agg(
+        F.count("*").alias("active_hours"), F.sum("count").alias("views")
+    )
+    sleepless = daily.where(all_present("user_id") & (F.col("active_hours") >= min_hours))
+    totals = views(events).groupBy(utc_date("ts").alias("event_date")).count()
+    share = (F.col("views") / F.col("count")).alias("day_share")
+    return lookup(sleepless, totals, ["event_date"]).select(*daily.columns, share)

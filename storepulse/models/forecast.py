@@ -1,6 +1,6 @@
 """Tomorrow's page views per category and hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.analyses.traffic import views
@@ -18,7 +18,8 @@ def page_view_forecast(events: DataFrame) -> DataFrame:
     The forecast is the whole site's daily rhythm times a level for each category. The level is a
     median over the past hours, so a bestseller's few busy hours are not expected to come back.
     """
-    hourly = views(events, "category_id").groupBy("category_id", period_start("ts", HOUR).alias("ts"))
+    viewed = views(events, "category_id")
+    hourly = viewed.groupBy("category_id", period_start("ts", HOUR).alias("ts"))
     counts = materialize(hourly.agg(F.count("*").alias("views")), "hourly-views")
     hour_of_day = F.pmod(period_number("ts", HOUR), F.lit(HOURS_PER_DAY))
     counts, forecast_day = with_days(counts.withColumn("hour", hour_of_day))
@@ -27,7 +28,7 @@ def page_view_forecast(events: DataFrame) -> DataFrame:
     # One row for each hour of the day.
     rhythm = F.broadcast(history.groupBy("hour").agg(F.sum("views").alias("site_views")))
 
-    def views_on(day: int):
+    def views_on(day: int) -> Column:
         return F.sum(F.when(F.col("day") == day, F.col("views")))
 
     observed = counts.groupBy("category_id", "hour").agg(
@@ -51,7 +52,7 @@ def page_view_forecast(events: DataFrame) -> DataFrame:
 
 
 def _levels(history: DataFrame, total_weight: int) -> DataFrame:
-    """Each category's median ratio to the site's views, with busy hours of the day weighing more."""
+    """Each category's median ratio to the site's views, in which busy hours weigh more."""
     ratios = history.select(
         "category_id", F.expr("views / site_views").alias("ratio"), F.col("site_views")
     )

@@ -20,6 +20,7 @@ from storepulse.storage.scratch import materialize
 # numbers lie outside the range of category ids.
 _WHOLE_SHOP = 2**32
 _NO_CATEGORY = 2**32 + 1
+_PLACES_PER_ROW = 1_000
 
 
 def item_recommendations(events: DataFrame, n: int = 10, own_taste: float = 0.5) -> DataFrame:
@@ -40,12 +41,8 @@ def item_recommendations(events: DataFrame, n: int = 10, own_taste: float = 0.5)
     shelves = materialize(_shelves(history), "shelves")
     seen = history.select("user_id", "item_id").distinct()
 
-    candidates = (
-        _tastes(seen, shelves)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen") + n)))
-        .join(shelves, ["shelf", "place"])
-    )
-    from_category = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(F.expr("taste * shelf_share"))
+    candidates = _with_places(_tastes(seen, shelves), n).join(shelves, ["shelf", "place"])
+    from_category = F.expr(f"if(shelf = {_WHOLE_SHOP}, 0, taste * shelf_share)")
     score = own_taste * from_category + (1 - own_taste) * F.col("shop_share")
     unseen = (
         candidates.groupBy("user_id", "item_id")
@@ -70,7 +67,8 @@ def _shelves(history: DataFrame) -> DataFrame:
     )
     totals = stocked.groupBy("shelf").agg(F.sum("appeal").alias("total"))
     shop_total = stocked.where(F.col("shelf") == _WHOLE_SHOP).agg(F.sum("appeal")).scalar()
-    placed = Sequences.of(stocked, ["shelf"], ["order", "item_id"]).scan(place=running_sum(F.lit(1)))
+    in_order = Sequences.of(stocked, ["shelf"], ["order", "item_id"])
+    placed = in_order.scan(place=running_sum(F.lit(1)))
     return lookup(placed.rows, totals, ["shelf"]).select(
         "shelf",
         "place",
@@ -81,8 +79,19 @@ def _shelves(history: DataFrame) -> DataFrame:
 
 
 def _tastes(seen: DataFrame, shelves: DataFrame) -> DataFrame:
-    """Per user and shelf, the items ``seen`` there and their share of all that the user has seen."""
+    """Per user and shelf, the items ``seen`` there and their share of all the user has seen."""
     on_shelves = seen.join(shelves.select("item_id", "shelf"), "item_id")
     counts = on_shelves.groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
     totals = seen.groupBy("user_id").agg(F.count("*").alias("total"))
     return lookup(counts, totals, ["user_id"]).withColumn("taste", F.expr("seen / total"))
+
+
+def _with_places(tastes: DataFrame, n: int) -> DataFrame:
+    """One row per ``place`` from 1 to ``seen + n``. A crawler's range is spread in parts."""
+    last = F.col("seen") + n
+    part_end = F.least(F.col("start") + _PLACES_PER_ROW - 1, last)
+    return (
+        tastes.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
+        .repartition("user_id", "start")
+        .withColumn("place", F.explode(F.sequence("start", part_end)))
+    )

@@ -18,7 +18,8 @@ def visitor_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     to itself. Users with equal counts are trained on as one weighted point.
     """
     counts = (F.count_if(F.col("behavior") == kind).alias(name) for name, kind in _COUNTED.items())
-    users = materialize(events.where(all_present("user_id")).groupBy("user_id").agg(*counts), "users")
+    by_user = events.where(all_present("user_id")).groupBy("user_id")
+    users = materialize(by_user.agg(*counts), "users")
     if users.isEmpty():
         return users.withColumn("segment_id", F.lit(0))
     point = array_to_vector(F.array(*map(F.log1p, _COUNTED))).alias("features")

@@ -1,32 +1,41 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Each iteration ends in a written table, so a lost executor costs one iteration at most. Busy nodes
-are never gathered in one task: aggregates combine before the shuffle, and the joins read plain
-tables, whose skewed partitions adaptive execution splits.
+are never gathered in one task: aggregates combine before the shuffle, and the joins are of a form
+whose skewed partitions adaptive execution splits.
 """
 
-from itertools import count
+from collections import defaultdict
+from functools import reduce
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from storepulse.operators.lookup import lookup
-from storepulse.storage.scratch import materialize, scratch_folder
+from storepulse.storage.scratch import materialize
 
+MERGE_RADIUS = 3
+HOPS_BETWEEN_SPLITS = 10
+# The most memberships that one task searches on its own.
+LARGEST_PIECE = 200_000
 WALK_STEPS_PER_CHECK = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with its ``component``.
 
-    Every iteration merges each node into the neighbour, or itself, with the least hash. That
-    removes a constant share of the nodes whatever the graph's shape, so even a long chain takes
-    few iterations (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Every iteration merges each node into the nearby node with the least hash. That removes a
+    constant share of the nodes whatever the graph's shape, so even a long chain takes few
+    iterations (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     remaining = materialize(edges.select("a", "b"), "edges")
     while not merges or not remaining.isEmpty():
-        merges.append(materialize(_choose_neighbours(remaining, seed=len(merges)), "merges"))
+        merges.append(materialize(_least_nearby(remaining, seed=len(merges)), "merges"))
         remaining = materialize(_contract(remaining, merges[-1]), "edges")
 
     labels = merges.pop()
@@ -38,13 +47,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(node, F.lit(seed))
-
-    preferred = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("component"))
+def _least_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with, as its ``component``, the node of least hash within a few steps."""
+    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("via")) for x in "ab" for y in "ab"]
+    steps = edges.select(F.inline(F.array(*ends)))
+    least = F.min_by("component", F.xxhash64("component", F.lit(seed))).alias("component")
+    found = steps.toDF("node", "component").groupBy("node").agg(least)
+    for _ in range(MERGE_RADIUS - 1):
+        found = lookup(steps, found.toDF("via", "component"), ["via"]).groupBy("node").agg(least)
+    return found
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
@@ -56,27 +67,75 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     )
 
 
+def components_by_group(memberships: DataFrame) -> DataFrame:
+    """Label each ``node`` with its ``component``, where nodes that share a ``group`` are linked.
+
+    Members are linked only to their group's least member. That connects the same nodes as linking
+    all of them in pairs.
+    """
+    hubs = memberships.groupBy("group").agg(F.min("node").alias("b"))
+    return connected_components(lookup(memberships, hubs, ["group"]).withColumnRenamed("node", "a"))
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` to the nearest, then smallest, ``source``.
 
-    ``memberships`` has the columns ``node`` and ``group``, and two nodes are one hop apart if they
-    share a group. The search passes through the groups, so their members are never paired up.
+    Two nodes are one hop apart if they share a ``group``. The search passes through the groups, so
+    their members are never paired up. Dense parts of a graph are done after a few hops. What is
+    left then tends to fall apart into long thin pieces, which are finished side by side.
     """
-    spark = memberships.sparkSession
-    folder = scratch_folder(spark, "hops")
     members = materialize(memberships.select("node", "group").distinct(), "memberships")
-    frontier = sources.select("node", F.col("node").alias("source")).distinct()
-    schema, behind = frontier.schema, frontier.limit(0)
-    for hops in count():
-        frontier.write.parquet(f"{folder}/hops={hops}")
-        frontier = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
-        if frontier.isEmpty():
-            return spark.read.schema(schema).parquet(folder)
-        least_source = F.min("source").alias("source")
-        groups = members.join(frontier, "node").groupBy("group").agg(least_source)
-        neighbours = members.join(groups, "group").groupBy("node").agg(least_source)
-        # A neighbour of the frontier is either new or at most one hop nearer.
-        frontier, behind = neighbours.join(frontier.union(behind), "node", "left_anti"), frontier
+    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    levels, finished = [materialize(start.distinct(), "hop")], []
+    while not levels[-1].isEmpty():
+        if len(levels) % HOPS_BETWEEN_SPLITS == 0:
+            ahead = members.join(reduce(DataFrame.union, levels[:-1]), "node", "left_anti")
+            members, small_pieces = _split_by_size(materialize(ahead, "memberships"), levels[-1])
+            finished.append(_search_pieces(small_pieces, start.schema))
+        nearest = F.min("hops").alias("hops"), F.min("source").alias("source")
+        groups = members.join(levels[-1], "node").groupBy("group").agg(*nearest)
+        neighbours = lookup(members, groups, ["group"], "inner").groupBy("node").agg(*nearest)
+        # A neighbour of the latest level is either new or in one of the last two levels.
+        new = neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
+        levels.append(materialize(new.withColumn("hops", F.col("hops") + 1), "hop"))
+    return reduce(DataFrame.union, levels + finished)
+
+
+def _split_by_size(members: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The memberships in the large and in the small components that the frontier touches."""
+    labelled = lookup(members, components_by_group(members), ["node"])
+    labelled = materialize(lookup(labelled, frontier, ["node"]), "pieces")
+    pieces = labelled.groupBy("component").agg(
+        (F.count("*") > LARGEST_PIECE).alias("is_large"), F.count("source").alias("entrances")
+    )
+    reachable = lookup(labelled, pieces.where(F.col("entrances") > 0), ["component"], "inner")
+    large = materialize(reachable.where("is_large").select("node", "group"), "memberships")
+    return large, reachable.where(~F.col("is_large"))
+
+
+def _search_pieces(pieces: DataFrame, schema: StructType) -> DataFrame:
+    """The nodes beyond the frontier, by one breadth-first search per component."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def search(piece: pa.Table) -> pa.Table:
+        groups_of, members_of, known = defaultdict(list), defaultdict(list), {}
+        for row in piece.to_pylist():
+            groups_of[row["node"]].append(row["group"])
+            members_of[row["group"]].append(row["node"])
+            if row["source"] is not None:
+                known[row["node"]] = row
+        # Starting in order of source keeps every later level in that order too.
+        queue = sorted(known.values(), key=itemgetter("source"))
+        entrances = len(queue)
+        for entry in queue:
+            for group in groups_of[entry["node"]]:
+                for node in members_of.pop(group, ()):
+                    if node not in known:
+                        known[node] = {**entry, "node": node, "hops": entry["hops"] + 1}
+                        queue.append(known[node])
+        return pa.Table.from_pylist(queue[entrances:], arrow_schema)
+
+    return pieces.groupBy("component").applyInArrow(search, schema)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -104,7 +163,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     while True:
         earlier = scores.withColumnRenamed("score", "earlier")
         for _ in range(WALK_STEPS_PER_CHECK):
-            arriving = links.join(scores, "source").groupBy("target")
+            arriving = lookup(links, scores, ["source"], "inner").groupBy("target")
             scores = arriving.agg(jump + F.sum(F.expr("share * score"))).toDF("source", "score")
         scores = materialize(scores, "scores")
         jumping = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping) * F.col("score")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``table``, which has one row per key at most. Null keys match each other.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Add the columns of ``table``, which has at most one row per key. Nulls match nulls.
 
     A plain join with an aggregate reuses the aggregate's shuffle, and adaptive execution then
     cannot split a skewed partition. Joining on a struct of the keys gives the join shuffles of
@@ -15,5 +15,5 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     key = F.struct(*keys)
     figures = table.withColumn("_lookup_key", key).drop(*keys)
-    joined = rows.withColumn("_lookup_key", key).join(figures, "_lookup_key", "left")
+    joined = rows.withColumn("_lookup_key", key).join(figures, "_lookup_key", how)
     return joined.drop("_lookup_key")

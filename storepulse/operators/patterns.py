@@ -120,7 +120,8 @@ def funnel(
     staged = events.select(*keys, time, *details, F.coalesce(*numbers).alias("_stage"))
     staged = staged.where(all_present(*keys, time, "_stage"))
     stage, counts = F.col("_stage"), F.col("_counts")
-    sequences = Sequences.of(staged, keys, [time, "_stage", *details]).derive(_counts=stage == 0)
+    sequences = Sequences.of(staged, keys, [time, "_stage", *details], copies_matter=False)
+    sequences = sequences.derive(_counts=stage == 0)
     for number in range(1, len(stages)):
         sequences = sequences.scan(_ready=running_max(counts & (stage == number - 1)))
         sequences = sequences.derive(_counts=counts | ((stage == number) & F.col("_ready")))

@@ -35,14 +35,14 @@ class SlidingWindows:
         return -(-self.size // self.slide)
 
     def with_span(self, events: DataFrame) -> DataFrame:
-        """Turn each event that lies in a window into a span of weight 1."""
+        """Turn each timed event into a span of weight 1, which is empty between two windows."""
         micros = F.unix_micros("ts")
         span = {
             "first": floor_div(micros, self.slide) + 1,
             "last": floor_div(micros + self.size, self.slide),
             "weight": F.lit(1).cast("bigint"),
         }
-        return events.withColumns(span).where(F.col("first") <= F.col("last"))
+        return events.where(F.col("ts").isNotNull()).withColumns(span)
 
     def distinct_spans(self, events: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
         """Spans that count each ``member`` of a key once per window.
@@ -93,7 +93,7 @@ class SlidingWindows:
         return runs.where((F.col("weight") > 0) & (F.col("first") <= F.col("last")))
 
     def per_window(self, runs: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-        """One row per run and window: the window's bounds, the keys, and the weight as ``count``."""
+        """One row per run and window: its bounds, the keys, and the weight as ``count``."""
         numbered = runs.withColumn("number", F.explode(F.sequence("first", "last")))
         return numbered.select(*self.bounds(F.col("number")), *keys, F.col("weight").alias(count))
 
@@ -118,7 +118,7 @@ def split_spans(spans: DataFrame, length: int, name: str) -> DataFrame:
 
 
 def clip_spans(spans: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Shorten spans to the windows ``first`` to ``last``; a null bound leaves that end alone."""
+    """Shorten spans to the windows ``first`` to ``last``, and drop those that lie outside."""
     bounds = {"first": F.greatest("first", first), "last": F.least("last", last)}
     return spans.withColumns(bounds).where(F.col("first") <= F.col("last"))
 

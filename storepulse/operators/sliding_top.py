@@ -20,14 +20,16 @@ from storepulse.operators.sliding import SlidingWindows, split_spans
 from storepulse.storage.scratch import materialize
 
 BLOCKS_PER_PERIOD = 12
-LEADERS_PER_RANK = 8
+LEADERS_PER_RANK = 4
+# Up to this many spans, ruling out the long tail takes longer than counting it.
+FEW_SPANS = 1_000_000
 
 
 def sliding_top_n(
     spans: DataFrame, windows: SlidingWindows, item: str, n: int, rank: str, count: str
 ) -> DataFrame:
-    """The ``n`` items with the greatest total weight in each window; ties go to the smaller item."""
-    spans = spans.select(item, "first", "last", "weight")
+    """The ``n`` items with the most weight in each window; ties go to the smaller item."""
+    spans = spans.select(item, "first", "last", "weight").where(F.col("first") <= F.col("last"))
     if windows.overlap > 2 * BLOCKS_PER_PERIOD:
         runs = _runs_above_floors(spans, windows, item, n)
     else:
@@ -42,27 +44,23 @@ def sliding_top_n(
 def _runs_above_floors(spans: DataFrame, windows: SlidingWindows, item: str, n: int) -> DataFrame:
     """The runs, cut at block boundaries, whose count reaches the floor of their block."""
     block_length = windows.overlap // BLOCKS_PER_PERIOD
-    # The spans that cover one window start in at most this many blocks.
-    reach = -(-windows.overlap // block_length) + 1
-    totals = materialize(
-        spans.groupBy(item, floor_div(F.col("first"), block_length).alias("block")).agg(
-            F.sum("weight").alias("weight"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.min("last").alias("all_until"),
-        ),
-        "block-totals",
+    totals = spans.groupBy(item, floor_div(F.col("first"), block_length).alias("block")).agg(
+        F.sum("weight").alias("weight"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min("last").alias("all_until"),
     )
+    is_large = spans.count() > FEW_SPANS
+    if is_large:
+        totals = materialize(totals, "block-totals")
     floors = materialize(_floors(totals, block_length, item, n), "floors")
-    nominated = totals.join(_lowest_floors_ahead(floors, reach), "block", "left").where(
-        F.col("weight") * reach >= F.coalesce("floor", F.lit(0))
-    )
-    nominees = split_spans(nominated, windows.overlap, "period").select(item, "period").distinct()
-    their_spans = split_spans(spans, windows.overlap, "period").join(
-        materialize(nominees, "nominees"), [item, "period"], "left_semi"
-    )
+    if is_large:
+        nominees = _nominees(totals, floors, windows.overlap, block_length).select(item, "period")
+        spans = split_spans(spans, windows.overlap, "period").join(
+            materialize(nominees.distinct(), "nominees"), [item, "period"], "left_semi"
+        )
     return (
-        split_spans(windows.runs(their_spans, [item]), block_length, "block")
+        split_spans(windows.runs(spans, [item]), block_length, "block")
         .join(floors, "block", "left")
         .where(F.col("weight") >= F.coalesce("floor", F.lit(0)))
     )
@@ -83,11 +81,17 @@ def _floors(totals: DataFrame, block_length: int, item: str, n: int) -> DataFram
     return last_ranked.select("block", "floor")
 
 
-def _lowest_floors_ahead(floors: DataFrame, reach: int) -> DataFrame:
-    """Per block, the lowest floor of the blocks that its spans may touch, if they all have one."""
+def _nominees(totals: DataFrame, floors: DataFrame, overlap: int, block_length: int) -> DataFrame:
+    """The block totals that could lift their item to a floor, once per period that they touch."""
+    # The spans that cover one window start in at most this many blocks.
+    reach = -(-overlap // block_length) + 1
     sources = F.sequence(F.col("block") - (reach - 1), F.col("block"))
-    return (
+    lowest_ahead = (
         floors.withColumn("block", F.explode(sources))
         .groupBy("block")
         .agg(F.when(F.count("*") == reach, F.min("floor")).alias("floor"))
     )
+    promising = totals.join(lowest_ahead, "block", "left").where(
+        F.col("weight") * reach >= F.coalesce("floor", F.lit(0))
+    )
+    return split_spans(promising, overlap, "period")

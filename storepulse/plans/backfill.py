@@ -1,6 +1,8 @@
 """Recomputing the core analyses over stored history, each into a folder of its own."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import reduce
 from inspect import signature
@@ -13,6 +15,9 @@ from storepulse.sources.feeds import BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIP
 from storepulse.storage.scratch import scratch_scope
 from storepulse.storage.tables import TableStore
 
+# Running several at once fills the executors that the small stages of one would leave idle.
+CONCURRENT_ANALYSES = 4
+
 
 @dataclass(frozen=True)
 class Analysis:
@@ -61,11 +66,13 @@ def backfill(
         inputs = (feed.load(spark, data_dir) for feed in chosen[name].feeds)
         return chosen[name].compute(*inputs, **parameters.get(name, {}))
 
+    def write(name: str) -> DataFrame:
+        return store.replace(name, results[name], chosen[name].split_by)
+
     store = TableStore(spark, output)
     with scratch_scope(), store.step():
-        results = {name: plan(name) for name in chosen}
-        for name, rows in results.items():
-            store.replace(name, rows, chosen[name].split_by)
+        results = _side_by_side(plan, chosen)
+        _side_by_side(write, chosen)
     counts = (
         store.read(name).agg(F.lit(name).alias("analysis"), F.count("*").alias("row_count"))
         for name in chosen
@@ -73,6 +80,13 @@ def backfill(
     return reduce(DataFrame.union, counts)
 
 
+def _side_by_side[Result](work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
+    """Do ``work`` for each name in threads that share the caller's scratch scope."""
+    with ThreadPoolExecutor(CONCURRENT_ANALYSES) as pool:
+        futures = {name: pool.submit(copy_context().run, work, name) for name in names}
+    return {name: future.result() for name, future in futures.items()}
+
+
 def _check_request(names: Sequence[str], parameters: Mapping[str, Mapping[str, object]]) -> None:
     if unknown := sorted({*names} - ANALYSES.keys()):
         raise ValueError(f"unknown analyses {unknown}; choose from {list(ANALYSES)}")

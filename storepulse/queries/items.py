@@ -138,7 +138,8 @@ WITH hourly AS (
 ), gains AS (
     SELECT now.*, coalesce(before.views, 0) AS previous_views, now.views - previous_views AS gain
     FROM hourly AS now
-    LEFT JOIN hourly AS before ON before.item_id = now.item_id AND before.window_end = now.window_start
+    LEFT JOIN hourly AS before
+      ON before.item_id = now.item_id AND before.window_end = now.window_start
 )
 SELECT window_start, window_end,
        row_number() OVER (PARTITION BY window_end ORDER BY gain DESC, item_id)::INT AS item_rank,

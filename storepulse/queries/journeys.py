@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from storepulse.analyses import journeys
 from storepulse.operators.patterns import INTERRUPTED, match_or_timeout
 from storepulse.sources.feeds import BEHAVIOR, load_site_events
+from storepulse.storage.scratch import materialize
 from storepulse.streaming import shopping
 from storepulse.streaming.replay import replay
 
@@ -127,7 +128,7 @@ def signup_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     An example of applying the timeout pattern to another table, with its own key and conditions.
     """
     # Exact copies cannot be told apart, and all but the last would only interrupt each other.
-    events = load_site_events(spark, data_dir).distinct()
+    events = materialize(load_site_events(spark, data_dir).distinct(), "site-events")
     judged = match_or_timeout(
         events,
         keys=["user_id"],

@@ -121,3 +121,27 @@ def takeover_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few shared-address steps separate each account from a confirmed takeover."""
     reviews = load_account_reviews(spark, data_dir)
     return logins.takeover_distance(LOGINS.load(spark, data_dir), reviews)
+
+
+def alert_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the three alert rules by volume, and by precision and recall on the verdicts."""
+    reviews = load_account_reviews(spark, data_dir)
+    return logins.alert_rule_scorecard(LOGINS.load(spark, data_dir), reviews)
+
+
+ALERT_RULE_SCORECARD_SQL = "UNION ALL".join(
+    f"""
+    SELECT '{rule}' AS rule, count(*) AS alerts, count(DISTINCT user_id) AS accounts,
+           count(DISTINCT user_id) FILTER (taken_over IS NOT NULL) AS decided_accounts,
+           count(DISTINCT user_id) FILTER (taken_over) AS confirmed_accounts,
+           confirmed_accounts / nullif(decided_accounts, 0) AS precision,
+           confirmed_accounts / (SELECT nullif(count(*), 0) FROM account_reviews WHERE taken_over)
+               AS recall
+    FROM ({sql}) LEFT JOIN account_reviews USING (user_id)
+    """
+    for rule, sql in {
+        "login_failure_bursts": LOGIN_FAILURE_BURSTS_SQL,
+        "consecutive_login_failures": CONSECUTIVE_LOGIN_FAILURES_SQL,
+        "takeover_alerts": TAKEOVER_ALERTS_SQL,
+    }.items()
+)

@@ -53,13 +53,31 @@ DISORDER_PROFILE_SQL = "UNION ALL".join(
     SELECT '{feed.table}' AS table_name, delay_s, count(behind) AS timed_rows,
            count(*) FILTER (behind > delay_s) AS late_rows, coalesce(max(behind), 0) AS max_behind_s
     FROM unnest([0, 1, 10, 60, 600, 3600]) AS delays(delay_s)
-    LEFT JOIN (SELECT max(epoch_s) OVER (ORDER BY seq) - epoch_s AS behind FROM {feed.table}) ON true
+    LEFT JOIN (SELECT max(epoch_s) OVER (ORDER BY seq) - epoch_s AS behind FROM {feed.table})
+      ON true
     GROUP BY delay_s
     """
     for feed in _FEEDS_WITH_SEQ
 )
 
 
+def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of over five minutes in which a feed has no event."""
+    return monitoring.feed_silences({feed: feed.load(spark, data_dir) for feed in FEEDS})
+
+
+FEED_SILENCES_SQL = "UNION ALL".join(
+    f"""
+    SELECT '{feed.table}' AS table_name, lag(ts) OVER (ORDER BY ts) AS last_ts, ts AS next_ts,
+           date_diff('second', last_ts, ts) AS silent_s
+    FROM (SELECT epoch_ms({"epoch_s * 1000" if "epoch_s" in feed.columns else "epoch_ms"}) AS ts
+          FROM {feed.table})
+    QUALIFY ts > last_ts + INTERVAL 5 MINUTE
+    """
+    for feed in FEEDS
+)
+
+
 def late_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the views that a stream assuming ascending time would count and would drop."""
     return monitoring.late_page_views(BEHAVIOR.load(spark, data_dir))

@@ -91,6 +91,23 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY receipt.epoch_s, recei
 """
 
 
+def order_lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order events out of turn: before the creation, after a cancel, or refunding no payment."""
+    return orders.order_lifecycle_violations(ORDERS.load(spark, data_dir))
+
+
+ORDER_LIFECYCLE_VIOLATIONS_SQL = f"""
+SELECT seq, order_id, event_type, ts,
+       CASE WHEN 'create' NOT IN so_far THEN 'before_create'
+            WHEN event_type = 'refund' AND 'pay' NOT IN so_far THEN 'refund_without_pay'
+            WHEN event_type IN ('pay', 'modify') AND 'cancel' IN so_far THEN 'after_cancel'
+       END AS violation
+FROM (SELECT *, list(coalesce(event_type, '')) OVER (PARTITION BY order_id ORDER BY ts, seq) so_far
+      FROM ({_STEPS_SQL}))
+WHERE event_type IN ('pay', 'modify', 'cancel', 'refund') AND violation IS NOT NULL
+"""
+
+
 def order_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current order states by merging the order events in three batches."""
     states = OrderStates(spark, scratch_folder(spark, "order-states"))

@@ -104,7 +104,8 @@ walk AS (
               AND gap_s <= if(walk.side = 'payment', 5, 3), walk.seq, NULL)
     FROM walk JOIN steps ON steps.tx_id = walk.tx_id AND steps.step_no = walk.step_no + 1
 ), pairs AS (
-    SELECT if(side = 'payment', seq, partner) AS paid, if(side = 'receipt', seq, partner) AS received
+    SELECT if(side = 'payment', seq, partner) AS paid,
+           if(side = 'receipt', seq, partner) AS received
     FROM walk WHERE partner IS NOT NULL
 )
 SELECT {_OUTCOME_SQL}
@@ -169,7 +170,8 @@ MATCH_TOLERANCE_SWEEP_SQL = f"""
 WITH {SIDES_SQL},
 lags AS (SELECT pay_seq, receipt_s - pay_s AS lag FROM payments JOIN receipts USING (tx_id)),
 trials AS (
-    FROM unnest([0, 3, 10, 60]) AS lower(before_s), unnest([5, 15, 60, 900, 86400]) AS upper(after_s),
+    FROM unnest([0, 3, 10, 60]) AS lower(before_s),
+         unnest([5, 15, 60, 900, 86400]) AS upper(after_s),
          (SELECT count(*) AS payments FROM payments)
 )
 SELECT trials.*, count(DISTINCT pay_seq) AS matched_payments,

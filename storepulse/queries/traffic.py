@@ -159,6 +159,19 @@ GROUP BY 1, 2, 3
 """
 
 
+def crawler_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that browse in 20 or more hours of a day, and their share of its views."""
+    return traffic.crawler_accounts(BEHAVIOR.load(spark, data_dir))
+
+
+CRAWLER_ACCOUNTS_SQL = f"""
+SELECT ts::DATE AS event_date, user_id, count(DISTINCT window_start) AS active_hours,
+       count(*) AS views, count(*) / sum(count(*)) OVER (PARTITION BY event_date) AS day_share
+FROM ({VIEWS_SQL}) GROUP BY 1, 2
+QUALIFY user_id IS NOT NULL AND active_hours >= 20
+"""
+
+
 def hourly_traffic_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hourly traffic table from the behaviour log's files, delivered in three lots."""
     lines = BEHAVIOR_LOG.load(spark, data_dir)

@@ -11,6 +11,8 @@ from storepulse.storage.files import Files
 from storepulse.storage.scratch import scratch_folder
 
 POSITION = "_position"
+# With more deliveries than this, a shuffle is cheaper than a file for each from every task.
+MOST_FILES_PER_TASK = 8
 
 
 def delivery_cuts(rows: DataFrame, count: int) -> list[float]:
@@ -28,6 +30,8 @@ def write_deliveries(rows: DataFrame, cuts: list[float]) -> list[str]:
     numbering = Bucketizer(splits=[-inf, *cuts, inf], inputCol=POSITION, outputCol="delivery")
     numbered = numbering.transform(rows.withColumn(POSITION, F.coalesce(POSITION, F.lit(-inf))))
     numbered = numbered.withColumn("delivery", F.col("delivery").cast("int")).drop(POSITION)
+    if len(cuts) >= MOST_FILES_PER_TASK:
+        numbered = numbered.hint("rebalance", "delivery")
     numbered.write.partitionBy("delivery").parquet(folder)
 
     files = Files(rows.sparkSession, folder)

@@ -30,7 +30,7 @@ def append_new(rows: DataFrame, path: str, keys: Sequence[str], partition: str)
 def publish_batch(
     rows: DataFrame,
     folder: str,
-    batch: int | str,
+    batch: int,
     split_by: str | None = None,
     file_format: str = "parquet",
 ) -> None:

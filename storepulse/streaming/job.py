@@ -30,7 +30,6 @@ from storepulse.streaming.settings import query_defaults
 
 DEFAULT_LATENESS = "1 minute"
 RESULTS = "results"
-FINAL_BATCH = "final"
 
 # Far beyond the year 9999, and so beyond every event, window and wait.
 END_OF_TIME = 50_000 * 365 * DAY
@@ -64,7 +63,6 @@ class StreamJob:
         self._end_folder = f"{output}/end-of-input"
         self._inputs = 0
         self._writers: dict[str, DataStreamWriter] = {}
-        self._at_end: Callable[[], None] | None = None
         self._read_results: Callable[[], DataFrame] | None = None
 
     # Describing the job
@@ -75,21 +73,27 @@ class StreamJob:
         Spark closes windows only when later events arrive. The end of input is therefore a last
         tick of the clock, which moves the watermark past everything and is then discarded.
         """
-        self._files.make_folder(self._end_folder)
-        end_of_time = F.timestamp_micros(F.lit(END_OF_TIME))
-        last_tick = self.spark.readStream.text(self._end_folder).select(end_of_time.alias(CLOCK))
         self._inputs += 1
+        last_tick = F.timestamp_micros(F.lit(2 * END_OF_TIME))
         return (
             events.where(F.col("ts").isNotNull())
             .withColumn(CLOCK, event_clock("ts") if clock is None else clock)
-            .unionByName(last_tick, allowMissingColumns=True)
+            .unionByName(self._at_end_of_input(last_tick.alias(CLOCK)), allowMissingColumns=True)
             # The extra millisecond admits an event that is exactly as late as allowed.
             .withWatermark(CLOCK, as_text(self.lateness + MILLISECOND))
-            .where(F.col(CLOCK) < end_of_time)
+            .where(F.col(CLOCK) < last_tick)
             # Later filters are not pushed past a metric, so every event keeps moving the clock.
             .observe(f"input_{self._inputs}", F.count("*").alias("timed_events"))
         )
 
+    def with_closing_event(self, events: DataFrame) -> DataFrame:
+        """``events`` followed, at the end of input, by an empty one at ``END_OF_TIME``.
+
+        This is for jobs that keep open windows in their own tables and need a reason to close them.
+        """
+        closing = self._at_end_of_input(F.timestamp_micros(F.lit(END_OF_TIME)).alias("ts"))
+        return events.unionByName(closing, allowMissingColumns=True)
+
     def parsed(self, log: Log, lines: DataFrame) -> DataFrame:
         """The events of a stream of log lines. Malformed lines go to the quarantine."""
         self._append(log.rejects(lines), f"quarantine/{log.table}")
@@ -102,13 +106,9 @@ class StreamJob:
         return self.with_results(partial(reader.parquet, f"{self.output}/{RESULTS}"))
 
     def for_each_batch(
-        self,
-        rows: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        mode: str = "append",
-        at_end: Callable[[], None] | None = None,
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
-        """Call ``handle`` with each non-empty micro-batch and its id, and ``at_end`` after all.
+        """Call ``handle`` with each non-empty micro-batch and its id.
 
         Each call is one step of :attr:`tables`, and a committed batch is not handled again. A
         job can have one such query.
@@ -124,9 +124,8 @@ class StreamJob:
                         handle(batch, batch_id)
 
         self._writers["batches"] = rows.writeStream.outputMode(mode).foreachBatch(run)
-        self._at_end = at_end
 
-    def publish(self, rows: DataFrame, batch: int | str, name: str = RESULTS, **layout) -> None:
+    def publish(self, rows: DataFrame, batch: int, name: str = RESULTS, **layout) -> None:
         """Add one batch of rows to an output; ``layout`` is as for ``publish_batch``."""
         publish_batch(rows, f"{self.output}/{name}", batch, **layout)
 
@@ -155,11 +154,7 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process the input that is there now, and stop. Open windows and waits stay open."""
-        ended = self.input_ended
         self._run(availableNow=True)
-        if ended and self._at_end and not self.tables.progress.get("settled"):
-            with scratch_scope(), self.tables.step(settled=True):
-                self._at_end()
 
     def finish(self) -> None:
         """Process the remaining input, then settle everything that is still open."""
@@ -169,17 +164,18 @@ class StreamJob:
 
     def end_input(self) -> None:
         """Declare that the next micro-batch is the last. Any later event counts as late."""
-        if not self.input_ended:
+        if not self._files.names(self._end_folder):
             self._files.write_text(f"{self._end_folder}/end", "end\n")
 
-    @property
-    def input_ended(self) -> bool:
-        return bool(self._files.names(self._end_folder))
-
     def results(self) -> DataFrame:
         """What the job has produced so far."""
         return self._read_results()
 
+    def _at_end_of_input(self, column: Column) -> DataFrame:
+        """A stream that is silent until the input ends, and then brings one row."""
+        self._files.make_folder(self._end_folder)
+        return self.spark.readStream.text(self._end_folder).select(column)
+
     def _append(self, rows: DataFrame, name: str) -> None:
         folder = f"{self.output}/{name}"
         self._files.make_folder(folder)

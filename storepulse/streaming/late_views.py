@@ -11,13 +11,7 @@ from storepulse.analyses.traffic import views
 from storepulse.functions.durations import Duration
 from storepulse.operators.tumbling import per_window, with_window
 from storepulse.storage.scratch import materialize
-from storepulse.streaming.job import (
-    DEFAULT_LATENESS,
-    END_OF_TIME,
-    FINAL_BATCH,
-    StreamJob,
-    no_rows_like,
-)
+from storepulse.streaming.job import DEFAULT_LATENESS, StreamJob, no_rows_like
 
 LATE_OUTPUT = "late_views"
 _OPEN_WINDOWS = "open_windows"
@@ -52,12 +46,6 @@ def late_views_job(
         job.tables.replace(_OPEN_WINDOWS, counts.where(~is_closed(clock)))
         job.tables.record(clock=clock)
 
-    def close_the_rest() -> None:
-        if (counts := job.tables.read(_OPEN_WINDOWS)) is not None:
-            job.publish(counts, FINAL_BATCH)
-            job.tables.replace(_OPEN_WINDOWS, counts.limit(0))
-        job.tables.record(clock=END_OF_TIME)
-
     def side_by_side() -> DataFrame:
         counted = job.published(lambda: _count(no_views, "views"))
         late = _count(job.published(lambda: no_views, LATE_OUTPUT), "late")
@@ -68,7 +56,7 @@ def late_views_job(
             F.sum("late").alias("late_views"),
         )
 
-    job.for_each_batch(events, count_batch, at_end=close_the_rest)
+    job.for_each_batch(job.with_closing_event(events), count_batch)
     return job.with_results(side_by_side)
 
 

@@ -66,7 +66,7 @@ def takeover_alerts_job(
 def login_anomalies_job(
     logins: DataFrame, output: str, lateness: Duration = DEFAULT_LATENESS
 ) -> StreamJob:
-    """Publish how unusual each attempt is for its account, learning the accounts' habits as it goes."""
+    """Publish how unusual each attempt is for its account, learning habits as it goes."""
     job = StreamJob(logins.sparkSession, output, lateness)
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(HABIT_BUCKETS))
 

@@ -10,7 +10,7 @@ from storepulse.sources.deliveries import POSITION, delivery_cuts, write_deliver
 from storepulse.sources.feeds import Feed, table_path
 from storepulse.sources.logs import Log
 from storepulse.storage.files import Files
-from storepulse.storage.scratch import scratch_folder
+from storepulse.storage.scratch import scratch_folder, scratch_scope
 from storepulse.streaming.job import StreamJob
 
 # Sizes the micro-batches, and with them the state that each partition holds at a time.
@@ -31,7 +31,7 @@ def replay(
     disordered they were recorded. ``in_arrival_order`` cuts by ``seq`` instead, to see what the
     job would have made of the disorder.
     """
-    folder = scratch_folder(spark, "replay")
+    output = scratch_folder(spark, "replay")
     tables = [
         spark.read.schema(source.schema).parquet(table_path(data_dir, source.table))
         for source in sources
@@ -39,21 +39,22 @@ def replay(
     batch_rows = BATCH_ROWS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     batches = max(min_batches, ceil(sum(table.count() for table in tables) / batch_rows))
 
-    if batches == 1:
-        # A pattern can name a table that is a single file, which a stream's plain path cannot.
-        inputs, deliveries = [table_path(data_dir, f"{{{s.table}}}") for s in sources], [[]]
-    else:
-        inputs = [f"{folder}/{source.table}/*" for source in sources]
-        deliveries = _cut(sources, tables, batches, in_arrival_order)
-    job = build(*(s.stream(spark, path) for s, path in zip(sources, inputs)), f"{folder}/output")
-
-    files = Files(spark, folder)
-    for number, delivery in enumerate(deliveries, start=1):
-        for source, path in zip(sources, delivery):
-            files.move(path, f"{folder}/{source.table}/{number}")
-        if number == len(deliveries):
-            job.end_input()
-        job.catch_up()
+    with scratch_scope():
+        inbox = scratch_folder(spark, "inbox")
+        if batches == 1:
+            # A pattern can name a table that is a single file, which a stream's plain path cannot.
+            paths = [table_path(data_dir, f"{{{source.table}}}") for source in sources]
+            deliveries = [()]
+        else:
+            paths = [f"{inbox}/{source.table}/*" for source in sources]
+            deliveries = _cut(sources, tables, batches, in_arrival_order)
+        job = build(*(source.stream(spark, path) for source, path in zip(sources, paths)), output)
+        for number, delivery in enumerate(deliveries, start=1):
+            for source, folder in zip(sources, delivery):
+                Files(spark, inbox).move(folder, f"{inbox}/{source.table}/{number}")
+            if number == len(deliveries):
+                job.end_input()
+            job.catch_up()
     return job.results()
 
 

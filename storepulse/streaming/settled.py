@@ -43,18 +43,22 @@ def for_each_stretch(
     handle: Callable[[Stretch, int], None],
     before: int = 0,
     after: int = 0,
+    in_margins: Column | bool = True,
 ) -> None:
     """Call ``handle`` with consecutive stretches of the clocked ``events`` and the batch's id.
 
-    The margins are in microseconds.
+    The margins are in microseconds, and hold only the events that meet ``in_margins``.
     """
     length = max(SHORTEST_SLICE, (before + after) // MOST_SLICES_PER_MARGIN)
     columns = [name for name in events.columns if name != CLOCK]
     slices = F.window(CLOCK, as_text(before + length + after), as_text(length))
+    slice_start = F.unix_micros("window.start") + before
     released = (
-        events.groupBy(slices, *columns)
+        events.withColumn("window", slices)
+        .where((F.unix_micros(CLOCK) - slice_start).between(0, length - 1) | in_margins)
+        .groupBy("window", *columns)
         .agg(F.count("*").alias("_copies"))
-        .select(*columns, "_copies", (F.unix_micros("window.start") + before).alias("_slice"))
+        .select(*columns, "_copies", slice_start.alias("_slice"))
     )
 
     def join_slices(rows: DataFrame, batch_id: int) -> None:
@@ -76,6 +80,7 @@ def publish_settled(
     anchor: Column | str,
     before: int = 0,
     after: int = 0,
+    in_margins: Column | bool = True,
     split_by: str | None = None,
 ) -> StreamJob:
     """Publish each row of ``analysis`` once, when the time in its column ``anchor`` is settled.
@@ -87,5 +92,5 @@ def publish_settled(
         decided = analysis(stretch.events).where(stretch.holds(anchor))
         job.publish(decided, batch_id, split_by=split_by)
 
-    for_each_stretch(job, events, publish, before, after)
+    for_each_stretch(job, events, publish, before, after, in_margins)
     return job.with_results(lambda: job.published(lambda: analysis(no_rows_like(events))))

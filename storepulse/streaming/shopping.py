@@ -36,9 +36,9 @@ def hot_items_job(
     positive_count(n, "n")
     windows = SlidingWindows.of(size, slide)
     job = StreamJob(lines.sparkSession, output, lateness)
-    viewed = views(job.clocked(job.parsed(BEHAVIOR_LOG, lines)), "item_id")
+    viewed = views(job.parsed(BEHAVIOR_LOG, lines), "item_id")
 
-    def publish(spans: DataFrame, batch: int | str) -> None:
+    def publish(spans: DataFrame, batch: int) -> None:
         ranking = materialize(items.rank_item_spans(spans, windows, n), "ranking")
         job.publish(ranking, batch)
         text = items.report_file_rows(items.leaderboard_reports(ranking))
@@ -59,11 +59,10 @@ def channel_counts_job(
     windows, keys = SlidingWindows.of(size, slide), marketing.CHANNEL_KEYS
     job = StreamJob(events.sparkSession, output, lateness)
 
-    def publish(spans: DataFrame, batch: int | str) -> None:
+    def publish(spans: DataFrame, batch: int) -> None:
         job.publish(windows.counts(spans, keys, "events"), batch)
 
-    kept = marketing.without_uninstalls(job.clocked(events))
-    for_closed_windows(job, kept, windows, keys, publish)
+    for_closed_windows(job, marketing.without_uninstalls(events), windows, keys, publish)
     nothing = partial(marketing.channel_counts, no_rows_like(events))
     return job.with_results(partial(job.published, nothing))
 
@@ -99,5 +98,6 @@ def abandoned_carts_job(
         partial(journeys.cart_outcomes, within=within),
         anchor="cart_ts",
         after=positive_micros(within),
+        in_margins=F.col("behavior") == "buy",
         split_by="status",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.durations import as_text
 from storepulse.operators.sliding import SlidingWindows, clip_spans
 from storepulse.operators.tumbling import CLOCK
-from storepulse.streaming.job import FINAL_BATCH, StreamJob
+from storepulse.streaming.job import END_OF_TIME, StreamJob
 
 _OPEN_SPANS = "open_spans"
 
@@ -23,26 +23,20 @@ def for_closed_windows(
     events: DataFrame,
     windows: SlidingWindows,
     keys: Sequence[str],
-    handle: Callable[[DataFrame, int | str], None],
+    handle: Callable[[DataFrame, int], None],
 ) -> None:
     """Call ``handle`` with all spans of the windows that have just closed, and the batch's id."""
     counted = (
-        windows.with_span(events)
+        windows.with_span(job.clocked(job.with_closing_event(events)))
         .groupBy(F.window(CLOCK, as_text(windows.slide)), *keys, "first", "last")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.count_if(F.unix_micros("ts") < END_OF_TIME).alias("weight"))
         .drop("window")
     )
-    unbounded = F.lit(None)
 
     def advance(released: DataFrame, batch_id: int) -> None:
         last_closed = F.lit(released.agg(F.max("first")).first()[0])
-        spans = job.tables.extended(_OPEN_SPANS, released)
-        handle(clip_spans(spans, unbounded, last_closed), batch_id)
-        job.tables.replace(_OPEN_SPANS, clip_spans(spans, last_closed + 1, unbounded))
+        spans = job.tables.extended(_OPEN_SPANS, released.where(F.col("weight") > 0))
+        handle(clip_spans(spans, F.col("first"), last_closed), batch_id)
+        job.tables.replace(_OPEN_SPANS, clip_spans(spans, last_closed + 1, F.col("last")))
 
-    def close_the_rest() -> None:
-        if (spans := job.tables.read(_OPEN_SPANS)) is not None:
-            handle(spans, FINAL_BATCH)
-            job.tables.replace(_OPEN_SPANS, spans.limit(0))
-
-    job.for_each_batch(counted, advance, at_end=close_the_rest)
+    job.for_each_batch(counted, advance)

@@ -76,14 +76,17 @@ def bitmap_visitors_job(
     job = StreamJob(lines.sparkSession, output, lateness)
     events = job.clocked(job.parsed(BEHAVIOR_LOG, lines))
     words = traffic.visitor_bitmaps(events, size, bits, multiplier)
-    window = F.unix_seconds("window_end")
 
     def overlay(rows: DataFrame) -> DataFrame:
         return per_window(rows, "word").agg(F.bit_or("bits").alias("bits"))
 
+    def highest(rows: DataFrame) -> DataFrame:
+        return per_window(rows).agg(F.max("visitors").alias("visitors"))
+
     def upsert(changed_words: DataFrame, _: int) -> None:
-        bitmaps = job.tables.merge("bitmaps", changed_words, window, overlay)
-        job.tables.replace_partitions(RESULTS, traffic.count_set_bits(bitmaps), window)
+        bitmaps = job.tables.merge("bitmaps", changed_words, F.unix_seconds("window_end"), overlay)
+        counts = traffic.count_set_bits(bitmaps)
+        job.tables.merge(RESULTS, counts, utc_date("window_start"), highest)
 
     job.for_each_batch(words, upsert, mode="update")
     return job.with_results(partial(job.stored, traffic.count_set_bits(no_rows_like(words))))

@@ -62,11 +62,13 @@ def odd_tables(seed=0):
         kinds = ["pv"] * 8 + ["cart", "cart", "fav", "buy", "buy", "PV", "pv ", "", None]
         items = [10, 10, 10, 11, 12, 13, -5, LARGEST_ID, None]
         flood = [(2, 11, 100, "pv", MIDNIGHT + 3_600 + number // 40) for number in range(110)]
-        return rows(500, _USERS, items, [100, 100, 200, -(2**31), None], kinds) + flood
+        crawl = [(3, 12, 200, "pv", MIDNIGHT + 3_600 * hour) for hour in range(20)]
+        return rows(500, _USERS, items, [100, 100, 200, -(2**31), None], kinds) + flood + crawl
 
     def orders():
         kinds = ["create"] * 4 + ["pay"] * 4 + ["modify", "cancel", "refund", "PAY", None]
-        return rows(300, [7] * 15 + [*range(-2, 30), LARGEST_ID, None], kinds, [*_TRANSACTIONS, "c"])
+        ids = [7] * 15 + [*range(-2, 30), LARGEST_ID, None]
+        return rows(300, ids, kinds, [*_TRANSACTIONS, "c"])
 
     def receipts():
         return rows(200, [*_TRANSACTIONS, "d"], ["wallet", "card", "Card", "钱包", "", None])

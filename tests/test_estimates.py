@@ -66,9 +66,9 @@ def test_streamed_hourly_visitors(spark, data_dir):
         SELECT epoch(window_start), epoch(window_end), count(*), count(DISTINCT user_id)
         FROM ({traffic.USER_VIEWS_SQL}) GROUP BY ALL
     """
-    assert keyed(traffic.approx_unique_visitors(spark, data_dir), 2) == {
-        window: (views, about(users)) for window, (views, users) in exactly(data_dir, sql, 2).items()
-    }
+    exact = exactly(data_dir, sql, 2)
+    expected = {window: (views, about(users)) for window, (views, users) in exact.items()}
+    assert keyed(traffic.approx_unique_visitors(spark, data_dir), 2) == expected
 
 
 def test_visitors_from_stored_sketches(spark, data_dir):

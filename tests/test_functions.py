@@ -37,8 +37,8 @@ def test_a_window_size_must_be_a_positive_duration(duration):
 
 def test_times_are_utc_also_before_the_epoch(spark):
     times = frame(spark, "ts double", [(-0.5,), (1_709_251_199,)])
-    result = times.select(period_start("ts", 60_000_000), utc_date("ts").cast("string"), utc_text("ts"))
-    assert rows_of(result.toDF("minute", "date", "text")) == [
+    readings = period_start("ts", 60_000_000), utc_date("ts").cast("string"), utc_text("ts")
+    assert rows_of(times.select(*readings).toDF("minute", "date", "text")) == [
         (-60, "1969-12-31", "1969-12-31 23:59:59.5"),
         (1_709_251_140, "2024-02-29", "2024-02-29 23:59:59.0"),
     ]

@@ -13,12 +13,12 @@ from tests.support import database, frame, rows_of, write_tables
 @pytest.fixture(scope="module")
 def chain_dir(tmp_path_factory):
     """Made-up sign-ins: a long chain of shared addresses, one very busy address and some loners."""
-    chain = [(user, f"link-{user + step}") for user in range(-12, 12) for step in (0, 1)]
+    chain = [(user, f"link-{user + step}") for user in range(-300, 12) for step in (0, 1)]
     crowd = [(user, "gateway") for user in range(100, 400)]
     loners = [(500, "own"), (501, ""), (502, ""), (503, None), (None, "own"), (None, "gateway")]
     rows = [(seq, *pair, "fail", None) for seq, pair in enumerate(chain * 2 + crowd + loners)]
     rows.append((-1, 500, "gateway", "success", 0))
-    reviews = [(-12, True, True), (4, True, False), (399, True, False), (9_000, True, False)]
+    reviews = [(-36, True, True), (4, True, False), (399, True, False), (9_000, True, False)]
     tables = {"login_events": rows, "account_reviews": [*reviews, (500, None, False)]}
     return write_tables(tmp_path_factory.mktemp("chain"), tables)
 
@@ -53,7 +53,10 @@ def test_attack_rings(spark, request, folder):
 
 
 @pytest.mark.parametrize("folder", ["chain_dir", "medium_dir", "empty_dir"])
-def test_takeover_distance(spark, request, folder):
+def test_takeover_distance(spark, request, monkeypatch, folder):
+    # The chain's long end is at first too large for one task, and a few hops later no longer.
+    monkeypatch.setattr(graphs, "LARGEST_PIECE", 520)
+    monkeypatch.setattr(graphs, "HOPS_BETWEEN_SPLITS", 3)
     data_dir = request.getfixturevalue(folder)
     links, _ = linked_accounts(data_dir)
     options = defaultdict(list)

@@ -159,7 +159,8 @@ class TestOnOddAndEmptyTables:
         assert_matches_sql(result.drop("segment_id"), sql, data_dir)
 
     def test_forecast(self, spark, data_dir):
-        result = models.page_view_forecast(spark, data_dir).where("predicted_views BETWEEN 0 AND 1e9")
+        result = models.page_view_forecast(spark, data_dir)
+        result = result.where("predicted_views BETWEEN 0 AND 1e9")
         sql = f"""
             WITH views AS (SELECT *, max(ts::DATE) OVER () AS last FROM ({VIEWS_SQL})
                            WHERE category_id IS NOT NULL)

@@ -39,7 +39,7 @@ def test_loading_files_again_adds_no_rows(spark, tmp_path):
     both = lines_of(spark, first=first, second=[f"b,card,{DAY}"])
     table = ingest_log(RECEIPT_LOG, both, str(tmp_path))
     assert rows_of(table, "file_name", "seq") == [("first", 1), ("first", 2), ("second", 1)]
-    assert folders(tmp_path, "receipt_log/*=*") == ["event_date=1970-01-01", "event_date=1970-01-02"]
+    assert folders(tmp_path, "receipt_log/*=*") == [f"event_date=1970-01-0{day}" for day in (1, 2)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine")) == [
         (3, "first", "broken", "receipt_log", "too_few_fields")
     ]

@@ -42,18 +42,21 @@ BATCH_QUERIES = {
     logins.login_failure_streaks: logins.LOGIN_FAILURE_STREAKS_SQL,
     logins.password_spray_addresses: logins.PASSWORD_SPRAY_ADDRESSES_SQL,
     logins.purchases_after_alert: logins.PURCHASES_AFTER_ALERT_SQL,
+    logins.alert_rule_scorecard: logins.ALERT_RULE_SCORECARD_SQL,
     marketing.channel_counts: marketing.CHANNEL_COUNTS_SQL,
     marketing.channel_funnel: marketing.CHANNEL_FUNNEL_SQL,
     marketing.install_attribution: marketing.INSTALL_ATTRIBUTION_SQL,
     marketing.installed_base: marketing.INSTALLED_BASE_SQL,
     monitoring.event_quality_report: monitoring.EVENT_QUALITY_REPORT_SQL,
     monitoring.disorder_profile: monitoring.DISORDER_PROFILE_SQL,
+    monitoring.feed_silences: monitoring.FEED_SILENCES_SQL,
     monitoring.late_page_views: monitoring.LATE_PAGE_VIEWS_SQL,
     monitoring.hourly_operations_board: monitoring.HOURLY_OPERATIONS_BOARD_SQL,
     orders.order_timeouts: orders.ORDER_TIMEOUTS_SQL,
     orders.order_timeout_rates: orders.ORDER_TIMEOUT_RATES_SQL,
     orders.pay_delay_percentiles: orders.PAY_DELAY_PERCENTILES_SQL,
     orders.order_settlement: orders.ORDER_SETTLEMENT_SQL,
+    orders.order_lifecycle_violations: orders.ORDER_LIFECYCLE_VIOLATIONS_SQL,
     orders.order_state_upsert: orders.ORDER_STATES_SQL,
     payments.match_payments: payments.MATCH_PAYMENTS_SQL,
     payments.reconcile_interval: payments.RECONCILE_INTERVAL_SQL,
@@ -73,6 +76,7 @@ BATCH_QUERIES = {
     traffic.sliding_unique_visitors: traffic.SLIDING_UNIQUE_VISITORS_SQL,
     traffic.traffic_rollup: traffic.TRAFFIC_ROLLUP_SQL,
     traffic.visitor_retention: traffic.VISITOR_RETENTION_SQL,
+    traffic.crawler_accounts: traffic.CRAWLER_ACCOUNTS_SQL,
     traffic.hourly_traffic_upsert: traffic.HOURLY_TRAFFIC_SQL,
 }
 STREAMING_QUERIES = {

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from storepulse.operators.lookup import lookup
+from storepulse.operators.sequences import Sequences
 from storepulse.queries import items, logins, marketing, orders, payments, traffic
+from tests.support import session_settings
 
 
 @pytest.fixture
@@ -60,3 +64,24 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(items.rising_items))
+
+
+def test_a_skewed_lookup_is_split_at_run_time(spark, capsys):
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows = spark.range(100_000).selectExpr("if(id % 10 = 0, id, -1) AS key", "id")
+    with session_settings(spark, small_limits):
+        joined = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.max("id"), F.max("count"))
+        assert joined.collect() == [(99_999, 90_000)]
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_flood_of_copies_is_folded_only_where_they_do_not_matter(spark, tiny_chunks):
+    rows = spark.range(300).selectExpr("0 AS key", "least(id, 9) AS at")
+    assert Sequences.of(rows, ["key"], ["at"]).rows.count() == 300
+    assert Sequences.of(rows, ["key"], ["at"], copies_matter=False).rows.count() == 10

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from storepulse.analyses.items import hot_items
+from storepulse.operators import sliding_top
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.sources.feeds import BEHAVIOR
 from tests.support import events_of, rows_of
@@ -55,7 +56,8 @@ POPULARITY = {
 
 @pytest.mark.parametrize("popularity", POPULARITY)
 @pytest.mark.parametrize(("size", "slide", "n"), [(60, 5, 3), (120, 1, 3), (101, 2, 1)])
-def test_pruning_never_changes_a_ranking(spark, popularity, size, slide, n):
+def test_pruning_never_changes_a_ranking(spark, monkeypatch, popularity, size, slide, n):
+    monkeypatch.setattr(sliding_top, "FEW_SPANS", 0)
     views = random_views(2, 6_000, POPULARITY[popularity])
     counts = defaultdict(Counter)
     for _, item, _, _, time in views:

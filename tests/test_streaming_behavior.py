@@ -88,7 +88,8 @@ def test_hot_items_come_out_slide_by_slide_with_their_text(feeder):
     assert [path.read_text() for path in job.output.glob("reports/*/*.txt")] == [
         "=" * 28 + "\n时间1970-01-01 00:01:45.0\nNO: 1:item：42view: 1\n" + "=" * 43 + "\n"
     ]
-    assert rows_of(job.finish(), "window_end", "item_id") == [(105, 42), (110, 7), (115, 7), (120, 7)]
+    leaders = rows_of(job.finish(), "window_end", "item_id")
+    assert leaders == [(105, 42), (110, 7), (115, 7), (120, 7)]
 
 
 def test_a_timeout_is_reported_without_another_event_of_its_order(feeder):
@@ -214,7 +215,7 @@ def test_replayed_late_views_add_up_and_are_really_late(spark, odd_dir):
     ("name", "rows", "column", "expected"),
     [
         ("live_visitors", [view(10, user=1), view(11, user=2)], "visitors", [(2,)]),
-        ("order_timeouts", [(1, "create", "", 5), (2, "create", "", 500)], "order_id", [(1,), (2,)]),
+        ("order_timeouts", [(1, "create", "", 5), (2, "create", "", 99)], "order_id", [(1,), (2,)]),
     ],
 )
 def test_a_crash_within_a_batch_loses_and_repeats_nothing(
@@ -249,7 +250,8 @@ def test_replay_in_several_batches_loses_no_row(spark, odd_dir):
 
 def test_tumbling_analyses_run_on_any_watermarked_stream(spark, tmp_path):
     write_table(tmp_path / "in" / "0.parquet", BEHAVIOR.table, [(1, *view(5)), (2, *view(9_000))])
-    counts = page_views(BEHAVIOR.stream(spark, str(tmp_path / "in")).withWatermark("ts", "1 second"))
+    events = BEHAVIOR.stream(spark, str(tmp_path / "in"))
+    counts = page_views(events.withWatermark("ts", "1 second"))
     writer = counts.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
     writer.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(0, HOUR, 1)]
