@@ -29,9 +29,12 @@ _ORDER = ("ts", "seq")
 def score_logins(logins: DataFrame, habits: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Score each attempt against all earlier ones. Returns the scores and what they teach.
 
-    ``habits`` is what attempts before these have taught, added up with :func:`add_up_habits`.
+    ``habits`` is what attempts before these have taught, which :func:`add_up_habits` can condense.
     Scoring in several lots gives the same scores as scoring all at once.
     """
+    if habits is not None:
+        concerned = habits.join(logins.select("user_id").distinct(), "user_id", "left_semi")
+        habits = materialize(add_up_habits(concerned), "habits")
     attempts = materialize(_with_account_history(logins, habits), "attempts")
     part_of_day = F.pmod(period_number("ts", DAY // PARTS_OF_DAY), F.lit(PARTS_OF_DAY))
     pause_digits = F.length(F.col("pause_s").cast("string"))
@@ -51,7 +54,7 @@ def score_logins(logins: DataFrame, habits: DataFrame | None = None) -> tuple[Da
         *(surprise.alias(name) for name, surprise in surprises.items()),
         sum(surprises.values()).alias("score"),
     )
-    return scores, add_up_habits(described.withColumnRenamed("ts", "last_ts"))
+    return scores, described.select(*_HABIT, "successes", F.col("ts").alias("last_ts"))
 
 
 def add_up_habits(lessons: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storepulse.storage.files import Files, OwnPath
@@ -114,6 +116,22 @@ class TableStore:
         merged = combine(self.extended(table, changes, [value for (value,) in touched]))
         return self.replace_partitions(table, merged, partition)
 
+    def accumulate(
+        self, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Within a step, add ``rows`` to a table whose readers ``combine`` a key's rows themselves.
+
+        This suits changes that are scattered over all keys, for which :meth:`merge` would rewrite
+        the whole table. Additions are combined like the digits of a binary counter, so after ``n``
+        of them the table has at most ``log n`` parts and no row was rewritten more often.
+        """
+        taken = self.partitions(table)
+        carried = list(takewhile(lambda level: level in taken, map(str, count())))
+        combined = combine(self.extended(table, rows, carried))
+        self.replace_partitions(table, combined, F.lit(len(carried)))
+        for level in carried:
+            del self._draft["tables"][table]["versions"][level]
+
     def _read(self, table: str, entry: dict, partitions: Iterable[str] | None = None) -> DataFrame:
         versions = entry["versions"]
         paths = [

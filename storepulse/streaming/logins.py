@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storepulse.analyses import logins as analyses
 from storepulse.functions.durations import Duration, non_negative_micros, positive_micros
@@ -12,8 +11,6 @@ from storepulse.models.anomalies import add_up_habits, score_logins
 from storepulse.streaming.job import DEFAULT_LATENESS, StreamJob, no_rows_like
 from storepulse.streaming.settled import Stretch, for_each_stretch, publish_settled
 
-HABIT_BUCKETS = 16
-
 
 def login_bursts_job(
     logins: DataFrame,
@@ -68,12 +65,11 @@ def login_anomalies_job(
 ) -> StreamJob:
     """Publish how unusual each attempt is for its account, learning habits as it goes."""
     job = StreamJob(logins.sparkSession, output, lateness)
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(HABIT_BUCKETS))
 
     def score(stretch: Stretch, batch_id: int) -> None:
         scores, lessons = score_logins(stretch.events, job.tables.read("habits"))
         job.publish(scores, batch_id)
-        job.tables.merge("habits", lessons, bucket, add_up_habits)
+        job.tables.accumulate("habits", lessons, add_up_habits)
 
     for_each_stretch(job, job.clocked(logins), score)
     return job.with_results(partial(job.published, lambda: score_logins(no_rows_like(logins))[0]))

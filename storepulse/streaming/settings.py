@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,8 @@ _ON_ONE_MACHINE = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
+# The settings are the session's for a moment, so jobs in different threads take turns.
+_STARTING = Lock()
 
 
 @contextmanager
@@ -30,7 +33,7 @@ def query_defaults(spark: SparkSession) -> Iterator[None]:
     if spark.sparkContext.master.startswith("local"):
         settings.update(_ON_ONE_MACHINE)
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with ExitStack() as restore:
+    with _STARTING, ExitStack() as restore:
         for key, value in settings.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)

@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results with expected rows or with DuckDB."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -115,6 +116,17 @@ def _row_counts(relation):
     )
 
 
+def side_by_side(request, parameter, check):
+    """For a fixture: the future of ``check`` for the ``parameter`` of each test that uses it.
+
+    Tiny Spark jobs leave most cores idle, so running the cases together is several times faster.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [test.callspec.params[parameter] for test in tests]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {case: pool.submit(check, case) for case in cases}
+
+
 @contextmanager
 def session_settings(spark, settings):
     earlier = {key: spark.conf.get(key, None) for key in settings}

@@ -2,6 +2,7 @@
 
 import pytest
 
+from storepulse.operators.sequences import CHUNK_ROWS_SETTING
 from storepulse.queries import (
     history,
     items,
@@ -15,7 +16,7 @@ from storepulse.queries import (
     payments,
     traffic,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_settings, side_by_side
 
 BATCH_QUERIES = {
     history.backfill_all_analyses: history.BACKFILL_ROW_COUNTS_SQL,
@@ -103,20 +104,43 @@ STREAMING_QUERIES = {
 
 
 def each_of(queries):
-    names = [query.__name__ for query in queries]
-    return pytest.mark.parametrize(("query", "sql"), queries.items(), ids=names)
+    return pytest.mark.parametrize("query", queries)
 
 
-@each_of(BATCH_QUERIES)
-def test_batch_query_on_odd_rows_with_heavy_keys(spark, odd_dir, tiny_chunks, query, sql):
-    assert assert_matches_sql(query(spark, odd_dir), sql, odd_dir) > 0
+def compared_with_sql(request, spark, data_dir):
+    def check(query):
+        sql = (BATCH_QUERIES | STREAMING_QUERIES)[query]
+        return assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+    return side_by_side(request, "query", check)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    with session_settings(spark, {CHUNK_ROWS_SETTING: "3"}):
+        return compared_with_sql(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return compared_with_sql(request, spark, empty_dir)
+
+
+@pytest.fixture(scope="module")
+def on_shop_data(request, spark, small_dir):
+    return compared_with_sql(request, spark, small_dir)
 
 
 @each_of(BATCH_QUERIES)
-def test_batch_query_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+def test_batch_query_on_odd_rows_with_heavy_keys(on_odd_rows, query):
+    assert on_odd_rows[query].result() > 0
+
+
+@each_of(BATCH_QUERIES | STREAMING_QUERIES)
+def test_query_on_empty_tables(on_empty_tables, query):
+    on_empty_tables[query].result()
 
 
 @each_of(STREAMING_QUERIES)
-def test_streaming_query_on_shop_data(spark, small_dir, query, sql):
-    assert assert_matches_sql(query(spark, small_dir), sql, small_dir) > 0
+def test_streaming_query_on_shop_data(on_shop_data, query):
+    assert on_shop_data[query].result() > 0

@@ -15,10 +15,11 @@ def counts(spark, *rows):
     return frame(spark, "day int, total bigint", rows)
 
 
-def add(store, rows, **progress):
-    def add_up(both):
-        return both.groupBy("day").agg(F.sum("total").alias("total"))
+def add_up(rows):
+    return rows.groupBy("day").agg(F.sum("total").alias("total"))
+
 
+def add(store, rows, **progress):
     with store.step(**progress):
         store.merge("totals", rows, F.col("day"), add_up)
 
@@ -36,6 +37,14 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert reopened.progress == {"batch": 7}
 
 
+def test_accumulated_rows_add_up_and_stay_in_few_parts(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for number in range(6):
+        with store.step():
+            store.accumulate("totals", counts(spark, (1, 10**number)), add_up)
+    assert rows_of(store.read("totals")) == [(1, 1_111), (1, 110_000)]
+
+
 def test_a_failed_step_changes_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     add(store, counts(spark, (1, 10)), batch=1)

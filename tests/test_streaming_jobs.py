@@ -21,7 +21,7 @@ from storepulse.queries import (
 )
 from storepulse.sources.logs import Log
 from tests.odd_tables import MIDNIGHT, odd_tables
-from tests.support import assert_matches_sql, database, write_table
+from tests.support import assert_matches_sql, database, side_by_side, write_table
 
 LATENESS_S = 6
 # Each delivery ends in the thick of events, just after the watermark has crossed a full minute.
@@ -71,20 +71,33 @@ def deliveries_of(source, odd_dir):
     return deliveries
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_restarted_job_gives_the_exact_result(spark, odd_dir, tmp_path, name):
+def run_with_restarts(spark, odd_dir, folder, name):
     build, sources = STREAMS[name]
     deliveries = {source: deliveries_of(source, odd_dir) for source in sources}
     for number in range(len(DELIVERY_ENDS) + 1):
         for source in sources:
-            path = tmp_path / source.table / f"{number}.parquet"
+            path = folder / source.table / f"{number}.parquet"
             write_table(path, source.table, deliveries[source][number])
-        streams = [source.stream(spark, str(tmp_path / source.table)) for source in sources]
-        job = build(*streams, str(tmp_path / "output"), lateness=f"{LATENESS_S} seconds")
+        streams = [source.stream(spark, str(folder / source.table)) for source in sources]
+        job = build(*streams, str(folder / "output"), lateness=f"{LATENESS_S} seconds")
         if number == len(DELIVERY_ENDS):
             job.end_input()
         job.catch_up()
+    return job
+
+
+@pytest.fixture(scope="module")
+def finished_jobs(request, spark, odd_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("jobs")
+    return side_by_side(
+        request, "name", lambda name: run_with_restarts(spark, odd_dir, folder / name, name)
+    )
 
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_restarted_job_gives_the_exact_result(spark, odd_dir, finished_jobs, name):
+    _, sources = STREAMS[name]
+    job = finished_jobs[name].result()
     assert assert_matches_sql(job.results(), EXPECTED[name], odd_dir) > 0
     for log in (source for source in sources if isinstance(source, Log)):
         stored = spark.read.parquet(f"{job.output}/quarantine/{log.table}")
