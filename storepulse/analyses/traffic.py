@@ -11,7 +11,7 @@ from storepulse.functions.hashing import bit_offset
 from storepulse.functions.times import period_start, utc_date
 from storepulse.operators.bitmaps import with_bit
 from storepulse.operators.lookup import lookup
-from storepulse.operators.sequences import Sequences, previous, running_sum
+from storepulse.operators.sequences import Sequences, running_sum
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.operators.tumbling import BOUNDS, per_window, with_window
 
@@ -135,14 +135,18 @@ def bitmap_size_sweep(
 
 def running_unique_visitors(events: DataFrame, size: Duration = "1 hour") -> DataFrame:
     """Every view with the number of users seen so far in its window, by time, then ``seq``."""
-    order = ["ts", "seq"]
     timed = with_window(views(events, "user_id"), size).select("seq", "user_id", "ts", "window_end")
-    visits = Sequences.of(timed, ["window_end", "user_id"], order).scan(earlier=previous("seq"))
-    flagged = visits.rows.select(*timed.columns, F.col("earlier").isNull().alias("is_first"))
-    counted = Sequences.of(flagged, ["window_end"], order, sized_by=timed).scan(
-        visitors_so_far=running_sum(F.col("is_first").cast("int"))
+    # One row without a user for each user's first view, which sorts just ahead of that view.
+    arrivals = (
+        timed.groupBy("window_end", "user_id")
+        .agg(F.min(F.struct("ts", "seq")).alias("first"))
+        .select("window_end", "first.*")
     )
-    return counted.rows.drop("is_first")
+    merged = timed.unionByName(arrivals, allowMissingColumns=True)
+    in_order = Sequences.of(merged, ["window_end"], ["ts", "seq", "user_id"], sized_by=timed)
+    is_arrival = F.col("user_id").isNull()
+    counted = in_order.scan(visitors_so_far=running_sum(is_arrival.cast("int")))
+    return counted.rows.where(~is_arrival)
 
 
 def sliding_unique_visitors(

@@ -45,7 +45,10 @@ def asof_join(
         F.struct("ts", *details).alias("_target"),
     )
     target = F.col("_target")
-    targets = candidates.groupBy(*keys, "_at", "_side").agg(F.min(target).alias("_target"))
+    if details:
+        targets = candidates.groupBy(*keys, "_at", "_side").agg(F.min(target).alias("_target"))
+    else:
+        targets = candidates.distinct()
     sequences = Sequences.of(
         probes.unionByName(targets, allowMissingColumns=True),
         keys,

@@ -19,7 +19,8 @@ from storepulse.operators.lookup import lookup
 from storepulse.storage.scratch import materialize
 
 MERGE_RADIUS = 3
-HOPS_BETWEEN_SPLITS = 10
+# Splitting what is left of a graph costs about as much as this many hops.
+HOPS_BETWEEN_SPLITS = 16
 # The most memberships that one task searches on its own.
 LARGEST_PIECE = 200_000
 WALK_STEPS_PER_CHECK = 8

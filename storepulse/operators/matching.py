@@ -9,6 +9,7 @@ nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.functions.conditions import all_present
 from storepulse.functions.durations import Duration, as_text, non_negative_micros, to_micros
 from storepulse.functions.times import micros_between, period_number, shifted
 from storepulse.operators.sequences import Sequences, following, latest, previous, upcoming
@@ -16,6 +17,8 @@ from storepulse.operators.tumbling import clock_of
 
 # Wider buckets copy fewer rows into a second bucket, but compare more rows of a repeated key.
 INTERVALS_PER_BUCKET = 4
+CROWDED_BUCKET = 1_000
+CROWD_SAMPLE = 0.01
 
 _LEFT, _RIGHT = 0, 1
 
@@ -41,20 +44,35 @@ def interval_join(
     width = INTERVALS_PER_BUCKET * (high - low) + 1
     buckets = F.sequence(*(period_number(shifted("ts", bound), width) for bound in (low, high)))
     lefts = left.select(key, F.explode(buckets), _packed(left, key), clock_of(left))
+    lefts = lefts.toDF(key, "bucket", "left", "left_at")
     rights = right.select(key, period_number("ts", width), _packed(right, key), clock_of(right))
-    pairs = lefts.toDF(key, "bucket", "left", "left_clock").join(
-        rights.toDF(key, "bucket", "right", "right_clock"), [key, "bucket"]
-    )
-    if pairs.isStreaming:
+    rights = rights.toDF(key, "bucket", "right", "right_at").where(all_present(key, "bucket"))
+
+    cell = [key, "bucket"]
+    if left.isStreaming or right.isStreaming:
         # From this form of the condition Spark can tell when a waiting row may be forgotten.
-        pairs = pairs.where(
-            f"right_clock >= left_clock - interval {as_text(max(-low, 0))} and "
-            f"right_clock <= left_clock + interval {as_text(max(high, 0))}"
+        pairs = lefts.join(rights, cell).where(
+            f"right_at >= left_at - interval {as_text(max(-low, 0))} and "
+            f"right_at <= left_at + interval {as_text(max(high, 0))}"
         )
+    elif _is_crowded(rights, cell):
+        # Two floods that just miss each other must not be compared row by row. So left rows first
+        # meet the distinct times of the right side, and then only the rows of the times in range.
+        times = lefts.join(rights.select(*cell, "right_at").distinct(), cell)
+        near = times.where(micros_between("left_at", "right_at").between(low, high))
+        pairs = near.join(rights, [*cell, "right_at"])
+    else:
+        pairs = lefts.join(rights, cell)
     in_range = micros_between("left.ts", "right.ts").between(low, high)
     return pairs.where(in_range).select(key, "left", "right")
 
 
+def _is_crowded(rows: DataFrame, cell: list[str]) -> bool:
+    """Whether, going by a sample, some cell holds a flood. This only chooses the plan."""
+    sizes = rows.select(*cell).sample(CROWD_SAMPLE, seed=0).groupBy(*cell).count()
+    return not sizes.where(F.col("count") >= CROWDED_BUCKET * CROWD_SAMPLE).isEmpty()
+
+
 def interval_leftovers(
     left: DataFrame, right: DataFrame, key: str, lower: Duration, upper: Duration
 ) -> DataFrame:

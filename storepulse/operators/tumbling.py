@@ -11,8 +11,8 @@ CLOCK = "clock"
 
 
 def clock_of(events: DataFrame) -> Column:
-    """The column that carries a stream's watermark: that of a streaming job, or else ``ts``."""
-    return F.col(CLOCK if CLOCK in events.columns else "ts")
+    """The event time to window and join on: a streaming job's watermarked clock, or else ``ts``."""
+    return F.col(CLOCK if events.isStreaming and CLOCK in events.columns else "ts")
 
 
 def with_window(events: DataFrame, size: Duration) -> DataFrame:

@@ -115,11 +115,14 @@ class StreamJob:
         """
 
         def run(batch: DataFrame, batch_id: int) -> None:
+            last_handled = self.tables.progress.get("batch", -1)
+            if batch_id < last_handled:
+                raise RuntimeError(f"the checkpoints in {self.output} are older than its results")
             with scratch_scope():
                 # Reading the batch exactly once commits the query's state. The job's own session
                 # then takes over, since the query's copy of it has no adaptive execution.
                 batch = materialize(batch, "batch", self.spark)
-                if batch_id > self.tables.progress.get("batch", -1) and not batch.isEmpty():
+                if batch_id > last_handled and not batch.isEmpty():
                     with self.tables.step(batch=batch_id):
                         handle(batch, batch_id)
 

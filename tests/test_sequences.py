@@ -144,6 +144,17 @@ def test_interval_join_and_its_leftovers(spark, tiny_chunks, lower, upper):
     assert pairs_of(interval_leftovers(*arguments)) == in_order(alone)
 
 
+def test_floods_that_just_miss_each_other_are_not_compared(spark):
+    def flood(usual, first):
+        time = f"timestamp_seconds(if(id = 0, {first}, {usual})) AS ts"
+        return spark.range(300_000).selectExpr("'hot' AS key", time, "id AS seq")
+
+    pairs = interval_join(flood(10, 14), flood(17, 12), "key", "-3 seconds", "5 seconds")
+    times = pairs.selectExpr("left.ts AS left_ts", "right.ts AS right_ts")
+    counts = rows_of(times.groupBy(*times.columns).count())
+    assert counts == [(10, 12, 299_999), (14, 12, 1), (14, 17, 299_999)]
+
+
 def pair_by_walking(events, waits):
     """Pair ``(key, time, side, seq)`` events one at a time, with one waiting place per key."""
     partners, waiting = {}, {}

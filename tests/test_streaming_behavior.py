@@ -235,6 +235,14 @@ def test_a_crash_within_a_batch_loses_and_repeats_nothing(
     assert rows_of(job.finish(), column) == expected
 
 
+def test_a_job_refuses_checkpoints_that_are_older_than_its_results(feeder):
+    job = feeder("live_visitors")
+    with job.job().tables.step(batch=5):
+        pass
+    with pytest.raises(StreamingQueryException, match="older than its results"):
+        job.deliver([view(10)])
+
+
 def test_micro_batches_leave_no_scratch_folders(feeder, spark):
     root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).parent
     before = {*root.rglob("batch-*")}
