@@ -27,14 +27,29 @@ def match_payments_job(
     output: str,
     lower: Duration = "-3 seconds",
     upper: Duration = "5 seconds",
+    immediate: bool = False,
     lateness: Duration = DEFAULT_LATENESS,
 ) -> StreamJob:
-    """Publish every payment and receipt that fit, as soon as both have arrived in the logs."""
+    """Publish every payment and receipt of the logs that fit, once the payment's time has settled.
+
+    With ``immediate``, a stream-stream join publishes a pair as soon as both have arrived. That is
+    sooner, but a flood of one id within a few seconds then lands in a single task.
+    """
+    low, high = interval_bounds(lower, upper)
     job = StreamJob(order_lines.sparkSession, output, lateness)
-    paid = job.clocked(payments(job.parsed(ORDER_LOG, order_lines)))
-    received = job.clocked(timed_receipts(job.parsed(RECEIPT_LOG, receipt_lines)))
-    pairs = interval_join(paid, received, "tx_id", lower, upper)
-    return job.append_results(pairs.select(*analyses.pair_columns()))
+    orders, receipts = job.parsed(ORDER_LOG, order_lines), job.parsed(RECEIPT_LOG, receipt_lines)
+    if immediate:
+        sides = job.clocked(payments(orders)), job.clocked(timed_receipts(receipts))
+        pairs = interval_join(*sides, "tx_id", lower, upper)
+        return job.append_results(pairs.select(*analyses.pair_columns()))
+    return publish_settled(
+        job,
+        _as_one_stream(job, orders, receipts),
+        lambda events: analyses.match_payments(*_sides(events), lower, upper),
+        anchor="pay_ts",
+        before=max(-low, 0),
+        after=max(high, 0),
+    )
 
 
 def reconcile_interval_job(

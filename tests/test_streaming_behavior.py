@@ -1,5 +1,6 @@
 """When streaming jobs publish, what they hold, and how they cope with late rows and crashes."""
 
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -110,14 +111,18 @@ def test_no_state_is_kept_for_users_whose_time_is_over(feeder, name):
     assert rows_of(job.state("batches"), "key.user_id") == [(2,)]
 
 
-def test_a_slow_receipt_stream_loses_no_match_and_old_events_are_forgotten(feeder):
-    job = feeder("match_payments")
+@pytest.mark.parametrize("immediate", [False, True])
+def test_a_slow_receipt_stream_loses_no_match_and_old_events_are_forgotten(feeder, immediate):
+    job = feeder("match_payments", immediate=immediate)
     assert rows_of(job.deliver(["1,pay,a,100", "2,pay,b,5000"], ["z,card,10"])) == []
     # After a restart, Spark moves the watermark only once it has heard from both inputs again.
     pairs = job.deliver(["2,pay,b,5001"], ["a,card,105", "c,card,5000"])
     assert rows_of(pairs, "tx_id") == [("a",)]
-    waiting = job.state("results", joinSide="left")
-    assert set(rows_of(waiting, "value.tx_id")) == {("b",)}
+    if immediate:
+        waiting = job.state("results", joinSide="left").select("value.*")
+    else:
+        waiting = job.state("batches").select("key.*").where("side = 'payment'")
+    assert set(rows_of(waiting, "tx_id")) == {("b",)}
 
 
 def test_a_chain_of_one_id_pairs_off_correctly_across_batches(feeder):
@@ -250,9 +255,9 @@ def test_micro_batches_leave_no_scratch_folders(feeder, spark):
     assert {*root.rglob("batch-*")} == before
 
 
-def test_replay_in_several_batches_loses_no_row(spark, odd_dir):
+def test_the_immediate_join_replayed_in_several_batches_loses_no_pair(spark, odd_dir):
     build, sources = STREAMS["match_payments"]
-    result = replay(spark, odd_dir, build, *sources, min_batches=3)
+    result = replay(spark, odd_dir, partial(build, immediate=True), *sources, min_batches=3)
     assert_matches_sql(result, payment_queries.MATCH_PAYMENTS_IN_LOGS_SQL, odd_dir)
 
 

@@ -1,4 +1,4 @@
-"""Every streaming job on odd rows that arrive out of order, with a restart after each delivery."""
+"""Streaming jobs give the exact results, whatever the disorder, batch boundaries and restarts."""
 
 from collections import defaultdict
 from random import Random
@@ -20,8 +20,9 @@ from storepulse.queries import (
     traffic,
 )
 from storepulse.sources.logs import Log
+from storepulse.streaming.replay import replay
 from tests.odd_tables import MIDNIGHT, odd_tables
-from tests.support import assert_matches_sql, database, side_by_side, write_table
+from tests.support import assert_matches_sql, database, side_by_side, write_table, write_tables
 
 LATENESS_S = 6
 # Each delivery ends in the thick of events, just after the watermark has crossed a full minute.
@@ -104,3 +105,49 @@ def test_restarted_job_gives_the_exact_result(spark, odd_dir, finished_jobs, nam
         rejects = f"{loads.REJECTED_LINES_SQL} AND log_name = '{log.table}'"
         named = stored.select(F.lit(log.table).alias("log_name"), "*")
         assert assert_matches_sql(named, rejects, odd_dir) > 0
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    """Made-up keys that are all active throughout, so that patterns straddle every boundary."""
+    random = Random(2)
+
+    def events(*kinds):
+        times = ((key, random.randrange(420)) for key in range(40) for _ in range(20 + 10 * key))
+        return [(seq, key, random.choice(kinds), time) for seq, (key, time) in enumerate(times)]
+
+    steps, receipts = events("create", "pay", "modify"), events("card")
+    attempts = events("fail", "fail", "fail", "success")
+    tables = {
+        "login_events": [(seq, key, "ip", kind, time) for seq, key, kind, time in attempts],
+        "order_events": [(seq, key, kind, str(key), time) for seq, key, kind, time in steps],
+        "receipt_events": [(seq, str(key), kind, time) for seq, key, kind, time in receipts],
+        "order_log": [(seq, "log", f"{key},{kind},{key},{time}") for seq, key, kind, time in steps],
+        "receipt_log": [(seq, "log", f"{key},{kind},{time}") for seq, key, kind, time in receipts],
+    }
+    return write_tables(tmp_path_factory.mktemp("busy"), tables)
+
+
+@pytest.fixture(scope="module")
+def replayed(request, spark, busy_dir):
+    def in_many_batches(name):
+        build, sources = STREAMS[name]
+        return replay(spark, busy_dir, build, *sources, min_batches=4)
+
+    return side_by_side(request, "name", in_many_batches)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "login_bursts",
+        "consecutive_failures",
+        "takeover_alerts",
+        "order_timeouts",
+        "match_payments",
+        "reconcile_payments",
+        "reconcile_interval",
+    ],
+)
+def test_patterns_that_straddle_batches(busy_dir, replayed, name):
+    assert assert_matches_sql(replayed[name].result(), EXPECTED[name], busy_dir) > 0
