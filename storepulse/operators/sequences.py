@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from storepulse.storage.scratch import materialize
+
 CHUNK_ROWS_SETTING = "spark.storepulse.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 20_000
 CHUNKS_PER_PARTITION = 8
@@ -141,15 +143,20 @@ class Sequences:
         return replace(self, _rows=self._rows.withColumns(columns))
 
     def scan(self, **scans: Scan) -> "Sequences":
-        """Add or replace one column per window function."""
+        """Add or replace one column per window function.
+
+        If there are heavy keys, this makes one pass over their rows at once.
+        """
         chunked = _CHUNK in self._rows.columns
         group = Window.partitionBy(*self.keys, *([_HEAVY, _CHUNK] if chunked else []))
         forward, backward = group.orderBy(*self.order), group.orderBy(*map(F.desc, self.order))
         local = self.derive(**{name: s.local(forward, backward) for name, s in scans.items()})
         if not chunked:
             return local
+        # Written out, or every later step would compute it again for its own carried table.
+        carried = materialize(self._carried(scans), "carried")
         corrected = (
-            local._rows.join(F.broadcast(self._carried(scans)), [_HEAVY, _CHUNK], "left")
+            local._rows.join(F.broadcast(carried), [_HEAVY, _CHUNK], "left")
             .withColumns(
                 {name: s.combine(F.col(name), F.col("_carried")[name]) for name, s in scans.items()}
             )
@@ -218,9 +225,11 @@ def _with_chunks(
     most_cuts = max(map(len, cuts[_CUTS]))
     heavy = rows.sparkSession.createDataFrame(cuts.append_column(_HEAVY, [range(cuts.num_rows)]))
 
-    position, passed = F.struct(*order), F.col(_CHUNK)
+    position, passed = F.col("_position"), F.col(_CHUNK)
     located = rows.join(F.broadcast(heavy), F.struct(*keys) == F.col("_key"), "left")
-    located = located.withColumn(_CHUNK, F.lit(0))
+    located = located.withColumns(
+        {"_position": F.when(F.col(_HEAVY).isNotNull(), F.struct(*order)), _CHUNK: F.lit(0)}
+    )
     # A binary search, unrolled so that it stays in generated code.
     for bit in reversed(range(most_cuts.bit_length())):
         further = passed + (1 << bit)
