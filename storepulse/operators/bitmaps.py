@@ -16,4 +16,7 @@ def single_bit(position: Column) -> Column:
 
 def with_bit(rows: DataFrame, offset: Column) -> DataFrame:
     """Add the number of the ``word`` that holds the bit at ``offset``, and that bit as ``bits``."""
-    return rows.withColumns({"word": floor_div(offset, WORD_BITS), "bits": single_bit(offset)})
+    # Naming the offset keeps a costly hash from being repeated in the plan.
+    named = F.col("_offset")
+    bit = {"word": floor_div(named, WORD_BITS), "bits": single_bit(named)}
+    return rows.withColumn("_offset", offset).withColumns(bit).drop("_offset")
