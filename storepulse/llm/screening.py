@@ -1,0 +1,24 @@
+"""Keeping bulky rows out of a join in which they cannot find a partner."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from storepulse.operators.bitmaps import with_bit
+
+# The bitmap is broadcast as at most 2^20 words, however many rows are listed.
+SCREEN_BITS = 1 << 26
+
+
+def screen(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows``, without a shuffle, into those whose ``key`` may be listed and the others.
+
+    The first part holds every row with a listed key, null included. It also holds some that only
+    share a bit with one, and nearly all rows once hundreds of millions of keys are listed.
+    """
+    offset = F.pmod(F.xxhash64("key"), F.lit(SCREEN_BITS))
+    marks = with_bit(listed.select(F.col(key).alias("key")), offset)
+    bitmap = marks.groupBy("word").agg(F.bit_or("bits").alias("marked"))
+    probes = with_bit(rows.select(F.struct("*").alias("row"), F.col(key).alias("key")), offset)
+    tested = probes.join(F.broadcast(bitmap), "word", "left")
+    is_marked = F.coalesce("marked", F.lit(0)).bitwiseAND(F.col("bits")) != 0
+    return tested.where(is_marked).select("row.*"), tested.where(~is_marked).select("row.*")
