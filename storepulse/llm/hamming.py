@@ -99,7 +99,8 @@ def _finer_masks(parts: int) -> Column:
 
 def _subdivided(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     inside = rows.join(crowded, _BUCKET).withColumn("mask", F.explode("finer"))
-    return materialize(inside.drop("key", "finer"), "subdivided")
+    # Different masks can widen to the same one, and repeats would keep its buckets crowded.
+    return materialize(inside.drop("key", "finer").distinct(), "subdivided")
 
 
 def _key(value: Column | str) -> Column:
