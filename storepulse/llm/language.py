@@ -25,6 +25,8 @@ BUCKET_BITS = 17
 # The share of each language's probability that comes from all languages together. It limits how
 # much one n-gram can count against a language in which it was never seen.
 BACKGROUND_SHARE = 0.01
+# No single word, such as a name or a loan, lowers a language's log-likelihood by more than this.
+MOST_EVIDENCE_PER_WORD = 12
 FIRST_FIT_STEPS = 8
 REFIT_STEPS = 2
 
@@ -92,7 +94,7 @@ class LanguageModel:
         )
         # Every place ends one n-gram of each length, and they largely say the same.
         logs = (logs - logs.max(axis=0)) / LONGEST_NGRAM
-        return np.exp(np.maximum(logs, -30), dtype=np.float64)
+        return np.exp(np.maximum(logs, -MOST_EVIDENCE_PER_WORD), dtype=np.float64)
 
 
 class Mixtures:
