@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.screening import screen
 from storepulse.llm.text import whole_text
+from storepulse.operators.screening import screen
 from storepulse.storage.scratch import materialize
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.parameters import positive_count
 from storepulse.llm.duplicates import group_figures, precedence, row_key, verdict_columns
-from storepulse.llm.screening import screen
 from storepulse.llm.text import bind, single_spaced, whole_text
 from storepulse.operators.lookup import lookup
+from storepulse.operators.screening import screen
 from storepulse.storage.scratch import materialize
 
 LANE_BYTES = 3

@@ -10,10 +10,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.screening import screen
 from storepulse.llm.text import utf8
 from storepulse.llm.warc_format import file_system, format_record
 from storepulse.operators.lookup import lookup
+from storepulse.operators.screening import screen
 from storepulse.storage.files import Files
 from storepulse.storage.scratch import materialize
 

@@ -7,9 +7,10 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.llm import exact_dedup, screening
+from storepulse.llm import exact_dedup
 from storepulse.llm.duplicates import kept_documents
 from storepulse.llm.exact_dedup import exact_duplicates, merge_runs
+from storepulse.operators import screening
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, documents_of
 from tests.support import in_order, rows_of
 
