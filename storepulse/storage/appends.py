@@ -33,20 +33,23 @@ def publish_batch(
     batch: int,
     split_by: str | None = None,
     file_format: str = "parquet",
-) -> None:
+) -> dict[str, str]:
     """Write ``rows`` to ``folder/batch=<batch>``, unless that batch is already there.
 
     With ``split_by``, each value gets an output of its own: ``folder/<column>=<value>/batch=...``.
-    Files are written out of sight and then moved, so readers never see half a batch.
+    Files are written out of sight and then moved, so readers never see half a batch. Returns the
+    folders that were added, by that value, which is empty without ``split_by``.
     """
     files = Files(rows.sparkSession, folder)
     draft = files.new_folder(folder, "_draft")
-    written = f"{draft.path}/rows"
+    written, added = f"{draft.path}/rows", {}
     try:
         rows.write.save(written, format=file_format, partitionBy=split_by)
         for part in [f"/{name}" for name in files.names(written)] if split_by else [""]:
             target = f"{folder}{part}/{BATCH_COLUMN}={batch}"
             if not files.exists(target):
                 files.move(f"{written}{part}", target)
+                added[part.partition("=")[2]] = target
     finally:
         draft.remove()
+    return added

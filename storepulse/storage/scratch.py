@@ -1,13 +1,14 @@
 """Working folders in the shared place that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections import deque
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from storepulse.storage.files import Files
+from storepulse.storage.files import Files, OwnPath
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -17,13 +18,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     It lasts until the enclosing :func:`scratch_scope` ends, or else until the application does.
     """
-    root = _shared_root(spark)
-    folder = Files(spark, root).new_folder(root, label)
-    if (scope := _scope.get()) is None:
-        folder.remove_at_exit()
-    else:
-        scope.callback(folder.remove)
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -41,9 +36,46 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     table's true size, so a join broadcasts it only if it is below the broadcast threshold.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(spark, label), spark)
+
+
+def materialize_measured(
+    rows: DataFrame, label: str, spark: SparkSession | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, and also the values of ``aggregates`` from the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(observed, label, spark), observation.get
+
+
+class Generations:
+    """Materializes the successive states of an iteration, keeping only the latest two."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folders: deque[OwnPath] = deque()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(_new_folder(rows.sparkSession, self._label))
+        stored = _write_and_read(rows, self._folders[-1].path, rows.sparkSession)
+        if len(self._folders) > 2:
+            self._folders.popleft().remove()
+        return stored
+
+
+def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnPath:
+    root = _shared_root(spark)
+    folder = Files(spark, root).new_folder(root, f"storepulse-{label}")
+    if (scope := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.callback(folder.remove)
+    return folder
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -51,7 +83,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="storepulse-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

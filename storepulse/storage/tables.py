@@ -11,7 +11,7 @@ from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from itertools import count, takewhile
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from storepulse.storage.scratch import materialize
 
 # Readers may go on using a commit until this many newer ones exist.
 COMMITS_KEPT = 10
+PARTS_PER_LEVEL = 8
 
 _PART = "part"
 _WHOLE = ""
@@ -88,7 +89,7 @@ class TableStore:
     def replace_partitions(self, table: str, rows: DataFrame, partition: Column) -> DataFrame:
         """Within a step, replace the partitions that ``rows`` fall into. Returns them as written.
 
-        ``partition`` is a number or a date that takes a moderate number of values, such as an hour.
+        ``partition`` is a number, a date or a plain word that takes a moderate number of values.
         """
         divided = rows.withColumn(_PART, partition).hint("rebalance", _PART)
         version = self._write(table, divided, _PART)
@@ -117,20 +118,35 @@ class TableStore:
         return self.replace_partitions(table, merged, partition)
 
     def accumulate(
-        self, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+        self,
+        table: str,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        compact: bool = False,
     ) -> None:
         """Within a step, add ``rows`` to a table whose readers ``combine`` a key's rows themselves.
 
         This suits changes that are scattered over all keys, for which :meth:`merge` would rewrite
-        the whole table. Additions are combined like the digits of a binary counter, so after ``n``
-        of them the table has at most ``log n`` parts and no row was rewritten more often.
+        the whole table. Additions are combined like the digits of a counter: each time
+        ``PARTS_PER_LEVEL`` parts of one level exist, they become one part of the next. So both the
+        number of parts and how often a row is rewritten grow only with the logarithm of the number
+        of additions. With ``compact``, all parts are combined at once.
         """
-        taken = self.partitions(table)
-        carried = list(takewhile(lambda level: level in taken, map(str, count())))
+        parts, carried = self.partitions(table), []
+        for level in count():
+            peers = [name for name in parts if name.startswith(f"{level}_")]
+            if len(peers) < PARTS_PER_LEVEL - 1:
+                break
+            carried += peers
+        carried = parts if compact else carried
         combined = combine(self.extended(table, rows, carried))
-        self.replace_partitions(table, combined, F.lit(len(carried)))
-        for level in carried:
-            del self._draft["tables"][table]["versions"][level]
+        self.replace_partitions(table, combined, F.lit(f"{level}_{self._draft['number']}"))
+        self.drop_partitions(table, carried)
+
+    def drop_partitions(self, table: str, partitions: Iterable[str]) -> None:
+        """Within a step, take partitions out of a table."""
+        for name in partitions:
+            del self._draft["tables"][table]["versions"][name]
 
     def _read(self, table: str, entry: dict, partitions: Iterable[str] | None = None) -> DataFrame:
         versions = entry["versions"]

@@ -1,4 +1,5 @@
 from pathlib import Path
+from tempfile import gettempdir
 from types import SimpleNamespace
 
 import pytest
@@ -37,7 +38,8 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert reopened.progress == {"batch": 7}
 
 
-def test_accumulated_rows_add_up_and_stay_in_few_parts(spark, tmp_path):
+def test_accumulated_rows_add_up_and_stay_in_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PARTS_PER_LEVEL", 2)
     store = TableStore(spark, str(tmp_path))
     for number in range(6):
         with store.step():
@@ -92,7 +94,7 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
         (file,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
         path = Path(file.removeprefix("file:"))
         assert path.exists()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or gettempdir()
     assert path.is_relative_to(shared.removeprefix("file:")) and not path.exists()
 
 
