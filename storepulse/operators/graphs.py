@@ -5,25 +5,18 @@ are never gathered in one task: aggregates combine before the shuffle, and the j
 whose skewed partitions adaptive execution splits.
 """
 
-from collections import defaultdict
 from functools import reduce
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from storepulse.operators.lookup import lookup
-from storepulse.storage.scratch import materialize
+from storepulse.storage.scratch import Generations, materialize, materialize_measured
 
 MERGE_RADIUS = 3
-# Splitting what is left of a graph costs about as much as this many hops.
-HOPS_BETWEEN_SPLITS = 16
-# The most memberships that one task searches on its own.
-LARGEST_PIECE = 200_000
 WALK_STEPS_PER_CHECK = 8
+# The links of a node with more than this many are spread over several tasks.
+HUB_LINKS = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -82,61 +75,25 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` to the nearest, then smallest, ``source``.
 
     Two nodes are one hop apart if they share a ``group``. The search passes through the groups, so
-    their members are never paired up. Dense parts of a graph are done after a few hops. What is
-    left then tends to fall apart into long thin pieces, which are finished side by side.
+    their members are never paired up. Visited nodes and groups leave the table as it goes, so each
+    hop works only on what is still to be reached.
     """
-    members = materialize(memberships.select("node", "group").distinct(), "memberships")
+    ahead = Generations("memberships")
+    members = ahead.store(memberships.select("node", "group").distinct())
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    levels, finished = [materialize(start.distinct(), "hop")], []
-    while not levels[-1].isEmpty():
-        if len(levels) % HOPS_BETWEEN_SPLITS == 0:
-            ahead = members.join(reduce(DataFrame.union, levels[:-1]), "node", "left_anti")
-            members, small_pieces = _split_by_size(materialize(ahead, "memberships"), levels[-1])
-            finished.append(_search_pieces(small_pieces, start.schema))
-        nearest = F.min("hops").alias("hops"), F.min("source").alias("source")
+    levels = [materialize(start.distinct(), "hop")]
+    nearest = F.min("hops").alias("hops"), F.min("source").alias("source")
+    while True:
         groups = members.join(levels[-1], "node").groupBy("group").agg(*nearest)
-        neighbours = lookup(members, groups, ["group"], "inner").groupBy("node").agg(*nearest)
-        # A neighbour of the latest level is either new or in one of the last two levels.
-        new = neighbours.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti")
-        levels.append(materialize(new.withColumn("hops", F.col("hops") + 1), "hop"))
-    return reduce(DataFrame.union, levels + finished)
-
-
-def _split_by_size(members: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The memberships in the large and in the small components that the frontier touches."""
-    labelled = lookup(members, components_by_group(members), ["node"])
-    labelled = materialize(lookup(labelled, frontier, ["node"]), "pieces")
-    pieces = labelled.groupBy("component").agg(
-        (F.count("*") > LARGEST_PIECE).alias("is_large"), F.count("source").alias("entrances")
-    )
-    reachable = lookup(labelled, pieces.where(F.col("entrances") > 0), ["component"], "inner")
-    large = materialize(reachable.where("is_large").select("node", "group"), "memberships")
-    return large, reachable.where(~F.col("is_large"))
-
-
-def _search_pieces(pieces: DataFrame, schema: StructType) -> DataFrame:
-    """The nodes beyond the frontier, by one breadth-first search per component."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def search(piece: pa.Table) -> pa.Table:
-        groups_of, members_of, known = defaultdict(list), defaultdict(list), {}
-        for row in piece.to_pylist():
-            groups_of[row["node"]].append(row["group"])
-            members_of[row["group"]].append(row["node"])
-            if row["source"] is not None:
-                known[row["node"]] = row
-        # Starting in order of source keeps every later level in that order too.
-        queue = sorted(known.values(), key=itemgetter("source"))
-        entrances = len(queue)
-        for entry in queue:
-            for group in groups_of[entry["node"]]:
-                for node in members_of.pop(group, ()):
-                    if node not in known:
-                        known[node] = {**entry, "node": node, "hops": entry["hops"] + 1}
-                        queue.append(known[node])
-        return pa.Table.from_pylist(queue[entrances:], arrow_schema)
-
-    return pieces.groupBy("component").applyInArrow(search, schema)
+        unvisited = members.join(levels[-1], "node", "left_anti")
+        marked = ahead.store(lookup(unvisited, groups, ["group"]))
+        neighbours = marked.where(F.col("hops").isNotNull()).groupBy("node").agg(*nearest)
+        neighbours = neighbours.withColumn("hops", F.col("hops") + 1)
+        level, found = materialize_measured(neighbours, "hop", nodes=F.count("*"))
+        if not found["nodes"]:
+            return reduce(DataFrame.union, levels)
+        levels.append(level)
+        members = marked.where(F.col("hops").isNull()).select("node", "group")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -149,24 +106,46 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and the tolerance must be positive")
     edges = materialize(edges, "edges")
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    nodes = materialize(nodes.toDF("source").join(outgoing, "source", "left"), "nodes")
+    outgoing = edges.groupBy("source").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / HUB_LINKS).alias("salts")
+    )
+    nodes = nodes.toDF("source").join(outgoing, "source", "left").fillna({"salts": 1})
+    nodes = materialize(nodes, "nodes")
+    links = _partitioned_links(edges, nodes, damping).persist()
+    try:
+        return _walk(links, nodes, damping, tolerance)
+    finally:
+        links.unpersist()
+
+
+def _partitioned_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The links, shuffled once for all steps. Only a hub's links have more than one ``salt``."""
     shares = lookup(edges, nodes, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+        "source",
+        F.pmod(F.xxhash64("target"), "salts").alias("salt"),
+        "target",
+        (damping * F.col("weight") / F.col("total")).alias("share"),
+        F.lit(None).alias("target_salts"),
     )
-    # A weightless loop at every node keeps nodes without incoming edges in the aggregate.
-    loops = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
-    links = materialize(shares.union(loops), "links")
+    # A weightless loop at every node keeps it in the aggregate, and brings its number of salts.
+    loops = nodes.select("source", F.lit(0), "source", F.lit(0.0), "salts")
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(shares.union(loops), "links").repartition(tasks, "source", "salt")
+
 
+def _walk(links: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
     # Scores are kept unscaled, and ``jump`` is what each node receives by jumps at their scale.
-    scores = nodes.select("source", F.lit(1.0).alias("score"))
-    jump = 1 - damping
+    scores, jump = nodes.select("source", F.lit(1.0).alias("score"), "salts"), 1 - damping
+    generations = Generations("scores")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
     while True:
         earlier = scores.withColumnRenamed("score", "earlier")
         for _ in range(WALK_STEPS_PER_CHECK):
-            arriving = lookup(links, scores, ["source"], "inner").groupBy("target")
-            scores = arriving.agg(jump + F.sum(F.expr("share * score"))).toDF("source", "score")
-        scores = materialize(scores, "scores")
+            leaving = scores.select("source", "score", every_salt).hint("shuffle_hash")
+            arriving = links.join(leaving, ["source", "salt"]).groupBy("target")
+            scores = arriving.agg(jump + F.sum(F.expr("share * score")), F.max("target_salts"))
+            scores = scores.toDF("source", "score", "salts")
+        scores = generations.store(scores)
         jumping = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping) * F.col("score")
         change, total, jump = (
             scores.join(earlier, "source")

@@ -118,9 +118,9 @@ def funnel(
     """
     numbers = [F.when(condition, number) for number, condition in enumerate(stages.values())]
     staged = events.select(*keys, time, *details, F.coalesce(*numbers).alias("_stage"))
-    staged = staged.where(all_present(*keys, time, "_stage"))
+    staged = staged.where(all_present(*keys, time, "_stage")).distinct()
     stage, counts = F.col("_stage"), F.col("_counts")
-    sequences = Sequences.of(staged, keys, [time, "_stage", *details], copies_matter=False)
+    sequences = Sequences.of(staged, keys, [time, "_stage", *details])
     sequences = sequences.derive(_counts=stage == 0)
     for number in range(1, len(stages)):
         sequences = sequences.scan(_ready=running_max(counts & (stage == number - 1)))

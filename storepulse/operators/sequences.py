@@ -28,8 +28,7 @@ MAX_CHUNKS = 65_536
 
 # The number of a row's heavy key, null for other keys, and of its chunk within that key.
 _HEAVY, _CHUNK = "_heavy", "_chunk"
-# A heavy key's cuts, and whether several of them fell on the same position.
-_CUTS, _TIED = "_cuts", "_tied"
+_CUTS = "_cuts"
 
 
 @dataclass(frozen=True)
@@ -117,21 +116,18 @@ class Sequences:
         keys: Sequence[str],
         order: Sequence[str],
         sized_by: DataFrame | None = None,
-        copies_matter: bool = True,
     ) -> "Sequences":
         """Order ``rows`` ascending, nulls first. A null key is a key like any other.
 
         This counts and samples the rows at once. If they are costly to compute, pass a cheaper
         table with the same key and order columns as ``sized_by``.
 
-        No cut can fall between rows that are equal in ``order``. Where repeated rows do not change
-        the result, say so with ``copies_matter``, and a flood of them is folded first.
+        No cut can fall between rows that are equal in ``order``. So it should be unique,
+        or repeated rows should be folded first.
         """
         cuts = _choose_cuts(rows if sized_by is None else sized_by, keys, order)
         if cuts is None:
             return cls(rows, keys, order)
-        if not copies_matter and any(cuts[_TIED].to_pylist()):
-            rows = rows.distinct()
         return cls(_with_chunks(rows, cuts, keys, order), keys, order)
 
     @property
@@ -202,14 +198,13 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         return None
 
     samples = min(SAMPLES_PER_CHUNK, chunk_rows)
-    positions = F.sort_array(F.collect_set("position"))
     cuts = (
         rows.select(F.struct(*keys).alias("_key"), F.struct(*order).alias("position"))
         .sample(samples / chunk_rows, seed=0)
         .withColumn("number", F.row_number().over(Window.partitionBy("_key").orderBy("position")))
         .where(F.col("number") % samples == 0)
         .groupBy("_key")
-        .agg(positions.alias(_CUTS), (F.count("*") > F.size(positions)).alias(_TIED))
+        .agg(F.sort_array(F.collect_set("position")).alias(_CUTS))
         .toArrow()
     )
     return cuts if cuts.num_rows else None

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from storepulse.functions.durations import Duration, positive_micros
 from storepulse.functions.times import floor_div
 
+# No task turns more than this many windows of one key into rows at a time.
+WINDOWS_PER_PIECE = 1_024
+
 
 @dataclass(frozen=True)
 class SlidingWindows:
@@ -99,7 +102,12 @@ class SlidingWindows:
 
     def counts(self, spans: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
         """The total weight of each key in each window in which it has any."""
-        return self.per_window(self.runs(spans, keys), keys, count)
+        runs = self.runs(spans, keys)
+        if self.overlap > WINDOWS_PER_PIECE:
+            # The number is given, or Spark would size the tasks by the few runs, not their rows.
+            tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            runs = split_spans(runs, WINDOWS_PER_PIECE, "piece").repartition(tasks, *keys, "piece")
+        return self.per_window(runs, keys, count)
 
     def bounds(self, number: Column) -> tuple[Column, Column]:
         """The ``window_start`` and ``window_end`` of the window with this number."""

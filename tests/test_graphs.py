@@ -53,10 +53,7 @@ def test_attack_rings(spark, request, folder):
 
 
 @pytest.mark.parametrize("folder", ["chain_dir", "medium_dir", "empty_dir"])
-def test_takeover_distance(spark, request, monkeypatch, folder):
-    # The chain's long end is at first too large for one task, and a few hops later no longer.
-    monkeypatch.setattr(graphs, "LARGEST_PIECE", 520)
-    monkeypatch.setattr(graphs, "HOPS_BETWEEN_SPLITS", 3)
+def test_takeover_distance(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     links, _ = linked_accounts(data_dir)
     options = defaultdict(list)
@@ -79,7 +76,8 @@ def test_a_long_chain_takes_few_iterations(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir", "empty_dir"])
-def test_item_flow_rank_is_the_stationary_distribution(spark, request, folder):
+def test_item_flow_rank_is_the_stationary_distribution(spark, request, monkeypatch, folder):
+    monkeypatch.setattr(graphs, "HUB_LINKS", 3)
     data_dir = request.getfixturevalue(folder)
     connection = database(data_dir)
     viewed = connection.sql(
