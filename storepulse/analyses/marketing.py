@@ -1,6 +1,6 @@
 """How the app campaign does in each channel. Here ``user_id`` names a device."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.conditions import all_present
@@ -9,16 +9,18 @@ from storepulse.functions.times import micros_between, period_number
 from storepulse.operators.asof import asof_join
 from storepulse.operators.patterns import funnel
 from storepulse.operators.sliding import SlidingWindows, split_spans
+from storepulse.storage.scratch import materialize
 
 CHANNEL_KEYS = ("channel", "behavior")
 # Sketches of 2^14 entries have a standard error of 0.8%.
 AUDIENCE_SKETCH_SIZE_LOG2 = 14
 REPORTS_PER_JOIN_BUCKET = 64
+CHANNEL_BLOCKS = 16
 
 
-def without_uninstalls(events: DataFrame) -> DataFrame:
-    """All events but uninstalls; a missing behaviour is not an uninstall."""
-    return events.where(~F.col("behavior").eqNullSafe("uninstall"))
+def is_no_uninstall() -> Column:
+    """Met by all events but uninstalls; a missing behaviour is not an uninstall."""
+    return ~F.col("behavior").eqNullSafe("uninstall")
 
 
 def channel_counts(
@@ -26,7 +28,8 @@ def channel_counts(
 ) -> DataFrame:
     """The ``events`` of each channel and behaviour in every sliding window, without uninstalls."""
     windows = SlidingWindows.of(size, slide)
-    return windows.counts(windows.with_span(without_uninstalls(events)), CHANNEL_KEYS, "events")
+    spans = windows.with_span(events.where(is_no_uninstall()))
+    return windows.counts(spans, CHANNEL_KEYS, "events")
 
 
 def channel_funnel(events: DataFrame) -> DataFrame:
@@ -113,21 +116,23 @@ def channel_audience_overlap(events: DataFrame) -> DataFrame:
     """For each two channels, the estimated devices that they reach together and that they share.
 
     Events are reduced to one bounded sketch per channel, and only those sketches are paired.
+    Channels are dealt into blocks, and each two blocks meet under a join key of their own.
     """
     audiences = (
-        without_uninstalls(events)
-        .where(all_present("user_id", "channel"))
+        events.where(is_no_uninstall() & all_present("user_id", "channel"))
         .groupBy("channel")
         # Hashed first, because a sketch would skip an empty id.
-        .agg(F.theta_sketch_agg(F.xxhash64("user_id"), AUDIENCE_SKETCH_SIZE_LOG2))
+        .agg(F.theta_sketch_agg(F.xxhash64("user_id"), AUDIENCE_SKETCH_SIZE_LOG2).alias("sketch"))
+    )
+    offered = materialize(audiences, "audiences").select(
+        "*",
+        F.pmod(F.hash("channel"), F.lit(CHANNEL_BLOCKS)),
+        F.explode(F.lit(list(range(CHANNEL_BLOCKS)))),
     )
-    channels = audiences.agg(F.collect_list("channel")).scalar()
     pairs = (
-        audiences.toDF("channel_a", "a")
-        .withColumn("channels", channels)
-        .withColumn("channel_b", F.explode("channels"))
+        offered.toDF("channel_a", "a", "block_a", "block_b")
+        .join(offered.toDF("channel_b", "b", "block_b", "block_a"), ["block_a", "block_b"])
         .where(F.col("channel_a") < F.col("channel_b"))
-        .join(audiences.toDF("channel_b", "b"), "channel_b")
     )
     combined = F.theta_sketch_estimate(F.theta_union("a", "b", AUDIENCE_SKETCH_SIZE_LOG2))
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), combined)

@@ -10,7 +10,7 @@ from storepulse.analyses.logins import is_failure
 from storepulse.analyses.orders import is_create
 from storepulse.analyses.traffic import views
 from storepulse.functions.conditions import all_present, has_text
-from storepulse.functions.durations import Duration, positive_micros
+from storepulse.functions.durations import Duration, non_negative_micros, positive_micros
 from storepulse.functions.times import micros_between, period_number, seconds_between
 from storepulse.operators.sequences import Sequences, running_max
 from storepulse.operators.tumbling import per_window, with_window
@@ -96,6 +96,14 @@ def _stacked(feeds: Mapping[Feed, DataFrame], *columns: str) -> DataFrame:
     return reduce(DataFrame.union, tagged)
 
 
+def events_in_time(events: DataFrame, lateness: Duration = "0 seconds") -> DataFrame:
+    """The timed events that no earlier arrival is more than ``lateness`` ahead of."""
+    timed = events.where(all_present("ts")).withColumn("_feed", F.lit(0))
+    arrivals = Sequences.of(timed, ["_feed"], ["seq"]).scan(_latest=running_max(F.col("ts")))
+    in_time = micros_between("ts", "_latest") <= non_negative_micros(lateness)
+    return arrivals.rows.where(in_time).select(*events.columns)
+
+
 def late_page_views(events: DataFrame, size: Duration = "1 hour") -> DataFrame:
     """Per window, the views that a stream with no allowed lateness would count and would drop.
 

@@ -16,9 +16,6 @@ from storepulse.operators.tumbling import with_window
 from storepulse.sources.feeds import ORDERS
 from storepulse.storage.scratch import materialize
 
-ORDER_BUCKETS = 256
-IDS_PER_RANGE_LOG2 = 20
-
 
 def is_create() -> Column:
     return F.col("event_type") == "create"
@@ -28,14 +25,6 @@ def is_pay() -> Column:
     return F.col("event_type") == "pay"
 
 
-def order_bucket() -> Column:
-    """The partition of an order in stored tables.
-
-    Neighbouring ids share one, so where ids grow with time a batch touches only a few partitions.
-    """
-    return F.pmod(F.shiftright("order_id", IDS_PER_RANGE_LOG2), F.lit(ORDER_BUCKETS))
-
-
 def order_timeouts(orders: DataFrame, within: Duration = "15 seconds") -> DataFrame:
     """Each creation with ``success`` if payment follows directly and in time, or ``timeout``.
 

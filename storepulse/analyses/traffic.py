@@ -1,14 +1,15 @@
 """How many pages are viewed, and by how many people."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.conditions import all_present
 from storepulse.functions.durations import DAY, HOUR, Duration
 from storepulse.functions.hashing import bit_offset
-from storepulse.functions.times import period_start, utc_date
+from storepulse.functions.times import micros_between, period_start, utc_date
 from storepulse.operators.bitmaps import with_bit
 from storepulse.operators.lookup import lookup
 from storepulse.operators.sequences import Sequences, running_sum
@@ -21,9 +22,13 @@ HASH_MULTIPLIER = 61
 SKETCH_SIZE_LOG2 = 14
 
 
+def is_view() -> Column:
+    return F.col("behavior") == "pv"
+
+
 def views(events: DataFrame, *required: str) -> DataFrame:
     """The page views that have a time and a value in each ``required`` column."""
-    return events.where((F.col("behavior") == "pv") & all_present("ts", *required))
+    return events.where(is_view() & all_present("ts", *required))
 
 
 def page_views(events: DataFrame, size: Duration = "1 hour") -> DataFrame:
@@ -136,11 +141,13 @@ def bitmap_size_sweep(
 def running_unique_visitors(events: DataFrame, size: Duration = "1 hour") -> DataFrame:
     """Every view with the number of users seen so far in its window, by time, then ``seq``."""
     timed = with_window(views(events, "user_id"), size).select("seq", "user_id", "ts", "window_end")
+    # Time and ``seq`` as one number of fixed width, which a hash aggregate can keep.
+    order = micros_between("window_end", "ts").cast("decimal(17)") * Decimal(2**64) + F.col("seq")
     # One row without a user for each user's first view, which sorts just ahead of that view.
     arrivals = (
         timed.groupBy("window_end", "user_id")
-        .agg(F.min(F.struct("ts", "seq")).alias("first"))
-        .select("window_end", "first.*")
+        .agg(F.min("ts").alias("ts"), F.min_by("seq", order).alias("seq"))
+        .drop("user_id")
     )
     merged = timed.unionByName(arrivals, allowMissingColumns=True)
     in_order = Sequences.of(merged, ["window_end"], ["ts", "seq", "user_id"], sized_by=timed)

@@ -15,23 +15,34 @@ from storepulse.plans.ingest import ingest_log, load_whole_files
 from storepulse.plans.ledger import TransactionLedger
 from storepulse.plans.new_visitors import NewVisitors
 from storepulse.plans.order_state import OrderStates
+from storepulse.plans.verdict_repair import repair_verdicts
 from storepulse.plans.visitor_sketches import VisitorSketches
 from storepulse.session import build_session
-from storepulse.sources.feeds import BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS, Feed
-from storepulse.sources.logs import BEHAVIOR_LOG, LOGS, ORDER_LOG, RECEIPT_LOG, Log
+from storepulse.sources.feeds import (
+    BEHAVIOR,
+    FEEDS,
+    LOGINS,
+    MARKETING,
+    ORDERS,
+    RECEIPTS,
+    Feed,
+    table_path,
+)
+from storepulse.sources.logs import ACCESS_LOG, BEHAVIOR_LOG, LOGS, ORDER_LOG, RECEIPT_LOG, Log
 from storepulse.sources.text_files import read_text_lines, stream_text_lines
-from storepulse.streaming import late_views, logins, orders, payments, shopping, traffic
+from storepulse.streaming import alerts, logins, orders, payments, shopping, traffic
 
 # Each streaming job and each stored table, with its inputs in the order of the ``--input`` paths.
 STREAMS = {
     "hot_items": (shopping.hot_items_job, [BEHAVIOR_LOG]),
+    "hot_pages": (shopping.hot_pages_job, [ACCESS_LOG]),
     "page_views": (traffic.page_views_job, [BEHAVIOR_LOG]),
     "unique_visitors": (traffic.unique_visitors_job, [BEHAVIOR_LOG]),
     "bitmap_visitors": (traffic.bitmap_visitors_job, [BEHAVIOR_LOG]),
     "live_visitors": (traffic.live_visitors_job, [BEHAVIOR]),
     "approx_visitors": (traffic.approx_visitors_job, [BEHAVIOR]),
     "traffic_board": (traffic.traffic_board_job, [BEHAVIOR]),
-    "late_views": (late_views.late_views_job, [BEHAVIOR]),
+    "late_views": (traffic.late_views_job, [BEHAVIOR]),
     "deduplicate": (traffic.deduplicate_job, [BEHAVIOR]),
     "user_sessions": (shopping.user_sessions_job, [BEHAVIOR]),
     "abandoned_carts": (shopping.abandoned_carts_job, [BEHAVIOR]),
@@ -45,6 +56,7 @@ STREAMS = {
     "match_payments": (payments.match_payments_job, [ORDER_LOG, RECEIPT_LOG]),
     "reconcile_payments": (payments.reconcile_payments_job, [ORDER_LOG, RECEIPT_LOG]),
     "reconcile_interval": (payments.reconcile_interval_job, [ORDERS, RECEIPTS]),
+    "live_alerts": (alerts.live_alerts_job, [LOGINS, ORDERS, RECEIPTS]),
 }
 TABLES = {
     "hourly_traffic": (HourlyTraffic, [BEHAVIOR_LOG]),
@@ -66,8 +78,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = options.run(SparkSession.getActiveSession() or build_session(), options)
     except ValueError as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
-    if options.show:
-        result.show(options.show, truncate=False)
+    if options.show != 0 and options.command != "stream":
+        result.show(result.count() if options.show is None else options.show, truncate=False)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -76,14 +88,19 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         module = importlib.import_module(info.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_folder = list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+            takes_folder = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
             if takes_folder and function.__module__ == info.name and not name.startswith("_"):
                 found[name] = function
     return found
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    result = ready_made_queries()[options.name](spark, options.data)
+    for source in (*FEEDS, *LOGS):
+        source.check_schema(spark, table_path(options.data, source.table))
+    query = ready_made_queries()[options.name]
+    if "output" in inspect.signature(query).parameters:
+        return query(spark, options.data, options.output)
+    result = query(spark, options.data)
     if options.output is None:
         return result
     result.write.parquet(options.output)
@@ -101,7 +118,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         (stream_text_lines if options.text else source.stream)(spark, path, **pace)
         for source, path in _inputs(sources, options)
     ]
-    job = build(*streams, options.output, **parameters)
+    job = build(*streams, options.output, **parameters).printing(options.show)
     if options.until == "stopped":
         job.run(options.every)
     elif options.until == "caught-up":
@@ -126,6 +143,11 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return table.read()
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    live = options.verdicts and spark.read.parquet(options.verdicts)
+    return repair_verdicts(ORDERS.read(spark, options.input), options.output, options.within, live)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     parameters = {}
     for qualified, value in options.set:
@@ -158,6 +180,10 @@ def _setting(text: str) -> tuple[str, int | str]:
     return name, int(value) if value.removeprefix("-").isdecimal() else value
 
 
+def _row_limit(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
 def _catalogue() -> str:
     groups = {
         "query": ready_made_queries(),
@@ -182,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
         if choices:
             added.add_argument("name", choices=choices, metavar="NAME", help="one of %(choices)s")
         added.add_argument("--output", required=run is not _query, help="folder for the results")
-        added.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        added.add_argument("--show", type=_row_limit, default=20, help="rows to print, or 'all'")
         return added
 
     query = command("query", _query, "run a ready-made query", ready_made_queries())
@@ -190,11 +216,15 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "load log lines into a typed table", _LOGS)
     update = command("update", _update, "merge a delivery into a stored table", TABLES)
     history = command("backfill", _backfill, "recompute core analyses over stored history")
+    repair = command("repair", _repair, "correct published order verdicts from the full history")
+    repair.add_argument("--input", required=True, help="all order events")
+    repair.add_argument("--verdicts", help="the results folder of the order_timeouts job")
+    repair.add_argument("--within", default="15 seconds", help="the time limit for paying")
 
     for added in (query, history):
         added.add_argument("--data", required=True, help="folder with the <table>.parquet tables")
     for added in (stream, ingest, update):
-        added.add_argument("--input", required=True, nargs="+", help="orders before receipts")
+        added.add_argument("--input", required=True, nargs="+", help="logins, orders, receipts")
         added.add_argument("--text", action="store_true", help="the logs are plain text files")
     setting = {"type": _setting, "action": "append", "default": [], "help": "change a parameter"}
     stream.add_argument("--set", metavar="NAME=VALUE", **setting)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from storepulse.analyses.traffic import views
 from storepulse.functions.durations import HOUR
 from storepulse.functions.times import period_start
-from storepulse.plans.ingest import quarantine_logs
-from storepulse.sources.logs import BEHAVIOR_LOG
-from storepulse.storage.scratch import scratch_scope
+from storepulse.plans.ingest import quarantine
+from storepulse.sources.logs import BEHAVIOR_LOG, accepted
+from storepulse.storage.scratch import materialize, scratch_scope
 from storepulse.storage.tables import TableStore
 
 _KEY = ("window_start", "category_id")
@@ -33,16 +33,17 @@ class HourlyTraffic:
         store = self._store
         if (applied := store.read("files")) is not None:
             lines = lines.join(applied, "file_name", "left_anti")
-        quarantine_logs({BEHAVIOR_LOG: lines}, self._output)
-        new_views = views(BEHAVIOR_LOG.events(lines)).withColumns(
-            {"window_start": period_start("ts", HOUR), "views": F.lit(1)}
-        )
         hour = F.unix_seconds("window_start")
         with scratch_scope(), store.step():
+            parsed = materialize(BEHAVIOR_LOG.parse_to_store(lines), "parsed")
+            quarantine(BEHAVIOR_LOG, parsed, self._output)
+            new_views = views(accepted(parsed)).withColumns(
+                {"window_start": period_start("ts", HOUR), "views": F.lit(1)}
+            )
             visits = store.merge("visits", _per_user(new_views), hour, _per_user)
             totals = F.sum("views").alias("views"), F.count("*").alias("visitors")
             store.replace_partitions("traffic", visits.groupBy(*_KEY).agg(*totals), hour)
-            store.replace("files", store.extended("files", lines.select("file_name")).distinct())
+            store.accumulate("files", parsed.select("file_name"), DataFrame.distinct)
 
     def read(self) -> DataFrame | None:
         """The traffic table, or None before the first delivery."""

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.times import utc_date
-from storepulse.sources.logs import Log
+from storepulse.sources.logs import Log, accepted, rejected
 from storepulse.storage.appends import append_new
-from storepulse.storage.scratch import materialize
+from storepulse.storage.scratch import materialize, scratch_scope
 from storepulse.storage.tables import TableStore
 
 _LINE_KEY = ["file_name", "seq"]
@@ -32,16 +32,19 @@ def ingest_log(log: Log, lines: DataFrame, output: str, strict: bool = False) ->
 
     A ``strict`` load instead stops at the first malformed line, before it has written anything.
     """
-    if not strict:
-        _quarantine(log, lines, output)
-    elif bad := log.rejects(lines).orderBy("seq", "file_name").first():
-        raise MalformedLineError(f"{bad.file_name}, seq {bad.seq}: {bad.reason}: {bad.raw_line!r}")
-    return _load(log, lines, output)
+    with scratch_scope():
+        parsed = materialize(log.parse_to_store(lines), "parsed")
+        if not strict:
+            quarantine(log, parsed, output)
+        elif bad := rejected(parsed).orderBy("seq", "file_name").first():
+            place = f"{bad.file_name}, seq {bad.seq}"
+            raise MalformedLineError(f"{place}: {bad.reason}: {bad.raw_line!r}")
+        return _load(log, parsed, output)
 
 
 def quarantine_logs(logs: Mapping[Log, DataFrame], output: str) -> DataFrame:
     """Store the malformed lines of several logs with their reasons, and return the quarantine."""
-    stored = (_quarantine(log, lines, output) for log, lines in logs.items())
+    stored = (quarantine(log, log.parse(lines), output) for log, lines in logs.items())
     return reduce(DataFrame.union, stored)
 
 
@@ -59,20 +62,22 @@ def load_whole_files(logs: Mapping[Log, DataFrame], output: str) -> DataFrame:
         return store.replace("files", manifest)
 
 
-def _load(log: Log, lines: DataFrame, output: str) -> DataFrame:
-    events = log.events(lines).withColumn("event_date", utc_date("ts"))
+def _load(log: Log, parsed: DataFrame, output: str) -> DataFrame:
+    events = accepted(parsed).withColumn("event_date", utc_date("ts"))
     return append_new(events, f"{output}/{log.table}", _LINE_KEY, "event_date")
 
 
-def _quarantine(log: Log, lines: DataFrame, output: str) -> DataFrame:
+def quarantine(log: Log, parsed: DataFrame, output: str) -> DataFrame:
+    """Store the malformed ones among parsed lines, and return the log's quarantine."""
     path = f"{output}/quarantine/log_name={log.table}"
-    stored = append_new(log.rejects(lines), path, _LINE_KEY, "reason")
+    stored = append_new(rejected(parsed), path, _LINE_KEY, "reason")
     return stored.select(F.lit(log.table).alias("log_name"), "*")
 
 
 def _load_clean_files(log: Log, lines: DataFrame, output: str) -> DataFrame:
     is_bad, is_clean = F.col("reason").isNotNull(), F.col("malformed_lines") == 0
-    checked = log.parse(lines).groupBy(F.lit(log.table).alias("log_name"), "file_name")
+    parsed = materialize(log.parse_to_store(lines), "parsed")
+    checked = parsed.groupBy(F.lit(log.table).alias("log_name"), "file_name")
     files = materialize(
         checked.agg(
             F.count("*").alias("line_count"),
@@ -81,7 +86,7 @@ def _load_clean_files(log: Log, lines: DataFrame, output: str) -> DataFrame:
         ),
         "files",
     )
-    table = _load(log, lines.join(files.where(is_clean), "file_name", "left_semi"), output)
+    table = _load(log, parsed.join(files.where(is_clean), "file_name", "left_semi"), output)
     return files.join(table.groupBy("file_name").count(), "file_name", "left").select(
         *files.columns,
         F.when(is_clean, "loaded").otherwise("refused").alias("status"),

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from storepulse.analyses.payments import MATCHED, NO_PAYMENT, NO_RECEIPT, PAYMENT, both_sides
 from storepulse.functions.times import utc_date
+from storepulse.operators.screening import screen
 from storepulse.sources.deliveries import by_date
+from storepulse.storage.scratch import materialize, scratch_scope
 from storepulse.storage.tables import TableStore
 
 _LEDGER = "ledger"
+_SETTLED = "settled"
 
 
 class TransactionLedger:
     """One partition per closing date, stored under ``output``.
 
-    A partition holds the transactions that are open at the end of its date, and those that got
-    their second side on that date. The latter keep a settled id from ever opening again.
+    A partition holds the transactions that are open at the end of its date. A second table
+    has just the ids that got their second side on each date, which must never open again. A close
+    scans those, but shuffles only the few that may recur on its own date.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -36,7 +40,8 @@ class TransactionLedger:
             F.col("ts").alias("first_ts"),
         )
         for day, days_sightings in by_date(sightings, "close_date"):
-            self._close(day, days_sightings)
+            with scratch_scope(), self._store.step():
+                self._close(day, days_sightings)
 
     def read(self) -> DataFrame:
         """The open transactions at each closing date, with the days since their first event."""
@@ -45,13 +50,14 @@ class TransactionLedger:
             schema = "close_date date, tx_id string, status string, first_ts timestamp"
             ledger = self._store.spark.createDataFrame([], schema)
         age = F.datediff("close_date", utc_date("first_ts"))
-        return ledger.where(F.col("status") != MATCHED).withColumn("age_days", age)
+        return ledger.withColumn("age_days", age)
 
     def _close(self, day: date, sightings: DataFrame) -> None:
         store, is_settled = self._store, F.col("status") == MATCHED
-        if earlier := sorted(name for name in store.partitions(_LEDGER) if name < day.isoformat()):
-            settled = store.read(_LEDGER, earlier).where(is_settled)
-            still_open = store.read(_LEDGER, earlier[-1:]).where(~is_settled)
+        closed_dates = store.progress.get("dates", [])
+        if earlier := [name for name in closed_dates if name < day.isoformat()]:
+            settled, _ = screen(store.read(_SETTLED, earlier), sightings, "tx_id")
+            still_open = store.read(_LEDGER, earlier[-1:])
             sightings = still_open.unionByName(sightings.join(settled, "tx_id", "left_anti"))
         status = (
             F.when(F.every(F.col("status") == NO_RECEIPT), NO_RECEIPT)
@@ -61,5 +67,9 @@ class TransactionLedger:
         closed = sightings.groupBy(F.lit(day).alias("close_date"), "tx_id").agg(
             status.alias("status"), F.min("first_ts").alias("first_ts")
         )
-        with store.step():
-            store.replace_partitions(_LEDGER, closed, F.col("close_date"))
+        closed = materialize(closed, "close")
+        parts = {_LEDGER: closed.where(~is_settled), _SETTLED: closed.where(is_settled)[["tx_id"]]}
+        for table, rows in parts.items():
+            store.drop_partitions(table, {day.isoformat()} & {*store.partitions(table)})
+            store.replace_partitions(table, rows, F.lit(day))
+        store.record(dates=sorted({*closed_dates, day.isoformat()}))

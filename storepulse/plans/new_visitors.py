@@ -73,8 +73,9 @@ class NewVisitors:
             room = max(SMALLEST_LAYER, count, *(LAYER_GROWTH * size for size in capacities))
             capacities = [*capacities, room]
         marks = users.select(_mark(len(capacities) - 1, capacities[-1]).alias("mark"))
-        words = store.extended("filter", marks.select("mark.*")).groupBy("layer", "word")
-        store.replace("filter", words.agg(F.bit_or("bits").alias("bits")))
+        newest = store.extended("filter", marks.select("mark.*"), [str(len(capacities) - 1)])
+        words = newest.groupBy("layer", "word").agg(F.bit_or("bits").alias("bits"))
+        store.replace_partitions("filter", words, F.col("layer"))
         store.record(capacities=capacities, room=room - count)
 
 

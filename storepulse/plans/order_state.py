@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.analyses.orders import is_create, is_pay, order_bucket
+from storepulse.analyses.orders import is_create, is_pay
 from storepulse.functions.conditions import all_present
-from storepulse.storage.scratch import scratch_scope
+from storepulse.operators.lookup import lookup
 from storepulse.storage.tables import TableStore
 
 
@@ -14,6 +14,7 @@ class OrderStates:
 
     Every part of the state is a minimum, a maximum or a sum over event time and ``seq``. A late
     event therefore never overwrites newer state, and it does not matter where batches are cut.
+    A batch stores only its own part of each state, and reading combines the parts.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -23,12 +24,14 @@ class OrderStates:
         """Merge the next batch. Batches must come in order of arrival, that is of ``seq``.
 
         Rows up to the greatest ``seq`` already applied are skipped, so repeating a batch, whole
-        or in part, changes nothing.
+        or in part, changes nothing. For events with a ``file_name``, both hold file by file.
         """
         store = self._store
-        if (applied := store.progress.get("seq")) is not None:
-            orders = orders.where(F.col("seq") > applied)
-        newest = orders.agg(F.coalesce(F.max("seq"), F.lit(applied))).first()[0]
+        if "file_name" not in orders.columns:
+            orders = orders.withColumn("file_name", F.lit(None).cast("string"))
+        if (applied := store.read("applied")) is not None:
+            orders = lookup(orders, _newest(applied).toDF("file_name", "applied"), ["file_name"])
+            orders = orders.where(F.col("applied").isNull() | (F.col("seq") > F.col("applied")))
         states = orders.where(all_present("order_id", "ts")).select(
             "order_id",
             F.when(is_create(), F.col("ts")).alias("create_ts"),
@@ -36,14 +39,15 @@ class OrderStates:
             F.struct("ts", "seq", "event_type").alias("last"),
             F.lit(1).alias("events"),
         )
-        with scratch_scope(), store.step(seq=newest):
-            store.merge("orders", _combine(states), order_bucket(), _combine)
+        with store.step():
+            store.accumulate("orders", states, _combine)
+            store.accumulate("applied", orders.select("file_name", "seq"), _newest)
 
     def read(self) -> DataFrame | None:
         """Each order's creation, first payment and last event, or None before the first batch."""
         if (states := self._store.read("orders")) is None:
             return None
-        return states.select(
+        return _combine(states).select(
             "order_id",
             "create_ts",
             F.col("pay.ts").alias("pay_ts"),
@@ -61,3 +65,7 @@ def _combine(states: DataFrame) -> DataFrame:
         F.max("last").alias("last"),
         F.sum("events").alias("events"),
     )
+
+
+def _newest(positions: DataFrame) -> DataFrame:
+    return positions.groupBy("file_name").agg(F.max("seq").alias("seq"))

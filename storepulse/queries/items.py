@@ -1,14 +1,19 @@
-"""Queries on the most viewed items."""
+"""Queries on the most viewed items and the most requested pages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from storepulse.analyses import items
-from storepulse.queries.loads import over_logs
+from storepulse.operators.sequences import Sequences, running_sum
+from storepulse.queries.loads import REQUESTS_SQL, over_logs
+from storepulse.sources.deliveries import DELIVERY
 from storepulse.sources.feeds import BEHAVIOR
-from storepulse.sources.logs import BEHAVIOR_LOG
+from storepulse.sources.logs import ACCESS_LOG, BEHAVIOR_LOG
 from storepulse.storage.scratch import materialize, scratch_folder
 from storepulse.streaming import shopping
-from storepulse.streaming.replay import replay
+from storepulse.streaming.replay import deliver, replay
 
 _ITEM_VIEWS_SQL = """
 SELECT * FROM behavior_events WHERE behavior = 'pv' AND item_id IS NOT NULL AND epoch_s IS NOT NULL
@@ -53,6 +58,72 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_ITEMS_IN_LOG_SQL = over_logs(HOT_ITEMS_SQL, BEHAVIOR_LOG)
 
 
+def stream_progress_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the hot items job has got after each eighth of the log, in order of arrival."""
+    deliveries, lines = 8, BEHAVIOR_LOG.load(spark, data_dir)
+    arrivals = Sequences.of(lines.withColumn("log", F.lit(0)), ["log"], ["seq"])
+    numbered = arrivals.scan(line=running_sum(F.lit(1))).rows
+    delivery = F.expr(f"(line - 1) * {deliveries} div {max(lines.count(), 1)}").alias(DELIVERY)
+    job = deliver(
+        partial(shopping.hot_items_job, lateness="0 seconds"),
+        {BEHAVIOR_LOG: numbered.select(*lines.columns, delivery)},
+        deliveries,
+    )
+    so_far = Window.partitionBy("input").orderBy("batch")
+    return job.ledger().select(
+        (F.col("batch") + 1).cast("int").alias("delivery"),
+        F.col("rows").alias("lines_read"),
+        F.col("malformed").alias("malformed_lines"),
+        F.col("clock").alias("clock_ts"),
+        F.col("late").alias("late_views"),
+        F.sum("windows").over(so_far).alias("windows_published"),
+    )
+
+
+_PROGRESS_SQL = """
+WITH lines AS (
+    SELECT 1 + 8 * (row_number() OVER (ORDER BY seq) - 1) // count(*) OVER () AS delivery,
+           behavior = 'pv' AS is_view, epoch_s
+    FROM behavior_log LEFT JOIN behavior_events USING (seq)
+), clocks AS (
+    SELECT number AS delivery, count(lines.delivery) AS lines_read,
+           count(lines.delivery) - count(epoch_s) AS malformed_lines,
+           max(max(epoch_s)) OVER (ORDER BY number) AS clock,
+           max(max(epoch_s)) OVER (
+               ORDER BY number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+    FROM generate_series(1, 8) AS numbers(number) LEFT JOIN lines ON number = lines.delivery
+    GROUP BY number
+), views AS (
+    SELECT delivery, epoch_s // 5 * 5 + 5 AS first_end, coalesce(earlier, -1) AS earlier
+    FROM lines JOIN clocks USING (delivery) WHERE is_view
+), windows AS (
+    SELECT DISTINCT first_end + 5 * step AS window_end
+    FROM views, range(720) AS steps(step) WHERE window_end > earlier
+)
+SELECT delivery::INT AS delivery, lines_read, malformed_lines, epoch_ms(clock * 1000) AS clock_ts,
+       (SELECT count(*) FROM views
+        WHERE views.delivery = clocks.delivery AND first_end <= views.earlier) AS late_views,
+       (SELECT count(*) FROM windows WHERE window_end <= clock) AS windows_published
+FROM clocks
+"""
+PROGRESS_BY_DELIVERY_SQL = over_logs(_PROGRESS_SQL, BEHAVIOR_LOG)
+
+
+def hot_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the web servers' logs and publish the five hottest URLs every five seconds."""
+    return replay(spark, data_dir, shopping.hot_pages_job, ACCESS_LOG)
+
+
+HOT_PAGES_SQL = f"""
+SELECT window_end - INTERVAL 10 MINUTE AS window_start, window_end,
+       row_number() OVER (PARTITION BY window_end ORDER BY requests DESC, url)::INT AS page_rank,
+       url, requests
+FROM (SELECT epoch_ms((epoch_ms(ts) // 5000 + step) * 5000) AS window_end, url, count(*) AS requests
+      FROM ({REQUESTS_SQL}), generate_series(1, 120) AS steps(step) GROUP BY ALL)
+QUALIFY page_rank <= 5
+"""
+
+
 def item_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views of every item in the past hour, every five minutes."""
     return items.item_window_counts(BEHAVIOR.load(spark, data_dir))
@@ -64,11 +135,11 @@ FROM ({_views_in_windows_sql(300)}) GROUP BY ALL
 """
 
 
-def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the leaderboard of the past hour as text files, one report every five minutes."""
+def hot_items_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the past hour's leaderboard as text files to ``output``, one every five minutes."""
     ranking = items.hot_items(BEHAVIOR.load(spark, data_dir), slide="5 minutes")
     reports = materialize(items.leaderboard_reports(ranking), "reports")
-    items.report_file_rows(reports).write.text(f"{scratch_folder(spark, 'reports')}/text")
+    items.report_file_rows(reports).write.text(output or f"{scratch_folder(spark, 'reports')}/text")
     return reports
 
 

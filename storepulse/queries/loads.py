@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.plans.ingest import ingest_log, load_whole_files, quarantine_logs
-from storepulse.sources.logs import BEHAVIOR_LOG, LOGS, ORDER_LOG, RECEIPT_LOG, Log
+from storepulse.sources.logs import (
+    ACCESS_LOG,
+    BEHAVIOR_LOG,
+    ORDER_LOG,
+    RECEIPT_LOG,
+    SHOP_LOGS,
+    CommaLog,
+    Log,
+)
 from storepulse.storage.scratch import scratch_folder
 
 
-def _parsed_sql(log: Log) -> str:
+def _parsed_sql(log: CommaLog) -> str:
     """Every line of a log with its typed fields, and a ``reason`` if it is malformed."""
     values, valid = [], []
     for position, (name, data_type) in enumerate(log.fields.items(), start=1):
@@ -27,7 +35,7 @@ def _parsed_sql(log: Log) -> str:
     """
 
 
-def over_logs(sql: str, *logs: Log) -> str:
+def over_logs(sql: str, *logs: CommaLog) -> str:
     """``sql`` with each log's well-formed lines in place of the event table of its feed."""
     tables = [
         f"{log.feed.table} AS (SELECT seq, file_name, {', '.join(log.fields)} "
@@ -41,7 +49,7 @@ def _ingest(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     return ingest_log(log, log.load(spark, data_dir), scratch_folder(spark, "ingest"))
 
 
-def _ingest_sql(log: Log) -> str:
+def _ingest_sql(log: CommaLog) -> str:
     dated = f"""
     SELECT * EXCLUDE (epoch_s), epoch_ms(epoch_s * 1000) AS ts, ts::DATE AS event_date
     FROM {log.feed.table}
@@ -72,12 +80,37 @@ def receipt_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RECEIPT_LOG_INGEST_SQL = _ingest_sql(RECEIPT_LOG)
 
-_ALL_LINES_SQL = " UNION ALL BY NAME ".join(map(_parsed_sql, LOGS))
+
+def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the web servers' logs into one table by UTC date, setting malformed lines aside."""
+    return _ingest(spark, data_dir, ACCESS_LOG)
+
+
+REQUESTS_SQL = r"""
+WITH matched AS (
+    SELECT seq, file_name, unnest(regexp_extract(raw_line,
+        '^([^ "]+) [^ "]+ [^ "]+ \[(\d\d/[A-Z][a-z][a-z]/\d{4}:\d\d:\d\d:\d\d) ([+-])(\d\d)(\d\d)'
+            || '\] "([^ "]+) ([^ "]+) [^ "]+" (\d{3}) (-|\d{1,18})(?: |$)',
+        ['ip', 'written', 'sign', 'hours', 'minutes', 'method', 'target', 'status', 'size']))
+    FROM access_log
+), timed AS (
+    SELECT *, try_strptime(written, '%d/%b/%Y:%H:%M:%S') - to_minutes(
+        60 * try_cast(sign || hours AS INT) + try_cast(sign || minutes AS INT)) AS ts
+    FROM matched WHERE hours <= '14' AND minutes <= '59'
+)
+SELECT seq, file_name, ip, ts, method, split_part(target, '?', 1) AS url,
+       if('?' IN target, target[strpos(target, '?') + 1:], NULL) AS query_string,
+       status::INT AS status, try_cast(nullif(size, '-') AS BIGINT) AS bytes_sent,
+       ts::DATE AS event_date
+FROM timed WHERE epoch(ts) BETWEEN 0 AND 9999999999
+"""
+
+_ALL_LINES_SQL = " UNION ALL BY NAME ".join(map(_parsed_sql, SHOP_LOGS))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the quarantine of all three logs: every malformed line with its reason."""
-    logs = {log: log.load(spark, data_dir) for log in LOGS}
+    logs = {log: log.load(spark, data_dir) for log in SHOP_LOGS}
     return quarantine_logs(logs, scratch_folder(spark, "quarantine"))
 
 
@@ -88,7 +121,7 @@ SELECT log_name, seq, file_name, raw_line, reason FROM ({_ALL_LINES_SQL}) WHERE
 
 def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load log files all or nothing, and list which were loaded and where the others failed."""
-    logs = {log: log.load(spark, data_dir) for log in LOGS}
+    logs = {log: log.load(spark, data_dir) for log in SHOP_LOGS}
     return load_whole_files(logs, scratch_folder(spark, "whole-files"))
 
 

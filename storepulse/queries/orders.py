@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.analyses import orders
+from storepulse.analyses.monitoring import events_in_time
 from storepulse.plans.order_state import OrderStates
+from storepulse.plans.verdict_repair import VERDICTS, repair_verdicts
 from storepulse.sources.deliveries import in_deliveries
 from storepulse.sources.feeds import ORDERS, RECEIPTS
 from storepulse.storage.scratch import scratch_folder
+from storepulse.storage.tables import TableStore
 from storepulse.streaming import orders as jobs
 from storepulse.streaming.replay import replay
 
@@ -45,6 +48,26 @@ def order_timeouts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_TIMEOUTS_SQL = f"SELECT * FROM ({_JUDGED_CREATIONS_SQL}) WHERE status <> 'interrupted'"
 
 
+def order_verdict_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the verdicts of a stream that allows no lateness, and repair them from the history."""
+    history = ORDERS.load(spark, data_dir)
+    store = TableStore(spark, scratch_folder(spark, "repair"))
+    with store.step():
+        store.replace(VERDICTS, orders.order_timeouts(events_in_time(history)))
+    return repair_verdicts(history, store.root)
+
+
+VERDICT_CORRECTIONS_SQL = f"""
+WITH in_time AS (FROM order_events QUALIFY epoch_s >= max(epoch_s) OVER (ORDER BY seq))
+SELECT seq, order_id, create_ts, live.status AS live_status, final.status AS final_status,
+       CASE WHEN live_status IS NULL THEN 'add' WHEN final_status IS NULL THEN 'withdraw'
+            ELSE 'replace' END AS action
+FROM ({ORDER_TIMEOUTS_SQL.replace("order_events", "in_time")}) AS live
+FULL JOIN ({ORDER_TIMEOUTS_SQL}) AS final USING (seq, order_id, create_ts)
+WHERE live_status IS DISTINCT FROM final_status
+"""
+
+
 def order_timeout_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly share of created orders that time out."""
     return orders.order_timeout_rates(ORDERS.load(spark, data_dir))

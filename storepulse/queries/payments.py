@@ -8,7 +8,6 @@ from storepulse.queries.loads import over_logs
 from storepulse.sources.feeds import ORDERS, RECEIPTS
 from storepulse.sources.logs import ORDER_LOG, RECEIPT_LOG
 from storepulse.storage.scratch import scratch_folder
-from storepulse.storage.tables import TableStore
 from storepulse.streaming import payments as jobs
 from storepulse.streaming.replay import replay
 
@@ -56,12 +55,12 @@ def match_payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 MATCH_PAYMENTS_IN_LOGS_SQL = over_logs(MATCH_PAYMENTS_SQL, ORDER_LOG, RECEIPT_LOG)
 
 
-def reconcile_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all pairs that fit and the events without a partner, divided by status."""
+def reconcile_interval(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write all pairs that fit and the events without a partner to ``output``, by status."""
     outcomes = payments.reconcile_interval(*_feeds(spark, data_dir))
-    store = TableStore(spark, scratch_folder(spark, "reconciliation"))
-    with store.step():
-        return store.replace("outcomes", outcomes, split_by="status")
+    output = output or f"{scratch_folder(spark, 'reconciliation')}/outcomes"
+    outcomes.write.partitionBy("status").parquet(output)
+    return spark.read.schema(outcomes.schema).parquet(output)
 
 
 def reconcile_interval_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from storepulse.sources.feeds import BEHAVIOR
 from storepulse.sources.logs import BEHAVIOR_LOG
 from storepulse.storage.scratch import materialize, scratch_folder
 from storepulse.streaming import traffic as jobs
-from storepulse.streaming.late_views import late_views_job
 from storepulse.streaming.replay import replay
 
 VIEWS_SQL = """
@@ -193,7 +192,7 @@ HOURLY_TRAFFIC_SQL = over_logs(
 
 def live_visitors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the behaviour events and keep exact hourly visitor counts up to date in a table."""
-    return replay(spark, data_dir, jobs.live_visitors_job, BEHAVIOR, min_batches=2)
+    return replay(spark, data_dir, jobs.live_visitors_job, BEHAVIOR)
 
 
 VISITORS_AND_LAST_VIEW_SQL = f"""
@@ -222,7 +221,8 @@ SELECT * FROM hours LEFT JOIN hottest USING (window_end)
 
 def late_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the behaviour events as they arrived, setting aside views over a minute late."""
-    return replay(spark, data_dir, late_views_job, BEHAVIOR, min_batches=4, in_arrival_order=True)
+    job = jobs.late_views_job
+    return replay(spark, data_dir, job, BEHAVIOR, deliveries=4, in_arrival_order=True)
 
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,51 +1,45 @@
 """Cutting stored history into consecutive deliveries, to run it through an incremental job."""
 
 from datetime import date
-from math import inf
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.storage.files import Files
 from storepulse.storage.scratch import scratch_folder
 
-POSITION = "_position"
-# With more deliveries than this, a shuffle is cheaper than a file for each from every task.
-MOST_FILES_PER_TASK = 8
+DELIVERY = "delivery"
 
 
-def delivery_cuts(rows: DataFrame, count: int) -> list[float]:
-    """The values of the ``POSITION`` column that divide ``rows`` into about equal deliveries."""
-    shares = [number / count for number in range(1, count)]
-    return sorted(set(rows.approxQuantile(POSITION, shares, 0.01 / count))) or [0.0]
+def delivery_cuts(rows: DataFrame, position: Column, count: int) -> list[int]:
+    """The values of the integer ``position`` that divide ``rows`` into about equal deliveries."""
+    shares = F.lit([number / count for number in range(count)])
+    cuts = rows.agg(F.percentile_approx(position, shares, 100 * count)).first()[0]
+    return (cuts or [0] * count)[1:]
 
 
-def write_deliveries(rows: DataFrame, cuts: list[float]) -> list[str]:
-    """Write the rows between neighbouring cuts to one scratch folder each; return those in order.
+def delivery_number(position: Column, cuts: list[int]) -> Column:
+    """How many of the cuts ``position`` has reached. Null comes first."""
+    return sum((F.when(position >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
 
-    The ``POSITION`` column is left out, and rows in which it is null come first.
-    """
-    folder = f"{scratch_folder(rows.sparkSession, 'deliveries')}/rows"
-    numbering = Bucketizer(splits=[-inf, *cuts, inf], inputCol=POSITION, outputCol="delivery")
-    numbered = numbering.transform(rows.withColumn(POSITION, F.coalesce(POSITION, F.lit(-inf))))
-    numbered = numbered.withColumn("delivery", F.col("delivery").cast("int")).drop(POSITION)
-    if len(cuts) >= MOST_FILES_PER_TASK:
-        numbered = numbered.hint("rebalance", "delivery")
-    numbered.write.partitionBy("delivery").parquet(folder)
 
+def write_deliveries(rows: DataFrame, count: int) -> list[str]:
+    """Write the rows to one scratch folder for each value of ``DELIVERY``, from 0 to ``count``."""
+    folder = f"{scratch_folder(rows.sparkSession, 'deliveries')}/rows"
+    rows.write.partitionBy(DELIVERY).parquet(folder)
     files = Files(rows.sparkSession, folder)
-    deliveries = [f"{folder}/delivery={number}" for number in range(len(cuts) + 1)]
+    deliveries = [f"{folder}/{DELIVERY}={number}" for number in range(count)]
     for delivery in deliveries:
-        files.make_folder(delivery)
+        if not files.exists(delivery):
+            rows.drop(DELIVERY).limit(0).write.parquet(delivery)
     return deliveries
 
 
 def in_deliveries(rows: DataFrame, position: str, count: int) -> list[DataFrame]:
-    """``rows`` as up to ``count`` tables, in ascending order of the numeric column ``position``."""
-    placed = rows.withColumn(POSITION, F.col(position))
-    reader = rows.sparkSession.read.schema(rows.schema)
-    return [reader.parquet(path) for path in write_deliveries(placed, delivery_cuts(placed, count))]
+    """``rows`` as ``count`` tables, in ascending order of the integer column ``position``."""
+    number = delivery_number(F.col(position), delivery_cuts(rows, F.col(position), count))
+    folders = write_deliveries(rows.withColumn(DELIVERY, number), count)
+    return list(map(rows.sparkSession.read.schema(rows.schema).parquet, folders))
 
 
 def by_date(rows: DataFrame, column: str) -> list[tuple[date, DataFrame]]:

@@ -1,13 +1,16 @@
 """The typed event feeds, stored as Parquet with an epoch number as event time.
 
-Readers replace the epoch column with the timestamp ``ts``. ``seq`` is a row's position of
-arrival within its feed; it orders events that share a timestamp. Any other column may be null.
+Readers replace the epoch column with the timestamp ``ts``; tables loaded from logs already have
+that. ``seq`` is a row's position of arrival within its feed; it orders events that share a
+timestamp. Any other column may be null.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from storepulse.functions.times import from_utc_wall_clock
 
@@ -17,6 +20,23 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def check_columns(spark: SparkSession, path: str, table: str, *layouts: dict[str, str]) -> None:
+    """Refuse Parquet files whose columns fit none of the layouts. No files at all are fine."""
+    try:
+        found = dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return
+        raise
+    if not any(layout.items() <= found.items() for layout in layouts):
+        wrong = (
+            f"{name} should be {data_type} but is {found.get(name, 'missing')}"
+            for name, data_type in layouts[0].items()
+            if found.get(name) != data_type
+        )
+        raise ValueError(f"{path} is not a {table} table: {'; '.join(wrong)}")
+
+
 @dataclass(frozen=True, eq=False)
 class Feed:
     """An event table: its name, its columns with their types, and its known kinds of event."""
@@ -44,16 +64,18 @@ class Feed:
         return stored.withColumn("ts", self.event_time).drop(self.epoch_column)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The events of the Parquet file or folder at ``path``."""
-        return self.events(spark.read.schema(self.schema).parquet(path))
+        """The events of a feed's table or of a loaded log at ``path``. Another table is refused."""
+        self.check_schema(spark, path)
+        return self._either_layout(spark.read, path)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The events of this feed's table in a data folder."""
-        return self.read(spark, table_path(data_dir, self.table))
+        return self.events(spark.read.schema(self.schema).parquet(table_path(data_dir, self.table)))
 
     def stream(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
-        """The events of the Parquet files that arrive in ``path``, as a stream."""
-        return self.events(spark.readStream.schema(self.schema).options(**options).parquet(path))
+        """Like :meth:`read`, for the files that arrive in ``path``, and without their names."""
+        self.check_schema(spark, path)
+        return self._either_layout(spark.readStream.options(**options), path).drop("file_name")
 
     def from_rows(self, spark: SparkSession, rows: list[tuple]) -> DataFrame:
         """Events from literal rows in the stored column order, for trying out a rule."""
@@ -61,14 +83,14 @@ class Feed:
 
     def check_schema(self, spark: SparkSession, path: str) -> None:
         """Refuse a table that lacks one of the columns or stores it with another type."""
-        found = dict(spark.read.parquet(path).dtypes)
-        wrong = [
-            f"{name} should be {data_type} but is {found.get(name, 'missing')}"
-            for name, data_type in self.columns.items()
-            if found.get(name) != data_type
-        ]
-        if wrong:
-            raise ValueError(f"{path} is not a {self.table} table: {'; '.join(wrong)}")
+        loaded = {name: kind for name, kind in self.columns.items() if name != self.epoch_column}
+        check_columns(spark, path, self.table, self.columns, loaded | {"ts": "timestamp"})
+
+    def _either_layout(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        """The events, with the ``file_name`` of their log or null."""
+        reader = reader.schema(f"{self.schema}, file_name string, ts timestamp")
+        stored = reader.parquet(path, recursiveFileLookup=True)
+        return stored.withColumn("ts", F.coalesce("ts", self.event_time)).drop(self.epoch_column)
 
 
 BEHAVIOR = Feed(

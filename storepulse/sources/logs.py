@@ -1,83 +1,105 @@
-"""Comma-separated log lines, and how they become typed events or rejects.
+"""Log lines, and how they become typed events or rejects.
 
 Lines come as rows of ``(seq, file_name, raw_line)``: from a Parquet line table, or from plain
-text files through :mod:`storepulse.sources.text_files`. Every comma separates two fields; there
-is no header, quoting or trimming, and fields beyond the expected ones are ignored.
+text files through :mod:`storepulse.sources.text_files`.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.conditions import all_present
-from storepulse.sources.feeds import BEHAVIOR, ORDERS, RECEIPTS, Feed, table_path
+from storepulse.functions.times import from_utc_wall_clock
+from storepulse.sources.feeds import BEHAVIOR, ORDERS, RECEIPTS, Feed, check_columns, table_path
 
-LINE_SCHEMA = "seq bigint, file_name string, raw_line string"
-LINE_COLUMNS = ("seq", "file_name", "raw_line")
+LINE_TYPES = {"seq": "bigint", "file_name": "string", "raw_line": "string"}
+LINE_SCHEMA = ", ".join(map(" ".join, LINE_TYPES.items()))
 LATEST_EPOCH_S = 9_999_999_999
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
 @dataclass(frozen=True, eq=False)
-class Log:
-    """A log whose lines hold the columns of ``feed`` by position, without ``seq``."""
+class Log(ABC):
+    """A log: the name of its line table, and the form of its lines."""
 
     table: str
-    feed: Feed
 
     schema = LINE_SCHEMA
 
-    @property
-    def fields(self) -> dict[str, str]:
-        return {name: data_type for name, data_type in self.feed.columns.items() if name != "seq"}
+    @abstractmethod
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Every line with its typed fields and time ``ts``, or the ``reason`` it is malformed."""
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The lines of the Parquet line table at ``path``."""
+        """The lines of the Parquet line table at ``path``. Another table is refused."""
+        self.check_schema(spark, path)
         return spark.read.schema(self.schema).parquet(path)
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The lines of this log's table in a data folder."""
-        return self.read(spark, table_path(data_dir, self.table))
+        return spark.read.schema(self.schema).parquet(table_path(data_dir, self.table))
 
     def stream(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
         """The lines of the Parquet files that arrive in ``path``, as a stream."""
+        self.check_schema(spark, path)
         return spark.readStream.schema(self.schema).options(**options).parquet(path)
 
+    def check_schema(self, spark: SparkSession, path: str) -> None:
+        check_columns(spark, path, self.table, LINE_TYPES)
+
     def events(self, lines: DataFrame) -> DataFrame:
-        """The well-formed lines as events of the feed, each with its ``file_name``."""
-        accepted = self.parse(lines).where(F.col("reason").isNull())
-        return self.feed.events(accepted.select("seq", "file_name", *self.fields))
+        """The well-formed lines as events, each with its ``file_name``."""
+        return accepted(self.parse(lines))
+
+    def parse_to_store(self, lines: DataFrame) -> DataFrame:
+        """Like :meth:`parse`, but only malformed lines keep their text."""
+        text = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
+        return self.parse(lines).withColumn("raw_line", text)
+
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """The events among parsed lines."""
+    return parsed.where(F.col("reason").isNull()).drop("raw_line", "reason")
 
-    def rejects(self, lines: DataFrame) -> DataFrame:
-        """The malformed lines, unchanged, each with its ``reason``."""
-        return self.parse(lines).where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The malformed ones among parsed lines, unchanged, each with its ``reason``."""
+    return parsed.where(F.col("reason").isNotNull()).select(*LINE_TYPES, "reason")
+
+
+@dataclass(frozen=True, eq=False)
+class CommaLog(Log):
+    """Lines that hold the columns of ``feed`` by position, without ``seq``.
+
+    Every comma separates two fields; there is no header, quoting or trimming, and fields beyond
+    the expected ones are ignored.
+    """
+
+    feed: Feed
+
+    @property
+    def fields(self) -> dict[str, str]:
+        return {name: data_type for name, data_type in self.feed.columns.items() if name != "seq"}
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Every line with its typed fields and a ``reason``, which is null if it is well-formed.
+        """The reason is the first of ``too_few_fields``, ``bad_number`` and ``bad_time``.
 
-        The reason is the first of ``too_few_fields``, ``bad_number`` (anything but a signed run
-        of ASCII digits that fits its type) and ``bad_time``. Empty text fields become null.
+        A number is a signed run of ASCII digits that fits its type. Empty text fields become null.
         """
         width = len(self.fields)
-        # Going through a generator keeps filters on the result from splitting the line again
-        # for every field that they look at.
-        pieces = F.struct(
-            F.split("raw_line", ",", width + 1).alias("texts"),
-            F.col("raw_line").rlike(self._line_pattern()).alias("plain_numbers"),
-        )
-        typed = lines.select(*LINE_COLUMNS, F.inline(F.array(pieces))).withColumns(
+        typed = _cut(lines, ",", width, self._line_pattern()).withColumns(
             {
                 name: _typed(F.get("texts", position), data_type)
                 for position, (name, data_type) in enumerate(self.fields.items())
             }
         )
         numbers = [name for name, data_type in self.fields.items() if data_type != "string"]
-        reason = (
-            F.when(F.size("texts") < width, "too_few_fields")
-            .when(~all_present(*numbers), "bad_number")
-            .when(~F.col("epoch_s").between(0, LATEST_EPOCH_S), "bad_time")
-        )
-        return typed.select(*LINE_COLUMNS, *self.fields, reason.alias("reason"))
+        is_short = F.size("texts") < width
+        fault = F.when(is_short, "too_few_fields").when(~all_present(*numbers), "bad_number")
+        return _timed(typed, self.fields, fault)
 
     def _line_pattern(self) -> str:
         """Matches lines whose numbers are bare digits; a cast alone would accept padding."""
@@ -85,13 +107,80 @@ class Log:
         return rf"\A{','.join(fields)}(?:,|\z)"
 
 
+class AccessLog(Log):
+    """A web server's lines in the Common Log Format, each server in a time zone of its own::
+
+        10.4.0.17 - - [29/Feb/2024:07:15:09 +0800] "GET /item/42?from=mail HTTP/1.1" 200 5120
+
+    Single spaces separate the parts, nothing is escaped, and further text is ignored.
+    """
+
+    _WORD = '[^ "]++'
+    _STAMP = rf"[0-9]{{2}}/(?:{'|'.join(MONTHS)})/[0-9]{{4}}:[0-9]{{2}}:[0-5][0-9]:[0-5][0-9]"
+    _ZONE = "[+-](?:0[0-9]|1[0-4])[0-5][0-9]"
+    _LINE = (
+        rf'\A{_WORD} {_WORD} {_WORD} \[{_STAMP} {_ZONE}\] "{_WORD} {_WORD} {_WORD}" '
+        r"[0-9]{3} (?:-|[0-9]{1,18})(?: |\z)"
+    )
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The reason is ``bad_form``, or ``bad_time`` for a time that is impossible or far off.
+
+        ``url`` and ``query_string`` are the target before and after its first question mark.
+        """
+        parts = [F.when(F.col("fits"), F.get("texts", position)) for position in range(10)]
+        address, _, _, stamp, zone, method, target, _, status, size = parts
+
+        def digits(part: Column, start: int, length: int = 2) -> Column:
+            return F.substring(part, start, length).cast("int")
+
+        month = F.array_position(F.lit(list(MONTHS)), F.substring(stamp, 5, 3)).cast("int")
+        time_of_day = digits(stamp, 14), digits(stamp, 17), digits(stamp, 20)
+        local = F.try_make_timestamp_ntz(digits(stamp, 9, 4), month, digits(stamp, 2), *time_of_day)
+        ahead = F.when(zone.startswith("-"), -60).otherwise(60)
+        ahead *= 60 * digits(zone, 2) + digits(zone, 4)
+        fields = {
+            "ip": address,
+            "epoch_s": F.unix_seconds(from_utc_wall_clock(local)) - ahead,
+            "method": F.substr(method, F.lit(2)),
+            "url": F.substring_index(target, "?", 1),
+            "query_string": F.get(F.split(target, r"\?", 2), 1),
+            "status": status.cast("int"),
+            "bytes_sent": F.nullif(size, F.lit("-")).cast("bigint"),
+        }
+        typed = _cut(lines, " ", len(parts), self._LINE).withColumns(fields)
+        return _timed(typed, fields, F.when(~F.col("fits"), "bad_form"))
+
+
+def _cut(lines: DataFrame, separator: str, width: int, pattern: str) -> DataFrame:
+    """The lines with the ``texts`` of their fields, and whether the pattern ``fits`` them."""
+    # Going through a generator keeps filters on the result from splitting the line again
+    # for every field that they look at.
+    pieces = F.struct(
+        F.split("raw_line", separator, width + 1).alias("texts"),
+        F.col("raw_line").rlike(pattern).alias("fits"),
+    )
+    return lines.select(*LINE_TYPES, F.inline(F.array(pieces)))
+
+
 def _typed(text: Column, data_type: str) -> Column:
     if data_type == "string":
         return F.when(text != "", text)
-    return F.when(F.col("plain_numbers"), text.try_cast(data_type))
+    return F.when(F.col("fits"), text.try_cast(data_type))
+
+
+def _timed(typed: DataFrame, fields: Iterable[str], fault: Column) -> DataFrame:
+    """Turn ``epoch_s`` into ``ts``, and give a line without another fault one for a bad time."""
+    seconds = F.when(F.col("epoch_s").between(0, LATEST_EPOCH_S), F.col("epoch_s"))
+    reason = fault.when(seconds.isNull(), "bad_time")
+    time = F.when(reason.isNull(), F.timestamp_seconds(seconds))
+    columns = (time.alias("ts") if name == "epoch_s" else name for name in fields)
+    return typed.select(*LINE_TYPES, *columns, reason.alias("reason"))
 
 
-BEHAVIOR_LOG = Log("behavior_log", BEHAVIOR)
-ORDER_LOG = Log("order_log", ORDERS)
-RECEIPT_LOG = Log("receipt_log", RECEIPTS)
-LOGS = (BEHAVIOR_LOG, ORDER_LOG, RECEIPT_LOG)
+BEHAVIOR_LOG = CommaLog("behavior_log", BEHAVIOR)
+ORDER_LOG = CommaLog("order_log", ORDERS)
+RECEIPT_LOG = CommaLog("receipt_log", RECEIPTS)
+ACCESS_LOG = AccessLog("access_log")
+SHOP_LOGS = (BEHAVIOR_LOG, ORDER_LOG, RECEIPT_LOG)
+LOGS = (*SHOP_LOGS, ACCESS_LOG)

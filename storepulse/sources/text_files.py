@@ -1,46 +1,73 @@
 """Plain text log files, read as the ``(seq, file_name, raw_line)`` rows that the logs expect.
 
-Text files record no order of arrival. Here the last twelve digits of ``seq`` give a line's place
-in its file: its line number, or for the later splits of a large file the split's byte offset plus
-the line's number in the split. The digits before them come from a hash of the file's name. Events
-of the same instant thus keep their order within a file, and files get an arbitrary fixed order.
+``file_name`` is the file's whole path, and the last twelve digits of ``seq`` are the byte offset at
+which the line begins. Together they identify a line, however Spark splits its file. The digits
+before come from a hash of the path. They only give files an arbitrary fixed order, for events of
+the same instant, and two files may share them. Lines end with LF or CR LF.
 """
 
-from collections import Counter
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PLACES_PER_FILE = 10**12
 FILE_NUMBERS = 9_000_000
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text file, or folder of files, at ``path``. Files may be compressed."""
-    return _numbered(spark.read.text(path))
+    """The lines of the text file at ``path``, or of all files below it. They may be gzipped."""
+    return _numbered(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
 
 
 def stream_text_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """The lines of the text files that arrive in ``path``, as a stream."""
-    return _numbered(spark.readStream.options(**options).text(path))
+    """The lines of the text files that arrive below ``path``, as a stream."""
+    reader = spark.readStream.options(**options)
+    return _numbered(reader.text(path, lineSep="\n", recursiveFileLookup=True))
 
 
 def _numbered(text: DataFrame) -> DataFrame:
-    # Streams have no built-in row counter. A task reads each of its splits from start to end.
-    def number_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lines_read = Counter()
-        for batch in batches:
-            for (path, offset), lines in batch.groupby(["file_path", "file_block_start"]):
-                first = offset + lines_read[path, offset] + 1
-                lines_read[path, offset] += len(lines)
-                yield lines[["file_name", "value"]].assign(place=range(first, first + len(lines)))
-
-    origin = (f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start"))
-    numbered = text.select("value", *origin).mapInPandas(
-        number_lines, "file_name string, value string, place bigint"
-    )
+    def first_offset(uri: str, split_start: int) -> int:
+        """A later split begins after the next line feed. Spark does not say how far on that is."""
+        if not split_start:
+            return 0
+        if urlsplit(uri).path.endswith(".bz2"):
+            raise ValueError(f"{uri} is read in several splits, so it must be unpacked first")
+        store, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        with store.open_input_file(path) as file:
+            offset = split_start
+            while (chunk := file.read_at(1 << 16, offset)) and b"\n" not in chunk:
+                offset += len(chunk)
+            is_marked = file.read_at(len(_BYTE_ORDER_MARK), 0) == _BYTE_ORDER_MARK
+        return offset + chunk.find(b"\n") + 1 - is_marked * len(_BYTE_ORDER_MARK)
+
+    @F.arrow_udf("bigint")
+    def offsets(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        # A task reads each of its splits from start to end.
+        reached = {}
+        for splits, lengths in batches:
+            splits, lengths = splits.dictionary_encode(), lengths.to_numpy()
+            found = np.zeros(len(lengths), np.int64)
+            for number, split in enumerate(splits.dictionary.to_pylist()):
+                start, uri = split.split(" ", 1)
+                own = splits.indices.to_numpy() == number
+                ends = (reached.get(split) or first_offset(uri, int(start))) + lengths[own].cumsum()
+                found[own], reached[split] = ends - lengths[own], ends[-1]
+            yield pa.array(found)
+
+    path = F.regexp_replace("_metadata.file_path", "^file:/+", "file:///")
+    split = F.concat_ws(" ", "_metadata.file_block_start", "_metadata.file_path")
+    # Marked like this, the count stays ahead of every filter and so sees all lines.
+    offset = offsets.asNondeterministic()(split, F.octet_length("value") + 1)
+    placed = text.select(path.alias("file_name"), offset.alias("offset"), "value")
     file_number = F.pmod(F.xxhash64("file_name"), F.lit(FILE_NUMBERS))
-    seq = file_number * PLACES_PER_FILE + F.col("place")
-    return numbered.select(seq.alias("seq"), "file_name", F.col("value").alias("raw_line"))
+    return placed.select(
+        (file_number * PLACES_PER_FILE + F.col("offset")).alias("seq"),
+        "file_name",
+        F.rtrim("value", F.lit("\r")).alias("raw_line"),
+    )

@@ -1,48 +1,77 @@
-"""What all streaming jobs share: the event-time clock, outputs, checkpoints and the end of input.
+"""What all streaming jobs share: inputs, the event-time clock, outputs and the end of input.
 
-A job keeps everything under its output folder::
+A job is one streaming query, and keeps everything under its output folder::
 
     results/          what it publishes; some jobs have further outputs beside it
     quarantine/       malformed log lines
-    tables/           tables that it updates in place (see ``storepulse.storage.tables``)
+    late/             events that came too late to count in full
+    ledger/           per micro-batch and input: the rows read, malformed and late, and the clock
+    tables/           tables that it keeps up to date (see ``storepulse.storage.tables``)
     checkpoints/      Spark's offsets and state
     end-of-input/     empty until the input is declared complete
 
-Building the same job on the same folder resumes it.
+An input's *clock* is the latest event time that it has brought, whatever the kind of event. Time
+before the clock less the allowed lateness is *settled*. Building the same job on the same folder
+resumes it.
 """
 
-from collections.abc import Callable
-from contextlib import ExitStack
-from functools import partial
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from storepulse.functions.durations import DAY, MILLISECOND, Duration, as_text, non_negative_micros
 from storepulse.operators.tumbling import CLOCK
-from storepulse.sources.logs import Log
+from storepulse.sources.feeds import Feed
+from storepulse.sources.logs import Log, accepted, rejected
 from storepulse.storage.appends import BATCH_COLUMN, publish_batch
 from storepulse.storage.files import Files
-from storepulse.storage.scratch import materialize, scratch_scope
+from storepulse.storage.scratch import materialize_measured, scratch_scope
 from storepulse.storage.tables import TableStore
 from storepulse.streaming.settings import query_defaults
 
 DEFAULT_LATENESS = "1 minute"
 RESULTS = "results"
+LEDGER_SCHEMA = (
+    "batch bigint, input string, rows bigint, malformed bigint, late bigint, clock bigint, "
+    "windows bigint"
+)
 
 # Far beyond the year 9999, and so beyond every event, window and wait.
 END_OF_TIME = 50_000 * 365 * DAY
-_POLL_SECONDS = 1
-
-
-def event_clock(time: Column | str) -> Column:
-    """What the clock reads at ``time``.
-
-    Spark's watermark starts at the epoch and would drop earlier events as late, so they are held
-    as if they had happened just after it. Their own time is not changed.
-    """
-    return F.greatest(time, F.timestamp_micros(F.lit(MILLISECOND)))
+_IS_END = "is_end"
+
+
+@dataclass(frozen=True)
+class Arrival:
+    """What one micro-batch brings from an input. Times are in epoch microseconds."""
+
+    batch: int
+    events: DataFrame  # those that have a time, late ones included
+    earliest: int  # the times of the events lie from here
+    latest: int  # to here; without events, this is the smaller of the two
+    was_settled: int  # up to where time was settled before this batch
+    settled: int  # and up to where it is now
+
+    def of(self, events: DataFrame) -> "Arrival":
+        """The same arrival, with rows derived from its events."""
+        return replace(self, events=events)
+
+    @classmethod
+    def merged(cls, arrivals: Sequence["Arrival"], merge: Callable[..., DataFrame]) -> "Arrival":
+        """Several inputs as one, with ``merge`` of their events. The slowest clock counts."""
+        return cls(
+            arrivals[0].batch,
+            merge(*(arrival.events for arrival in arrivals)),
+            min(arrival.earliest for arrival in arrivals),
+            max(arrival.latest for arrival in arrivals),
+            min(arrival.was_settled for arrival in arrivals),
+            min(arrival.settled for arrival in arrivals),
+        )
 
 
 def no_rows_like(rows: DataFrame) -> DataFrame:
@@ -52,98 +81,99 @@ def no_rows_like(rows: DataFrame) -> DataFrame:
 
 
 class StreamJob:
-    """The streaming queries of one job. ``lateness`` is how far events may be out of order."""
+    """A job on one stream per source. ``lateness`` is how far events may be out of order."""
 
-    def __init__(self, spark: SparkSession, output: str, lateness: Duration = DEFAULT_LATENESS):
-        self.spark = spark
+    def __init__(self, inputs: Mapping[Feed | Log, DataFrame], output: str, lateness: Duration):
+        self.spark = next(iter(inputs.values())).sparkSession
         self.output = output
         self.lateness = non_negative_micros(lateness)
-        self.tables = TableStore(spark, f"{output}/tables")
-        self._files = Files(spark, output)
+        self.tables = TableStore(self.spark, f"{output}/tables")
+        self._inputs = {
+            source: source.parse_to_store(rows) if isinstance(source, Log) else rows
+            for source, rows in inputs.items()
+        }
+        self._files = Files(self.spark, output)
         self._end_folder = f"{output}/end-of-input"
-        self._inputs = 0
-        self._writers: dict[str, DataStreamWriter] = {}
+        self._watermarks = 0
+        self._rows_to_print: int | None = 0
+        self._writer: DataStreamWriter | None = None
         self._read_results: Callable[[], DataFrame] | None = None
 
     # Describing the job
 
+    def for_each_arrival(
+        self, handle: Callable[..., int | None], deadline: Column | None = None
+    ) -> None:
+        """Call ``handle`` in each micro-batch with one :class:`Arrival` per input.
+
+        Each call is one step of :attr:`tables`, and a committed batch is not handled again. It may
+        return the number of windows that it published, for the ledger. An event is recorded as
+        late if its ``deadline`` was already settled; by default, if its own time was.
+        """
+        last_moment = F.unix_micros("ts") if deadline is None else F.unix_micros(deadline) - 1
+        self._describe(last_moment, "clocks", lambda _, arrivals: handle(*arrivals))
+
     def clocked(self, events: DataFrame, clock: Column | None = None) -> DataFrame:
         """The events that have a time, under a watermark that also follows :meth:`end_input`.
 
         Spark closes windows only when later events arrive. The end of input is therefore a last
-        tick of the clock, which moves the watermark past everything and is then discarded.
+        tick of the clock, which moves the watermark past everything and is then discarded. The
+        watermark starts at the epoch, so earlier events are held as if they came just after it.
         """
-        self._inputs += 1
+        self._watermarks += 1
+        first_tick = F.timestamp_micros(F.lit(MILLISECOND))
         last_tick = F.timestamp_micros(F.lit(2 * END_OF_TIME))
         return (
             events.where(F.col("ts").isNotNull())
-            .withColumn(CLOCK, event_clock("ts") if clock is None else clock)
+            .withColumn(CLOCK, F.greatest("ts", first_tick) if clock is None else clock)
             .unionByName(self._at_end_of_input(last_tick.alias(CLOCK)), allowMissingColumns=True)
             # The extra millisecond admits an event that is exactly as late as allowed.
             .withWatermark(CLOCK, as_text(self.lateness + MILLISECOND))
             .where(F.col(CLOCK) < last_tick)
             # Later filters are not pushed past a metric, so every event keeps moving the clock.
-            .observe(f"input_{self._inputs}", F.count("*").alias("timed_events"))
+            .observe(f"input_{self._watermarks}", F.count("*").alias("timed_events"))
         )
 
-    def with_closing_event(self, events: DataFrame) -> DataFrame:
-        """``events`` followed, at the end of input, by an empty one at ``END_OF_TIME``.
-
-        This is for jobs that keep open windows in their own tables and need a reason to close them.
-        """
-        closing = self._at_end_of_input(F.timestamp_micros(F.lit(END_OF_TIME)).alias("ts"))
-        return events.unionByName(closing, allowMissingColumns=True)
-
-    def parsed(self, log: Log, lines: DataFrame) -> DataFrame:
-        """The events of a stream of log lines. Malformed lines go to the quarantine."""
-        self._append(log.rejects(lines), f"quarantine/{log.table}")
-        return log.events(lines)
-
-    def append_results(self, rows: DataFrame) -> "StreamJob":
-        """Make ``rows`` the job's results, written exactly once by Spark's file sink."""
-        self._append(rows, RESULTS)
-        reader = self.spark.read.schema(rows.schema)
-        return self.with_results(partial(reader.parquet, f"{self.output}/{RESULTS}"))
-
-    def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        """Call ``handle`` with each non-empty micro-batch and its id.
+    def append_results(self, rows: DataFrame, deadline: Column) -> "StreamJob":
+        """Publish ``rows``, which Spark's stateful operators make of :meth:`clocked` events.
 
-        Each call is one step of :attr:`tables`, and a committed batch is not handled again. A
-        job can have one such query.
+        Those drop an event if its ``deadline`` was settled as long ago as the batch before last.
         """
 
-        def run(batch: DataFrame, batch_id: int) -> None:
-            last_handled = self.tables.progress.get("batch", -1)
-            if batch_id < last_handled:
-                raise RuntimeError(f"the checkpoints in {self.output} are older than its results")
-            with scratch_scope():
-                # Reading the batch exactly once commits the query's state. The job's own session
-                # then takes over, since the query's copy of it has no adaptive execution.
-                batch = materialize(batch, "batch", self.spark)
-                if batch_id > last_handled and not batch.isEmpty():
-                    with self.tables.step(batch=batch_id):
-                        handle(batch, batch_id)
+        def publish(batch: DataFrame, arrivals: list[Arrival]) -> None:
+            if not (finished := _unpacked(batch, RESULTS)).isEmpty():
+                self.publish(finished, arrivals[0].batch)
 
-        self._writers["batches"] = rows.writeStream.outputMode(mode).foreachBatch(run)
+        self._describe(F.unix_micros(deadline), "earlier_clocks", publish, _packed(rows, RESULTS))
+        return self.with_results(partial(self.published, partial(no_rows_like, rows)))
 
     def publish(self, rows: DataFrame, batch: int, name: str = RESULTS, **layout) -> None:
         """Add one batch of rows to an output; ``layout`` is as for ``publish_batch``."""
-        publish_batch(rows, f"{self.output}/{name}", batch, **layout)
-
-    def published(self, when_empty: Callable[[], DataFrame], name: str = RESULTS) -> DataFrame:
-        """All rows that :meth:`publish` has added to an output."""
+        added = publish_batch(rows, f"{self.output}/{name}", batch, **layout)
+        if name == RESULTS and self._rows_to_print != 0:
+            for label, folder in added.items():
+                self._print(label or name, self.spark.read.parquet(folder))
+
+    def published(
+        self, when_empty: Callable[[], DataFrame], name: str = RESULTS, batch: bool = False
+    ) -> DataFrame:
+        """All rows that :meth:`publish` has added to an output, and if asked in which ``batch``."""
         folder = f"{self.output}/{name}"
-        if not self._files.names(folder):
-            return when_empty()
-        return self.spark.read.parquet(folder).drop(BATCH_COLUMN)
+        if self._files.names(folder):
+            rows = self.spark.read.parquet(folder)
+        else:
+            rows = when_empty().withColumn(BATCH_COLUMN, F.lit(0))
+        return rows if batch else rows.drop(BATCH_COLUMN)
 
     def stored(self, when_empty: DataFrame) -> DataFrame:
         """The table of results of a job that updates them in place."""
         rows = self.tables.read(RESULTS)
         return when_empty if rows is None else rows
 
+    def no_events(self) -> list[DataFrame]:
+        """For each input, an empty table with the columns of its events."""
+        return [_events(source, no_rows_like(rows)) for source, rows in self._inputs.items()]
+
     def with_results(self, read: Callable[[], DataFrame]) -> "StreamJob":
         """Say how :meth:`results` finds what the job has produced."""
         self._read_results = read
@@ -151,8 +181,18 @@ class StreamJob:
 
     # Running the job
 
+    def printing(self, rows: int | None = None) -> "StreamJob":
+        """Print results with their label as they come: all, or up to ``rows`` a batch and label."""
+        self._rows_to_print = rows
+        return self
+
+    def show_changes(self, rows: DataFrame) -> None:
+        """For a job that updates its results in place: print these, if it is :meth:`printing`."""
+        if self._rows_to_print != 0:
+            self._print("updated", rows)
+
     def run(self, every: Duration = "5 seconds") -> None:
-        """Process input as it arrives, until the process is stopped or a query fails."""
+        """Process input as it arrives, until the process is stopped or the query fails."""
         self._run(processingTime=as_text(non_negative_micros(every)))
 
     def catch_up(self) -> None:
@@ -174,23 +214,129 @@ class StreamJob:
         """What the job has produced so far."""
         return self._read_results()
 
+    def ledger(self) -> DataFrame:
+        """How far the job had got after each micro-batch, and what it had to set aside."""
+        self._files.make_folder(folder := f"{self.output}/ledger")
+        records = self.spark.read.schema(LEDGER_SCHEMA).json(folder)
+        return records.withColumn("clock", F.timestamp_micros("clock"))
+
+    def _describe(
+        self,
+        last_moment: Column,
+        late_by: str,
+        handle: Callable[[DataFrame, list[Arrival]], int | None],
+        *more: DataFrame,
+    ) -> None:
+        """Make the job's query: all inputs side by side, each read and parsed once per batch."""
+        parts = [_packed(rows, source.table) for source, rows in self._inputs.items()]
+        parts += [*more, self._at_end_of_input(F.lit(True).alias(_IS_END))]
+        stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            last_handled = self.tables.progress.get("batch", -1)
+            if batch_id < last_handled:
+                raise RuntimeError(f"the checkpoints in {self.output} are older than its results")
+            figures = {source.table: _figures(source) for source in self._inputs}
+            with scratch_scope():
+                # Reading the batch exactly once commits the query's state. The job's own session
+                # then takes over, since the query's copy of it has no adaptive execution.
+                batch, found = materialize_measured(
+                    batch, "batch", self.spark, **figures, ends=F.count(_IS_END)
+                )
+                if batch_id > last_handled:
+                    with self.tables.step(batch=batch_id):
+                        self._take(batch, batch_id, found, last_moment, late_by, handle)
+
+        self._writer = stream.writeStream.foreachBatch(run)
+
+    def _take(
+        self,
+        batch: DataFrame,
+        batch_id: int,
+        found: dict,
+        last_moment: Column,
+        late_by: str,
+        handle: Callable[[DataFrame, list[Arrival]], int | None],
+    ) -> None:
+        """Move the clocks, set malformed and late rows aside, handle the batch and record it."""
+        progress = self.tables.progress
+        before, clocks, arrivals, records = progress.get("clocks", {}), {}, [], []
+        for source in self._inputs:
+            name, figures = source.table, found[source.table]
+            rows, was = _unpacked(batch, name), before.get(name, -END_OF_TIME)
+            clock = max(was, figures.latest)
+            clocks[name] = END_OF_TIME if found["ends"] else clock
+            events = _events(source, rows)
+            settled = was - self.lateness, clocks[name] - self.lateness
+            arrivals.append(Arrival(batch_id, events, figures.earliest, figures.latest, *settled))
+
+            if figures.malformed:
+                self.publish(rejected(rows), batch_id, f"quarantine/{name}")
+            late_before = progress.get(late_by, {}).get(name, -END_OF_TIME) - self.lateness
+            late = self._set_late_aside(name, arrivals[-1], last_moment, late_before)
+            records.append(_record(batch_id, name, figures, late, clock))
+
+        windows = handle(batch, arrivals)
+        self.tables.record(clocks=clocks, earlier_clocks=before)
+        if not self._files.exists(path := f"{self.output}/ledger/{batch_id:012d}.json"):
+            lines = (json.dumps(record | {"windows": windows}) for record in records)
+            self._files.write_text(path, "\n".join(lines))
+
+    def _set_late_aside(self, name: str, arrival: Arrival, last_moment: Column, limit: int) -> int:
+        if arrival.earliest >= limit:
+            return 0
+        late = arrival.events.where(last_moment < limit)
+        if count := late.count():
+            self.publish(late, arrival.batch, f"late/{name}")
+        return count
+
+    def _print(self, label: str, rows: DataFrame) -> None:
+        shown = rows.orderBy(*rows.columns)
+        if self._rows_to_print is not None:
+            shown = shown.limit(self._rows_to_print)
+        text = F.to_json(F.struct("*"), {"timeZone": "UTC"})
+        for (line,) in shown.select(text).toLocalIterator():
+            print(f"{label}> {line}", flush=True)
+
     def _at_end_of_input(self, column: Column) -> DataFrame:
         """A stream that is silent until the input ends, and then brings one row."""
         self._files.make_folder(self._end_folder)
         return self.spark.readStream.text(self._end_folder).select(column)
 
-    def _append(self, rows: DataFrame, name: str) -> None:
-        folder = f"{self.output}/{name}"
-        self._files.make_folder(folder)
-        self._writers[name] = rows.writeStream.format("parquet").option("path", folder)
-
     def _run(self, **trigger) -> None:
-        with ExitStack() as cleanup:
-            running: list[StreamingQuery] = []
-            with query_defaults(self.spark):
-                for name, writer in self._writers.items():
-                    writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-                    running.append(writer.trigger(**trigger).start())
-                    cleanup.callback(running[-1].stop)
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        writer = self._writer.option("checkpointLocation", f"{self.output}/checkpoints")
+        with query_defaults(self.spark):
+            query = writer.trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def _packed(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(F.struct("*").alias(name))
+
+
+def _unpacked(batch: DataFrame, name: str) -> DataFrame:
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
+def _events(source: Feed | Log, rows: DataFrame) -> DataFrame:
+    return accepted(rows) if isinstance(source, Log) else rows.where(F.col("ts").isNotNull())
+
+
+def _figures(source: Feed | Log) -> Column:
+    row = F.col(source.table)
+    time = F.unix_micros(row["ts"])
+    return F.struct(
+        F.count(row).alias("rows"),
+        (F.count(row["reason"]) if isinstance(source, Log) else F.lit(0)).alias("malformed"),
+        F.coalesce(F.min(time), F.lit(END_OF_TIME)).alias("earliest"),
+        F.coalesce(F.max(time), F.lit(-END_OF_TIME)).alias("latest"),
+    )
+
+
+def _record(batch: int, name: str, figures: Row, late: int, clock: int) -> dict:
+    counts = {"rows": figures.rows, "malformed": figures.malformed, "late": late}
+    reading = clock if abs(clock) < END_OF_TIME else None
+    return {"batch": batch, "input": name, **counts, "clock": reading}

@@ -8,8 +8,23 @@ from storepulse.analyses import logins as analyses
 from storepulse.functions.durations import Duration, non_negative_micros, positive_micros
 from storepulse.functions.parameters import positive_count
 from storepulse.models.anomalies import add_up_habits, score_logins
-from storepulse.streaming.job import DEFAULT_LATENESS, StreamJob, no_rows_like
-from storepulse.streaming.settled import Stretch, for_each_stretch, publish_settled
+from storepulse.sources.feeds import LOGINS
+from storepulse.streaming.backlog import Backlog
+from storepulse.streaming.job import DEFAULT_LATENESS, Arrival, StreamJob
+from storepulse.streaming.settled import Pattern, next_stretch, publish_settled
+
+
+def burst_pattern(within: Duration, min_failures: int = 2) -> Pattern:
+    positive_count(min_failures, "min_failures")
+    reach = non_negative_micros(within)
+    analysis = partial(analyses.login_failure_bursts, within=within, min_failures=min_failures)
+    # Whether a failure is its burst's first depends on the bursts of those just before it.
+    return Pattern("burst", analysis, "ts", 2 * reach, reach, concerns=analyses.is_failure())
+
+
+def consecutive_pattern(within: Duration) -> Pattern:
+    analysis = partial(analyses.consecutive_login_failures, within=within)
+    return Pattern("consecutive", analysis, "ts", before=positive_micros(within))
 
 
 def login_bursts_job(
@@ -20,18 +35,8 @@ def login_bursts_job(
     lateness: Duration = DEFAULT_LATENESS,
 ) -> StreamJob:
     """Raise one alert for each burst of at least ``min_failures`` failures by a user."""
-    positive_count(min_failures, "min_failures")
-    job = StreamJob(logins.sparkSession, output, lateness)
-    reach = non_negative_micros(within)
-    return publish_settled(
-        job,
-        job.clocked(logins).where(analyses.is_failure()),
-        partial(analyses.login_failure_bursts, within=within, min_failures=min_failures),
-        anchor="ts",
-        # Whether a failure is its burst's first depends on the bursts of those just before it.
-        before=2 * reach,
-        after=reach,
-    )
+    job = StreamJob({LOGINS: logins}, output, lateness)
+    return publish_settled(job, burst_pattern(within, min_failures))
 
 
 def consecutive_failures_job(
@@ -41,9 +46,8 @@ def consecutive_failures_job(
     lateness: Duration = DEFAULT_LATENESS,
 ) -> StreamJob:
     """Alert whenever a user fails twice in a row in less than ``within``."""
-    job = StreamJob(logins.sparkSession, output, lateness)
-    analysis = partial(analyses.consecutive_login_failures, within=within)
-    return publish_settled(job, job.clocked(logins), analysis, "ts", before=positive_micros(within))
+    job = StreamJob({LOGINS: logins}, output, lateness)
+    return publish_settled(job, consecutive_pattern(within))
 
 
 def takeover_alerts_job(
@@ -55,21 +59,22 @@ def takeover_alerts_job(
 ) -> StreamJob:
     """Alert when a sign-in succeeds right after ``failures`` failures in a row."""
     positive_count(failures, "failures")
-    job = StreamJob(logins.sparkSession, output, lateness)
+    job = StreamJob({LOGINS: logins}, output, lateness)
     analysis = partial(analyses.takeover_alerts, within=within, failures=failures)
-    return publish_settled(job, job.clocked(logins), analysis, "ts", before=positive_micros(within))
+    return publish_settled(job, Pattern("takeover", analysis, "ts", before=positive_micros(within)))
 
 
 def login_anomalies_job(
     logins: DataFrame, output: str, lateness: Duration = DEFAULT_LATENESS
 ) -> StreamJob:
     """Publish how unusual each attempt is for its account, learning habits as it goes."""
-    job = StreamJob(logins.sparkSession, output, lateness)
+    job = StreamJob({LOGINS: logins}, output, lateness)
 
-    def score(stretch: Stretch, batch_id: int) -> None:
-        scores, lessons = score_logins(stretch.events, job.tables.read("habits"))
-        job.publish(scores, batch_id)
-        job.tables.accumulate("habits", lessons, add_up_habits)
+    def score(arrival: Arrival) -> None:
+        if stretch := next_stretch(Backlog(job.tables, "attempts"), arrival):
+            scores, lessons = score_logins(stretch.events, job.tables.read("habits"))
+            job.publish(scores, arrival.batch)
+            job.tables.accumulate("habits", lessons, add_up_habits)
 
-    for_each_stretch(job, job.clocked(logins), score)
-    return job.with_results(partial(job.published, lambda: score_logins(no_rows_like(logins))[0]))
+    job.for_each_arrival(score)
+    return job.with_results(partial(job.published, lambda: score_logins(*job.no_events())[0]))

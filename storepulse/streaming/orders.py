@@ -5,12 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.analyses.orders import is_create, is_pay, order_bucket, order_timeouts
+from storepulse.analyses.orders import is_create, is_pay, order_timeouts
 from storepulse.functions.conditions import all_present
 from storepulse.functions.durations import Duration, positive_micros
 from storepulse.functions.times import micros_between
-from storepulse.streaming.job import DEFAULT_LATENESS, RESULTS, StreamJob, no_rows_like
-from storepulse.streaming.settled import Stretch, for_each_stretch, publish_settled
+from storepulse.sources.feeds import ORDERS
+from storepulse.streaming.backlog import Backlog
+from storepulse.streaming.job import DEFAULT_LATENESS, RESULTS, Arrival, StreamJob
+from storepulse.streaming.settled import Pattern, next_stretch, publish_settled
+
+
+def timeout_pattern(within: Duration) -> Pattern:
+    analysis = partial(order_timeouts, within=within)
+    return Pattern("timeout", analysis, "create_ts", after=positive_micros(within))
 
 
 def order_timeouts_job(
@@ -20,15 +27,8 @@ def order_timeouts_job(
     lateness: Duration = DEFAULT_LATENESS,
 ) -> StreamJob:
     """Send orders paid in time to the ``success`` output and the others to ``timeout``."""
-    job = StreamJob(orders.sparkSession, output, lateness)
-    return publish_settled(
-        job,
-        job.clocked(orders.select("seq", "order_id", "event_type", "ts")),
-        partial(order_timeouts, within=within),
-        anchor="create_ts",
-        after=positive_micros(within),
-        split_by="status",
-    )
+    job = StreamJob({ORDERS: orders}, output, lateness)
+    return publish_settled(job, timeout_pattern(within), split_by="status")
 
 
 def order_outcomes_job(
@@ -41,21 +41,25 @@ def order_outcomes_job(
 
     An order is ``paid`` or a ``timeout`` once its limit has passed. A later payment turns a
     timeout into ``paid_late``, and a payment for an unknown order is ``pay_without_create``.
+    A micro-batch stores only what it has learned; the job's results combine an order's rows.
     """
     limit = positive_micros(within)
-    job = StreamJob(orders.sparkSession, output, lateness)
-    events = job.clocked(orders.select("order_id", "event_type", "ts"))
-    events = events.where(all_present("order_id") & (is_create() | is_pay()))
+    job = StreamJob({ORDERS: orders}, output, lateness)
+    is_milestone = all_present("order_id") & (is_create() | is_pay())
     judge = partial(_verdicts, limit=limit)
 
-    def upsert(stretch: Stretch, _: int) -> None:
-        # An unpaid order in the margin still has time; it comes again with its own stretch.
-        decided = all_present("pay_ts") | stretch.holds("create_ts")
-        changes = judge(_milestones(stretch.events)).where(decided)
-        job.tables.merge(RESULTS, changes, order_bucket(), judge)
+    def upsert(arrival: Arrival) -> None:
+        steps = arrival.events.where(is_milestone).select("order_id", "event_type", "ts")
+        if stretch := next_stretch(Backlog(job.tables, "steps"), arrival.of(steps), after=limit):
+            # An unpaid order in the margin still has time; it comes again with its own stretch.
+            decided = all_present("pay_ts") | stretch.holds("create_ts")
+            changes = judge(_milestones(stretch.events)).where(decided)
+            job.tables.accumulate(RESULTS, changes, judge)
+            touched = job.tables.extended(RESULTS, changes).join(changes, "order_id", "left_semi")
+            job.show_changes(judge(touched))
 
-    for_each_stretch(job, events, upsert, after=limit)
-    return job.with_results(partial(job.stored, judge(_milestones(no_rows_like(events)))))
+    job.for_each_arrival(upsert)
+    return job.with_results(lambda: judge(job.stored(_milestones(*job.no_events()))))
 
 
 def _milestones(events: DataFrame) -> DataFrame:

@@ -1,11 +1,9 @@
 """Streaming jobs that match payments with receipts.
 
-Each input has a watermark of its own and the slower one counts, so neither stream loses partners
+Each input has a clock of its own and the slower one counts, so neither stream loses partners
 by running ahead of the other.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +11,43 @@ from storepulse.analyses import payments as analyses
 from storepulse.analyses.payments import MATCHED, PAYMENT, RECEIPT, payments, timed_receipts
 from storepulse.functions.durations import Duration, non_negative_micros
 from storepulse.operators.matching import interval_bounds, interval_join
+from storepulse.sources.feeds import ORDERS, RECEIPTS
 from storepulse.sources.logs import ORDER_LOG, RECEIPT_LOG
 from storepulse.storage.scratch import materialize
-from storepulse.streaming.job import DEFAULT_LATENESS, StreamJob, no_rows_like
-from storepulse.streaming.settled import Stretch, for_each_stretch, publish_settled
+from storepulse.storage.tables import TableStore
+from storepulse.streaming.job import DEFAULT_LATENESS, StreamJob
+from storepulse.streaming.settled import Pattern, Stretch, publish_settled
 
 _TAKEN = "taken_partners"
 
 
+class OneToOne(Pattern):
+    """A pair is decided with the stretch of its earlier event.
+
+    If the later one lies beyond that stretch it is noted as taken, and stretches go without it
+    until its own is over. Nothing else carries over, however long a transaction id keeps
+    alternating between payments and receipts.
+    """
+
+    def judge(self, tables: TableStore, stretch: Stretch) -> DataFrame:
+        free = stretch.events
+        if (taken := tables.read(_TAKEN)) is not None:
+            free = free.join(taken, taken.columns, "left_anti")
+        outcomes = materialize(self.analysis(free).where(stretch.holds(self.anchor)), "outcomes")
+        paired = tables.extended(_TAKEN, _paired_events(outcomes))
+        tables.replace(_TAKEN, paired.where(F.unix_micros("ts") >= stretch.end))
+        return outcomes
+
+
+def one_to_one_pattern(payment_wait: Duration, receipt_wait: Duration) -> Pattern:
+    return OneToOne(
+        "pairing",
+        lambda events: analyses.reconcile_payments(*_sides(events), payment_wait, receipt_wait),
+        anchor=F.least("pay_ts", "receipt_ts"),
+        after=max(map(non_negative_micros, (payment_wait, receipt_wait))),
+    )
+
+
 def match_payments_job(
     order_lines: DataFrame,
     receipt_lines: DataFrame,
@@ -36,20 +63,20 @@ def match_payments_job(
     sooner, but a flood of one id within a few seconds then lands in a single task.
     """
     low, high = interval_bounds(lower, upper)
-    job = StreamJob(order_lines.sparkSession, output, lateness)
-    orders, receipts = job.parsed(ORDER_LOG, order_lines), job.parsed(RECEIPT_LOG, receipt_lines)
+    job = StreamJob({ORDER_LOG: order_lines, RECEIPT_LOG: receipt_lines}, output, lateness)
     if immediate:
-        sides = job.clocked(payments(orders)), job.clocked(timed_receipts(receipts))
-        pairs = interval_join(*sides, "tx_id", lower, upper)
-        return job.append_results(pairs.select(*analyses.pair_columns()))
-    return publish_settled(
-        job,
-        _as_one_stream(job, orders, receipts),
+        paid = job.clocked(payments(ORDER_LOG.events(order_lines)))
+        received = job.clocked(timed_receipts(RECEIPT_LOG.events(receipt_lines)))
+        pairs = interval_join(paid, received, "tx_id", lower, upper)
+        return job.append_results(pairs.select(*analyses.pair_columns()), F.col("ts"))
+    fitting = Pattern(
+        "matching",
         lambda events: analyses.match_payments(*_sides(events), lower, upper),
         anchor="pay_ts",
         before=max(-low, 0),
         after=max(high, 0),
     )
+    return publish_settled(job, fitting, as_one_table)
 
 
 def reconcile_interval_job(
@@ -62,16 +89,15 @@ def reconcile_interval_job(
 ) -> StreamJob:
     """Publish all pairs that fit and the events that found no partner, divided by status."""
     reach = max(map(abs, interval_bounds(lower, upper)))
-    job = StreamJob(orders.sparkSession, output, lateness)
-    return publish_settled(
-        job,
-        _as_one_stream(job, orders, receipts),
+    job = StreamJob({ORDERS: orders, RECEIPTS: receipts}, output, lateness)
+    outcomes = Pattern(
+        "reconciling",
         lambda events: analyses.reconcile_interval(*_sides(events), lower, upper),
         anchor=F.coalesce("pay_ts", "receipt_ts"),
         before=reach,
         after=reach,
-        split_by="status",
     )
+    return publish_settled(job, outcomes, as_one_table, split_by="status")
 
 
 def reconcile_payments_job(
@@ -82,37 +108,16 @@ def reconcile_payments_job(
     receipt_wait: Duration = "3 seconds",
     lateness: Duration = DEFAULT_LATENESS,
 ) -> StreamJob:
-    """Pair the logs' payments and receipts one to one, with one output for each status.
-
-    A pair is published with the stretch of its earlier event. If the later one lies beyond that
-    stretch it is noted as taken, and the next stretch starts without it. Nothing else carries
-    over, however long a transaction id keeps alternating between payments and receipts.
-    """
-    longest_wait = max(map(non_negative_micros, (payment_wait, receipt_wait)))
-    job = StreamJob(order_lines.sparkSession, output, lateness)
-    stream = _as_one_stream(
-        job, job.parsed(ORDER_LOG, order_lines), job.parsed(RECEIPT_LOG, receipt_lines)
-    )
-
-    def reconcile(events: DataFrame) -> DataFrame:
-        return analyses.reconcile_payments(*_sides(events), payment_wait, receipt_wait)
-
-    def publish(stretch: Stretch, batch_id: int) -> None:
-        free = stretch.events
-        if (taken := job.tables.read(_TAKEN)) is not None:
-            free = free.join(taken, taken.columns, "left_anti")
-        outcomes = reconcile(free).where(stretch.holds(F.least("pay_ts", "receipt_ts")))
-        outcomes = materialize(outcomes, "outcomes")
-        job.publish(outcomes, batch_id, split_by="status")
-        job.tables.replace(_TAKEN, _paired_events(outcomes).where(~stretch.holds("ts")))
-
-    for_each_stretch(job, stream, publish, after=longest_wait)
-    return job.with_results(partial(job.published, partial(reconcile, no_rows_like(stream))))
+    """Pair the logs' payments and receipts one to one, with one output for each status."""
+    job = StreamJob({ORDER_LOG: order_lines, RECEIPT_LOG: receipt_lines}, output, lateness)
+    pairing = one_to_one_pattern(payment_wait, receipt_wait)
+    return publish_settled(job, pairing, as_one_table, split_by="status")
 
 
-def _as_one_stream(job: StreamJob, orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    paid = job.clocked(payments(orders)).withColumn("side", F.lit(PAYMENT))
-    received = job.clocked(timed_receipts(receipts)).withColumn("side", F.lit(RECEIPT))
+def as_one_table(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The payments and all timed receipts, told apart by ``side``."""
+    paid = payments(orders).withColumn("side", F.lit(PAYMENT))
+    received = timed_receipts(receipts).withColumn("side", F.lit(RECEIPT))
     return paid.unionByName(received, allowMissingColumns=True)
 
 

@@ -1,20 +1,26 @@
-"""Running a streaming job over stored tables, from their first event to the end of input."""
+"""Running a streaming job over stored tables, delivery by delivery."""
 
-from collections.abc import Callable, Sequence
-from math import ceil
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.sources.deliveries import POSITION, delivery_cuts, write_deliveries
+from storepulse.sources.deliveries import (
+    DELIVERY,
+    delivery_cuts,
+    delivery_number,
+    write_deliveries,
+)
 from storepulse.sources.feeds import Feed, table_path
 from storepulse.sources.logs import Log
 from storepulse.storage.files import Files
 from storepulse.storage.scratch import scratch_folder, scratch_scope
 from storepulse.streaming.job import StreamJob
 
-# Sizes the micro-batches, and with them the state that each partition holds at a time.
-BATCH_ROWS_PER_PARTITION = 500_000
+
+def stored_rows(spark: SparkSession, data_dir: str, source: Feed | Log) -> DataFrame:
+    """A source's table in a data folder, as it is stored."""
+    return spark.read.schema(source.schema).parquet(table_path(data_dir, source.table))
 
 
 def replay(
@@ -22,54 +28,57 @@ def replay(
     data_dir: str,
     build: Callable[..., StreamJob],
     *sources: Feed | Log,
-    min_batches: int = 1,
+    deliveries: int = 3,
     in_arrival_order: bool = False,
 ) -> DataFrame:
     """Stream the sources' tables through the job ``build(*streams, output)``; return its results.
 
-    Tables too large for one micro-batch are cut by event time, so no row is late however
+    The tables are cut into about equal ``deliveries`` by event time, so no row is late however
     disordered they were recorded. ``in_arrival_order`` cuts by ``seq`` instead, to see what the
     job would have made of the disorder.
     """
-    output = scratch_folder(spark, "replay")
-    tables = [
-        spark.read.schema(source.schema).parquet(table_path(data_dir, source.table))
-        for source in sources
-    ]
-    batch_rows = BATCH_ROWS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batches = max(min_batches, ceil(sum(table.count() for table in tables) / batch_rows))
+    numbered, cuts = {}, None
+    for source in sources:
+        table = stored_rows(spark, data_dir, source)
+        rows, position = (table, F.col("seq")) if in_arrival_order else _timed(source, table)
+        cuts = cuts or delivery_cuts(rows, position, deliveries)
+        number = delivery_number(position, cuts).alias(DELIVERY)
+        numbered[source] = rows.select(*table.columns, number)
+    return deliver(build, numbered, deliveries, ends_with=deliveries).results()
+
+
+def deliver(
+    build: Callable[..., StreamJob],
+    tables: Mapping[Feed | Log, DataFrame],
+    deliveries: int,
+    ends_with: int | None = None,
+) -> StreamJob:
+    """Hand a new job the stored rows in the order of their ``DELIVERY``, a number from 0.
 
+    The job finishes each delivery before it gets the next, in one micro-batch unless it keeps
+    state in Spark. Counting from 1, the input ``ends_with`` the last delivery, with an empty one
+    after that, or not at all.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    output = scratch_folder(spark, "replay")
     with scratch_scope():
         inbox = scratch_folder(spark, "inbox")
-        if batches == 1:
-            # A pattern can name a table that is a single file, which a stream's plain path cannot.
-            paths = [table_path(data_dir, f"{{{source.table}}}") for source in sources]
-            deliveries = [()]
-        else:
-            paths = [f"{inbox}/{source.table}/*" for source in sources]
-            deliveries = _cut(sources, tables, batches, in_arrival_order)
-        job = build(*(source.stream(spark, path) for source, path in zip(sources, paths)), output)
-        for number, delivery in enumerate(deliveries, start=1):
-            for source, folder in zip(sources, delivery):
+        folders = [write_deliveries(rows, deliveries) for rows in tables.values()]
+        streams = (source.stream(spark, f"{inbox}/{source.table}/*") for source in tables)
+        job = build(*streams, output)
+        for number, delivery in enumerate(zip(*folders), start=1):
+            for source, folder in zip(tables, delivery):
                 Files(spark, inbox).move(folder, f"{inbox}/{source.table}/{number}")
-            if number == len(deliveries):
+            if number == ends_with:
                 job.end_input()
             job.catch_up()
-    return job.results()
+        if ends_with == deliveries + 1:
+            job.end_input()
+            job.catch_up()
+    return job
 
 
-def _cut(
-    sources: Sequence[Feed | Log], tables: Sequence[DataFrame], count: int, in_arrival_order: bool
-) -> list[tuple[str, ...]]:
-    """The deliveries in order, each with one folder per source."""
-    placed = []
-    for source, table in zip(sources, tables):
-        if in_arrival_order:
-            placed.append(table.withColumn(POSITION, F.col("seq")))
-        elif isinstance(source, Log):
-            time = F.when(F.col("reason").isNull(), F.col("epoch_s"))
-            placed.append(source.parse(table).select(*table.columns, time.alias(POSITION)))
-        else:
-            placed.append(table.withColumn(POSITION, F.unix_seconds(source.event_time)))
-    cuts = delivery_cuts(placed[0], count)
-    return list(zip(*(write_deliveries(rows, cuts) for rows in placed)))
+def _timed(source: Feed | Log, table: DataFrame) -> tuple[DataFrame, Column]:
+    if isinstance(source, Log):
+        return source.parse(table), F.unix_seconds("ts")
+    return table, F.unix_seconds(source.event_time)

@@ -14,9 +14,8 @@ _DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The events of a very busy user are merged into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-_ON_ONE_MACHINE = {
-    # Without Hadoop's native libraries, the usual manager starts processes for every rename.
+    # Checkpoints rely on the same atomic renames as the outputs do. The usual manager would
+    # start processes for every rename wherever Hadoop's native libraries are missing.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
@@ -29,10 +28,7 @@ _STARTING = Lock()
 @contextmanager
 def query_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the settings within this block. A query keeps those that it was started with."""
-    settings = dict(_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        settings.update(_ON_ONE_MACHINE)
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    settings = _DEFAULTS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
     with _STARTING, ExitStack() as restore:
         for key, value in settings.items():
             if spark.conf.get(key, None) is None:

@@ -1,12 +1,9 @@
 """Running a batch analysis on a stream, one settled stretch of event time after another.
 
 A pattern's verdict on an event depends only on events a bounded time ``before`` and ``after`` it.
-So time is cut into slices, and Spark holds each slice's events, together with those margins,
-until the watermark has passed them all. The batch analysis then sees everything that it needs
-and gives its usual answer for the events of the slice.
-
-State is one entry per waiting event, spread evenly over the cluster whatever the keys are, and
-Spark drops it on release. No key keeps a buffer or a timer, and no Python touches an event.
+So as soon as the time after an event is settled, the batch analysis is given the event with both
+margins, and its usual answer is final. No key keeps a buffer or a timer, a busy key is spread like
+any other in a batch analysis, and no Python touches an event.
 """
 
 from collections.abc import Callable
@@ -15,13 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.durations import MINUTE, as_text
-from storepulse.operators.tumbling import CLOCK
-from storepulse.streaming.job import StreamJob, event_clock, no_rows_like
-
-# Results wait for the end of their slice, and events in a margin are held once more.
-SHORTEST_SLICE = MINUTE
-MOST_SLICES_PER_MARGIN = 4
+from storepulse.storage.tables import TableStore
+from storepulse.streaming.backlog import Backlog
+from storepulse.streaming.job import Arrival, StreamJob
 
 
 @dataclass(frozen=True)
@@ -34,63 +27,67 @@ class Stretch:
 
     def holds(self, time: Column | str) -> Column:
         """Whether ``time`` lies in the stretch itself rather than in a margin."""
-        return F.unix_micros(event_clock(time)).between(self.start, self.end - 1)
+        return F.unix_micros(time).between(self.start, self.end - 1)
 
 
-def for_each_stretch(
-    job: StreamJob,
-    events: DataFrame,
-    handle: Callable[[Stretch, int], None],
-    before: int = 0,
-    after: int = 0,
-    in_margins: Column | bool = True,
-) -> None:
-    """Call ``handle`` with consecutive stretches of the clocked ``events`` and the batch's id.
-
-    The margins are in microseconds, and hold only the events that meet ``in_margins``.
+def next_stretch(
+    backlog: Backlog, arrival: Arrival, before: int = 0, after: int = 0, slice_length: int = 1
+) -> Stretch | None:
+    """The stretch that this arrival settles, if any. Late events are left out.
+
+    The margins are in microseconds. Stretches end only at multiples of ``slice_length``, which
+    spares a job with wide margins from reading them in every micro-batch.
     """
-    length = max(SHORTEST_SLICE, (before + after) // MOST_SLICES_PER_MARGIN)
-    columns = [name for name in events.columns if name != CLOCK]
-    slices = F.window(CLOCK, as_text(before + length + after), as_text(length))
-    slice_start = F.unix_micros("window.start") + before
-    released = (
-        events.withColumn("window", slices)
-        .where((F.unix_micros(CLOCK) - slice_start).between(0, length - 1) | in_margins)
-        .groupBy("window", *columns)
-        .agg(F.count("*").alias("_copies"))
-        .select(*columns, "_copies", slice_start.alias("_slice"))
+    start, end = (
+        (settled - after) // slice_length * slice_length
+        for settled in (arrival.was_settled, arrival.settled)
     )
+    time = F.unix_micros("ts")
+    in_time = arrival.events.where(time >= arrival.was_settled)
+    known = backlog.with_held(in_time, (start - before, end + after)) if start < end else None
+    backlog.advance(arrival.of(in_time.where(time >= end - before)), end - before)
+    return known and Stretch(known.where(time.between(start - before, end + after - 1)), start, end)
 
-    def join_slices(rows: DataFrame, batch_id: int) -> None:
-        start, end = rows.agg(F.min("_slice"), F.max("_slice") + length).first()
-        # An event comes with every slice that it is near. Keep it in the nearest one only.
-        clock = F.unix_micros(event_clock("ts"))
-        nearest = F.least(F.greatest(clock, F.lit(start)), F.lit(end - 1))
-        once = rows.where((nearest - F.col("_slice")).between(0, length - 1))
-        restored = once.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-        handle(Stretch(restored.select(*columns), start, end), batch_id)
 
-    job.for_each_batch(released, join_slices)
+@dataclass(frozen=True)
+class Pattern:
+    """An analysis whose rows depend only on events near the time in their column ``anchor``."""
+
+    name: str
+    analysis: Callable[[DataFrame], DataFrame]
+    anchor: Column | str
+    before: int = 0
+    after: int = 0
+    concerns: Column | None = None
+    slice_length: int = 1
+
+    def decide(self, tables: TableStore, arrival: Arrival) -> DataFrame | None:
+        """The rows that become final with this arrival; None if it settles nothing."""
+        if self.concerns is not None:
+            arrival = arrival.of(arrival.events.where(self.concerns))
+        backlog = Backlog(tables, f"{self.name}_events")
+        stretch = next_stretch(backlog, arrival, self.before, self.after, self.slice_length)
+        return stretch and self.judge(tables, stretch)
+
+    def judge(self, tables: TableStore, stretch: Stretch) -> DataFrame:
+        return self.analysis(stretch.events).where(stretch.holds(self.anchor))
 
 
 def publish_settled(
     job: StreamJob,
-    events: DataFrame,
-    analysis: Callable[[DataFrame], DataFrame],
-    anchor: Column | str,
-    before: int = 0,
-    after: int = 0,
-    in_margins: Column | bool = True,
+    pattern: Pattern,
+    merge: Callable[..., DataFrame] = lambda events: events,
     split_by: str | None = None,
 ) -> StreamJob:
-    """Publish each row of ``analysis`` once, when the time in its column ``anchor`` is settled.
+    """Publish each row of the pattern once. ``merge`` makes one table of the job's inputs."""
 
-    A result row must depend only on events from ``before`` that time to ``after`` it.
-    """
+    def publish(*arrivals: Arrival) -> None:
+        arrival = Arrival.merged(arrivals, merge)
+        if (decided := pattern.decide(job.tables, arrival)) is not None:
+            job.publish(decided, arrival.batch, split_by=split_by)
 
-    def publish(stretch: Stretch, batch_id: int) -> None:
-        decided = analysis(stretch.events).where(stretch.holds(anchor))
-        job.publish(decided, batch_id, split_by=split_by)
+    def nothing() -> DataFrame:
+        return pattern.analysis(merge(*job.no_events()))
 
-    for_each_stretch(job, events, publish, before, after, in_margins)
-    return job.with_results(lambda: job.published(lambda: analysis(no_rows_like(events))))
+    job.for_each_arrival(publish)
+    return job.with_results(lambda: job.published(nothing))

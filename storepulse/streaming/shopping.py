@@ -1,23 +1,23 @@
-"""Streaming jobs on items, visits, carts and the app campaign."""
+"""Streaming jobs on items, pages, visits, carts and the app campaign."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.analyses import items, journeys, marketing
-from storepulse.analyses.traffic import views
+from storepulse.analyses import items, journeys, marketing, pages
+from storepulse.analyses.traffic import is_view
 from storepulse.functions.conditions import all_present
 from storepulse.functions.durations import DAY, Duration, as_text, positive_micros
 from storepulse.functions.parameters import positive_count
 from storepulse.functions.times import shifted
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.operators.tumbling import CLOCK
-from storepulse.sources.logs import BEHAVIOR_LOG
-from storepulse.storage.scratch import materialize
-from storepulse.streaming.job import DEFAULT_LATENESS, StreamJob, no_rows_like
-from storepulse.streaming.settled import publish_settled
-from storepulse.streaming.sliding import for_closed_windows
+from storepulse.sources.feeds import BEHAVIOR, MARKETING
+from storepulse.sources.logs import ACCESS_LOG, BEHAVIOR_LOG
+from storepulse.streaming.job import DEFAULT_LATENESS, StreamJob
+from storepulse.streaming.settled import Pattern, publish_settled
+from storepulse.streaming.sliding import for_closed_windows, publish_ranking
 
 REPORTS_OUTPUT = "reports"
 # Sessions need true distances between events, also before 1970, where Spark's watermark starts.
@@ -35,17 +35,38 @@ def hot_items_job(
     """Publish the ``n`` most viewed items of each closed window, as rows and as a text report."""
     positive_count(n, "n")
     windows = SlidingWindows.of(size, slide)
-    job = StreamJob(lines.sparkSession, output, lateness)
-    viewed = views(job.parsed(BEHAVIOR_LOG, lines), "item_id")
+    job = StreamJob({BEHAVIOR_LOG: lines}, output, lateness)
 
-    def publish(spans: DataFrame, batch: int) -> None:
-        ranking = materialize(items.rank_item_spans(spans, windows, n), "ranking")
-        job.publish(ranking, batch)
-        text = items.report_file_rows(items.leaderboard_reports(ranking))
-        job.publish(text, batch, REPORTS_OUTPUT, file_format="text")
+    def publish(spans: DataFrame, batch: int) -> int:
+        ranking = items.rank_item_spans(spans, windows, n)
+        ranking, count = publish_ranking(job, ranking, "item_rank", batch)
+        if count:
+            text = items.report_file_rows(items.leaderboard_reports(ranking))
+            job.publish(text, batch, REPORTS_OUTPUT, file_format="text")
+        return count
 
-    for_closed_windows(job, viewed, windows, ["item_id"], publish)
-    return job.with_results(partial(job.published, partial(items.hot_items, no_rows_like(viewed))))
+    for_closed_windows(job, is_view(), windows, ["item_id"], publish)
+    return job.with_results(partial(job.published, lambda: items.hot_items(*job.no_events())))
+
+
+def hot_pages_job(
+    lines: DataFrame,
+    output: str,
+    size: Duration = "10 minutes",
+    slide: Duration = "5 seconds",
+    n: int = 5,
+    lateness: Duration = DEFAULT_LATENESS,
+) -> StreamJob:
+    """Publish the ``n`` most requested URLs of each closed window of the web servers' logs."""
+    positive_count(n, "n")
+    windows = SlidingWindows.of(size, slide)
+    job = StreamJob({ACCESS_LOG: lines}, output, lateness)
+
+    def publish(spans: DataFrame, batch: int) -> int:
+        return publish_ranking(job, pages.rank_page_spans(spans, windows, n), "page_rank", batch)[1]
+
+    for_closed_windows(job, F.lit(True), windows, ["url"], publish)
+    return job.with_results(partial(job.published, lambda: pages.hot_pages(*job.no_events())))
 
 
 def channel_counts_job(
@@ -57,13 +78,13 @@ def channel_counts_job(
 ) -> StreamJob:
     """Publish each closed window's marketing events per channel and behaviour, but uninstalls."""
     windows, keys = SlidingWindows.of(size, slide), marketing.CHANNEL_KEYS
-    job = StreamJob(events.sparkSession, output, lateness)
+    job = StreamJob({MARKETING: events}, output, lateness)
 
     def publish(spans: DataFrame, batch: int) -> None:
         job.publish(windows.counts(spans, keys, "events"), batch)
 
-    for_closed_windows(job, marketing.without_uninstalls(events), windows, keys, publish)
-    nothing = partial(marketing.channel_counts, no_rows_like(events))
+    for_closed_windows(job, marketing.is_no_uninstall(), windows, keys, publish)
+    nothing = partial(marketing.channel_counts, *job.no_events())
     return job.with_results(partial(job.published, nothing))
 
 
@@ -74,30 +95,34 @@ def user_sessions_job(
     lateness: Duration = DEFAULT_LATENESS,
 ) -> StreamJob:
     """Publish each user's visit once it has been quiet for longer than ``gap``."""
-    job = StreamJob(events.sparkSession, output, lateness)
+    job = StreamJob({BEHAVIOR: events}, output, lateness)
     sessions = (
         job.clocked(events, clock=shifted("ts", _SESSION_CLOCK_OFFSET))
         .where(all_present("user_id"))
         .groupBy("user_id", F.session_window(CLOCK, as_text(positive_micros(gap))))
         .agg(*journeys.session_figures())
     )
-    return job.append_results(sessions.drop("session_window"))
+    return job.append_results(sessions.drop("session_window"), shifted("ts", positive_micros(gap)))
 
 
 def abandoned_carts_job(
     events: DataFrame,
     output: str,
     within: Duration = "1 hour",
+    slice_length: Duration = "5 minutes",
     lateness: Duration = DEFAULT_LATENESS,
 ) -> StreamJob:
-    """Send each cart addition to the ``bought`` or the ``abandoned`` output once its time is up."""
-    job = StreamJob(events.sparkSession, output, lateness)
-    return publish_settled(
-        job,
-        job.clocked(events).where(F.col("behavior").isin("cart", "buy")),
+    """Send each cart addition to the ``bought`` or the ``abandoned`` output once its time is up.
+
+    The additions of ``slice_length`` are judged together, with the purchases that follow them.
+    """
+    outcomes = Pattern(
+        "cart",
         partial(journeys.cart_outcomes, within=within),
         anchor="cart_ts",
         after=positive_micros(within),
-        in_margins=F.col("behavior") == "buy",
-        split_by="status",
+        concerns=F.col("behavior").isin("cart", "buy"),
+        slice_length=positive_micros(slice_length),
     )
+    job = StreamJob({BEHAVIOR: events}, output, lateness)
+    return publish_settled(job, outcomes, split_by="status")

@@ -1,42 +1,76 @@
 """Sliding windows with a large overlap on a stream.
 
-Spark counts events per key and slide, and releases each count when the watermark has passed its
-slide. The counts become spans (see :mod:`storepulse.operators.sliding`). The part of a span that
-covers closed windows is handed on at once, and the rest waits in a stored table.
+A micro-batch's events are counted per key and slide. These *panes* are spans (see
+:mod:`storepulse.operators.sliding`), and each is stored once. Beside them stand each key's totals
+over the panes that have entered the window and not yet left it. To close some windows, the job
+reads the totals and only the panes that enter or leave meanwhile.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.functions.durations import as_text
+from storepulse.functions.times import period_start, shifted
 from storepulse.operators.sliding import SlidingWindows, clip_spans
-from storepulse.operators.tumbling import CLOCK
-from storepulse.streaming.job import END_OF_TIME, StreamJob
+from storepulse.storage.scratch import materialize, materialize_measured
+from storepulse.streaming.backlog import Backlog
+from storepulse.streaming.job import Arrival, StreamJob
 
-_OPEN_SPANS = "open_spans"
+PANES = "panes"
+TOTALS = "totals"
 
 
 def for_closed_windows(
     job: StreamJob,
-    events: DataFrame,
+    counted: Column,
     windows: SlidingWindows,
     keys: Sequence[str],
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, int], int | None],
 ) -> None:
-    """Call ``handle`` with all spans of the windows that have just closed, and the batch's id."""
-    counted = (
-        windows.with_span(job.clocked(job.with_closing_event(events)))
-        .groupBy(F.window(CLOCK, as_text(windows.slide)), *keys, "first", "last")
-        .agg(F.count_if(F.unix_micros("ts") < END_OF_TIME).alias("weight"))
-        .drop("window")
-    )
-
-    def advance(released: DataFrame, batch_id: int) -> None:
-        last_closed = F.lit(released.agg(F.max("first")).first()[0])
-        spans = job.tables.extended(_OPEN_SPANS, released.where(F.col("weight") > 0))
-        handle(clip_spans(spans, F.col("first"), last_closed), batch_id)
-        job.tables.replace(_OPEN_SPANS, clip_spans(spans, last_closed + 1, F.col("last")))
-
-    job.for_each_batch(counted, advance)
+    """Call ``handle`` with all spans of the windows that have just closed, and the batch's id.
+
+    A window closes when its end is settled. Events that meet ``counted`` count in those of their
+    windows that were still open when they arrived, and are recorded as late if they miss any.
+    """
+    first, last, weight = F.col("first"), F.col("last"), F.col("weight")
+
+    def add_up(rows: DataFrame, *more_keys: str) -> DataFrame:
+        return rows.groupBy(*keys, *more_keys).agg(F.sum(weight).alias("weight")).where(weight != 0)
+
+    def advance(arrival: Arrival) -> int | None:
+        was_closed, closed = arrival.was_settled // windows.slide, arrival.settled // windows.slide
+        spans = windows.with_span(arrival.events.where(counted))
+        new = add_up(clip_spans(spans, F.lit(was_closed + 1), last), "first", "last")
+
+        entering_times = was_closed * windows.slide, closed * windows.slide
+        leaving_times = [time + windows.slide - windows.size for time in entering_times]
+        backlog = Backlog(job.tables, PANES)
+        panes = backlog.with_held(new, entering_times, leaving_times)
+        backlog.advance(arrival.of(new.where(last > closed)), leaving_times[1])
+        if closed == was_closed:
+            return 0
+
+        enters, leaves = (end.between(was_closed + 1, closed) for end in (first, last))
+        moving = materialize(panes.where(enters | leaves), "panes")
+        gone = moving.where(~enters).select(*keys, (-weight).alias("weight"))
+        changes = moving.where(~leaves).select(*keys, weight).union(gone)
+        steady = add_up(job.tables.extended(TOTALS, gone))
+        job.tables.accumulate(TOTALS, changes, add_up)
+
+        # The totals have no bounds of their own, so clipping makes them cover all closing windows.
+        covering = moving.unionByName(steady, allowMissingColumns=True)
+        return handle(clip_spans(covering, F.lit(was_closed + 1), F.lit(closed)), arrival.batch)
+
+    first_window_end = shifted(period_start("ts", windows.slide), windows.slide)
+    job.for_each_arrival(advance, deadline=F.when(counted, first_window_end))
+
+
+def publish_ranking(
+    job: StreamJob, ranking: DataFrame, rank: str, batch: int
+) -> tuple[DataFrame, int]:
+    """Publish the rankings of some windows. Returns them as stored, and the number of windows."""
+    ranking, found = materialize_measured(ranking, "ranking", windows=F.count_if(F.col(rank) == 1))
+    if found["windows"]:
+        job.publish(ranking, batch)
+    return ranking, found["windows"]

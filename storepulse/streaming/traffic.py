@@ -3,51 +3,85 @@
 Jobs with a ``lines`` argument read the behaviour log; the others read typed behaviour events.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.analyses import traffic
+from storepulse.analyses.traffic import is_view
+from storepulse.functions.conditions import all_present
 from storepulse.functions.durations import Duration
-from storepulse.functions.times import utc_date
-from storepulse.operators.tumbling import BOUNDS, CLOCK, per_window, with_window
+from storepulse.functions.hashing import bit_offset
+from storepulse.operators.tumbling import BOUNDS, CLOCK, per_window
+from storepulse.sources.feeds import BEHAVIOR
 from storepulse.sources.logs import BEHAVIOR_LOG
-from storepulse.streaming.job import DEFAULT_LATENESS, RESULTS, StreamJob, no_rows_like
+from storepulse.streaming.job import DEFAULT_LATENESS, StreamJob
+from storepulse.streaming.tumbling import (
+    keep_distinct_counts,
+    publish_closed_windows,
+    window_deadline,
+)
 
 
 def page_views_job(
     lines: DataFrame, output: str, size: Duration = "1 hour", lateness: Duration = DEFAULT_LATENESS
 ) -> StreamJob:
     """Publish the page views of each window once it has closed."""
-    job = StreamJob(lines.sparkSession, output, lateness)
-    events = job.clocked(job.parsed(BEHAVIOR_LOG, lines))
-    return job.append_results(traffic.page_views(events, size))
+    return _publish_views(StreamJob({BEHAVIOR_LOG: lines}, output, lateness), size)
+
+
+def late_views_job(
+    events: DataFrame, output: str, size: Duration = "1 hour", lateness: Duration = DEFAULT_LATENESS
+) -> StreamJob:
+    """Publish each window's views once it has closed, and send later views to a side output.
+
+    A window closes after the batch that brings an event timed ``lateness`` or more past its end.
+    The job's results set the counted views of each window beside the late ones.
+    """
+    job = _publish_views(StreamJob({BEHAVIOR: events}, output, lateness), size)
+    (no_events,) = job.no_events()
+
+    def side_by_side() -> DataFrame:
+        counted = job.published(lambda: traffic.page_views(no_events))
+        late = traffic.page_views(job.published(lambda: no_events, f"late/{BEHAVIOR.table}"), size)
+        both = counted.unionByName(late.toDF(*BOUNDS, "late"), allowMissingColumns=True).fillna(0)
+        return per_window(both).agg(
+            F.sum(F.col("views") + F.col("late")).alias("total_views"),
+            F.sum("views").alias("counted_views"),
+            F.sum("late").alias("late_views"),
+        )
+
+    return job.with_results(side_by_side)
 
 
 def unique_visitors_job(
     lines: DataFrame, output: str, size: Duration = "1 hour", lateness: Duration = DEFAULT_LATENESS
 ) -> StreamJob:
     """Publish the exact number of visitors of each window once it has closed."""
-    job = StreamJob(lines.sparkSession, output, lateness)
-    events = job.clocked(job.parsed(BEHAVIOR_LOG, lines))
-    return job.append_results(traffic.unique_visitors(events, size))
+    return publish_closed_windows(
+        StreamJob({BEHAVIOR_LOG: lines}, output, lateness),
+        _is_visit(),
+        size,
+        summarise=lambda views: views.select(*BOUNDS, "user_id").distinct(),
+        conclude=lambda users: per_window(users).agg(F.countDistinct("user_id").alias("visitors")),
+    )
 
 
 def approx_visitors_job(
     events: DataFrame, output: str, size: Duration = "1 hour", lateness: Duration = DEFAULT_LATENESS
 ) -> StreamJob:
     """Publish each closed window's views and estimated visitors, keeping one sketch per window."""
-    job = StreamJob(events.sparkSession, output, lateness)
-    return job.append_results(traffic.approx_unique_visitors(job.clocked(events), size))
+    job = StreamJob({BEHAVIOR: events}, output, lateness)
+    estimates = traffic.approx_unique_visitors(job.clocked(events), size)
+    return job.append_results(estimates, window_deadline(_is_visit(), size))
 
 
 def traffic_board_job(
     events: DataFrame, output: str, size: Duration = "1 hour", lateness: Duration = DEFAULT_LATENESS
 ) -> StreamJob:
     """Publish each closed window's views, visitors and hottest item together in one row."""
-    job = StreamJob(events.sparkSession, output, lateness)
-    return job.append_results(traffic.traffic_board(job.clocked(events), size))
+    job = StreamJob({BEHAVIOR: events}, output, lateness)
+    board = traffic.traffic_board(job.clocked(events), size)
+    return job.append_results(board, window_deadline(is_view(), size))
 
 
 def deduplicate_job(
@@ -58,10 +92,10 @@ def deduplicate_job(
     Unlike ``dropDuplicates``, an aggregate folds a flood of copies before the shuffle. A copy that
     arrives after its event has been written is behind the watermark, and so is dropped too.
     """
-    job = StreamJob(events.sparkSession, output, lateness)
+    job = StreamJob({BEHAVIOR: events}, output, lateness)
     content = [name for name in events.columns if name != "seq"]
     distinct = job.clocked(events).groupBy(CLOCK, *content).agg(F.min("seq").alias("seq"))
-    return job.append_results(distinct.drop(CLOCK))
+    return job.append_results(distinct.drop(CLOCK), F.col("ts"))
 
 
 def bitmap_visitors_job(
@@ -73,23 +107,8 @@ def bitmap_visitors_job(
     lateness: Duration = DEFAULT_LATENESS,
 ) -> StreamJob:
     """Keep each window's visitors so far in a table, holding no more than a bitmap per window."""
-    job = StreamJob(lines.sparkSession, output, lateness)
-    events = job.clocked(job.parsed(BEHAVIOR_LOG, lines))
-    words = traffic.visitor_bitmaps(events, size, bits, multiplier)
-
-    def overlay(rows: DataFrame) -> DataFrame:
-        return per_window(rows, "word").agg(F.bit_or("bits").alias("bits"))
-
-    def highest(rows: DataFrame) -> DataFrame:
-        return per_window(rows).agg(F.max("visitors").alias("visitors"))
-
-    def upsert(changed_words: DataFrame, _: int) -> None:
-        bitmaps = job.tables.merge("bitmaps", changed_words, F.unix_seconds("window_end"), overlay)
-        counts = traffic.count_set_bits(bitmaps)
-        job.tables.merge(RESULTS, counts, utc_date("window_start"), highest)
-
-    job.for_each_batch(words, upsert, mode="update")
-    return job.with_results(partial(job.stored, traffic.count_set_bits(no_rows_like(words))))
+    job = StreamJob({BEHAVIOR_LOG: lines}, output, lateness)
+    return keep_distinct_counts(job, _is_visit(), size, bit_offset("user_id", bits, multiplier))
 
 
 def live_visitors_job(
@@ -97,25 +116,21 @@ def live_visitors_job(
 ) -> StreamJob:
     """Keep each window's exact visitors so far and its latest view in a table, while it is open.
 
-    Spark remembers in which micro-batches it saw each user of an open window. A user whose first
-    and latest batch are the same is new, and is added to the stored count.
+    The count is exact because each user's own id is their place in the window's sparse bitmap.
     """
-    job = StreamJob(events.sparkSession, output, lateness)
-    views = with_window(traffic.views(job.clocked(events), "user_id"), size)
-    is_new = F.min("batch_time") == F.max("batch_time")
-    seen = (
-        per_window(views.withColumn("batch_time", F.current_timestamp()), "user_id")
-        .agg(is_new.cast("bigint").alias("visitors"), F.max("ts").alias("last_view_ts"))
-        .select(*BOUNDS, "visitors", "last_view_ts")
-    )
+    job = StreamJob({BEHAVIOR: events}, output, lateness)
+    return keep_distinct_counts(job, _is_visit(), size, F.col("user_id"), last_view_ts="ts")
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return per_window(rows).agg(
-            F.sum("visitors").alias("visitors"), F.max("last_view_ts").alias("last_view_ts")
-        )
 
-    def upsert(users: DataFrame, _: int) -> None:
-        job.tables.merge(RESULTS, add_up(users), utc_date("window_start"), add_up)
+def _is_visit() -> Column:
+    return is_view() & all_present("user_id")
 
-    job.for_each_batch(seen, upsert, mode="update")
-    return job.with_results(partial(job.stored, no_rows_like(seen)))
+
+def _publish_views(job: StreamJob, size: Duration) -> StreamJob:
+    return publish_closed_windows(
+        job,
+        is_view(),
+        size,
+        summarise=lambda views: per_window(views).agg(F.count("*").alias("views")),
+        conclude=lambda counts: per_window(counts).agg(F.sum("views").alias("views")),
+    )

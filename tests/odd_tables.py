@@ -4,6 +4,7 @@ Few keys and tight clusters of time make ties, chains and boundary cases common.
 nulls, rows repeat, and times include the epoch itself, days before it and the far future.
 """
 
+from datetime import datetime, timedelta, timezone
 from random import Random
 
 MIDNIGHT = 1_709_251_200
@@ -27,6 +28,11 @@ _BROKEN_LINES = [
     "9223372036854775808,2,٣,٤,100",
     "1,2,3 ,4 ,100 ",
 ]
+_REQUEST_DAMAGE = [
+    *[("::1", " ::1"), ("::1", '"'), (" - ", "\t- "), ("] ", "]  "), (" HTTP", " x HTTP")],
+    *[("29/Feb", "30/Feb"), ("01/Mar", "00/Mar"), ("Feb", "FEB"), ("2024", "2023"), (":23", ":24")],
+    *[("+08", "+15"), ("00]", "60]"), ("200 ", "20 "), ("007", "7x"), ("007", "1" * 19)],
+]
 
 
 def odd_tables(seed=0):
@@ -86,6 +92,14 @@ def odd_tables(seed=0):
     def microsecond():
         return (MIDNIGHT + 54_000 * random.randrange(12)) * 10**6 + random.choice([-1, 0, 1])
 
+    def request():
+        zone = timezone(timedelta(minutes=random.choice([0, 480, -210])))
+        written = datetime.fromtimestamp(second(), zone).strftime("%d/%b/%Y:%H:%M:%S %z")
+        target = random.choice(["/", "/", "/a", "/A", "/a?", "/a?b?c", "?q", "/é", "/\uffee", "/😀"])
+        ending = random.choice(["200 -", "404 007", '200 99999999999 "-" "a browser"'])
+        line = f'::1 - - [{written}] "get {target} HTTP/1.1" {ending}'
+        return line.replace(*random.choice(_REQUEST_DAMAGE), 1) if random.random() < 0.2 else line
+
     site_events = rows(150, range(5), _USERS, site_kinds, time=microsecond)
     return {
         "behavior_events": arriving(behavior()),
@@ -96,6 +110,7 @@ def odd_tables(seed=0):
         "behavior_log": logged(behavior()),
         "order_log": logged(orders()),
         "receipt_log": logged(receipts()),
+        "access_log": [(seq, f"host{seq % 3}/access.log", request()) for seq in range(400)],
         "account_reviews": [(1, True, False), (2, False, False), (3, None, True), (99, True, True)],
         "events": [(event, ts, user, kind) for event, user, kind, ts in site_events],
     }

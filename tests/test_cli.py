@@ -26,11 +26,44 @@ def test_query_prints_and_stores_its_result(spark, small_dir, tmp_path, capsys):
     assert not spark.read.parquet(f"{tmp_path}/out").isEmpty()
 
 
-def test_stream_reads_text_files_with_the_given_parameters(spark, text_log, tmp_path):
+def test_stream_reads_text_files_with_the_given_parameters(spark, text_log, tmp_path, capsys):
     main(["stream", "page_views", *text_log, "--set", "size=1 minute", "--until", "finished"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/results")) == [(0, 60, 1), (60, 120, 1)]
+    results = spark.read.parquet(f"{tmp_path}/out/results").drop("batch")
+    assert rows_of(results) == [(0, 60, 1), (60, 120, 1)]
+    assert capsys.readouterr().out.count("results> ") == 2
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine/behavior_log")
-    assert rows_of(quarantine, "file_name", "raw_line") == [("first.csv", "broken")]
+    path = f"file://{tmp_path}/logs/first.csv"
+    assert rows_of(quarantine, "file_name", "raw_line") == [(path, "broken")]
+
+
+def test_a_loaded_log_can_be_streamed_and_another_table_cannot(spark, tmp_path, capsys):
+    (tmp_path / "orders.csv").write_text("1,create,,5\n1,pay,x,9\n2,create,,90000\n")
+    main(["ingest", "order_log", "--text", f"--input={tmp_path}/orders.csv", f"--output={tmp_path}"])
+    paths = [f"--input={tmp_path}/order_log", f"--output={tmp_path}/out", "--until=finished"]
+    main(["stream", "order_timeouts", *paths])
+    verdicts = spark.read.parquet(f"{tmp_path}/out/results")
+    assert rows_of(verdicts, "order_id", "status") == [(1, "success"), (2, "timeout")]
+
+    main(["repair", paths[0], f"--verdicts={tmp_path}/out/results", f"--output={tmp_path}/final"])
+    assert TableStore(spark, f"{tmp_path}/final").read("verdicts").count() == 2
+    for job in ("login_bursts", "page_views"):
+        with pytest.raises(SystemExit, match="2"):
+            main(["stream", job, *paths])
+        assert "but is missing" in capsys.readouterr().err
+
+
+def test_leaderboards_are_written_as_text_where_they_are_asked_for(spark, small_dir, tmp_path):
+    main(["query", "hot_items_report", "--data", small_dir, "--output", f"{tmp_path}/out"])
+    written = "".join(path.read_text() for path in tmp_path.glob("out/*.txt"))
+    reports = rows_of(ready_made_queries()["hot_items_report"](spark, small_dir), "report")
+    assert all(report in written for (report,) in reports)
+    assert len(written) == sum(len(report) for (report,) in reports) > 0
+
+
+def test_reconciled_events_are_written_by_status(spark, small_dir, tmp_path):
+    main(["query", "reconcile_interval", "--data", small_dir, "--output", f"{tmp_path}/out"])
+    folders = {path.parent.name for path in tmp_path.glob("out/*/*.parquet")}
+    assert folders == {"status=matched", "status=no_payment", "status=no_receipt"}
 
 
 def test_ingest_can_stop_at_a_malformed_line(text_log, capsys):

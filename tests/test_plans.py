@@ -4,17 +4,22 @@ from contextlib import contextmanager
 
 import pytest
 
+from storepulse.analyses.orders import order_timeouts
+from storepulse.plans import ledger
 from storepulse.plans.backfill import backfill
 from storepulse.plans.hourly_traffic import HourlyTraffic
 from storepulse.plans.ingest import MalformedLineError, ingest_log, load_whole_files
 from storepulse.plans.ledger import TransactionLedger
 from storepulse.plans.new_visitors import NewVisitors
 from storepulse.plans.order_state import OrderStates
+from storepulse.plans.verdict_repair import AUDIT, VERDICTS, repair_verdicts
 from storepulse.plans.visitor_sketches import VisitorSketches
 from storepulse.sources.feeds import BEHAVIOR, ORDERS, RECEIPTS
-from storepulse.sources.logs import RECEIPT_LOG
+from storepulse.sources.logs import BEHAVIOR_LOG, LOGS, ORDER_LOG, RECEIPT_LOG
+from storepulse.sources.text_files import read_text_lines
 from storepulse.storage.tables import TableStore
-from tests.support import events_of, lines_of, rows_of, write_table
+from tests.odd_tables import odd_tables
+from tests.support import events_of, lines_of, rows_of, session_settings, write_table
 
 DAY = 86_400
 
@@ -45,6 +50,31 @@ def test_loading_files_again_adds_no_rows(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("log", LOGS, ids=lambda log: log.table)
+def test_text_files_load_once_however_they_are_named_and_split(spark, tmp_path, log):
+    lines = [line for _, _, line in odd_tables()[log.table]]
+
+    def add_host_and_load(host):
+        (tmp_path / "logs" / host).mkdir(parents=True)
+        (tmp_path / "logs" / host / "same.log").write_text("\n".join(lines) + "\n")
+        table = ingest_log(log, read_text_lines(spark, f"{tmp_path}/logs"), f"{tmp_path}/out")
+        return table.count(), spark.read.parquet(f"{tmp_path}/out/quarantine").count()
+
+    loaded, quarantined = add_host_and_load("a")
+    assert loaded + quarantined == len(lines)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        assert add_host_and_load("b") == (2 * loaded, 2 * quarantined)
+
+
+def test_hourly_traffic_tells_files_of_one_name_apart(spark, tmp_path):
+    table = HourlyTraffic(spark, f"{tmp_path}/out")
+    for user in (1, 2, 2):
+        (folder := tmp_path / f"host{user}").mkdir(exist_ok=True)
+        (folder / f"{BEHAVIOR_LOG.table}.csv").write_text(f"{user},10,7,pv,5")
+        table.apply(read_text_lines(spark, str(folder)))
+    assert rows_of(table.read()) == [(0, 7, 2, 2)]
+
+
 def test_a_strict_load_stops_before_writing(spark, tmp_path):
     lines = lines_of(spark, first=["a,card,5", "a,card,x", "broken"])
     with pytest.raises(MalformedLineError, match="first, seq 2: bad_number"):
@@ -92,14 +122,65 @@ def test_order_states_ignore_repeated_batches_and_keep_newer_state(spark, tmp_pa
     assert rows_of(states.read()) == [(1, 5, 10, "a", "refund", 30, 4)]
 
 
+def test_a_small_batch_of_orders_rewrites_no_stored_state(spark, tmp_path):
+    events = events_of(spark, ORDERS, [(order % 999, "create", "", 5) for order in range(1_000)])
+    states = OrderStates(spark, str(tmp_path))
+    states.apply(events.where("seq < 1000"))
+    earlier = {*states.read().inputFiles()}
+    states.apply(events)
+    now = {*states.read().inputFiles()}
+    assert earlier < now and spark.read.parquet(*now - earlier).count() == 1
+    assert rows_of(states.read().where("events > 1"), "order_id") == [(0,)]
+
+
+def test_order_states_take_loaded_logs_file_by_file(spark, tmp_path):
+    states = OrderStates(spark, f"{tmp_path}/states")
+    for files in ({"b": ["1,create,,5", "1,pay,x,6"]}, {"a": ["2,create,,7"]}):
+        ingest_log(ORDER_LOG, lines_of(spark, **files), str(tmp_path))
+        states.apply(ORDERS.read(spark, f"{tmp_path}/order_log"))
+    assert rows_of(states.read(), "order_id", "last_ts", "events") == [(1, 6, 2), (2, 7, 1)]
+
+
+def test_a_repair_makes_the_verdicts_final_and_can_be_repeated(spark, tmp_path):
+    in_time = [(1, "create", "", 0), (2, "create", "", 0), (3, "create", "", 0)]
+    late = [(1, "pay", "x", 5), (2, "modify", "", 5), (4, "create", "", 0)]
+    history = events_of(spark, ORDERS, in_time + late)
+    live = order_timeouts(history.where("seq <= 3"))
+    with stopped_before_commit():
+        repair_verdicts(history, str(tmp_path), live=live)
+    corrections = rows_of(repair_verdicts(history, str(tmp_path), live=live), "order_id", "action")
+    assert corrections == [(1, "replace"), (2, "withdraw"), (4, "add")]
+    for given in (None, live):
+        assert repair_verdicts(history, str(tmp_path), live=given).isEmpty()
+        store = TableStore(spark, str(tmp_path))
+        assert rows_of(store.read(VERDICTS)) == rows_of(order_timeouts(history))
+        assert rows_of(store.read(AUDIT), "order_id", "action") == corrections
+
+
+def test_a_daily_close_joins_only_the_settled_ids_that_recur(spark, tmp_path, monkeypatch):
+    joined, screen = [], ledger.screen
+
+    def watched(*arguments):
+        parts = screen(*arguments)
+        joined.extend(rows_of(parts[0]))
+        return parts
+
+    monkeypatch.setattr(ledger, "screen", watched)
+    paid = [(1, "pay", str(tx), 0) for tx in range(500)] + [(1, "pay", "7", DAY)]
+    received = [(str(tx), "card", 0) for tx in range(500)]
+    books = TransactionLedger(spark, str(tmp_path))
+    books.apply(events_of(spark, ORDERS, paid), events_of(spark, RECEIPTS, received))
+    assert joined == [("7",)] and books.read().isEmpty()
+
+
 def test_the_ledger_closes_one_day_at_a_time_and_again(spark, tmp_path):
     def close(day, paid, received):
-        ledger = TransactionLedger(spark, str(tmp_path))
-        ledger.apply(
+        books = TransactionLedger(spark, str(tmp_path))
+        books.apply(
             events_of(spark, ORDERS, [(1, "pay", tx, day * DAY) for tx in paid]),
             events_of(spark, RECEIPTS, [(tx, "card", day * DAY) for tx in received]),
         )
-        return rows_of(ledger.read().selectExpr("day(close_date) - 1 AS day", "tx_id", "age_days"))
+        return rows_of(books.read().selectExpr("day(close_date) - 1 AS day", "tx_id", "age_days"))
 
     assert close(0, paid="abc", received="c") == [(0, "a", 0), (0, "b", 0)]
     expected = [(0, "a", 0), (0, "b", 0), (2, "b", 2), (2, "d", 0)]
@@ -117,7 +198,7 @@ def test_new_visitors_are_judged_from_a_record_smaller_than_their_ids(spark, tmp
         return rows_of(record.read(), "visitors", "new_visitors")
 
     assert visit(0, 0, 100_000) == visit(0, 0, 100_000) == [(100_000, 100_000)]
-    assert sum(path.stat().st_size for path in tmp_path.glob("filter/*/*.parquet")) < 6 * 100_000
+    assert 0 < sum(path.stat().st_size for path in tmp_path.glob("filter/**/*.parquet")) < 600_000
     assert visit(1, 95_000, 105_000)[0] == (10_000, pytest.approx(4_975, abs=25))
 
 

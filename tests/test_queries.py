@@ -4,6 +4,7 @@ import pytest
 
 from storepulse.operators.sequences import CHUNK_ROWS_SETTING
 from storepulse.queries import (
+    alerts,
     history,
     items,
     journeys,
@@ -36,6 +37,7 @@ BATCH_QUERIES = {
     loads.behavior_log_ingest: loads.BEHAVIOR_LOG_INGEST_SQL,
     loads.order_log_ingest: loads.ORDER_LOG_INGEST_SQL,
     loads.receipt_log_ingest: loads.RECEIPT_LOG_INGEST_SQL,
+    loads.access_log_ingest: loads.REQUESTS_SQL,
     loads.rejected_lines: loads.REJECTED_LINES_SQL,
     loads.strict_file_load: loads.STRICT_FILE_LOAD_SQL,
     logins.login_failure_bursts: logins.LOGIN_FAILURE_BURSTS_SQL,
@@ -54,6 +56,7 @@ BATCH_QUERIES = {
     monitoring.late_page_views: monitoring.LATE_PAGE_VIEWS_SQL,
     monitoring.hourly_operations_board: monitoring.HOURLY_OPERATIONS_BOARD_SQL,
     orders.order_timeouts: orders.ORDER_TIMEOUTS_SQL,
+    orders.order_verdict_corrections: orders.VERDICT_CORRECTIONS_SQL,
     orders.order_timeout_rates: orders.ORDER_TIMEOUT_RATES_SQL,
     orders.pay_delay_percentiles: orders.PAY_DELAY_PERCENTILES_SQL,
     orders.order_settlement: orders.ORDER_SETTLEMENT_SQL,
@@ -81,6 +84,9 @@ BATCH_QUERIES = {
     traffic.hourly_traffic_upsert: traffic.HOURLY_TRAFFIC_SQL,
 }
 STREAMING_QUERIES = {
+    alerts.live_alerts_job: alerts.ALERTS_BY_DELIVERY_SQL,
+    items.stream_progress_ledger: items.PROGRESS_BY_DELIVERY_SQL,
+    items.hot_pages: items.HOT_PAGES_SQL,
     items.hot_items_job: items.HOT_ITEMS_IN_LOG_SQL,
     journeys.user_sessions_stream: journeys.USER_SESSIONS_SQL,
     journeys.abandoned_carts_stream: journeys.CART_OUTCOMES_SQL,

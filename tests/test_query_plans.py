@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.operators.lookup import lookup
+from storepulse.operators.patterns import funnel
 from storepulse.operators.sequences import Sequences
 from storepulse.queries import items, logins, marketing, orders, payments, traffic
 from tests.support import session_settings
@@ -32,6 +33,7 @@ def shuffles(plan):
         traffic.running_unique_visitors,
         traffic.sliding_unique_visitors,
         marketing.channel_counts,
+        marketing.channel_audience_overlap,
         logins.login_failure_bursts,
         payments.match_payments,
         payments.reconcile_payments,
@@ -81,7 +83,17 @@ def test_a_skewed_lookup_is_split_at_run_time(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
-def test_a_flood_of_copies_is_folded_only_where_they_do_not_matter(spark, tiny_chunks):
+def test_a_flood_of_copies_is_folded_only_where_they_do_not_matter(spark, tiny_chunks, monkeypatch):
     rows = spark.range(300).selectExpr("0 AS key", "least(id, 9) AS at")
     assert Sequences.of(rows, ["key"], ["at"]).rows.count() == 300
-    assert Sequences.of(rows, ["key"], ["at"], copies_matter=False).rows.count() == 10
+
+    ordered, put_in_order = [], Sequences.of
+    monkeypatch.setattr(Sequences, "of", lambda *a: ordered.append(a[0]) or put_in_order(*a))
+    funnel(rows, ["key"], {"seen": F.lit(True)}, time="at")
+    assert ordered[0].count() == 10
+
+
+def test_the_windows_of_a_long_run_come_from_many_tasks(spark, small_dir):
+    tasks = marketing.channel_counts(spark, small_dir).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 4

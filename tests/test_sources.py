@@ -2,8 +2,10 @@
 
 import gzip
 
+import pytest
+
 from storepulse.sources.deliveries import in_deliveries
-from storepulse.sources.logs import BEHAVIOR_LOG, RECEIPT_LOG
+from storepulse.sources.logs import ACCESS_LOG, BEHAVIOR_LOG, RECEIPT_LOG
 from storepulse.sources.text_files import PLACES_PER_FILE, read_text_lines
 from tests.support import lines_of, rows_of, session_settings
 
@@ -37,30 +39,45 @@ def test_text_fields_are_kept_as_they_are_and_empty_ones_are_null(spark):
     assert rows_of(events) == [(1, "log", "007", ' "Card"', 5), (2, "log", " ", None, 6)]
 
 
-def test_text_lines_are_numbered_within_their_file(spark, tmp_path):
+def test_a_request_is_timed_in_utc(spark):
+    line = '10.4.0.17 - - [01/Jan/1970:08:15:09 +0800] "GET /item/42?a?b HTTP/1.1" 200 - more'
+    others = [line.replace("01/Jan", "32/Jan"), line.replace("+08", "+09"), line[:-7]]
+    lines = lines_of(spark, log=[line, *others])
+    assert rows_of(ACCESS_LOG.events(lines)) == [
+        (1, "log", "10.4.0.17", 909, "GET", "/item/42", "a?b", 200, None)
+    ]
+    reasons = [reason for _, reason in rows_of(ACCESS_LOG.parse(lines), "seq", "reason")]
+    assert reasons == [None, "bad_time", "bad_time", "bad_form"]
+
+
+def test_a_text_line_is_known_by_its_path_and_offset(spark, tmp_path):
     (tmp_path / "plain.csv").write_text("a\n\nc")
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("d\r\né\r\n".encode()))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("é\r\nd\r\n".encode()))
     lines = rows_of(read_text_lines(spark, str(tmp_path)))
     assert sorted((name, seq % PLACES_PER_FILE, line) for seq, name, line in lines) == [
-        ("packed.csv.gz", 1, "d"),
-        ("packed.csv.gz", 2, "é"),
-        ("plain.csv", 1, "a"),
-        ("plain.csv", 2, ""),
-        ("plain.csv", 3, "c"),
+        (f"file://{tmp_path}/packed.csv.gz", 0, "é"),
+        (f"file://{tmp_path}/packed.csv.gz", 4, "d"),
+        (f"file://{tmp_path}/plain.csv", 0, "a"),
+        (f"file://{tmp_path}/plain.csv", 2, ""),
+        (f"file://{tmp_path}/plain.csv", 3, "c"),
     ]
     assert len({seq for seq, _, _ in lines}) == 5
 
 
-def test_a_file_read_in_several_splits_keeps_its_order(spark, tmp_path):
-    written = [str(number) for number in range(3_000)]
-    (tmp_path / "large.csv").write_text("\n".join(written))
+@pytest.mark.parametrize(("mark", "ending"), [("", "\n"), ("\ufeff", "\r\n")])
+def test_splitting_a_file_changes_no_line(spark, tmp_path, mark, ending):
+    written = ["é" * (number % 4) if number != 700 else "x" * 999 for number in range(1, 1_500)]
+    (tmp_path / "a large.csv").write_bytes((mark + ending.join(written)).encode())
+    whole = rows_of(read_text_lines(spark, str(tmp_path)))
+    assert [line for _, _, line in whole] == written
     small_pieces = {
-        "spark.sql.files.maxPartitionBytes": "2000",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "100",
+        "spark.sql.files.maxPartitionBytes": "331",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "30",
     }
     with session_settings(spark, small_pieces):
-        lines = dict(rows_of(read_text_lines(spark, str(tmp_path)), "seq", "raw_line"))
-    assert list(lines.values()) == written
+        lines = read_text_lines(spark, str(tmp_path))
+        assert rows_of(lines) == whole
+        assert rows_of(lines.where("raw_line = 'é'")) == [row for row in whole if row[2] == "é"]
 
 
 def test_deliveries_hold_every_row_once_in_order(spark):

@@ -1,8 +1,8 @@
 """When streaming jobs publish, what they hold, and how they cope with late rows and crashes."""
 
+from collections import Counter
 from functools import partial
 from itertools import count
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +13,7 @@ from storepulse.queries import payments as payment_queries
 from storepulse.queries import traffic as traffic_queries
 from storepulse.sources.feeds import BEHAVIOR
 from storepulse.sources.logs import Log
+from storepulse.storage import scratch
 from storepulse.storage.tables import TableStore
 from storepulse.streaming.replay import replay
 from tests.support import assert_matches_sql, database, rows_of, write_table
@@ -54,9 +55,16 @@ class Feeder:
         job.finish()
         return job.results()
 
-    def state(self, query, **options):
-        reader = self.spark.read.format("statestore").options(**options)
-        return reader.load(f"{self.output}/checkpoints/{query}")
+    def table(self, name):
+        return self.job().tables.read(name)
+
+    def new_rows_of(self, name, *deliveries):
+        """The rows that a delivery writes to a table, all of whose earlier files must stay."""
+        earlier = {*self.table(name).inputFiles()}
+        self.deliver(*deliveries)
+        now = {*self.table(name).inputFiles()}
+        assert earlier and earlier < now
+        return self.spark.read.parquet(*now - earlier)
 
 
 @pytest.fixture
@@ -93,22 +101,88 @@ def test_hot_items_come_out_slide_by_slide_with_their_text(feeder):
     assert leaders == [(105, 42), (110, 7), (115, 7), (120, 7)]
 
 
+def test_any_event_closes_all_the_sliding_windows_that_it_passes(feeder):
+    job = feeder("hot_items")
+    assert job.deliver([view_line(101), view_line(5_000)]).count() == 720
+    assert job.deliver(["1,10,100,buy,6000"]).count() == 720 + 200
+    assert job.deliver(["1,10,100,buy,20000"]).count() == 2 * 720
+    assert job.table("panes").isEmpty()
+
+
+def test_a_batch_does_not_rewrite_earlier_panes(feeder):
+    job = feeder("hot_items")
+    job.deliver([view_line(second, item=second) for second in range(300)])
+    assert job.new_rows_of("panes", [view_line(310)]).count() == 1
+
+
+@pytest.mark.parametrize(("size", "slide"), [(25, 10), (3, 10)])
+def test_a_late_view_counts_in_the_windows_that_are_still_open(feeder, size, slide):
+    job = feeder("hot_items", size=f"{size} seconds", slide=f"{slide} seconds")
+    expected, clock = Counter(), -1
+    for times in ([8, 19, 31], [18, 2, 38], [41, 29], [58, 39]):
+        job.deliver(list(map(view_line, times)))
+        ends = range(0, 100, slide)
+        expected.update(end for end in ends for t in times if max(t, clock) < end <= t + size)
+        clock = max(clock, *times)
+    assert rows_of(job.finish(), "window_end", "views") == sorted(expected.items())
+
+
 def test_a_timeout_is_reported_without_another_event_of_its_order(feeder):
     job = feeder("order_timeouts")
     first = [(1, "create", "", 100), (2, "create", "", 119), (2, "pay", "x", 121)]
-    assert rows_of(job.deliver(first)) == []
+    assert rows_of(job.deliver(first), "order_id", "status") == [(1, "timeout")]
     outcomes = job.deliver([(3, "create", "", 1_000)])
     assert rows_of(outcomes, "order_id", "status") == [(1, "timeout"), (2, "success")]
     outputs = sorted(path.name for path in (job.output / "results").iterdir())
     assert outputs == ["status=success", "status=timeout"]
 
 
-@pytest.mark.parametrize("name", ["login_bursts", "consecutive_failures"])
-def test_no_state_is_kept_for_users_whose_time_is_over(feeder, name):
+@pytest.mark.parametrize(
+    ("name", "pattern"), [("login_bursts", "burst"), ("consecutive_failures", "consecutive")]
+)
+def test_no_state_is_kept_for_users_whose_time_is_over(feeder, name, pattern):
     job = feeder(name)
     alerts = job.deliver([(1, "a", "fail", 100), (1, "a", "fail", 101), (2, "b", "fail", 1_000)])
     assert rows_of(alerts, "user_id") == [(1,)]
-    assert rows_of(job.state("batches"), "key.user_id") == [(2,)]
+    assert rows_of(job.table(f"{pattern}_events"), "user_id") == [(2,)]
+    job.deliver([(3, "c", "fail", 2_000)])
+    assert rows_of(job.table(f"{pattern}_events"), "user_id") == [(3,)]
+
+
+def test_each_alert_is_printed_and_stored_as_soon_as_its_own_wait_is_over(feeder, capsys):
+    job = feeder("live_alerts")
+
+    def printed(*deliveries):
+        job.land(*deliveries)
+        job.job().printing().catch_up()
+        return [line.partition(">")[0] for line in capsys.readouterr().out.splitlines()]
+
+    failures = [(1, "a", "fail", 100), (1, "a", "fail", 101), (2, "b", "success", 102)]
+    steps = [(1, "create", "", 100), (2, "pay", "x", 100)]
+    assert printed(failures, steps, [("y", "card", 100)]) == ["consecutive"]
+    assert printed([(2, "b", "success", 103)], [(3, "modify", "", 116)]) == ["burst", "timeout"]
+    assert printed([], [], [("z", "card", 106)]) == ["no_payment", "no_receipt"]
+    assert len([*job.output.glob("results/label=*")]) == 5
+    unpaid = job.job().results().where("label = 'no_receipt'")
+    assert rows_of(unpaid, "order_id", "tx_id", "ts") == [(2, "x", 100)]
+
+
+def test_dropped_events_are_counted_and_kept(feeder, spark):
+    job = feeder("order_timeouts", lateness="10 seconds")
+    job.deliver([(1, "create", "", 100)])
+    job.land([(2, "create", "", 90), (3, "create", "", 89), (4, "create", "", None)])
+    assert rows_of(job.finish(), "order_id") == [(1,), (2,)]
+    ledger = rows_of(job.job().ledger(), "batch", "rows", "late", "clock")
+    assert ledger == [(0, 1, 0, 100), (1, 3, 1, 100), (2, 0, 0, 100)]
+    assert rows_of(spark.read.parquet(f"{job.output}/late/order_events"), "order_id") == [(3,)]
+
+
+def test_what_sparks_watermark_drops_is_counted_too(feeder):
+    job = feeder("traffic_board")
+    job.deliver([view(5), view(HOUR + 9)])
+    job.land([view(6), view(7), view(HOUR + 1)])
+    assert rows_of(job.finish(), "window_start", "views") == [(0, 1), (HOUR, 2)]
+    assert rows_of(job.job().ledger().groupBy().sum("late")) == [(2,)]
 
 
 @pytest.mark.parametrize("immediate", [False, True])
@@ -118,11 +192,13 @@ def test_a_slow_receipt_stream_loses_no_match_and_old_events_are_forgotten(feede
     # After a restart, Spark moves the watermark only once it has heard from both inputs again.
     pairs = job.deliver(["2,pay,b,5001"], ["a,card,105", "c,card,5000"])
     assert rows_of(pairs, "tx_id") == [("a",)]
+    job.deliver(["3,pay,d,6000"], ["e,card,6000"])
     if immediate:
-        waiting = job.state("results", joinSide="left").select("value.*")
+        state = job.spark.read.load(f"{job.output}/checkpoints", "statestore", joinSide="left")
+        waiting = state.select("value.*")
     else:
-        waiting = job.state("batches").select("key.*").where("side = 'payment'")
-    assert set(rows_of(waiting, "tx_id")) == {("b",)}
+        waiting = job.table("matching_events").where("side = 'payment'")
+    assert set(rows_of(waiting, "tx_id")) == {("d",)}
 
 
 def test_a_chain_of_one_id_pairs_off_correctly_across_batches(feeder):
@@ -134,6 +210,19 @@ def test_a_chain_of_one_id_pairs_off_correctly_across_batches(feeder):
     assert rows_of(chain, "pay_ts", "receipt_ts") == [(59, 61), (62, 66)]
 
 
+def test_a_partner_far_ahead_stays_taken(feeder):
+    job = feeder("reconcile_payments", payment_wait="5 minutes")
+    job.deliver(["1,pay,a,7510", "2,pay,b,7880"], ["a,card,7750", "c,card,7880"])
+    job.deliver(["3,pay,d,7955"], ["e,card,7955"])
+    assert rows_of(job.finish().where("tx_id = 'a'"), "status") == [("matched",)]
+
+
+def test_a_new_verdict_rewrites_no_earlier_one(feeder):
+    job = feeder("order_outcomes")
+    job.deliver([(order, "create", "", 5) for order in range(300)] + [(1, "modify", "", 50)])
+    assert job.new_rows_of("results", [(7, "pay", "x", 60), (1, "modify", "", 99)]).count() == 1
+
+
 def test_a_late_payment_corrects_a_published_timeout(feeder):
     job = feeder("order_outcomes")
     first = [(1, "create", "", 100), (2, "create", "", 125), (3, "modify", "", 136)]
@@ -161,7 +250,15 @@ def test_bitmap_state_is_bounded_by_the_bitmap(feeder):
     job = feeder("bitmap_visitors", bits=128)
     counts = job.deliver([view_line(10, user=user) for user in range(5_000)])
     assert rows_of(counts, "visitors") == [(128,)]
-    assert job.state("batches").count() == 2
+    assert job.table("bitmaps").count() == 2
+
+
+def test_only_new_bits_are_stored_and_a_closed_bitmap_leaves(feeder):
+    job = feeder("bitmap_visitors")
+    job.deliver([view_line(10, user=user) for user in range(50)])
+    assert job.new_rows_of("bitmaps", [view_line(11, user=7), view_line(11, user=99)]).count() == 1
+    assert rows_of(job.deliver([view_line(HOUR)])) == [(0, HOUR, 51), (HOUR, 2 * HOUR, 1)]
+    assert rows_of(job.table("bitmaps"), "window_start") == [(HOUR,)]
 
 
 @pytest.mark.parametrize(
@@ -197,7 +294,8 @@ def test_views_of_a_closed_hour_go_to_the_side_output(feeder, spark):
         (HOUR, 2 * HOUR, 3, 2, 1),
         (2 * HOUR, 3 * HOUR, 2, 2, 0),
     ]
-    assert rows_of(spark.read.parquet(f"{job.output}/late_views"), "ts") == [(5,), (HOUR + 2,)]
+    side_output = spark.read.parquet(f"{job.output}/late/behavior_events")
+    assert rows_of(side_output, "ts") == [(5,), (HOUR + 2,)]
 
 
 def test_replayed_late_views_add_up_and_are_really_late(spark, odd_dir):
@@ -248,16 +346,15 @@ def test_a_job_refuses_checkpoints_that_are_older_than_its_results(feeder):
         job.deliver([view(10)])
 
 
-def test_micro_batches_leave_no_scratch_folders(feeder, spark):
-    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).parent
-    before = {*root.rglob("batch-*")}
+def test_micro_batches_leave_no_scratch_folders(feeder, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: f"{tmp_path}/shared")
     feeder("live_visitors").deliver([view(10)])
-    assert {*root.rglob("batch-*")} == before
+    assert [*(tmp_path / "shared").iterdir()] == []
 
 
 def test_the_immediate_join_replayed_in_several_batches_loses_no_pair(spark, odd_dir):
     build, sources = STREAMS["match_payments"]
-    result = replay(spark, odd_dir, partial(build, immediate=True), *sources, min_batches=3)
+    result = replay(spark, odd_dir, partial(build, immediate=True), *sources, deliveries=3)
     assert_matches_sql(result, payment_queries.MATCH_PAYMENTS_IN_LOGS_SQL, odd_dir)
 
 

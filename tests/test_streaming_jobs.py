@@ -1,11 +1,17 @@
 """Streaming jobs give the exact results, whatever the disorder, batch boundaries and restarts."""
 
 from collections import defaultdict
+from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from storepulse.analyses import journeys as journey_analyses
+from storepulse.analyses import logins as login_analyses
+from storepulse.analyses import orders as order_analyses
+from storepulse.analyses import payments as payment_analyses
 from storepulse.cli import STREAMS
 from storepulse.queries import (
     items,
@@ -19,10 +25,17 @@ from storepulse.queries import (
     payments,
     traffic,
 )
-from storepulse.sources.logs import Log
+from storepulse.sources.logs import ACCESS_LOG, Log
 from storepulse.streaming.replay import replay
 from tests.odd_tables import MIDNIGHT, odd_tables
-from tests.support import assert_matches_sql, database, side_by_side, write_table, write_tables
+from tests.support import (
+    assert_matches_sql,
+    database,
+    rows_of,
+    side_by_side,
+    write_table,
+    write_tables,
+)
 
 LATENESS_S = 6
 # Each delivery ends in the thick of events, just after the watermark has crossed a full minute.
@@ -30,6 +43,7 @@ DELIVERY_ENDS = [MIDNIGHT + LATENESS_S + 7, MIDNIGHT + 3_600 + LATENESS_S + 7]
 
 EXPECTED = {
     "hot_items": items.HOT_ITEMS_IN_LOG_SQL,
+    "hot_pages": items.HOT_PAGES_SQL,
     "page_views": traffic.PAGE_VIEWS_IN_LOG_SQL,
     "unique_visitors": traffic.UNIQUE_VISITORS_IN_LOG_SQL,
     "bitmap_visitors": traffic.BITMAP_VISITORS_IN_LOG_SQL,
@@ -59,7 +73,9 @@ def deliveries_of(source, odd_dir):
     """The source's rows by delivery, each delayed by up to the allowed lateness."""
     rows = odd_tables()[source.table]
     if isinstance(source, Log):
-        parsed = loads.over_logs(f"SELECT seq, epoch_s FROM {source.feed.table}", source)
+        parsed = f"SELECT seq, epoch(ts) FROM ({loads.REQUESTS_SQL})"
+        if source is not ACCESS_LOG:
+            parsed = loads.over_logs(f"SELECT seq, epoch_s FROM {source.feed.table}", source)
         known = dict(database(odd_dir).sql(parsed).fetchall())
         times = [known.get(row[0], 0) for row in rows]
     else:
@@ -100,8 +116,18 @@ def test_restarted_job_gives_the_exact_result(spark, odd_dir, finished_jobs, nam
     _, sources = STREAMS[name]
     job = finished_jobs[name].result()
     assert assert_matches_sql(job.results(), EXPECTED[name], odd_dir) > 0
+    read = job.ledger().groupBy("input").agg(F.sum("rows"), F.sum("late"))
+    assert rows_of(read) == [(s.table, len(odd_tables()[s.table]), 0) for s in sources]
+    if "status" in job.results().columns and name != "order_outcomes":
+        outputs = {path.name for path in Path(job.output, "results").iterdir()}
+        assert outputs == {f"status={status}" for (status,) in rows_of(job.results(), "status")}
+        assert len(outputs) > 1
     for log in (source for source in sources if isinstance(source, Log)):
-        stored = spark.read.parquet(f"{job.output}/quarantine/{log.table}")
+        stored = spark.read.parquet(f"{job.output}/quarantine/{log.table}").drop("batch")
+        if log is ACCESS_LOG:
+            rejects = f"FROM access_log ANTI JOIN ({loads.REQUESTS_SQL}) USING (seq)"
+            assert assert_matches_sql(stored.drop("reason"), rejects, odd_dir) > 0
+            continue
         rejects = f"{loads.REJECTED_LINES_SQL} AND log_name = '{log.table}'"
         named = stored.select(F.lit(log.table).alias("log_name"), "*")
         assert assert_matches_sql(named, rejects, odd_dir) > 0
@@ -118,7 +144,9 @@ def busy_dir(tmp_path_factory):
 
     steps, receipts = events("create", "pay", "modify"), events("card")
     attempts = events("fail", "fail", "fail", "success")
+    carts = events("cart", "cart", "cart", "pv", "buy")
     tables = {
+        "behavior_events": [(seq, key, seq % 9, 1, kind, time) for seq, key, kind, time in carts],
         "login_events": [(seq, key, "ip", kind, time) for seq, key, kind, time in attempts],
         "order_events": [(seq, key, kind, str(key), time) for seq, key, kind, time in steps],
         "receipt_events": [(seq, str(key), kind, time) for seq, key, kind, time in receipts],
@@ -132,7 +160,7 @@ def busy_dir(tmp_path_factory):
 def replayed(request, spark, busy_dir):
     def in_many_batches(name):
         build, sources = STREAMS[name]
-        return replay(spark, busy_dir, build, *sources, min_batches=4)
+        return replay(spark, busy_dir, build, *sources, deliveries=4)
 
     return side_by_side(request, "name", in_many_batches)
 
@@ -151,3 +179,40 @@ def replayed(request, spark, busy_dir):
 )
 def test_patterns_that_straddle_batches(busy_dir, replayed, name):
     assert assert_matches_sql(replayed[name].result(), EXPECTED[name], busy_dir) > 0
+
+
+LONG_WAITS = {
+    "login_bursts": (login_analyses.login_failure_bursts, {"within": "2 minutes"}),
+    "consecutive_failures": (login_analyses.consecutive_login_failures, {"within": "3 minutes"}),
+    "takeover_alerts": (login_analyses.takeover_alerts, {"within": "3 minutes"}),
+    "order_timeouts": (order_analyses.order_timeouts, {"within": "100 seconds"}),
+    "abandoned_carts": (journey_analyses.cart_outcomes, {"within": "100 seconds"}),
+    "match_payments": (payment_analyses.match_payments, {"lower": "-100 seconds"}),
+    "reconcile_interval": (
+        payment_analyses.reconcile_interval,
+        {"lower": "90 seconds", "upper": "2 minutes"},
+    ),
+    "reconcile_payments": (
+        payment_analyses.reconcile_payments,
+        {"payment_wait": "5 minutes", "receipt_wait": "3 minutes"},
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def with_long_waits(request, spark, busy_dir):
+    def streamed_and_whole(name):
+        (build, sources), (analysis, waits) = STREAMS[name], LONG_WAITS[name]
+        pace = {"slice_length": "7 seconds"} if name == "abandoned_carts" else {}
+        streamed = replay(spark, busy_dir, partial(build, **waits, **pace), *sources, deliveries=6)
+        tables = ((source, source.load(spark, busy_dir)) for source in sources)
+        whole = analysis(*(s.events(t) if isinstance(s, Log) else t for s, t in tables), **waits)
+        return rows_of(streamed, *whole.columns), rows_of(whole)
+
+    return side_by_side(request, "name", streamed_and_whole)
+
+
+@pytest.mark.parametrize("name", LONG_WAITS)
+def test_waits_that_outlast_several_batches(with_long_waits, name):
+    streamed, whole = with_long_waits[name].result()
+    assert streamed == whole != []
