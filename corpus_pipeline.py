@@ -7,6 +7,8 @@ its columns. Odd rows fare as the operators describe: a null text is judged as a
 repeated row is an exact copy.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.llm import queries
@@ -14,6 +16,7 @@ from storepulse.llm.duplicates import kept_documents
 from storepulse.llm.exact_dedup import exact_duplicates
 from storepulse.llm.packing import pack_sequences
 from storepulse.llm.simhash import near_duplicates
+from storepulse.session import build_session
 from storepulse.storage.scratch import scratch_folder, scratch_scope
 
 
@@ -65,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    options, spark = parser.parse_args(), build_session()
+    run(spark, options.data, options.output)
+    for name, _ in STAGES:
+        print(f"{name}: {spark.read.parquet(f'{options.output}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()

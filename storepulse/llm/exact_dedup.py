@@ -23,7 +23,9 @@ from storepulse.storage.scratch import materialize
 LANE_BYTES = 3
 
 
-def exact_duplicates(documents: DataFrame, fan_in: int = 4, rounds: int = 3) -> DataFrame:
+def exact_duplicates(
+    documents: DataFrame, fan_in: int = 4, rounds: int = 3, compare_texts: bool = True
+) -> DataFrame:
     """Group documents whose texts are the same once each run of white space is one space.
 
     Returns for every row its ``doc_id``, the ``keep_id`` of the row that stays (the smallest),
@@ -32,6 +34,7 @@ def exact_duplicates(documents: DataFrame, fan_in: int = 4, rounds: int = 3) ->
     copy: exactly one row of each group is kept.
 
     The tree has ``fan_in ** rounds`` leaves; if there are more partitions, they share leaves.
+    ``compare_texts`` takes a second scan, and shuffles the texts that may have a copy.
     """
     leaves = positive_count(fan_in, "fan_in") ** positive_count(rounds, "rounds")
     entries = documents.select(
@@ -46,8 +49,10 @@ def exact_duplicates(documents: DataFrame, fan_in: int = 4, rounds: int = 3) ->
         runs = merge_runs(runs, fan_in)
     grouped = materialize(lookup(entries.drop("run"), runs.drop("run"), ["content"]), "groups")
 
+    if compare_texts:
+        grouped = _confirmed(grouped, documents)
     text_sha256 = F.lower(F.hex("content.digest")).alias("text_sha256")
-    return _confirmed(grouped, documents).select(*verdict_columns(), text_sha256)
+    return grouped.select(*verdict_columns(), text_sha256)
 
 
 def signature(text: Column) -> Column:

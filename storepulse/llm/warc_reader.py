@@ -60,7 +60,7 @@ def read_archives(
         return blocks.repartition(tasks)
 
     grid = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_bytes))
-    blocks = to_block_ends(files.withColumn("offset", F.explode(grid)))
+    blocks = to_block_ends(files.repartition(tasks).withColumn("offset", F.explode(grid)))
     candidates = materialize(find_candidates(blocks), "candidates")
     entrances = reachable(files, candidates, longest_chain=ceil(longest / block_bytes))
 

@@ -2,7 +2,13 @@ import os
 
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, documents_of, labelled_rows, with_clashing_columns, write_corpus
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents_of,
+    labelled_rows,
+    with_clashing_columns,
+    write_corpus,
+)
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,6 @@
 
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -93,14 +92,14 @@ def write_corpus(folder, documents=(), labels=(), pages=()):
     return str(folder)
 
 
-def stored(data_dir, table, column) -> dict:
+def stored(data_dir, table, column):
     """One column of a stored table, by document."""
-    rows: pa.Table = pq.read_table(f"{data_dir}/{table}.parquet")
+    rows = pq.read_table(f"{data_dir}/{table}.parquet")
     return dict(zip(rows["doc_id"].to_pylist(), rows[column].to_pylist()))
 
 
 def held_out_recall(result, truth):
     """For labels 0 and 1, the share of the held-out documents that are predicted rightly."""
     judged = result.where("held_out").collect()
-    hits = [[r.predicted == label for r in judged if truth.get(r.doc_id) == label] for label in (0, 1)]
-    return [sum(found) / len(found) for found in hits]
+    guesses = [[r.predicted for r in judged if truth.get(r.doc_id) == label] for label in (0, 1)]
+    return [made.count(label) / len(made) for label, made in enumerate(guesses)]

@@ -20,7 +20,8 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
         5: f"{original} kato",
     }
     documents += [(doc_id, text, "aa", "web") for doc_id, text in planted.items()]
-    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents, labels), f"{tmp_path}/out")
+    data_dir = write_corpus(tmp_path, documents, labels)
+    packed = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out")
 
     dropped = {
         "toxicity": {2, *(doc_id for doc_id, _, toxic in labels if toxic)},

@@ -56,8 +56,8 @@ def test_limits_follow_the_language_and_source(spark):
 
     rows = [(n, prose(n), "aa", "news") for n in range(300)]
     rows += [(300 + n, piped(n), "aa", None) for n in range(60)]
-    rows += [(-1, piped(1), "aa", "news"), (-2, piped(2), "aa", "tiny"), (-3, piped(3), "bb", "news")]
-    rows += [(-4, shouted(prose(4)), "aa", "news")]
+    rows += [(-1, piped(1), "aa", "news"), (-2, piped(2), "aa", "tiny")]
+    rows += [(-3, piped(3), "bb", "news"), (-4, shouted(prose(4)), "aa", "news")]
     dropped = apply_quality_rules(documents_of(spark, rows)).where("NOT kept")
     reasons = {doc_id: set(rules) for doc_id, rules in rows_of(dropped, "doc_id", "failed_rules")}
     assert reasons.keys() == {-1, -2, -4}

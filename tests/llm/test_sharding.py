@@ -75,7 +75,8 @@ def test_shards_are_written_in_order(spark, tmp_path):
 def test_the_query_on_stored_documents(spark, large_dir):
     texts = {n: text.encode() for n, text in stored(large_dir, "documents", "text").items()}
     rows, sizes = queries.document_shards(spark, large_dir).collect(), Counter()
-    assert sorted(r[:3] for r in rows) == sorted((n, len(t) + 8, crc32(t)) for n, t in texts.items())
+    assert {r[:3] for r in rows} == {(n, len(t) + 8, crc32(t)) for n, t in texts.items()}
+    assert len(rows) == len(texts)
     assert_gapless([(row.shard, row.slot) for row in rows])
     for row in rows:
         sizes[row.shard] += row.size

@@ -64,7 +64,8 @@ def test_length_neither_hides_nor_makes_an_attack(spark, labelled_dir, odd_docum
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     documents = documents_of(spark, [(n % 100, f"text {n}") for n in range(300)] + [(None, "x")])
-    labels = [(n, int(n < 4)) for n in range(84)] + [(0, 0), (90, None), (91, 7), (None, 1), (500, 1)]
+    labels = [(n, int(n < 4)) for n in range(84)]
+    labels += [(0, 0), (90, None), (91, 7), (None, 1), (500, 1)]
     sample = labelled_sample(documents, frame(spark, LABELS, labels), per_label=10)
     assert rows_of(sample.groupBy("label", "weight").count()) == [(0, 8.0, 10), (1, 1.0, 4)]
 

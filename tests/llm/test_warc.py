@@ -67,7 +67,8 @@ def test_an_archive_inside_a_record_is_not_mistaken_for_records(spark, tmp_path,
     path.write_bytes(b"".join(map(stored, blocks)))
 
     whole = [(f"file:{path}", 0, path.stat().st_size)]
-    assert find_candidates(frame(spark, "path string, offset bigint, end bigint", whole)).count() > 40
+    candidates = find_candidates(frame(spark, "path string, offset bigint, end bigint", whole))
+    assert candidates.count() > 40
     assert payloads(read_archives(spark, str(tmp_path), block_bytes=97)) == blocks
 
 
