@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.functions.conditions import all_present
 from storepulse.operators.lookup import lookup
 from storepulse.storage.scratch import Generations, materialize, materialize_measured
 
@@ -75,25 +76,76 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its ``hops`` to the nearest, then smallest, ``source``.
 
     Two nodes are one hop apart if they share a ``group``. The search passes through the groups, so
-    their members are never paired up. Visited nodes and groups leave the table as it goes, so each
-    hop works only on what is still to be reached.
+    their members are never paired up, and it crosses a whole chain of nodes in one round. Nodes
+    leave the table once nothing can improve on them, so a round works only on what is still open.
     """
-    ahead = Generations("memberships")
-    members = ahead.store(memberships.select("node", "group").distinct())
-    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    levels = [materialize(start.distinct(), "hop")]
-    nearest = F.min("hops").alias("hops"), F.min("source").alias("source")
+    label, best = F.col("label"), F.col("best")
+    own = F.struct(F.lit(0).alias("hops"), F.col("node").alias("source"))
+    levels = [materialize(sources.select("node", own.alias("label")).distinct(), "reached")]
+    ahead, fewest_hops = Generations("routes"), 0
+    routes = _routes(memberships, levels[0]).withColumn("best", F.when(F.lit(False), own))
+    routes = ahead.store(routes)
+    while fewest_hops is not None:
+        known = routes.join(levels[-1], "node", "left").withColumn("best", F.coalesce(label, best))
+        by_group = known.where(all_present("group", "label")).groupBy("group")
+        offers = by_group.agg(F.min(label).alias("label")).unionByName(
+            levels[-1].toDF("via", "label"), allowMissingColumns=True
+        )
+        still_open = known.where(best.isNull() | (best.hops > fewest_hops)).drop("label")
+        offered = ahead.store(lookup(still_open, offers, ["group", "via"]))
+
+        offer = label.withField("hops", label.hops + F.col("length"))
+        better = offered.where(label.isNotNull() & (best.isNull() | (offer < best)))
+        improved = better.groupBy("node").agg(F.min(offer).alias("label"))
+        improved, found = materialize_measured(improved, "reached", hops=F.min(label.hops))
+        levels.append(improved)
+        routes, fewest_hops = offered.drop("label"), found["hops"]
+    nearest = reduce(DataFrame.union, levels).groupBy("node").agg(F.min(label).alias("label"))
+    return nearest.select("node", "label.*")
+
+
+def _routes(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ways to each ``node``, with their ``length``: from a ``group``, or ``via`` another node.
+
+    A group of two is a plain link, and a group of one leads nowhere.
+    """
+    members = materialize(memberships.select("node", "group").distinct(), "memberships")
+    groups = members.groupBy("group").agg(
+        F.count("*").alias("size"), F.min("node").alias("a"), F.max("node").alias("b")
+    )
+    in_crowds = lookup(members, groups.where("size > 2").select("group"), ["group"], "left_semi")
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "via")
+    links = materialize(groups.where("size = 2").select(both_ways).distinct(), "links")
+    junctions = in_crowds.select("node").union(sources.select("node"))
+    direct = in_crowds.withColumn("length", F.lit(1))
+    return direct.unionByName(_to_chain_ends(links, junctions), allowMissingColumns=True)
+
+
+def _to_chain_ends(links: DataFrame, junctions: DataFrame) -> DataFrame:
+    """Extend each link ``(node, via)`` past all nodes that have only one way on.
+
+    Pointer jumping doubles the ``length`` of the unfinished links in every round. When a round
+    finishes none, the rest go round in circles that nothing leads into.
+    """
+    passages = links.groupBy("node").agg(F.count("*"), F.min("via"), F.max("via"))
+    passages = passages.join(junctions, "node", "left_anti").toDF("via", "ways", "one", "other")
+    onward = F.when(F.col("node") == F.col("one"), F.col("other")).otherwise(F.col("one"))
+    paths = links.join(passages.where("ways = 2"), "via", "left").select(
+        "node", F.col("via").alias("first"), "via", onward.alias("onward"), F.lit(1).alias("length")
+    )
+    unfinished = None
     while True:
-        groups = members.join(levels[-1], "node").groupBy("group").agg(*nearest)
-        unvisited = members.join(levels[-1], "node", "left_anti")
-        marked = ahead.store(lookup(unvisited, groups, ["group"]))
-        neighbours = marked.where(F.col("hops").isNotNull()).groupBy("node").agg(*nearest)
-        neighbours = neighbours.withColumn("hops", F.col("hops") + 1)
-        level, found = materialize_measured(neighbours, "hop", nodes=F.count("*"))
-        if not found["nodes"]:
-            return reduce(DataFrame.union, levels)
-        levels.append(level)
-        members = marked.where(F.col("hops").isNull()).select("node", "group")
+        paths, found = materialize_measured(paths, "chains", unfinished=F.count("onward"))
+        if found["unfinished"] in (0, unfinished):
+            return paths.where(F.col("onward").isNull()).select("node", "via", "length")
+        unfinished = found["unfinished"]
+        sequels = paths.toDF("via", "onward", "end", "beyond", "more")
+        length = F.col("length") + F.coalesce("more", F.lit(0))
+        paths = (
+            paths.join(sequels, ["via", "onward"], "left")
+            .select("node", "first", F.coalesce("end", "via"), "beyond", length)
+            .toDF(*paths.columns)
+        )
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:

@@ -1,6 +1,8 @@
 """The graph analyses against searches and linear algebra in plain Python."""
 
 from collections import defaultdict
+from itertools import count, pairwise
+from random import Random
 
 import numpy as np
 import pytest
@@ -65,6 +67,27 @@ def test_takeover_distance(spark, request, folder):
     assert rows_of(logins.takeover_distance(spark, data_dir)) == expected
 
 
+def test_distances_through_chains_of_all_lengths_crowds_and_circles(spark):
+    random, inner_nodes, sources = Random(3), count(100), [0, 1, 105]
+    paths = [[-1, -2, -3, -4, -5, -1]]
+    for _ in range(45):
+        between = [next(inner_nodes) for _ in range(random.choice([0, 0, 1, 2, 5, 20]))]
+        paths.append([random.randrange(25), *between, random.randrange(25)])
+    groups = [set(pair) for path in paths for pair in pairwise(path)]
+    groups += [set(random.sample(range(30), 4)) for _ in range(3)]
+    links, options = defaultdict(set), defaultdict(list)
+    rows = [(node, number) for number, group in enumerate(groups) for node in group]
+    for node, number in rows:
+        links[node] |= groups[number]
+    for source in sources:
+        for node, hops in distances_from(source, links).items():
+            options[node].append((hops, source))
+
+    memberships = frame(spark, "node bigint, group bigint", rows)
+    found = graphs.nearest_sources(memberships, frame(spark, "node bigint", zip(sources)))
+    assert rows_of(found) == sorted((node, *min(ways)) for node, ways in options.items())
+
+
 def test_a_long_chain_takes_few_iterations(spark, monkeypatch):
     tables_written = []
     write = graphs.materialize
