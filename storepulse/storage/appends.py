@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storepulse.storage.files import Files
@@ -33,23 +33,26 @@ def publish_batch(
     batch: int,
     split_by: str | None = None,
     file_format: str = "parquet",
-) -> dict[str, str]:
+) -> tuple[int, dict[str, str]]:
     """Write ``rows`` to ``folder/batch=<batch>``, unless that batch is already there.
 
     With ``split_by``, each value gets an output of its own: ``folder/<column>=<value>/batch=...``.
-    Files are written out of sight and then moved, so readers never see half a batch. Returns the
-    folders that were added, by that value, which is empty without ``split_by``.
+    Files are written out of sight and then moved, so readers never see half a batch, and a batch
+    without rows leaves no folder. Returns the number of rows, and the added folders by that value,
+    which is empty without ``split_by``.
     """
-    files = Files(rows.sparkSession, folder)
+    files, counted = Files(rows.sparkSession, folder), Observation()
     draft = files.new_folder(folder, "_draft")
     written, added = f"{draft.path}/rows", {}
     try:
+        rows = rows.observe(counted, F.count("*").alias("rows"))
         rows.write.save(written, format=file_format, partitionBy=split_by)
+        count = counted.get["rows"]
         for part in [f"/{name}" for name in files.names(written)] if split_by else [""]:
             target = f"{folder}{part}/{BATCH_COLUMN}={batch}"
-            if not files.exists(target):
+            if count and not files.exists(target):
                 files.move(f"{written}{part}", target)
                 added[part.partition("=")[2]] = target
     finally:
         draft.remove()
-    return added
+    return count, added

@@ -9,7 +9,8 @@ from storepulse.analyses.payments import MATCHED
 from storepulse.functions.durations import Duration
 from storepulse.operators.patterns import TIMEOUT
 from storepulse.sources.feeds import LOGINS, ORDERS, RECEIPTS
-from storepulse.streaming.job import DEFAULT_LATENESS, Arrival, StreamJob
+from storepulse.streaming.intake import Arrival
+from storepulse.streaming.job import DEFAULT_LATENESS, StreamJob
 from storepulse.streaming.logins import burst_pattern, consecutive_pattern
 from storepulse.streaming.orders import timeout_pattern
 from storepulse.streaming.payments import as_one_table, one_to_one_pattern

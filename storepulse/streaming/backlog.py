@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.storage.tables import TableStore
-from storepulse.streaming.job import END_OF_TIME, Arrival
+from storepulse.streaming.intake import END_OF_TIME, Arrival
 
 
 class Backlog:

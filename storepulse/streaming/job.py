@@ -10,28 +10,28 @@ A job is one streaming query, and keeps everything under its output folder::
     checkpoints/      Spark's offsets and state
     end-of-input/     empty until the input is declared complete
 
-An input's *clock* is the latest event time that it has brought, whatever the kind of event. Time
-before the clock less the allowed lateness is *settled*. Building the same job on the same folder
-resumes it.
+Most jobs handle each micro-batch themselves, by the clocks of :mod:`storepulse.streaming.intake`.
+Where Spark's stateful operators say it all, a job uses those and their watermark instead. Building
+the same job on the same folder resumes it.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from storepulse.functions.durations import DAY, MILLISECOND, Duration, as_text, non_negative_micros
+from storepulse.functions.durations import MILLISECOND, Duration, as_text, non_negative_micros
 from storepulse.operators.tumbling import CLOCK
 from storepulse.sources.feeds import Feed
-from storepulse.sources.logs import Log, accepted, rejected
+from storepulse.sources.logs import Log, rejected
 from storepulse.storage.appends import BATCH_COLUMN, publish_batch
 from storepulse.storage.files import Files
 from storepulse.storage.scratch import materialize_measured, scratch_scope
 from storepulse.storage.tables import TableStore
+from storepulse.streaming.intake import END_OF_TIME, Arrival, Input, packed, unpacked
 from storepulse.streaming.settings import query_defaults
 
 DEFAULT_LATENESS = "1 minute"
@@ -41,39 +41,9 @@ LEDGER_SCHEMA = (
     "windows bigint"
 )
 
-# Far beyond the year 9999, and so beyond every event, window and wait.
-END_OF_TIME = 50_000 * 365 * DAY
 _IS_END = "is_end"
 
 
-@dataclass(frozen=True)
-class Arrival:
-    """What one micro-batch brings from an input. Times are in epoch microseconds."""
-
-    batch: int
-    events: DataFrame  # those that have a time, late ones included
-    earliest: int  # the times of the events lie from here
-    latest: int  # to here; without events, this is the smaller of the two
-    was_settled: int  # up to where time was settled before this batch
-    settled: int  # and up to where it is now
-
-    def of(self, events: DataFrame) -> "Arrival":
-        """The same arrival, with rows derived from its events."""
-        return replace(self, events=events)
-
-    @classmethod
-    def merged(cls, arrivals: Sequence["Arrival"], merge: Callable[..., DataFrame]) -> "Arrival":
-        """Several inputs as one, with ``merge`` of their events. The slowest clock counts."""
-        return cls(
-            arrivals[0].batch,
-            merge(*(arrival.events for arrival in arrivals)),
-            min(arrival.earliest for arrival in arrivals),
-            max(arrival.latest for arrival in arrivals),
-            min(arrival.was_settled for arrival in arrivals),
-            min(arrival.settled for arrival in arrivals),
-        )
-
-
 def no_rows_like(rows: DataFrame) -> DataFrame:
     """An empty table with the columns of a table or stream."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in rows.schema)
@@ -88,10 +58,7 @@ class StreamJob:
         self.output = output
         self.lateness = non_negative_micros(lateness)
         self.tables = TableStore(self.spark, f"{output}/tables")
-        self._inputs = {
-            source: source.parse_to_store(rows) if isinstance(source, Log) else rows
-            for source, rows in inputs.items()
-        }
+        self._inputs = [Input(source, stream) for source, stream in inputs.items()]
         self._files = Files(self.spark, output)
         self._end_folder = f"{output}/end-of-input"
         self._watermarks = 0
@@ -111,7 +78,7 @@ class StreamJob:
         late if its ``deadline`` was already settled; by default, if its own time was.
         """
         last_moment = F.unix_micros("ts") if deadline is None else F.unix_micros(deadline) - 1
-        self._describe(last_moment, "clocks", lambda _, arrivals: handle(*arrivals))
+        self._make_query(lambda _, arrivals: handle(*arrivals), last_moment, batches_back=0)
 
     def clocked(self, events: DataFrame, clock: Column | None = None) -> DataFrame:
         """The events that have a time, under a watermark that also follows :meth:`end_input`.
@@ -141,18 +108,18 @@ class StreamJob:
         """
 
         def publish(batch: DataFrame, arrivals: list[Arrival]) -> None:
-            if not (finished := _unpacked(batch, RESULTS)).isEmpty():
-                self.publish(finished, arrivals[0].batch)
+            self.publish(unpacked(batch, RESULTS), arrivals[0].batch)
 
-        self._describe(F.unix_micros(deadline), "earlier_clocks", publish, _packed(rows, RESULTS))
+        self._make_query(publish, F.unix_micros(deadline), packed(rows, RESULTS), batches_back=1)
         return self.with_results(partial(self.published, partial(no_rows_like, rows)))
 
-    def publish(self, rows: DataFrame, batch: int, name: str = RESULTS, **layout) -> None:
-        """Add one batch of rows to an output; ``layout`` is as for ``publish_batch``."""
-        added = publish_batch(rows, f"{self.output}/{name}", batch, **layout)
+    def publish(self, rows: DataFrame, batch: int, name: str = RESULTS, **layout) -> int:
+        """Add a batch to an output and count its rows; ``layout`` is as for ``publish_batch``."""
+        count, added = publish_batch(rows, f"{self.output}/{name}", batch, **layout)
         if name == RESULTS and self._rows_to_print != 0:
             for label, folder in added.items():
                 self._print(label or name, self.spark.read.parquet(folder))
+        return count
 
     def published(
         self, when_empty: Callable[[], DataFrame], name: str = RESULTS, batch: bool = False
@@ -172,7 +139,7 @@ class StreamJob:
 
     def no_events(self) -> list[DataFrame]:
         """For each input, an empty table with the columns of its events."""
-        return [_events(source, no_rows_like(rows)) for source, rows in self._inputs.items()]
+        return [source.events(no_rows_like(source.rows)) for source in self._inputs]
 
     def with_results(self, read: Callable[[], DataFrame]) -> "StreamJob":
         """Say how :meth:`results` finds what the job has produced."""
@@ -220,75 +187,83 @@ class StreamJob:
         records = self.spark.read.schema(LEDGER_SCHEMA).json(folder)
         return records.withColumn("clock", F.timestamp_micros("clock"))
 
-    def _describe(
+    def _make_query(
         self,
-        last_moment: Column,
-        late_by: str,
         handle: Callable[[DataFrame, list[Arrival]], int | None],
-        *more: DataFrame,
+        last_moment: Column,
+        *more_streams: DataFrame,
+        batches_back: int,
     ) -> None:
-        """Make the job's query: all inputs side by side, each read and parsed once per batch."""
-        parts = [_packed(rows, source.table) for source, rows in self._inputs.items()]
-        parts += [*more, self._at_end_of_input(F.lit(True).alias(_IS_END))]
+        """Put all inputs side by side in one query, so that each is read and parsed once.
+
+        An event is late if its ``last_moment`` was settled ``batches_back`` before the last batch.
+        """
+        parts = [packed(source.rows, source.name) for source in self._inputs]
+        parts += [*more_streams, self._at_end_of_input(F.lit(True).alias(_IS_END))]
         stream = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        figures = {source.name: source.figures() for source in self._inputs}
+        figures[_IS_END] = F.count(_IS_END)
 
         def run(batch: DataFrame, batch_id: int) -> None:
             last_handled = self.tables.progress.get("batch", -1)
             if batch_id < last_handled:
                 raise RuntimeError(f"the checkpoints in {self.output} are older than its results")
-            figures = {source.table: _figures(source) for source in self._inputs}
             with scratch_scope():
                 # Reading the batch exactly once commits the query's state. The job's own session
                 # then takes over, since the query's copy of it has no adaptive execution.
-                batch, found = materialize_measured(
-                    batch, "batch", self.spark, **figures, ends=F.count(_IS_END)
-                )
-                if batch_id > last_handled:
-                    with self.tables.step(batch=batch_id):
-                        self._take(batch, batch_id, found, last_moment, late_by, handle)
+                batch, found = materialize_measured(batch, "batch", self.spark, **figures)
+                if batch_id == last_handled:
+                    return
+                with self.tables.step(batch=batch_id):
+                    arrivals = self._take_in(batch, batch_id, found)
+                    late = self._set_late_aside(arrivals, last_moment, batches_back)
+                    self._add_to_ledger(batch_id, found, late, windows=handle(batch, arrivals))
 
         self._writer = stream.writeStream.foreachBatch(run)
 
-    def _take(
-        self,
-        batch: DataFrame,
-        batch_id: int,
-        found: dict,
-        last_moment: Column,
-        late_by: str,
-        handle: Callable[[DataFrame, list[Arrival]], int | None],
-    ) -> None:
-        """Move the clocks, set malformed and late rows aside, handle the batch and record it."""
-        progress = self.tables.progress
-        before, clocks, arrivals, records = progress.get("clocks", {}), {}, [], []
-        for source in self._inputs:
-            name, figures = source.table, found[source.table]
-            rows, was = _unpacked(batch, name), before.get(name, -END_OF_TIME)
-            clock = max(was, figures.latest)
-            clocks[name] = END_OF_TIME if found["ends"] else clock
-            events = _events(source, rows)
-            settled = was - self.lateness, clocks[name] - self.lateness
-            arrivals.append(Arrival(batch_id, events, figures.earliest, figures.latest, *settled))
+    def _clock(self, source: Input, batches_back: int = 0) -> int:
+        """The input's clock after the last committed batch, or after the one before."""
+        clocks = self.tables.progress.get("clocks", [{}, {}])
+        return clocks[batches_back].get(source.name, -END_OF_TIME)
 
+    def _take_in(self, batch: DataFrame, batch_id: int, found: dict) -> list[Arrival]:
+        """Quarantine the malformed lines, move the clocks, and say what has arrived."""
+        arrivals, before, after = [], {}, {}
+        for source in self._inputs:
+            rows, figures = unpacked(batch, source.name), found[source.name]
             if figures.malformed:
-                self.publish(rejected(rows), batch_id, f"quarantine/{name}")
-            late_before = progress.get(late_by, {}).get(name, -END_OF_TIME) - self.lateness
-            late = self._set_late_aside(name, arrivals[-1], last_moment, late_before)
-            records.append(_record(batch_id, name, figures, late, clock))
-
-        windows = handle(batch, arrivals)
-        self.tables.record(clocks=clocks, earlier_clocks=before)
-        if not self._files.exists(path := f"{self.output}/ledger/{batch_id:012d}.json"):
-            lines = (json.dumps(record | {"windows": windows}) for record in records)
-            self._files.write_text(path, "\n".join(lines))
-
-    def _set_late_aside(self, name: str, arrival: Arrival, last_moment: Column, limit: int) -> int:
-        if arrival.earliest >= limit:
-            return 0
-        late = arrival.events.where(last_moment < limit)
-        if count := late.count():
-            self.publish(late, arrival.batch, f"late/{name}")
-        return count
+                self.publish(rejected(rows), batch_id, f"quarantine/{source.name}")
+            was = before[source.name] = self._clock(source)
+            now = after[source.name] = END_OF_TIME if found[_IS_END] else max(was, figures.latest)
+            times = figures.earliest, figures.latest, was - self.lateness, now - self.lateness
+            arrivals.append(Arrival(batch_id, source.events(rows), *times))
+        self.tables.record(clocks=[after, before])
+        return arrivals
+
+    def _set_late_aside(
+        self, arrivals: list[Arrival], last_moment: Column, batches_back: int
+    ) -> list[int]:
+        """Publish each input's late events, and return how many they are."""
+        counts = []
+        for source, arrival in zip(self._inputs, arrivals):
+            limit = self._clock(source, batches_back) - self.lateness
+            if arrival.earliest < limit:
+                late = arrival.events.where(last_moment < limit)
+                counts.append(self.publish(late, arrival.batch, f"late/{source.name}"))
+            else:
+                counts.append(0)
+        return counts
+
+    def _add_to_ledger(self, batch: int, found: dict, late: list[int], windows: int | None) -> None:
+        def record(source: Input, late_events: int) -> str:
+            figures = found[source.name]
+            clock = max(self._clock(source), figures.latest)
+            counts = {"rows": figures.rows, "malformed": figures.malformed, "late": late_events}
+            progress = {"clock": clock if abs(clock) < END_OF_TIME else None, "windows": windows}
+            return json.dumps({"batch": batch, "input": source.name} | counts | progress)
+
+        if not self._files.exists(path := f"{self.output}/ledger/{batch:012d}.json"):
+            self._files.write_text(path, "\n".join(map(record, self._inputs, late)))
 
     def _print(self, label: str, rows: DataFrame) -> None:
         shown = rows.orderBy(*rows.columns)
@@ -311,32 +286,3 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-def _packed(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select(F.struct("*").alias(name))
-
-
-def _unpacked(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-
-
-def _events(source: Feed | Log, rows: DataFrame) -> DataFrame:
-    return accepted(rows) if isinstance(source, Log) else rows.where(F.col("ts").isNotNull())
-
-
-def _figures(source: Feed | Log) -> Column:
-    row = F.col(source.table)
-    time = F.unix_micros(row["ts"])
-    return F.struct(
-        F.count(row).alias("rows"),
-        (F.count(row["reason"]) if isinstance(source, Log) else F.lit(0)).alias("malformed"),
-        F.coalesce(F.min(time), F.lit(END_OF_TIME)).alias("earliest"),
-        F.coalesce(F.max(time), F.lit(-END_OF_TIME)).alias("latest"),
-    )
-
-
-def _record(batch: int, name: str, figures: Row, late: int, clock: int) -> dict:
-    counts = {"rows": figures.rows, "malformed": figures.malformed, "late": late}
-    reading = clock if abs(clock) < END_OF_TIME else None
-    return {"batch": batch, "input": name, **counts, "clock": reading}

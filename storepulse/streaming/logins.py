@@ -10,7 +10,8 @@ from storepulse.functions.parameters import positive_count
 from storepulse.models.anomalies import add_up_habits, score_logins
 from storepulse.sources.feeds import LOGINS
 from storepulse.streaming.backlog import Backlog
-from storepulse.streaming.job import DEFAULT_LATENESS, Arrival, StreamJob
+from storepulse.streaming.intake import Arrival
+from storepulse.streaming.job import DEFAULT_LATENESS, StreamJob
 from storepulse.streaming.settled import Pattern, next_stretch, publish_settled
 
 

@@ -11,7 +11,8 @@ from storepulse.functions.durations import Duration, positive_micros
 from storepulse.functions.times import micros_between
 from storepulse.sources.feeds import ORDERS
 from storepulse.streaming.backlog import Backlog
-from storepulse.streaming.job import DEFAULT_LATENESS, RESULTS, Arrival, StreamJob
+from storepulse.streaming.intake import Arrival
+from storepulse.streaming.job import DEFAULT_LATENESS, RESULTS, StreamJob
 from storepulse.streaming.settled import Pattern, next_stretch, publish_settled
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from storepulse.storage.tables import TableStore
 from storepulse.streaming.backlog import Backlog
-from storepulse.streaming.job import Arrival, StreamJob
+from storepulse.streaming.intake import Arrival
+from storepulse.streaming.job import StreamJob
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,8 @@ from storepulse.functions.times import period_start, shifted
 from storepulse.operators.sliding import SlidingWindows, clip_spans
 from storepulse.storage.scratch import materialize, materialize_measured
 from storepulse.streaming.backlog import Backlog
-from storepulse.streaming.job import Arrival, StreamJob
+from storepulse.streaming.intake import Arrival
+from storepulse.streaming.job import StreamJob
 
 PANES = "panes"
 TOTALS = "totals"

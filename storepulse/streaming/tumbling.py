@@ -11,7 +11,8 @@ from storepulse.operators.bitmaps import with_bit
 from storepulse.operators.tumbling import BOUNDS, per_window, with_window
 from storepulse.storage.scratch import materialize
 from storepulse.streaming.backlog import Backlog
-from storepulse.streaming.job import RESULTS, Arrival, StreamJob
+from storepulse.streaming.intake import Arrival
+from storepulse.streaming.job import RESULTS, StreamJob
 
 BITMAPS = "bitmaps"
 

@@ -37,8 +37,8 @@ def test_stream_reads_text_files_with_the_given_parameters(spark, text_log, tmp_
 
 
 def test_a_loaded_log_can_be_streamed_and_another_table_cannot(spark, tmp_path, capsys):
-    (tmp_path / "orders.csv").write_text("1,create,,5\n1,pay,x,9\n2,create,,90000\n")
-    main(["ingest", "order_log", "--text", f"--input={tmp_path}/orders.csv", f"--output={tmp_path}"])
+    (tmp_path / "log.csv").write_text("1,create,,5\n1,pay,x,9\n2,create,,90000\n")
+    main(["ingest", "order_log", "--text", f"--input={tmp_path}/log.csv", f"--output={tmp_path}"])
     paths = [f"--input={tmp_path}/order_log", f"--output={tmp_path}/out", "--until=finished"]
     main(["stream", "order_timeouts", *paths])
     verdicts = spark.read.parquet(f"{tmp_path}/out/results")
