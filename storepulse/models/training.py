@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,5 +31,7 @@ def with_probability(rows: DataFrame, examples: DataFrame, features: Sequence[st
     model = LogisticRegression(regParam=REGULARIZATION).fit(
         examples.select(vector, F.col("label").cast("double"))
     )
-    score = vector_to_array("probability")[1].alias("score")
-    return model.transform(rows.select("*", vector)).select(*rows.columns, score)
+    # The model itself refers to its session, which cannot be sent to tasks once it has observed
+    # any metrics. Its coefficients are all that is needed.
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
+    return rows.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
