@@ -7,11 +7,12 @@ whose skewed partitions adaptive execution splits.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storepulse.functions.conditions import all_present
 from storepulse.operators.lookup import lookup
+from storepulse.session import session_for_iterations
 from storepulse.storage.scratch import Generations, materialize, materialize_measured
 
 MERGE_RADIUS = 3
@@ -157,21 +158,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and the tolerance must be positive")
+    caller = edges.sparkSession
     edges = materialize(edges, "edges")
     outgoing = edges.groupBy("source").agg(
         F.sum("weight").alias("total"), F.ceil(F.count("*") / HUB_LINKS).alias("salts")
     )
     nodes = nodes.toDF("source").join(outgoing, "source", "left").fillna({"salts": 1})
     nodes = materialize(nodes, "nodes")
-    links = _partitioned_links(edges, nodes, damping).persist()
+    steady = session_for_iterations(caller)
+    links = materialize(_salted_links(edges, nodes, damping), "links", steady)
+    links = links.repartition("source", "salt").persist()
     try:
-        return _walk(links, nodes, damping, tolerance)
+        scores = _walk(links, materialize(nodes, "nodes", steady), damping, tolerance)
+        return materialize(scores, "scores", caller)
     finally:
         links.unpersist()
 
 
-def _partitioned_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The links, shuffled once for all steps. Only a hub's links have more than one ``salt``."""
+def _salted_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The links, to be shuffled once for all steps. Only a hub's have more than one ``salt``."""
     shares = lookup(edges, nodes, ["source"]).select(
         "source",
         F.pmod(F.xxhash64("target"), "salts").alias("salt"),
@@ -181,29 +186,29 @@ def _partitioned_links(edges: DataFrame, nodes: DataFrame, damping: float) -> Da
     )
     # A weightless loop at every node keeps it in the aggregate, and brings its number of salts.
     loops = nodes.select("source", F.lit(0), "source", F.lit(0.0), "salts")
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(shares.union(loops), "links").repartition(tasks, "source", "salt")
+    return shares.union(loops)
 
 
 def _walk(links: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    # Scores are kept unscaled, and ``jump`` is what each node receives by jumps at their scale.
-    scores, jump = nodes.select("source", F.lit(1.0).alias("score"), "salts"), 1 - damping
-    generations = Generations("scores")
+    # Scores are scaled so that every node receives 1 - damping by jumps. With that constant, all
+    # steps run the same generated code.
+    score, generations = F.col("score"), Generations("scores")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+    received = 1 - damping + F.sum(F.col("share") * score), F.max("target_salts")
+    jumping = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping) * score
+    change = F.abs(F.col("earlier") / score - 1)
+    figures = F.max(change).alias("change"), F.sum(score).alias("sum"), F.avg(jumping).alias("jump")
+
+    scores = nodes.withColumn("score", F.lit(1.0))
     while True:
-        earlier = scores.withColumnRenamed("score", "earlier")
+        earlier = scores.select("source", "total", score.alias("earlier"))
         for _ in range(WALK_STEPS_PER_CHECK):
             leaving = scores.select("source", "score", every_salt).hint("shuffle_hash")
             arriving = links.join(leaving, ["source", "salt"]).groupBy("target")
-            scores = arriving.agg(jump + F.sum(F.expr("share * score")), F.max("target_salts"))
-            scores = scores.toDF("source", "score", "salts")
-        scores = generations.store(scores)
-        jumping = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping) * F.col("score")
-        change, total, jump = (
-            scores.join(earlier, "source")
-            .join(nodes, "source")
-            .agg(F.max(F.abs(F.expr("earlier / score - 1"))), F.sum("score"), F.avg(jumping))
-            .first()
-        )
-        if change is None or change <= tolerance:
-            return scores.select("source", F.col("score") / total).toDF("node", "score")
+            scores = arriving.agg(*received).toDF("source", "score", "salts")
+        observation = Observation()
+        scores = generations.store(scores.join(earlier, "source").observe(observation, *figures))
+        found = observation.get
+        if found["change"] is None or found["change"] <= tolerance:
+            return scores.select("source", score / found["sum"]).toDF("node", "score")
+        scores = scores.withColumn("score", score * ((1 - damping) / found["jump"]))

@@ -52,7 +52,7 @@ def _runs_above_floors(spans: DataFrame, windows: SlidingWindows, item: str, n:
     floors = materialize(_floors(totals, block_length, item, n), "floors")
     nominees = _nominees(totals, floors, windows.overlap, block_length).select(item, "period")
     spans = split_spans(spans, windows.overlap, "period").join(
-        materialize(nominees.distinct(), "nominees"), [item, "period"], "left_semi"
+        materialize(nominees, "nominees"), [item, "period"], "left_semi"
     )
     return (
         split_spans(windows.runs(spans, [item]), block_length, "block")
@@ -69,6 +69,7 @@ def _floors(totals: DataFrame, block_length: int, item: str, n: int) -> DataFram
         top_n(totals, ["block"], "weight", item, LEADERS_PER_RANK * n)
         .where(first_covered <= last_covered)
         .withColumn("block", F.explode(F.sequence(first_covered, last_covered)))
+        .repartition("block")
         .groupBy("block", item)
         .agg(F.sum("weight").alias("floor"))
     )

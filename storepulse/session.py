@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Micro-batches and iterations repeat the same plans; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,3 +22,17 @@ SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with :data:`SETTINGS` and then ``settings``, on the master that Spark is given."""
     return SparkSession.builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def session_for_iterations(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark`` for many steps that all have the same plan and no skew.
+
+    It does not plan again after every stage, and equal stages share their compiled code.
+    """
+    sibling = spark.newSession()
+    for key in ("spark.sql.shuffle.partitions", "spark.checkpoint.dir"):
+        if (value := spark.conf.get(key, None)) not in (None, sibling.conf.get(key, None)):
+            sibling.conf.set(key, value)
+    sibling.conf.set("spark.sql.adaptive.enabled", "false")
+    sibling.conf.set("spark.sql.codegen.useIdInClassName", "false")
+    return sibling
