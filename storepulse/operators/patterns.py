@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from storepulse.functions.conditions import all_present
 from storepulse.functions.durations import Duration, non_negative_micros, positive_micros
 from storepulse.functions.times import micros_between, shifted
-from storepulse.operators.asof import asof_join
-from storepulse.operators.sequences import Sequences, following, previous, running_max
+from storepulse.operators.sequences import (
+    Sequences,
+    following,
+    latest,
+    previous,
+    running_max,
+    running_sum,
+)
 
 SUCCESS = "success"
 TIMEOUT = "timeout"
@@ -90,17 +96,27 @@ def bursts(
     Each event starts a countdown of ``within``, and a burst is all that has gathered when a
     countdown ends. So an event belongs with the earliest event at most ``within`` before it: with
     two seconds, events at 0, 1, 3 and 4 form the bursts {0, 1}, {3} and {4}.
+
+    Events and the ends of their countdowns are put into one sequence, in which a burst is an
+    unbroken run of events. That takes one shuffle and one sort.
     """
     reach = non_negative_micros(within)
-    timed = events.where(all_present(*keys, time))
-    times = timed.select(*keys, F.col(time).alias("ts"))
-    anchored = asof_join(timed, times, keys, at=shifted(time, -reach), after="_anchor")
-    opener = F.min_by(F.struct(*events.columns), F.struct(time, *tiebreak))
-    return (
-        anchored.groupBy(*keys, "_anchor")
-        .agg(opener.alias("_opener"), F.count("*").alias("burst_size"))
-        .select("_opener.*", "burst_size")
+    is_end, so_far = F.col("_is_end"), F.col("_events_so_far")
+    moments = (
+        events.where(all_present(*keys, time))
+        .withColumn("_is_end", F.explode(F.lit([False, True])))
+        .withColumn("_at", F.when(is_end, shifted(time, reach)).otherwise(F.col(time)))
+    )
+    follows_event = F.col("_before._is_end").eqNullSafe(False)
+    opener = F.when(~is_end & ~follows_event, F.struct(*events.columns, so_far))
+    sequences = (
+        Sequences.of(moments, keys, ["_at", "_is_end", *tiebreak])
+        .scan(_events_so_far=running_sum((~is_end).cast("int")), _before=previous("_is_end"))
+        .scan(_opener=latest(opener))
     )
+    size = so_far - F.col("_opener._events_so_far") + 1
+    closed = sequences.rows.where(is_end & follows_event)
+    return closed.select("_opener.*", size.alias("burst_size")).drop("_events_so_far")
 
 
 def funnel(

@@ -23,8 +23,10 @@ CHUNKS_PER_PARTITION = 8
 SAMPLES_PER_CHUNK = 16
 # A table of no more chunks than this is a moment's work for one task, and is not sampled.
 FEW_CHUNKS = 5
-# Bounds the cuts and the carried rows, the only things broadcast here, at any data size.
+# Bounds the number of cuts and of carried rows at any data size.
 MAX_CHUNKS = 65_536
+# Cuts may hold text of any length. Beyond this size they are joined by a shuffle.
+MAX_BROADCAST_BYTES = 32 << 20
 
 # The number of a row's heavy key, null for other keys, and of its chunk within that key.
 _HEAVY, _CHUNK = "_heavy", "_chunk"
@@ -150,9 +152,10 @@ class Sequences:
         if not chunked:
             return local
         # Written out, or every later step would compute it again for its own carried table.
+        # Its size in bytes is then known too, and Spark broadcasts it only if that is small.
         carried = materialize(self._carried(scans), "carried")
         corrected = (
-            local._rows.join(F.broadcast(carried), [_HEAVY, _CHUNK], "left")
+            local._rows.join(carried, [_HEAVY, _CHUNK], "left")
             .withColumns(
                 {name: s.combine(F.col(name), F.col("_carried")[name]) for name, s in scans.items()}
             )
@@ -219,9 +222,10 @@ def _with_chunks(
     """
     most_cuts = max(map(len, cuts[_CUTS]))
     heavy = rows.sparkSession.createDataFrame(cuts.append_column(_HEAVY, [range(cuts.num_rows)]))
+    heavy = heavy.hint("broadcast" if cuts.nbytes <= MAX_BROADCAST_BYTES else "merge")
 
     position, passed = F.col("_position"), F.col(_CHUNK)
-    located = rows.join(F.broadcast(heavy), F.struct(*keys) == F.col("_key"), "left")
+    located = rows.join(heavy, F.struct(*keys) == F.col("_key"), "left")
     located = located.withColumns(
         {"_position": F.when(F.col(_HEAVY).isNotNull(), F.struct(*order)), _CHUNK: F.lit(0)}
     )

@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from storepulse.operators import sequences
 from storepulse.operators.lookup import lookup
 from storepulse.operators.patterns import funnel
-from storepulse.operators.sequences import Sequences
+from storepulse.operators.sequences import Sequences, previous
 from storepulse.queries import items, logins, marketing, orders, payments, traffic
-from tests.support import session_settings
+from tests.support import rows_of, session_settings
 
 
 @pytest.fixture
@@ -48,6 +49,7 @@ def test_no_python_cross_join_or_single_task(plan_of, tiny_chunks, query):
     "query",
     [
         traffic.page_views,
+        logins.login_failure_bursts,
         logins.consecutive_login_failures,
         orders.order_timeouts,
         payments.reconcile_payments,
@@ -58,6 +60,25 @@ def test_one_shuffle_is_enough(plan_of, query):
     assert shuffles(plan_of(query)) == 1
 
 
+def test_bursts_take_one_scan_and_one_sort(plan_of):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(logins.login_failure_bursts), re.MULTILINE)
+    assert [steps.count(step) for step in ("Scan", "Sort", "SortAggregate")] == [1, 1, 0]
+
+
+@pytest.mark.parametrize(("limit", "broadcasts"), [(1 << 20, 2), (100, 0)])
+def test_cuts_and_carried_rows_are_broadcast_only_if_small(
+    spark, tiny_chunks, monkeypatch, capsys, limit, broadcasts
+):
+    monkeypatch.setattr(sequences, "MAX_BROADCAST_BYTES", limit)
+    rows = spark.range(60).selectExpr("repeat(id % 2, 1000) AS key", "id")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        scanned = Sequences.of(rows, ["key"], ["id"]).scan(before=previous("id")).rows
+        scanned.explain()
+        assert capsys.readouterr().out.count("BroadcastHashJoin") == broadcasts
+        found = rows_of(scanned.where("id > 1").selectExpr("id", "before.id AS before"))
+    assert set(found) == {(number, number - 2) for number in range(2, 60)}
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of(traffic.page_views)
     assert "EqualTo(behavior,pv)" in plan
