@@ -32,9 +32,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(documents.select("doc_id").distinct(), "doc_id")
     )
-    known = materialize(known, "labels")
+    # Repeats are folded after the join, so that few labels do not cost a shuffle of all ids.
+    known = materialize(known.join(documents.select("doc_id"), "doc_id").distinct(), "labels")
     totals = dict(known.groupBy("label").count().collect())
 
     def drawn(label: int) -> DataFrame:
