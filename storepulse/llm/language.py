@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.letters import Letters, as_lists, letter_blocks
+from storepulse.llm.letters import Letters, as_lists, letters_of, text_blocks
 from storepulse.llm.text import whole_text
 
 UNDETERMINED = "und"
@@ -49,25 +49,26 @@ class LanguageModel:
         it is low for mixed and for very short texts. Each further language must add ``penalty``
         times the logarithm of the number of words to the log-likelihood. Ties go to the language
         that sorts first. A text without letters, or a model without languages, gives ``und`` with
-        score 0.
+        score 0. A very long text is read in stretches, which n-grams do not cross, and is then
+        fitted as one mixture over all of its words.
         """
         if most_per_text < 1:
             raise ValueError(f"most_per_text must be at least 1: {most_per_text!r}")
 
         @F.arrow_udf(_RESULT)
         def languages(texts: pa.Array) -> pa.Array:
-            blocks = letter_blocks(texts)
+            blocks = text_blocks(texts)
             return pa.concat_arrays([self._identify(b, most_per_text, penalty) for b in blocks])
 
         return languages(whole_text(text))
 
-    def _identify(self, letters: Letters, most_per_text: int, penalty: float) -> pa.StructArray:
+    def _identify(self, block: list[str], most_per_text: int, penalty: float) -> pa.StructArray:
         # The first column stands for no language, and wins only where all proportions are zero.
         names = pa.array([UNDETERMINED, *self.languages])
-        shares, chosen = np.zeros((2, len(letters.word_counts), len(names)))
-        has_words = letters.word_counts > 0
-        if self.languages and has_words.any():
-            mixtures = Mixtures(self._word_likelihoods(letters), letters.word_counts[has_words])
+        shares, chosen = np.zeros((2, len(block), len(names)))
+        likelihoods, word_counts = self._read(block)
+        if (has_words := word_counts > 0).any():
+            mixtures = Mixtures(likelihoods, word_counts[has_words])
             among_all, selected = mixtures.select(most_per_text, penalty)
             shares[has_words, 1:], chosen[has_words, 1:] = among_all.T, selected.T
 
@@ -82,6 +83,15 @@ class LanguageModel:
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    def _read(self, block: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The likelihoods of all words of a block, and how many of them each text has."""
+        likelihoods, word_counts = [np.empty((len(self.languages), 0))], np.zeros(len(block), int)
+        for letters in letters_of(block):
+            if self.languages and len(letters.starts):
+                likelihoods.append(self._word_likelihoods(letters))
+                word_counts += letters.word_counts
+        return np.concatenate(likelihoods, axis=1), word_counts
+
     def _word_likelihoods(self, letters: Letters) -> np.ndarray:
         """For each language and word, the likelihood relative to the word's likeliest language."""
         grams = list(_ngram_buckets(letters))
@@ -133,7 +143,8 @@ class Mixtures:
         return np.add.reduceat(np.log(self._joint(proportions).sum(axis=0)), self._first_words)
 
     def _joint(self, proportions: np.ndarray) -> np.ndarray:
-        return np.repeat(proportions, self._counts, axis=1) * self._likelihoods
+        joint = np.repeat(proportions, self._counts, axis=1)
+        return np.multiply(joint, self._likelihoods, out=joint)
 
 
 def fit_languages(examples: DataFrame, most_languages: int = 256) -> LanguageModel:
@@ -152,8 +163,8 @@ def fit_languages(examples: DataFrame, most_languages: int = 256) -> LanguageMod
         counts = np.zeros((len(names), _BUCKETS), np.int64)
         for batch in batches:
             for name in pc.unique(batch["lang"]):
-                for letters in letter_blocks(batch["text"].filter(pc.equal(batch["lang"], name))):
-                    counts[names.index(name.as_py())] += _ngram_counts(letters)
+                for block in text_blocks(batch["text"].filter(pc.equal(batch["lang"], name))):
+                    counts[names.index(name.as_py())] += sum(map(_ngram_counts, letters_of(block)))
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts.ravel()[cells]})
 

@@ -1,5 +1,6 @@
 """Texts as arrays of letters, so that a task can hash their words without a loop over them."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -8,11 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Working arrays take a multiple of this, or of the longest text, and mostly stay in the CPU cache.
+# Working arrays take a multiple of this, or of the longest word, and mostly stay in the CPU cache.
 BLOCK_BYTES = 1 << 17
 # Blanks between neighbouring texts. No n-gram up to this length plus one sees two texts.
 GAP = 4
 
+_NOT_A_LETTER = re.compile(r"[\W\d_]")
+
 
 @dataclass(frozen=True)
 class Letters:
@@ -34,12 +37,29 @@ class Letters:
         return cls(codes * is_letter, starts, ends, np.diff(words_so_far, prepend=0))
 
 
-def letter_blocks(texts: pa.Array) -> Iterator[Letters]:
-    """All of the non-null ``texts`` in order, in blocks of whole texts."""
-    bytes_so_far = np.cumsum(pc.binary_length(texts).to_numpy() + GAP)
-    cuts = np.flatnonzero(np.diff(bytes_so_far // BLOCK_BYTES)) + 1
-    for first, end in pairwise([0, *cuts, len(texts)]):
-        yield Letters.of(texts[first:end].to_pylist())
+def text_blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """All of the non-null ``texts`` in order, in blocks of several short ones or one long one."""
+    sizes = pc.binary_length(texts).to_numpy() + GAP
+    is_full, is_long = np.diff(np.cumsum(sizes) // BLOCK_BYTES) > 0, sizes[:-1] > BLOCK_BYTES
+    for first, end in pairwise([0, *np.flatnonzero(is_full | is_long) + 1, len(texts)]):
+        yield texts[first:end].to_pylist()
+
+
+def letters_of(block: list[str]) -> Iterator[Letters]:
+    """The letters of a block of texts: all at once, or stretch by stretch if it is one long one."""
+    if len(block) == 1:
+        yield from (Letters.of([stretch]) for stretch in stretches(block[0], _NOT_A_LETTER))
+    else:
+        yield Letters.of(block)
+
+
+def stretches(text: str | bytes, boundary: re.Pattern) -> Iterator[str | bytes]:
+    """The whole text, cut before the first ``boundary`` after each block's worth of it."""
+    start = 0
+    while cut := boundary.search(text, start + BLOCK_BYTES):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:

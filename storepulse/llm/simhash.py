@@ -4,6 +4,8 @@ Documents with the same fingerprint are folded first, so the search for links an
 each fingerprint once, however many copies it has.
 """
 
+import re
+from collections.abc import Iterable, Iterator
 from itertools import islice, repeat
 
 import numpy as np
@@ -15,13 +17,16 @@ from xxhash import xxh64_intdigest
 from storepulse.functions.parameters import positive_count
 from storepulse.llm.duplicates import group_figures, precedence, verdict_columns
 from storepulse.llm.hamming import BITS, hamming_links
-from storepulse.llm.text import utf8
+from storepulse.llm.letters import stretches
+from storepulse.llm.text import BLANK, utf8
 from storepulse.operators.graphs import connected_components
 from storepulse.operators.lookup import lookup
 from storepulse.storage.scratch import materialize
 
 HASH_SEED = 42
 
+_BLANK = re.compile(BLANK.encode())
+
 
 def near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = 2
@@ -58,15 +63,27 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+        return pa.array([fingerprint_of(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     return fingerprints(utf8(text))
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
+def fingerprint_of(text: bytes, shingle_words: int) -> int:
+    """:func:`simhash` of one text in UTF-8."""
+    votes, voters = np.zeros(BITS, np.uint32), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(votes > voters // 2).tobytes(), signed=True)
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """All shingles, stretch by stretch. Each stretch takes over the last words before it."""
+    words, is_short = [], True
+    for stretch in stretches(text, _BLANK):
+        words = words[max(len(words) - size + 1, 0) :] + stretch.lower().split()
+        is_short &= len(words) < size
+        yield map(b" ".join, zip(*(islice(words, skip, None) for skip in range(size))))
+    if is_short and words:
+        yield [b" ".join(words)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.parameters import positive_count
 from storepulse.llm.factorization import FactorizationMachine, fit_machine
-from storepulse.llm.letters import Letters, as_lists, letter_blocks
+from storepulse.llm.letters import Letters, as_lists, letters_of, text_blocks
 from storepulse.llm.sampling import labelled_sample
 from storepulse.llm.text import whole_text
 from storepulse.storage.scratch import materialize
@@ -35,13 +35,13 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate(list(map(self._scores, letter_blocks(texts)))))
+            return pa.array(np.concatenate(list(map(self._scores, text_blocks(texts)))))
 
         return toxicity(whole_text(text))
 
-    def _scores(self, letters: Letters) -> np.ndarray:
-        rows, features = _known_terms(self.terms, *_hashed_terms(letters))
-        return self.machine.probabilities(rows, features, len(letters.word_counts))
+    def _scores(self, block: list[str]) -> np.ndarray:
+        rows, features = _known_terms(self.terms, *hashed_terms(block))
+        return self.machine.probabilities(rows, features, len(block))
 
 
 def fit_toxicity(
@@ -63,8 +63,8 @@ def fit_toxicity(
 
     @F.arrow_udf("array<int>")
     def term_lists(texts: pa.Array) -> pa.Array:
-        blocks = letter_blocks(texts)
-        return pa.concat_arrays([_per_row(*_hashed_terms(b), len(b.word_counts)) for b in blocks])
+        blocks = text_blocks(texts)
+        return pa.concat_arrays([_per_row(*hashed_terms(block), len(block)) for block in blocks])
 
     sample = labelled_sample(documents, labels, examples_per_label)
     sample = materialize(sample.withColumn("terms", term_lists(whole_text())).drop("text"), "terms")
@@ -105,8 +105,14 @@ def _log_likelihood(hits: Column, tries: Column) -> Column:
     return hit + miss - both
 
 
-def _hashed_terms(letters: Letters) -> tuple[np.ndarray, np.ndarray]:
+def hashed_terms(block: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The number of a text and the 31-bit hash of a term, once for each term of each text."""
+    pairs = _distinct(np.concatenate([_term_pairs(letters) for letters in letters_of(block)]))
+    return pairs >> 32, pairs.astype(np.int32)
+
+
+def _term_pairs(letters: Letters) -> np.ndarray:
+    """Distinct numbers that hold a text's number in their upper half and a hash in their lower."""
     # Differences of running sums give the polynomial hash of any stretch, modulo 2^64.
     powers, inverses = (
         np.cumprod(np.full(len(letters.codes), base, np.uint64))
@@ -119,9 +125,12 @@ def _hashed_terms(letters: Letters) -> tuple[np.ndarray, np.ndarray]:
     hashes = ((hashes ^ (hashes >> 32)) * np.uint64(_HASH_BASE)) >> 33
 
     rows = np.repeat(np.arange(len(letters.word_counts)), letters.word_counts)
-    pairs = np.sort((rows << 32) | hashes.astype(np.int64), axis=None)
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs >> 32, pairs.astype(np.int32)
+    return _distinct((rows << 32) | hashes.astype(np.int64))
+
+
+def _distinct(pairs: np.ndarray) -> np.ndarray:
+    pairs = np.sort(pairs, axis=None)
+    return pairs[np.diff(pairs, prepend=-1) != 0]
 
 
 def _known_terms(terms: np.ndarray, rows: np.ndarray, hashes: np.ndarray) -> tuple:
