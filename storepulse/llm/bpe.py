@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm.letters import as_lists
+from storepulse.llm.letters import as_lists, stretches
 from storepulse.llm.text import whole_text
 
 # How byte-level tokenizers cut a text: letters, contractions, digits, other marks, white space.
@@ -30,6 +30,9 @@ PIECE = r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)
 MEMO_PIECES = 1_000_000
 MEMO_PIECE_LENGTH = 40
 
+# No piece goes on from a visible character into white space, so a text can be cut there.
+_AFTER_WORD = regex.compile(r"(?<=\S)\s")
+
 
 @dataclass(frozen=True)
 class BytePairTokenizer:
@@ -99,14 +102,17 @@ class BytePairTokenizer:
                 memo[piece] = packed
             return packed
 
+        def encode_stretch(stretch: str) -> bytes:
+            pieces = find_pieces(stretch, concurrent=False)
+            return b"".join([memo.get(piece) or encode_piece(piece) for piece in pieces])
+
         def encode(text: str) -> bytes:
             parts = []
-            for place, stretch in enumerate(specials.split(text)):
+            for place, part in enumerate(specials.split(text)):
                 if place % 2:
-                    parts.append(array("i", [self.special_ids[stretch]]))
+                    parts.append(array("i", [self.special_ids[part]]))
                 else:
-                    pieces = find_pieces(stretch, concurrent=False)
-                    parts += [memo.get(piece) or encode_piece(piece) for piece in pieces]
+                    parts += map(encode_stretch, stretches(part, _AFTER_WORD))
             return b"".join(parts)
 
         return encode

@@ -1,6 +1,7 @@
 """Encoding and decoding against the tokenizers library."""
 
 import os
+import tracemalloc
 from array import array
 from hashlib import sha256
 
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from storepulse.llm import bpe, queries
+from storepulse.llm import bpe, letters, queries
 from storepulse.llm.bpe import BytePairTokenizer, merge_symbols
 from tests.llm.corpus import prose, stored
 
@@ -17,6 +18,7 @@ PATH = f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}"
 TOKENIZER, LIBRARY = BytePairTokenizer.load(PATH), Tokenizer.from_file(PATH)
 ENCODE = TOKENIZER.text_encoder({})
 TRICKY = ["<|endoftext|>", "<|endoftext", "'s", "'LL", "'ll", " ", "  ", "\n", "\r\n", "aaa", "12"]
+TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs", "Cn"]))
 
 
 def ids_of(text):
@@ -24,11 +26,30 @@ def ids_of(text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from(TRICKY) | st.characters(exclude_categories=["Cs", "Cn"])))
+@given(TEXTS)
 def test_any_text_gets_the_librarys_ids(parts):
     assert list(array("i", ENCODE("".join(parts)))) == ids_of("".join(parts))
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(TEXTS, st.integers(1, 10))
+def test_cutting_a_text_into_stretches_changes_no_id(parts, size):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(letters, "BLOCK_BYTES", size)
+        assert list(array("i", ENCODE("".join(parts)))) == ids_of("".join(parts))
+
+
+def test_memory_stays_near_the_size_of_the_ids():
+    text = f"{prose(0, 10_000)} " * 100
+    tracemalloc.start()
+    try:
+        packed = ENCODE(text)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * len(packed)
+
+
 def test_odd_rows_make_the_round_trip(odd_documents):
     encoded = odd_documents.withColumn("ids", TOKENIZER.encode())
     for text, ids, decoded in encoded.select("text", "ids", TOKENIZER.decode()).collect():
