@@ -30,6 +30,7 @@ from storepulse.sources.feeds import (
 )
 from storepulse.sources.logs import ACCESS_LOG, BEHAVIOR_LOG, LOGS, ORDER_LOG, RECEIPT_LOG, Log
 from storepulse.sources.text_files import read_text_lines, stream_text_lines
+from storepulse.storage.tables import TableStore
 from storepulse.streaming import alerts, logins, orders, payments, shopping, traffic
 
 # Each streaming job and each stored table, with its inputs in the order of the ``--input`` paths.
@@ -156,6 +157,11 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return backfill(spark, options.data, options.output, options.names or [*ANALYSES], parameters)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    for path in TableStore(spark, options.folder.rstrip("/")).unused_paths():
+        print(path)
+
+
 def _inputs(sources: list[Feed | Log], options: argparse.Namespace) -> list[tuple[Feed | Log, str]]:
     if len(options.input) != len(sources):
         raise ValueError(f"give one --input path for each of {[s.table for s in sources]}")
@@ -220,6 +226,9 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("--input", required=True, help="all order events")
     repair.add_argument("--verdicts", help="the results folder of the order_timeouts job")
     repair.add_argument("--within", default="15 seconds", help="the time limit for paying")
+    unused = commands.add_parser("unused", help="list what earlier runs left in a table store")
+    unused.add_argument("folder", help="the folder that holds the store's commits")
+    unused.set_defaults(run=_unused, show=0)
 
     for added in (query, history):
         added.add_argument("--data", required=True, help="folder with the <table>.parquet tables")

@@ -24,6 +24,7 @@ from storepulse.storage.scratch import materialize
 COMMITS_KEPT = 10
 PARTS_PER_LEVEL = 8
 
+_VERSION = "version"
 _PART = "part"
 _WHOLE = ""
 
@@ -36,8 +37,8 @@ class TableStore:
         self.root = root
         self._files = Files(spark, root)
         self._head = {"number": 0, "progress": {}, "tables": {}}
-        if commits := self._files.names(f"{root}/commits"):
-            self._head = json.loads(self._files.read_text(f"{root}/commits/{commits[-1]}"))
+        if commits := self._children(f"{root}/commits"):
+            self._head = json.loads(self._files.read_text(commits[-1]))
         self._draft: dict | None = None
         self._own_versions: dict[str, OwnPath] = {}
         self._own_commits: deque[tuple[OwnPath, set[str]]] = deque()
@@ -148,20 +149,46 @@ class TableStore:
         for name in partitions:
             del self._draft["tables"][table]["versions"][name]
 
-    def _read(self, table: str, entry: dict, partitions: Iterable[str] | None = None) -> DataFrame:
+    def unused_paths(self) -> list[str]:
+        """The commit files and folders that none of the latest ``COMMITS_KEPT`` commits needs.
+
+        A run removes only what it made itself, so these pile up over many runs. Act on the list
+        only while no job writes to the store: it includes the folders of a step that is under way.
+        """
+        if not (commits := self._children(f"{self.root}/commits")):
+            raise ValueError(f"{self.root} holds no committed tables")
+        needed = {
+            path
+            for commit in commits[-COMMITS_KEPT:]
+            for table, entry in json.loads(self._files.read_text(commit))["tables"].items()
+            for path in self._paths(table, entry)
+        }
+        unused = commits[:-COMMITS_KEPT]
+        for table in self._children(self.root):
+            for version in set(self._children(table, f"{_VERSION}-")) - needed:
+                parts = set(self._children(version))
+                unused += parts - needed if parts & needed else [version]
+        return sorted(unused)
+
+    def _children(self, folder: str, prefix: str = "") -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names(folder) if name.startswith(prefix)]
+
+    def _paths(self, table: str, entry: dict, partitions: Iterable[str] | None = None) -> list[str]:
         versions = entry["versions"]
-        paths = [
+        return [
             f"{self.root}/{table}/{versions[value]}" + (f"/{_PART}={value}" if value else "")
             for value in (versions if partitions is None else partitions)
             if value in versions
         ]
-        schema = StructType.fromJson(entry["schema"])
+
+    def _read(self, table: str, entry: dict, partitions: Iterable[str] | None = None) -> DataFrame:
+        schema, paths = StructType.fromJson(entry["schema"]), self._paths(table, entry, partitions)
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def _write(self, table: str, rows: DataFrame, split_by: str | None) -> str:
         if self._draft is None:
             raise RuntimeError("tables can only be changed within a step")
-        folder = self._files.new_folder(f"{self.root}/{table}", "version")
+        folder = self._files.new_folder(f"{self.root}/{table}", _VERSION)
         version = folder.path.rpartition("/")[2]
         self._own_versions[version] = folder
         rows.write.parquet(folder.path, mode="append", partitionBy=split_by)

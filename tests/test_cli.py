@@ -36,6 +36,18 @@ def test_stream_reads_text_files_with_the_given_parameters(spark, text_log, tmp_
     assert rows_of(quarantine, "file_name", "raw_line") == [(path, "broken")]
 
 
+def test_unused_prints_what_earlier_runs_left(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("storepulse.storage.tables.COMMITS_KEPT", 1)
+    for _ in range(2):
+        earlier = sorted(tmp_path.glob("*/[!.]*"))
+        store = TableStore(spark, str(tmp_path))
+        with store.step():
+            store.replace("numbers", spark.range(1))
+    main(["unused", f"{tmp_path}/"])
+    assert capsys.readouterr().out.splitlines() == [str(path) for path in earlier]
+    assert [path.exists() for path in earlier] == [True, True]
+
+
 def test_a_loaded_log_can_be_streamed_and_another_table_cannot(spark, tmp_path, capsys):
     (tmp_path / "log.csv").write_text("1,create,,5\n1,pay,x,9\n2,create,,90000\n")
     main(["ingest", "order_log", "--text", f"--input={tmp_path}/log.csv", f"--output={tmp_path}"])

@@ -1,4 +1,5 @@
 from pathlib import Path
+from shutil import copytree
 from tempfile import gettempdir
 from types import SimpleNamespace
 
@@ -76,6 +77,37 @@ def test_a_run_removes_its_own_old_versions_and_no_others(spark, tmp_path, monke
     assert earlier_run.exists() and len([*(tmp_path / "totals").iterdir()]) == 2
 
 
+def test_a_store_is_whole_without_its_unused_paths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMMITS_KEPT", 2)
+    root = tmp_path / "store"
+    for rows in [(1, 1), (2, 20)], [(1, 1)], [(1, 1)], [(1, 1)]:
+        add(TableStore(spark, str(root)), counts(spark, *rows))
+    (root / "totals" / "notes").mkdir()
+    unused = TableStore(spark, str(root)).unused_paths()
+
+    def listed(folder, names):
+        return [name for name in names if f"{folder}/{name}" in unused]
+
+    lean = copytree(root, tmp_path / "lean", ignore=listed)
+    reopened = TableStore(spark, str(lean))
+    assert (rows_of(reopened.read("totals")), reopened.unused_paths()) == ([(1, 4), (2, 20)], [])
+    all_files = spark.read.parquet(f"{lean}/totals", recursiveFileLookup=True)
+    assert rows_of(all_files) == [(1, 3), (1, 4), (2, 20)]
+    assert (lean / "totals" / "notes").exists()
+
+
+def test_the_folders_of_a_failed_step_are_unused(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="no committed tables"):
+        store.unused_paths()
+    with store.step():
+        store.replace("totals", counts(spark, (1, 10), (2, 20)), split_by="day")
+    with pytest.raises(InterruptedError), store.step():
+        store.replace("lost", counts(spark, (5, 5)))
+        raise InterruptedError
+    assert store.unused_paths() == [str(path) for path in (tmp_path / "lost").iterdir()] != []
+
+
 def test_appending_completes_a_partial_load(spark, tmp_path):
     rows = [(1, 10), (1, 11), (2, 20)]
     append_new(counts(spark, rows[0]), str(tmp_path), ["total"], "day")
