@@ -12,7 +12,8 @@ from tests.support import session_settings, write_tables
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task is tried again, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from storepulse.sources.feeds import ACCOUNT_REVIEWS_SCHEMA, FEEDS
@@ -70,6 +71,22 @@ def lines_of(spark, **files):
     return frame(spark, LINE_SCHEMA, rows)
 
 
+def failing_once(rows, failures):
+    """The rows, but the first attempt of each task fails after handing them on.
+
+    Each such failure leaves a file in the folder ``failures``.
+    """
+    failures.mkdir(exist_ok=True)
+
+    def relay(batches):
+        yield from batches
+        if (task := TaskContext.get()).attemptNumber() == 0:
+            (failures / str(task.taskAttemptId())).touch()
+            raise OSError("a failure made up for the test")
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
 def rows_of(result, *columns):
     """The rows as sorted tuples, nulls first, with timestamps as epoch seconds."""
     result = result.select(*columns) if columns else result

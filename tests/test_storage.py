@@ -10,7 +10,7 @@ from storepulse.storage import tables
 from storepulse.storage.appends import append_new, publish_batch
 from storepulse.storage.scratch import materialize, scratch_folder, scratch_scope
 from storepulse.storage.tables import TableStore
-from tests.support import frame, rows_of
+from tests.support import failing_once, frame, rows_of
 
 
 def counts(spark, *rows):
@@ -121,6 +121,14 @@ def test_publishing_again_adds_only_the_missing_outputs(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["day=1", "day=2"]
 
 
+def test_repeated_tasks_publish_and_count_each_row_once(spark, tmp_path):
+    rows = failing_once(spark.range(50_000, numPartitions=2), tmp_path / "failures")
+    count, _ = publish_batch(rows, f"{tmp_path}/out", 0)
+    published = spark.read.parquet(f"{tmp_path}/out")
+    assert count == published.count() == published.distinct().count() == 50_000
+    assert len([*(tmp_path / "failures").iterdir()]) == 2
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with scratch_scope():
         (file,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
