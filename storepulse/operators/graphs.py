@@ -6,19 +6,26 @@ whose skewed partitions adaptive execution splits.
 """
 
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.conditions import all_present
+from storepulse.operators import packed_walk
 from storepulse.operators.lookup import lookup
 from storepulse.session import session_for_iterations
 from storepulse.storage.scratch import Generations, materialize, materialize_measured
 
 MERGE_RADIUS = 3
 WALK_STEPS_PER_CHECK = 8
-# The links of a node with more than this many are spread over several tasks.
+# Links, even those of one node, are spread over several tasks only if there are more than this.
 HUB_LINKS = 50_000
+# The nodes and links of an average block of the walk are at most this many, at any graph size.
+BLOCK_SIZE = 2_000_000
+# A block is split when hubs give it more links than this multiple of the average size.
+BLOCK_SLACK = 1.5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -159,56 +166,93 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and the tolerance must be positive")
     caller = edges.sparkSession
-    edges = materialize(edges, "edges")
-    outgoing = edges.groupBy("source").agg(
-        F.sum("weight").alias("total"), F.ceil(F.count("*") / HUB_LINKS).alias("salts")
-    )
-    nodes = nodes.toDF("source").join(outgoing, "source", "left").fillna({"salts": 1})
-    nodes = materialize(nodes, "nodes")
+    edges = materialize(edges.where(F.col("weight").isNotNull()), "edges")
+    nodes = _placed_nodes(nodes, edges)
+    blocks = nodes.groupBy("block").agg(F.count("*"), F.sum("links")).collect()
+    if not blocks:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+    parts = _parts_of(blocks)
+    part_count, node_count = sum(map(len, parts.values())), sum(size for _, size, _ in blocks)
+
     steady = session_for_iterations(caller)
-    links = materialize(_salted_links(edges, nodes, damping), "links", steady)
-    links = links.repartition("source", "salt").persist()
+    state = materialize(packed_walk.first_state(nodes, parts, damping), "scores", steady)
+    tiles = packed_walk.pack_links(_placed_links(edges, nodes, parts, damping), parts)
+    tiles = materialize(tiles, "links", steady).repartitionById(part_count, "part")
+    tiles = tiles.sortWithinPartitions("part").persist()
     try:
-        scores = _walk(links, materialize(nodes, "nodes", steady), damping, tolerance)
-        return materialize(scores, "scores", caller)
+        scores = _walk(tiles, state, part_count, node_count, damping, tolerance)
+        scores = materialize(scores, "scores", caller)
     finally:
-        links.unpersist()
+        tiles.unpersist()
+    return nodes.join(scores, ["block", "position"]).select("node", "score")
 
 
-def _salted_links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The links, to be shuffled once for all steps. Only a hub's have more than one ``salt``."""
-    shares = lookup(edges, nodes, ["source"]).select(
-        "source",
-        F.pmod(F.xxhash64("target"), "salts").alias("salt"),
-        "target",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
-        F.lit(None).alias("target_salts"),
+def _placed_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``position`` in a ``block``, its ``links`` and their ``total``."""
+    outgoing = edges.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("total"), F.count("*").alias("links")
+    )
+    nodes = nodes.toDF("node").where(all_present("node")).join(outgoing, "node", "left")
+    size = F.coalesce(F.sum(F.col("links") + 1), F.lit(1))
+    nodes, found = materialize_measured(nodes.fillna({"links": 0}), "nodes", size=size)
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    waves = ceil(found["size"] / (cores * BLOCK_SIZE))
+    blocks = min(waves * cores, ceil(found["size"] / HUB_LINKS))
+    in_block = Window.partitionBy("block").orderBy("node")
+    placed = (
+        nodes.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"))
+        .withColumn("position", F.row_number().over(in_block) - 1)
+        .withColumn("dead_end", F.col("links") == 0)
+    )
+    return materialize(placed, "nodes")
+
+
+def _parts_of(blocks: list[tuple[int, int, int]]) -> dict[int, range]:
+    """The numbers of each block's parts, from one row ``(block, nodes, links)`` per block."""
+    average = sum(nodes + links for _, nodes, links in blocks) / len(blocks)
+    most_links = max(HUB_LINKS, BLOCK_SLACK * average)
+    parts, first = {}, 0
+    for block, _, links in sorted(blocks):
+        parts[block] = range(first, first + max(1, ceil(links / most_links)))
+        first = parts[block].stop
+    return parts
+
+
+def _placed_links(
+    edges: DataFrame, nodes: DataFrame, parts: dict[int, range], damping: float
+) -> DataFrame:
+    """The edges between places instead of nodes, each in a ``part`` of its source's block."""
+    spans = [{"block": block, "first": own[0], "parts": len(own)} for block, own in parts.items()]
+    spans = F.broadcast(edges.sparkSession.createDataFrame(pa.Table.from_pylist(spans)))
+    sources = nodes.join(spans, "block").select("node", "position", "total", "first", "parts")
+    leaving = edges.join(sources.withColumnRenamed("node", "source"), "source").select(
+        (F.col("first") + F.pmod(F.hash("target"), "parts")).cast("int").alias("part"),
+        F.col("position").alias("source"),
+        F.col("target").alias("node"),
+        (damping * F.col("weight") / F.col("total")).cast("double").alias("share"),
     )
-    # A weightless loop at every node keeps it in the aggregate, and brings its number of salts.
-    loops = nodes.select("source", F.lit(0), "source", F.lit(0.0), "salts")
-    return shares.union(loops)
-
-
-def _walk(links: DataFrame, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    # Scores are scaled so that every node receives 1 - damping by jumps. With that constant, all
-    # steps run the same generated code.
-    score, generations = F.col("score"), Generations("scores")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-    received = 1 - damping + F.sum(F.col("share") * score), F.max("target_salts")
-    jumping = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping) * score
-    change = F.abs(F.col("earlier") / score - 1)
-    figures = F.max(change).alias("change"), F.sum(score).alias("sum"), F.avg(jumping).alias("jump")
-
-    scores = nodes.withColumn("score", F.lit(1.0))
+    return leaving.join(nodes.select("node", "block", "position"), "node").drop("node")
+
+
+def _walk(
+    tiles: DataFrame,
+    state: DataFrame,
+    part_count: int,
+    node_count: int,
+    damping: float,
+    tolerance: float,
+) -> DataFrame:
+    figures = F.max("change").alias("change"), *(F.sum(x).alias(x) for x in ("sum", "jump"))
+    generations, scale = Generations("scores"), 1.0
     while True:
-        earlier = scores.select("source", "total", score.alias("earlier"))
-        for _ in range(WALK_STEPS_PER_CHECK):
-            leaving = scores.select("source", "score", every_salt).hint("shuffle_hash")
-            arriving = links.join(leaving, ["source", "salt"]).groupBy("target")
-            scores = arriving.agg(*received).toDF("source", "score", "salts")
+        flows = packed_walk.step(tiles, state, part_count, damping, scale)
+        for _ in range(WALK_STEPS_PER_CHECK - 1):
+            flows = packed_walk.step(tiles, flows, part_count, damping)
         observation = Observation()
-        scores = generations.store(scores.join(earlier, "source").observe(observation, *figures))
+        state = packed_walk.next_state(state, flows, damping, scale)
+        state = generations.store(state.observe(observation, *figures))
         found = observation.get
-        if found["change"] is None or found["change"] <= tolerance:
-            return scores.select("source", score / found["sum"]).toDF("node", "score")
-        scores = scores.withColumn("score", score * ((1 - damping) / found["jump"]))
+        if found["change"] <= tolerance:
+            scores = packed_walk.unpack_scores(state, damping)
+            return scores.withColumn("score", F.col("score") / found["sum"])
+        scale = (1 - damping) * node_count / found["jump"]

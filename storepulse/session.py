@@ -27,7 +27,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def session_for_iterations(spark: SparkSession) -> SparkSession:
     """A sibling of ``spark`` for many steps that all have the same plan and no skew.
 
-    It does not plan again after every stage, and equal stages share their compiled code.
+    It does not plan again after every stage, and equal stages share their compiled code. Shuffle
+    files go as soon as their query has ended. Rows may hold large arrays, so few are read at once.
     """
     sibling = spark.newSession()
     for key in ("spark.sql.shuffle.partitions", "spark.checkpoint.dir"):
@@ -35,4 +36,6 @@ def session_for_iterations(spark: SparkSession) -> SparkSession:
             sibling.conf.set(key, value)
     sibling.conf.set("spark.sql.adaptive.enabled", "false")
     sibling.conf.set("spark.sql.codegen.useIdInClassName", "false")
+    sibling.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    sibling.conf.set("spark.sql.parquet.columnarReaderBatchSize", "8")
     return sibling

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from storepulse.operators import graphs
 from storepulse.queries import journeys, logins
@@ -115,3 +116,36 @@ def test_item_flow_rank_is_the_stationary_distribution(spark, request, monkeypat
     visits = np.linalg.solve(np.eye(len(index)) - walk, np.ones(len(index)))
     expected = dict(zip(index, visits / visits.sum()))
     assert dict(rows_of(journeys.item_flow_rank(spark, data_dir))) == pytest.approx(expected, 1e-7)
+
+
+def test_a_walk_shuffles_rows_per_block_and_splits_the_links_of_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "HUB_LINKS", 3)
+    monkeypatch.setattr(graphs, "BLOCK_SIZE", 600)
+    random, size = Random(4), 2_000
+    edges = [(0, node, 1) for node in range(1, size)] + [(1, 2, 1), (2, 1, 5)]
+    edges += [(random.randrange(3, size), random.randrange(size), 2) for _ in range(3_000)]
+    edges += edges[-50:]
+    first_step, step = {}, graphs.packed_walk.step
+
+    def watched_step(tiles, *arguments):
+        flows = step(tiles, *arguments)
+        if not first_step:
+            links = tiles.groupBy("part").agg(F.sum(F.length("shares") / 8).alias("links"))
+            first_step["links"] = [links for (links,) in rows_of(links, "links")]
+            first_step["flows"] = rows_of(flows, "block")
+        return flows
+
+    monkeypatch.setattr(graphs.packed_walk, "step", watched_step)
+    nodes = frame(spark, "node bigint", zip(range(size)))
+    table = frame(spark, "source bigint, target bigint, weight bigint", edges)
+    scores = dict(rows_of(graphs.page_rank(nodes, table, damping=0.5, tolerance=1e-7)))
+
+    moves = np.zeros((size, size))
+    for source, target, weight in edges:
+        moves[target, source] += weight
+    walk = 0.5 * moves / np.maximum(moves.sum(axis=0), 1)
+    visits = np.linalg.solve(np.eye(size) - walk, np.ones(size))
+    assert scores == pytest.approx(dict(enumerate(visits / visits.sum())), 1e-7)
+    links, flows = first_step["links"], first_step["flows"]
+    assert sum(links) == len(edges) and max(links) < size / 2
+    assert len(flows) <= len(links) * len(set(flows))
