@@ -1,8 +1,9 @@
 """A Spark session set up for these jobs. The library works in any other session too."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.app.name": "storepulse",
@@ -24,6 +25,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling with the settings of ``spark`` and then these, which no other query gets to see."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """A table or stream of a sibling session as one of ``spark``. Nothing is computed."""
+    rows.createGlobalTempView(view := f"storepulse_{uuid4().hex}")
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def session_for_iterations(spark: SparkSession) -> SparkSession:
     """A sibling of ``spark`` for many steps that all have the same plan and no skew.
 

@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.session import moved_to, session_with
 from storepulse.storage.files import Files
 from storepulse.storage.scratch import scratch_folder
 
 DELIVERY = "delivery"
+# A row group cannot be divided among tasks, so small ones let a job choose how much a task reads.
+ROW_GROUP_BYTES = 2 << 20
 
 
 def delivery_cuts(rows: DataFrame, position: Column, count: int) -> list[int]:
@@ -26,7 +29,10 @@ def delivery_number(position: Column, cuts: list[int]) -> Column:
 def write_deliveries(rows: DataFrame, count: int) -> list[str]:
     """Write the rows to one scratch folder for each value of ``DELIVERY``, from 0 to ``count``."""
     folder = f"{scratch_folder(rows.sparkSession, 'deliveries')}/rows"
-    rows.write.partitionBy(DELIVERY).parquet(folder)
+    # With a file open for every delivery, a task need not hold all its rows to sort them.
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(count + 1)}
+    writer = moved_to(session_with(rows.sparkSession, open_files), rows).write
+    writer.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(DELIVERY).parquet(folder)
     files = Files(rows.sparkSession, folder)
     deliveries = [f"{folder}/{DELIVERY}={number}" for number in range(count)]
     for delivery in deliveries:

@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from storepulse.functions.times import from_utc_wall_clock
+from storepulse.session import moved_to, session_with
+
+# Stateful jobs sort or aggregate all that a task reads, in some 30 times its stored size. So a
+# large micro-batch gets more tasks instead of larger ones.
+_STREAM_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -75,7 +83,9 @@ class Feed:
     def stream(self, spark: SparkSession, path: str, **options: str) -> DataFrame:
         """Like :meth:`read`, for the files that arrive in ``path``, and without their names."""
         self.check_schema(spark, path)
-        return self._either_layout(spark.readStream.options(**options), path).drop("file_name")
+        # Files are split by the settings of the session that opened the stream, wherever it runs.
+        reader = session_with(spark, _STREAM_SPLITS).readStream.options(**options)
+        return moved_to(spark, self._either_layout(reader, path).drop("file_name"))
 
     def from_rows(self, spark: SparkSession, rows: list[tuple]) -> DataFrame:
         """Events from literal rows in the stored column order, for trying out a rule."""

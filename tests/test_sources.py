@@ -85,3 +85,14 @@ def test_deliveries_hold_every_row_once_in_order(spark):
     deliveries = [rows_of(delivery) for delivery in in_deliveries(rows, "seq", 3)]
     assert len(deliveries) == 3 and all(25 <= len(delivery) <= 35 for delivery in deliveries)
     assert [row for delivery in deliveries for row in delivery] == rows_of(rows)
+
+
+def test_deliveries_are_written_with_the_settings_of_their_session(spark):
+    rows = spark.range(5).toDF("seq")
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        settings = spark.conf.getAll
+        (delivery,) = in_deliveries(rows, "seq", 1)
+        assert spark.conf.getAll == settings
+    assert rows_of(delivery) == rows_of(rows)
+    assert all(name.endswith(".gz.parquet") for name in delivery.inputFiles())
+    assert spark.catalog.listTables("global_temp", "storepulse_*") == []

@@ -6,6 +6,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from storepulse.analyses.traffic import page_views
 from storepulse.cli import STREAMS
@@ -16,7 +17,8 @@ from storepulse.sources.logs import Log
 from storepulse.storage import scratch
 from storepulse.storage.tables import TableStore
 from storepulse.streaming.replay import replay
-from tests.support import assert_matches_sql, database, rows_of, write_table
+from storepulse.streaming.shopping import user_sessions_job
+from tests.support import assert_matches_sql, database, rows_of, session_settings, write_table
 
 HOUR = 3_600
 
@@ -239,6 +241,22 @@ def test_a_late_event_joins_two_sessions(feeder):
     assert rows_of(job.finish(), "session_start", "session_end") == [(0, 3_600), (5_401, 5_401)]
 
 
+def test_a_large_delivery_is_merged_into_sessions_by_small_tasks(spark, tmp_path):
+    size, split = 1_000_000, "spark.sql.files.maxPartitionBytes"
+    row = "id", F.xxhash64("id"), F.xxhash64(-F.col("id")), F.lit(1), F.lit("pv"), F.col("id") % 60
+    stored = spark.range(size, numPartitions=1).select(*row).toDF(*BEHAVIOR.columns)
+    stored.write.parquet(f"{tmp_path}/{BEHAVIOR.table}.parquet")
+
+    def one_session_per_task(events, output):
+        return user_sessions_job(events.withColumn("user_id", F.spark_partition_id()), output)
+
+    with session_settings(spark, {split: "128m", "spark.sql.files.minPartitionNum": "1"}):
+        sessions = replay(spark, str(tmp_path), one_session_per_task, BEHAVIOR, deliveries=1)
+        assert spark.conf.get(split) == "128m"
+    per_task = [events for (events,) in rows_of(sessions, "events")]
+    assert sum(per_task) == size and max(per_task) < size / 3
+
+
 @pytest.mark.parametrize(("name", "row"), [("live_visitors", view), ("bitmap_visitors", view_line)])
 def test_visitors_are_visible_while_their_hour_is_open(feeder, name, row):
     job = feeder(name)
