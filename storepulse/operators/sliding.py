Shuffle fewer rows per view in hot_items_by_visitors

Symptom: hot_items_by_visitors shuffled 263 MB to rank 0.04 GB of events.
Evidence: Spans were cut at every hour, so nearly every view became two rows, and were turned into enter and leave rows before the running sum's shuffle. Three shuffles carried 5.9, 5.0 and 6.3 million rows for 4.0 million events.
Fix: Short periods are handled in stretches of up to 200 windows, which cut few spans, and spans become enter and leave rows after their shuffle. Reloads and busy items still fold before they meet in a task. Other sliding counts with short periods share this code; their cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 601 -> 539 s, shuffle 2.94 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 738 -> 302 MB; at 6 GB of input CPU 2455 -> 2321 s, shuffle 17.75 -> 9.28 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 525 -> 574 s, shuffle 2.48 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 738 -> 201 MB.

@@ -19,6 +19,8 @@ from storepulse.functions.times import floor_div
 
 # No task turns more than this many windows of one key into rows at a time.
 WINDOWS_PER_PIECE = 1_024
+# Longer stretches cut fewer spans in two, but bring more rows of a busy key to one task.
+WINDOWS_PER_STRETCH = 200
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,11 @@ class SlidingWindows:
         """The most windows that one event lies in. This many windows in a row are a *period*."""
         return -(-self.size // self.slide)
 
+    @property
+    def stretch(self) -> int:
+        """How many windows in a row are handled together: a long period, or several short ones."""
+        return self.overlap * max(1, WINDOWS_PER_STRETCH // self.overlap)
+
     def with_span(self, events: DataFrame) -> DataFrame:
         """Turn each timed event into a span of weight 1, which is empty between two windows."""
         micros = F.unix_micros("ts")
@@ -52,7 +59,10 @@ class SlidingWindows:
 
         An event's span is about a period long, so each of its pieces touches the start or the end
         of a period. All pieces of a member in one period thus merge into a head and a tail.
+        That cuts nearly every span in two, so short periods are taken a stretch at a time.
         """
+        if self.stretch > self.overlap and self.size % self.slide == 0:
+            return self._distinct_by_stretch(events, keys, member)
         start = F.col("period") * self.overlap
         is_head = F.col("first") == start
         merged = (
@@ -71,26 +81,50 @@ class SlidingWindows:
         spans = merged.select(*keys, F.inline(F.array(head, tail)))
         return spans.where(F.col("first") <= F.col("last")).withColumn("weight", F.lit(1))
 
+    def _distinct_by_stretch(
+        self, events: DataFrame, keys: Sequence[str], member: str
+    ) -> DataFrame:
+        """End each of a member's spans, which are all a period long, where the next one begins.
+
+        Repeats fold before the shuffle, into at most one entry per window that a span starts at.
+        """
+
+        def until_next(first: Column, position: Column) -> Column:
+            return _span(first, F.least(first + self.overlap, F.get("entries", position + 1)) - 1)
+
+        entered = self.with_span(events).withColumn("entry", F.col("first"))
+        spans = (
+            split_spans(entered, self.stretch, "stretch")
+            .groupBy(*keys, member, "stretch")
+            .agg(F.sort_array(F.collect_set("entry")).alias("entries"))
+            .select(*keys, "stretch", F.inline(F.transform("entries", until_next)))
+        )
+        start = F.col("stretch") * self.stretch
+        clipped = clip_spans(spans, start, start + self.stretch - 1)
+        return clipped.select(*keys, "first", "last", F.lit(1).alias("weight"))
+
     def runs(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add up overlapping spans.
 
-        The running sum starts afresh in every period, so however busy a key is, one task sees at
-        most a few rows of it per window of the period.
+        The running sum starts afresh in every stretch, so however busy a key is, one task sees
+        only its distinct spans within that stretch.
         """
         panes = spans.groupBy(*keys, "first", "last").agg(F.sum("weight").alias("weight"))
         enters = F.struct(F.col("first").alias("at"), F.col("weight").alias("change"))
         leaves = F.struct((F.col("last") + 1).alias("at"), (-F.col("weight")).alias("change"))
-        next_period = (F.col("period") + 1) * self.overlap
-        changes = (
-            split_spans(panes, self.overlap, "period")
-            .select(*keys, "period", F.inline(F.array(enters, leaves)))
-            .where(F.col("at") < next_period)
-        )
-        in_order = Window.partitionBy(*keys, "period").orderBy("at")
-        runs = changes.select(
+        next_stretch = (F.col("stretch") + 1) * self.stretch
+        pieces = split_spans(panes, self.stretch, "stretch")
+        if self.stretch > self.overlap:
+            # Most pieces both enter and leave, so they are shuffled before they become two rows.
+            # The number is given, or Spark would size the tasks by the pieces, not their changes.
+            tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            pieces = pieces.repartition(tasks, *keys, "stretch")
+        changes = pieces.select(*keys, "stretch", F.inline(F.array(enters, leaves)))
+        in_order = Window.partitionBy(*keys, "stretch").orderBy("at")
+        runs = changes.where(F.col("at") < next_stretch).select(
             *keys,
             F.col("at").alias("first"),
-            (F.coalesce(F.lead("at").over(in_order), next_period) - 1).alias("last"),
+            (F.coalesce(F.lead("at").over(in_order), next_stretch) - 1).alias("last"),
             F.sum("change").over(in_order).alias("weight"),
         )
         return runs.where((F.col("weight") > 0) & (F.col("first") <= F.col("last")))

@@ -133,6 +133,22 @@ def _row_counts(relation):
     )
 
 
+def shuffled_rows(result):
+    """Compute ``result``, and return how many rows each of its shuffles wrote, the last first."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = [rows for i in range(children.size()) for rows in written(children.apply(i))]
+        return [metric.get().value(), *below] if metric.isDefined() else below
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def side_by_side(request, parameter, check):
     """For a fixture: the future of ``check`` for the ``parameter`` of each test that uses it.
 

@@ -5,10 +5,10 @@ from random import Random
 
 import pytest
 
-from storepulse.analyses.items import hot_items
+from storepulse.analyses.items import hot_items, hot_items_by_visitors
 from storepulse.operators.sliding import SlidingWindows
 from storepulse.sources.feeds import BEHAVIOR
-from tests.support import events_of, rows_of
+from tests.support import events_of, rows_of, shuffled_rows
 
 # Sizes and slides in seconds: tumbling, with gaps, not a multiple, and heavily overlapping.
 SHAPES = [(10, 10), (3, 10), (25, 10), (60, 5), (120, 1), (101, 2)]
@@ -68,3 +68,40 @@ def test_pruning_never_changes_a_ranking(spark, popularity, size, slide, n):
     ]
     ranking = hot_items(events_of(spark, BEHAVIOR, views), f"{size} seconds", f"{slide} seconds", n)
     assert rows_of(ranking) == sorted(expected)
+
+
+@pytest.mark.parametrize(("size", "slide"), [(12, 1), (1, 1), (40, 1), (25, 2)])
+def test_viewers_count_once_among_repeated_and_incomplete_views(spark, size, slide):
+    views = random_views(3, 1_500, lambda random, _: random.randrange(6))
+    views += [(1, 1, 1, "pv", time) for time in range(-200, 400)]
+    incomplete = [(None, 7, 1, "pv", 5), (1, None, 1, "pv", 5), (1, 7, 1, "pv", None)]
+    viewers = defaultdict(lambda: defaultdict(set))
+    for user, item, _, _, time in views:
+        for end in window_ends(time, size, slide):
+            viewers[end][item].add(user)
+    expected = [
+        (end - size, end, rank, item, len(items[item]))
+        for end, items in viewers.items()
+        for rank, item in enumerate(sorted(items, key=lambda i: (-len(items[i]), i))[:3], 1)
+    ]
+    events = events_of(spark, BEHAVIOR, 2 * (views + incomplete))
+    shape = f"{size} seconds", f"{slide} seconds"
+    assert rows_of(hot_items_by_visitors(events, *shape)) == sorted(expected)
+
+
+def test_no_views_give_no_ranking_by_viewers(spark):
+    assert rows_of(hot_items_by_visitors(events_of(spark, BEHAVIOR, []))) == []
+
+
+def test_a_view_is_about_one_row_in_each_shuffle(spark):
+    views = [(number, number, 1, "pv", number * 97) for number in range(2_000)]
+    ranking = hot_items_by_visitors(events_of(spark, BEHAVIOR, views))
+    assert max(shuffled_rows(ranking)[-3:]) < 1.2 * len(views)
+
+
+@pytest.mark.parametrize(("user", "shuffle"), [("0", -1), ("id", -2)], ids=["reloads", "crowd"])
+def test_a_flood_of_one_item_is_folded_before_it_meets_in_a_task(spark, user, shuffle):
+    views = spark.range(0, 50_000, numPartitions=4).selectExpr(
+        f"{user} AS user_id", "1 AS item_id", "'pv' AS behavior", "timestamp_millis(id) AS ts"
+    )
+    assert shuffled_rows(hot_items_by_visitors(views))[shuffle] <= 8
