@@ -1,4 +1,8 @@
-"""How many pages are viewed, and by how many people."""
+"""How many pages are viewed, and by how many people.
+
+To share one pass among analyses, store the :func:`first_views` of their events and window size,
+and hand those to each as ``firsts``.
+"""
 
 from collections.abc import Sequence
 from decimal import Decimal
@@ -31,15 +35,39 @@ def views(events: DataFrame, *required: str) -> DataFrame:
     return events.where(is_view() & all_present("ts", *required))
 
 
-def page_views(events: DataFrame, size: Duration = "1 hour") -> DataFrame:
+def first_views(events: DataFrame, size: Duration = "1 hour") -> DataFrame:
+    """Each user's first view in each window, by time, then ``seq``, with their number of ``views``.
+
+    The views without a user have one row per window too.
+    """
+    # Time and ``seq`` as one number of fixed width, which a hash aggregate can keep.
+    order = micros_between("window_end", "ts").cast("decimal(17)") * Decimal(2**64) + F.col("seq")
+    first = F.min("ts").alias("ts"), F.min_by("seq", order).alias("seq")
+    return (
+        with_window(views(events), size)
+        .groupBy("window_end", "user_id")
+        .agg(*first, F.count("*").alias("views"))
+        .select("seq", "user_id", F.lit("pv").alias("behavior"), "ts", "views")
+    )
+
+
+def page_views(
+    events: DataFrame, size: Duration = "1 hour", *, firsts: DataFrame | None = None
+) -> DataFrame:
     """The number of page views in each window. Works on tables and on watermarked streams."""
-    counted = per_window(with_window(views(events), size)).agg(F.count("*").alias("views"))
+    rows, total = (views(events), F.count("*")) if firsts is None else (firsts, F.sum("views"))
+    counted = per_window(with_window(rows, size)).agg(total.alias("views"))
     return counted.select(*BOUNDS, "views")
 
 
-def unique_visitors(events: DataFrame, size: Duration = "1 hour") -> DataFrame:
+def unique_visitors(
+    events: DataFrame, size: Duration = "1 hour", *, firsts: DataFrame | None = None
+) -> DataFrame:
     """The exact number of users with a view in each window. Works on tables and streams."""
-    visits = per_window(with_window(views(events, "user_id"), size), "user_id").count()
+    if firsts is None:
+        visits = per_window(with_window(views(events, "user_id"), size), "user_id").count()
+    else:
+        visits = with_window(views(firsts, "user_id"), size)
     return per_window(visits).agg(F.count("*").alias("visitors")).select(*BOUNDS, "visitors")
 
 
@@ -109,9 +137,12 @@ def bitmap_visitors(
     size: Duration = "1 hour",
     bits: int = BITMAP_BITS,
     multiplier: int = HASH_MULTIPLIER,
+    *,
+    firsts: DataFrame | None = None,
 ) -> DataFrame:
     """Visitors per window as the set bits of a bitmap. Users who share a bit count once."""
-    return count_set_bits(visitor_bitmaps(events, size, bits, multiplier))
+    rows = events if firsts is None else firsts
+    return count_set_bits(visitor_bitmaps(rows, size, bits, multiplier))
 
 
 def bitmap_size_sweep(
@@ -138,17 +169,14 @@ def bitmap_size_sweep(
     )
 
 
-def running_unique_visitors(events: DataFrame, size: Duration = "1 hour") -> DataFrame:
+def running_unique_visitors(
+    events: DataFrame, size: Duration = "1 hour", *, firsts: DataFrame | None = None
+) -> DataFrame:
     """Every view with the number of users seen so far in its window, by time, then ``seq``."""
     timed = with_window(views(events, "user_id"), size).select("seq", "user_id", "ts", "window_end")
-    # Time and ``seq`` as one number of fixed width, which a hash aggregate can keep.
-    order = micros_between("window_end", "ts").cast("decimal(17)") * Decimal(2**64) + F.col("seq")
+    firsts = first_views(events, size) if firsts is None else firsts
     # One row without a user for each user's first view, which sorts just ahead of that view.
-    arrivals = (
-        timed.groupBy("window_end", "user_id")
-        .agg(F.min("ts").alias("ts"), F.min_by("seq", order).alias("seq"))
-        .drop("user_id")
-    )
+    arrivals = with_window(views(firsts, "user_id"), size).select("window_end", "ts", "seq")
     merged = timed.unionByName(arrivals, allowMissingColumns=True)
     in_order = Sequences.of(merged, ["window_end"], ["ts", "seq", "user_id"], sized_by=timed)
     is_arrival = F.col("user_id").isNull()

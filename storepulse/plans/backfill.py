@@ -5,14 +5,16 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
 from functools import reduce
-from inspect import signature
+from inspect import getfullargspec, signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.analyses import items, logins, marketing, orders, payments, traffic
+from storepulse.functions.durations import as_text, positive_micros
+from storepulse.session import moved_to, session_with
 from storepulse.sources.feeds import BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS, Feed, table_path
-from storepulse.storage.scratch import scratch_scope
+from storepulse.storage.scratch import materialize, scratch_scope
 from storepulse.storage.tables import TableStore
 
 # Running several at once fills the executors that the small stages of one would leave idle.
@@ -64,13 +66,14 @@ def backfill(
 
     def plan(name: str) -> DataFrame:
         inputs = (feed.load(spark, data_dir) for feed in chosen[name].feeds)
-        return chosen[name].compute(*inputs, **parameters.get(name, {}))
+        return chosen[name].compute(*inputs, **parameters.get(name, {}), **shared.get(name, {}))
 
     def write(name: str) -> DataFrame:
         return store.replace(name, results[name], chosen[name].split_by)
 
     store = TableStore(spark, output)
     with scratch_scope(), store.step():
+        shared = _share_first_views(spark, data_dir, names, parameters)
         results = _side_by_side(plan, chosen)
         _side_by_side(write, chosen)
     counts = (
@@ -80,6 +83,31 @@ def backfill(
     return reduce(DataFrame.union, counts)
 
 
+def _share_first_views(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str],
+    parameters: Mapping[str, Mapping[str, object]],
+) -> dict[str, dict[str, DataFrame]]:
+    """Store the first views that the running count needs, as ``firsts`` for all with its windows.
+
+    Without the running count nothing is stored, as the others need less than that on their own.
+    """
+    sizes = {}
+    for name in names:
+        if "firsts" in (accepted := signature(ANALYSES[name].compute).parameters):
+            size = parameters.get(name, {}).get("size", accepted["size"].default)
+            sizes[name] = positive_micros(size)
+    if (length := sizes.get("running_unique_visitors")) is None:
+        return {}
+    firsts = traffic.first_views(BEHAVIOR.load(spark, data_dir), as_text(length))
+    # These rows fold no further. With one file each, tasks hold no more than the one that wrote it.
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    file_by_file = session_with(spark, {"spark.sql.files.openCostInBytes": split})
+    firsts = moved_to(spark, materialize(firsts, "first-views", file_by_file))
+    return {name: {"firsts": firsts} for name in sizes if sizes[name] == length}
+
+
 def _side_by_side[Result](work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
     """Do ``work`` for each name in threads that share the caller's scratch scope."""
     with ThreadPoolExecutor(CONCURRENT_ANALYSES) as pool:
@@ -96,6 +124,6 @@ def _check_request(names: Sequence[str], parameters: Mapping[str, Mapping[str, o
         raise ValueError(f"parameters were given for analyses that are not run: {idle}")
     for name, arguments in parameters.items():
         analysis = ANALYSES[name]
-        accepted = list(signature(analysis.compute).parameters)[len(analysis.feeds) :]
+        accepted = getfullargspec(analysis.compute).args[len(analysis.feeds) :]
         if unknown := sorted(arguments.keys() - {*accepted}):
             raise ValueError(f"unknown parameters {unknown} for {name}; choose from {accepted}")

@@ -6,7 +6,7 @@ import pytest
 
 from storepulse.analyses.orders import order_timeouts
 from storepulse.plans import ledger
-from storepulse.plans.backfill import backfill
+from storepulse.plans.backfill import ANALYSES, backfill
 from storepulse.plans.hourly_traffic import HourlyTraffic
 from storepulse.plans.ingest import MalformedLineError, ingest_log, load_whole_files
 from storepulse.plans.ledger import TransactionLedger
@@ -22,6 +22,7 @@ from tests.odd_tables import odd_tables
 from tests.support import events_of, lines_of, rows_of, session_settings, write_table
 
 DAY = 86_400
+TRAFFIC = ["page_views", "unique_visitors", "bitmap_visitors", "running_unique_visitors"]
 
 
 @contextmanager
@@ -224,6 +225,45 @@ def test_a_backfill_replaces_earlier_results_whole_or_not_at_all(spark, small_di
     assert 0 < daily["page_views"] < hourly["page_views"]
 
 
+ODD_VIEWS = [
+    (9, 1, 1, 1, "pv", 10),
+    (2, 1, None, None, "pv", 10),
+    (3, 2, 1, 1, "pv", 10),
+    (1, 2, 1, 1, "pv", 2_000),
+    (4, -3, 1, 1, "pv", -1),
+    (5, None, 1, 1, "pv", 5),
+    (6, None, 1, 1, "pv", DAY),
+    (7, 4, 1, 1, "pv", None),
+    (8, 5, 1, 1, None, 10),
+    (10, 6, 1, 1, "PV", 10),
+]
+
+
+@pytest.mark.parametrize(
+    ("rows", "parameters"),
+    [(2 * ODD_VIEWS, {}), (ODD_VIEWS, {"unique_visitors": {"size": "10 minutes"}}), ([], {})],
+    ids=["repeated", "another size", "empty"],
+)
+def test_a_backfill_groups_views_once_for_all_analyses_with_the_same_windows(
+    spark, tmp_path, tiny_chunks, monkeypatch, rows, parameters
+):
+    data, output = str(tmp_path / "data"), str(tmp_path / "output")
+    write_table(f"{data}/behavior_events.parquet", "behavior_events", rows)
+    from_events, replace = set(), TableStore.replace
+
+    def noting_inputs(store, name, result, split_by):
+        if any("behavior_events" in path for path in result.inputFiles()):
+            from_events.add(name)
+        return replace(store, name, result, split_by)
+
+    monkeypatch.setattr(TableStore, "replace", noting_inputs)
+    backfill(spark, data, output, TRAFFIC, parameters)
+    for name in TRAFFIC:
+        alone = ANALYSES[name].compute(BEHAVIOR.load(spark, data), **parameters.get(name, {}))
+        assert rows_of(TableStore(spark, output).read(name)) == rows_of(alone)
+    assert from_events == {"running_unique_visitors", *parameters}
+
+
 @pytest.mark.parametrize(
     ("names", "parameters", "complaint"),
     [
@@ -231,6 +271,7 @@ def test_a_backfill_replaces_earlier_results_whole_or_not_at_all(spark, small_di
         (["page_views", "hot_items"], {"hot_items": {"slide": "soon"}}, "not a duration"),
         (["page_views"], {"page_views": {"size": "-1 hour"}}, "must be positive"),
         (["page_views"], {"page_views": {"slide": "1 hour"}}, "unknown parameters"),
+        (["page_views"], {"page_views": {"firsts": None}}, "unknown parameters"),
         (["page_views"], {"hot_items": {"n": 5}}, "not run"),
     ],
 )
