@@ -40,12 +40,20 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
 
 
 def materialize_measured(
-    rows: DataFrame, label: str, spark: SparkSession | None = None, **aggregates: Column
+    rows: DataFrame,
+    label: str,
+    spark: SparkSession | None = None,
+    keep: Column | None = None,
+    **aggregates: Column,
 ) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, and also the values of ``aggregates`` from the same pass."""
+    """Like :func:`materialize`, and also the values of ``aggregates`` from the same pass.
+
+    With ``keep``, all rows are measured, but only those that meet it are stored.
+    """
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed, label, spark), observation.get
+    kept = observed if keep is None else observed.where(keep)
+    return materialize(kept, label, spark), observation.get
 
 
 class Generations:

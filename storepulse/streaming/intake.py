@@ -58,6 +58,12 @@ class Input:
         """Those of the input's rows that are events with a time."""
         return accepted(rows) if self._is_log else rows.where(F.col("ts").isNotNull())
 
+    def may_be_set_aside(self, settled: int) -> Column:
+        """Met by a micro-batch's malformed lines, and by its events from before ``settled``."""
+        row = F.col(self.name)
+        behind = F.unix_micros(row["ts"]) < settled
+        return (behind | row["reason"].isNotNull()) if self._is_log else behind
+
     def figures(self) -> Column:
         """An aggregate of all that a job needs to know about a micro-batch beforehand."""
         row = F.col(self.name)

@@ -208,10 +208,11 @@ class StreamJob:
             last_handled = self.tables.progress.get("batch", -1)
             if batch_id < last_handled:
                 raise RuntimeError(f"the checkpoints in {self.output} are older than its results")
+            keep = self._bound_for_an_output(batches_back) if more_streams else None
             with scratch_scope():
                 # Reading the batch exactly once commits the query's state. The job's own session
                 # then takes over, since the query's copy of it has no adaptive execution.
-                batch, found = materialize_measured(batch, "batch", self.spark, **figures)
+                batch, found = materialize_measured(batch, "batch", self.spark, keep, **figures)
                 if batch_id == last_handled:
                     return
                 with self.tables.step(batch=batch_id):
@@ -221,6 +222,13 @@ class StreamJob:
 
         self._writer = stream.writeStream.foreachBatch(run)
 
+    def _bound_for_an_output(self, batches_back: int) -> Column:
+        """The rows to store of a batch that brings its own results; the rest is only counted."""
+        wanted = F.col(RESULTS).isNotNull()
+        for source in self._inputs:
+            wanted |= source.may_be_set_aside(self._clock(source, batches_back) - self.lateness)
+        return wanted
+
     def _clock(self, source: Input, batches_back: int = 0) -> int:
         """The input's clock after the last committed batch, or after the one before."""
         clocks = self.tables.progress.get("clocks", [{}, {}])

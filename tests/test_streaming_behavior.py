@@ -187,6 +187,33 @@ def test_what_sparks_watermark_drops_is_counted_too(feeder):
     assert rows_of(job.job().ledger().groupBy().sum("late")) == [(2,)]
 
 
+def test_deduplication_stores_only_results_and_late_events_but_counts_all(feeder, monkeypatch):
+    stored, materialize = [], scratch.materialize
+
+    def counting(*arguments):
+        rows = materialize(*arguments)
+        stored.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(scratch, "materialize", counting)
+    job, blank = feeder("deduplicate"), (None, None, None, None, 50)
+    job.deliver([view(10), view(10), blank, blank, view(None), view(100)])
+    job.land([view(10), view(100), view(200)])
+    results = rows_of(job.finish(), "user_id", "ts", "seq")
+    assert results == [(None, 50, 3), (1, 10, 1), (1, 100, 6), (1, 200, 10)]
+    assert rows_of(job.spark.read.parquet(f"{job.output}/late/behavior_events"), "seq") == [(8,)]
+    assert rows_of(job.job().ledger().groupBy().sum("rows", "late")) == [(9, 1)]
+    assert sum(stored) == len(results) + 1
+
+
+def test_the_immediate_join_quarantines_malformed_lines(feeder, spark):
+    job = feeder("match_payments", immediate=True)
+    # The broken line is made up for the test.
+    assert rows_of(job.deliver(["1,pay,a,100", "broken"], ["a,card,101"]), "tx_id") == [("a",)]
+    quarantine = spark.read.parquet(f"{job.output}/quarantine/order_log")
+    assert rows_of(quarantine, "raw_line") == [("broken",)]
+
+
 @pytest.mark.parametrize("immediate", [False, True])
 def test_a_slow_receipt_stream_loses_no_match_and_old_events_are_forgotten(feeder, immediate):
     job = feeder("match_payments", immediate=immediate)
